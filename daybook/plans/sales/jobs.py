@@ -27,8 +27,6 @@ from daybook.tables.catalog import counted
 
 log = logging.getLogger(__name__)
 
-DATED_LAYOUT = layouts.parsing_dates(layouts.SALES, "sale_day", DAY_FIRST)
-
 
 @dataclass(frozen=True)
 class Intake:
@@ -88,10 +86,13 @@ def run_imputed_job(
     )
 
 
-def run_append_job(spark: SparkSession, input_path: str, table: str, year: int, **csv_options) -> SalesReport:
+def run_append_job(
+    spark: SparkSession, input_path: str, table: str, year: int, date_format: str = DAY_FIRST, **csv_options
+) -> SalesReport:
     """Keep every row and add it to a keyless table. A second run doubles the table."""
+    ledger = read_csv(spark, input_path, _dated_layout(date_format), **csv_options)
     sales = records.keyless_sales_table(spark, table)
-    load = sales.append(records.repair_with_zero(read_csv(spark, input_path, DATED_LAYOUT, **csv_options)))
+    load = sales.append(records.repair_with_zero(ledger))
     # The load holds exactly the cleaned delivery, so the CSV is parsed only once.
     cleaned, stored = sales.read_load(load.load_no).select(*records.COLUMNS), sales.read_year(year)
     preview(cleaned.withColumns({"original_day": F.col("sale_day"), "sale_month": month_start(F.col("sale_day"))}))
@@ -105,12 +106,12 @@ def run_append_job(spark: SparkSession, input_path: str, table: str, year: int,
     )
 
 
-def replace_sales(sales: SnapshotTable, input_path: str, **csv_options) -> Intake:
+def replace_sales(sales: SnapshotTable, input_path: str, date_format: str = DAY_FIRST, **csv_options) -> Intake:
     """Replace the stored sales by the dated rows of a delivery, in one pass over it.
 
     A delivery that is missing, empty or without a valid date leaves the table as it is.
     """
-    ledger, found = read_csv_if_present(sales.spark, input_path, DATED_LAYOUT, **csv_options)
+    ledger, found = read_csv_if_present(sales.spark, input_path, _dated_layout(date_format), **csv_options)
     if not found:
         return Intake(False, 0, 0)
     ledger, read = counted(ledger)
@@ -120,11 +121,13 @@ def replace_sales(sales: SnapshotTable, input_path: str, **csv_options) -> Intak
     return intake
 
 
-def run_strict_job(spark: SparkSession, input_path: str, table: str, year: int, **csv_options) -> SalesReport:
+def run_strict_job(
+    spark: SparkSession, input_path: str, table: str, year: int, date_format: str = DAY_FIRST, **csv_options
+) -> SalesReport:
     """Drop undated rows and replace the table. If no row is left, the table stays and the reports are empty."""
     sales = SnapshotTable(spark, table)
-    intake = replace_sales(sales, input_path, **csv_options)
-    stored = sales.read() if intake.rows_written else no_rows(spark, DATED_LAYOUT)
+    intake = replace_sales(sales, input_path, date_format, **csv_options)
+    stored = sales.read() if intake.rows_written else no_rows(spark, _dated_layout(date_format))
     of_year = stored.where(in_year(F.col("sale_day"), year))
     year_sales = grand_total(of_year, "total")
     return SalesReport(
@@ -137,6 +140,9 @@ def run_strict_job(spark: SparkSession, input_path: str, table: str, year: int,
     )
 
 
+BY_RULE = {"imputed": run_imputed_job, "strict": run_strict_job, "append": run_append_job}
+
+
 @dataclass(frozen=True)
 class FullRun:
     """The outcome of all three stages, and a ``summary`` of them as ``stage``, ``measure`` and ``amount``."""
@@ -172,3 +178,7 @@ def run_all_stages(
     measures.append(("training", "rows_used", training.rows_used))
     measures.append(("training", "final_loss", training.final_loss))
     return FullRun(report, training, figures(spark, "stage string, measure string, amount double", measures))
+
+
+def _dated_layout(date_format: str) -> layouts.Layout:
+    return layouts.parsing_dates(layouts.SALES, "sale_day", date_format)

@@ -19,10 +19,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from daybook.folders import Folder
 from daybook.functions.csv_fields import MISSING_MARKERS, header_names, marker_to_null, type_of_rank, type_rank
-from daybook.functions.dates import parse_day
 from daybook.functions.numbers import parse_integer, to_integer
 from daybook.functions.text import quote_name
 from daybook.operators.cleaning import present
+from daybook.operators.dating import with_day
 from daybook.operators.joins import join_lookup
 from daybook.sources.layouts import Field, Layout
 
@@ -74,7 +74,11 @@ def read_csv(
     if layout is None:
         types = records.agg(*(type_of_rank(F.max(type_rank(cell))) for cell in cells.values())).first()
         layout = [Field(name, name, _SPARK_TYPES[kind]) for name, kind in zip(header, types)]
-    return _in_file_order(records, files, [_typed(cells[field.header], field).alias(field.name) for field in layout])
+    rows = _in_file_order(records, files, [_typed(cells[field.header], field).alias(field.name) for field in layout])
+    for field in layout:
+        if field.type == "date":
+            rows = with_day(rows, field.name, field.name, field.date_format)
+    return rows
 
 
 def read_csv_if_present(spark: SparkSession, path: str, layout: Layout, **options) -> tuple[DataFrame, bool]:
@@ -154,8 +158,6 @@ def _in_file_order(records: DataFrame, files: list[tuple[str, int]], columns: li
 
 
 def _typed(cell: Column, field: Field) -> Column:
-    if field.type == "date":
-        return parse_day(cell, field.date_format)
     if field.type == "bigint":
         return F.coalesce(parse_integer(cell), to_integer(cell.try_cast("double")))
-    return cell.try_cast(field.type)
+    return cell.try_cast("double") if field.type == "double" else cell

@@ -104,13 +104,13 @@ class Table:
         )
 
 
-def attach(spark: SparkSession, name: str) -> DataFrame:
-    """Read a stored table of any kind, entering it into the catalog if only its files are left."""
+def attach(spark: SparkSession, name: str) -> Table:
+    """Open a stored table of any kind for reading, entering it into the catalog if only its files are left."""
     table = Table(spark, name)
     if not table.exists():
         spark.catalog.createTable(table.name, table.location, "parquet")
         spark.catalog.recoverPartitions(table.name)
-    return table.read()
+    return table
 
 
 def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:

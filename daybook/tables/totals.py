@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,15 +49,15 @@ class TotalsTable(Table):
         if load_no <= self._last_added(source):
             return
         self._progress(source).create()
-        periods = [row[0] for row in amounts.select(self.period).distinct().collect()]
+        periods = [row[0] for row in amounts.select(self.period).distinct().select(self._period_text()).collect()]
         if None in periods:
             raise ValueError(f"{self.period} must not be null")
         if periods:
             self._merge(amounts, periods, load_no)
         self._progress(source, str(load_no)).create()
 
-    def _merge(self, amounts: DataFrame, periods: list, load_no: int) -> None:
-        stored = super().read().where(F.col(self.period).isin(periods))
+    def _merge(self, amounts: DataFrame, periods: list[str], load_no: int) -> None:
+        stored = super().read().where(self._period_text().isin(periods))
         both = stored.unionByName(amounts.select(*self.columns), allowMissingColumns=True)
         is_stored, already_added = F.col(_LAST_LOAD).isNotNull(), F.max(_LAST_LOAD) >= load_no
         sums = (
@@ -68,6 +68,10 @@ class TotalsTable(Table):
         merged = both.groupBy(*self.key).agg(*sums, F.lit(load_no).alias(_LAST_LOAD))
         merged.select(*stored.columns).write.insertInto(self.name, overwrite=True)
 
+    def _period_text(self) -> Column:
+        """Text passes through Python unchanged, which dates before the year 1583 do not."""
+        return F.col(self.period).cast("string")
+
     def _last_added(self, source: str) -> int:
         others = set(self._progress().entries()) - {source}
         if others:
