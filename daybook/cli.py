@@ -22,7 +22,7 @@ from daybook.sources import csv_lines, layouts
 from daybook.sources.csv_files import read_csv
 from daybook.streaming import Schedule
 from daybook.streaming.files import ingest_delay_files, ingested_files
-from daybook.tables import attach
+from daybook.tables import Table
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
@@ -83,7 +83,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Answer a question in Spark SQL from a stored table."""
-    return attach(spark, args.table).query(args.input, **dict(args.param))
+    return Table(spark, args.table).query(args.input, **dict(args.param))
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

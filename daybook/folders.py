@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -10,7 +13,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -47,3 +50,19 @@ class Folder:
             raise FileExistsError(target.path)
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not rename {self.path} to {target.path}")
+
+    def read_text(self, name: str) -> str | None:
+        """The content of a small file in the folder, if there is one."""
+        file = self._path.suffix(f"/{name}")
+        if not self._fs.exists(file):
+            return None
+        with closing(self._fs.open(file)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Add a small file to the folder. It appears with all its content or not at all."""
+        draft = self._path.suffix(f"/_draft-{uuid.uuid4().hex}")
+        with closing(self._fs.create(draft)) as stream:
+            stream.write(text.encode())
+        if not self._fs.rename(draft, self._path.suffix(f"/{name}")):
+            raise OSError(f"could not write {self.path}/{name}")

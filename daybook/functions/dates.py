@@ -63,7 +63,7 @@ def month_label(day: Column) -> Column:
 
 def timestamp_text(moment: Column) -> Column:
     """A day or a zoneless timestamp as ``yyyy-MM-dd HH:mm:ss``."""
-    return F.date_format(moment.cast("timestamp_ntz"), "yyyy-MM-dd HH:mm:ss")
+    return F.substring_index(moment.cast("timestamp_ntz").cast("string"), ".", 1)
 
 
 def in_range(day: Column, start: date, end: date) -> Column:

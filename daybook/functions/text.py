@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every character with Unicode's White_Space property. Spark's plain trim removes only U+0020.
-WHITE_SPACE = (
-    "\t\n\x0b\x0c\r \x85\xa0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
+# The characters with Unicode's White_Space property. Spark's plain trim removes only U+0020.
+_ASCII_WHITE_SPACE = "\t\n\x0b\x0c\r "
+WHITE_SPACE = _ASCII_WHITE_SPACE + (
+    "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
 
@@ -20,7 +19,10 @@ def empty_to_null(text: Column) -> Column:
 
 def normalize(text: Column) -> Column:
     """The value as text, without outer white space and in upper case. Null stays null."""
-    return F.upper(F.btrim(text.cast("string"), F.lit(WHITE_SPACE)))
+    text = text.cast("string")
+    # Trimming slows down with every character to look for, and most text is ASCII.
+    spaces = F.when(F.length(text) == F.octet_length(text), _ASCII_WHITE_SPACE).otherwise(WHITE_SPACE)
+    return F.upper(F.btrim(text, spaces))
 
 
 def quote_name(name: str) -> str:

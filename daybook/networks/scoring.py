@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.evaluation import evaluated_once
 from daybook.functions.vectors import elements, is_complete, sigmoid
 from daybook.networks.backprop import MOST_CROSS_ENTROPY
 from daybook.networks.model import Network
@@ -26,15 +28,13 @@ def with_prediction(rows: DataFrame, network: Network, features: Column, name: s
 
     *hidden_layers, (output_unit,) = (layer.tolist() for layer in network.layers)
     for depth, units in enumerate(hidden_layers, start=1):
-        columns = {
-            f"_layer{depth}_{n}": F.expr(f"greatest({_weighted_sum(unit, inputs)}, 0D)") for n, unit in enumerate(units)
-        }
+        columns = {f"_layer{depth}_{n}": _rectified(_weighted_sum(unit, inputs)) for n, unit in enumerate(units)}
         scored, inputs = scored.withColumns(columns), list(columns)
         working += inputs
 
-    score = F.expr(_weighted_sum(output_unit, inputs))
-    output = sigmoid(score) if network.architecture.sigmoid_output else score
-    return scored.withColumn(name, F.when(is_complete(features, width), output)).drop(*working)
+    scored = scored.withColumn("_score", evaluated_once(F.expr(_weighted_sum(output_unit, inputs))))
+    output = sigmoid(F.col("_score")) if network.architecture.sigmoid_output else F.col("_score")
+    return scored.withColumn(name, F.when(is_complete(features, width), output)).drop(*working, "_score")
 
 
 def squared_error(prediction: Column, target: Column) -> Column:
@@ -72,5 +72,14 @@ def evaluate(rows: DataFrame, networks: Mapping[Problem, Network]) -> DataFrame:
 
 def _weighted_sum(unit: Sequence[float], inputs: Sequence[str]) -> str:
     """A unit's value as SQL text, which costs one call into the JVM instead of several for each weight."""
-    bias, *weights = unit
-    return " + ".join([f"double('{bias!r}')", *(f"double('{weight!r}') * {x}" for weight, x in zip(weights, inputs))])
+    bias, *weights = (f"{value!r}D" if math.isfinite(value) else f"double('{value}')" for value in unit)
+    return " + ".join([bias, *(f"{weight} * {name}" for weight, name in zip(weights, inputs))])
+
+
+def _rectified(value: str) -> Column:
+    """ReLU. Naming the value twice makes Spark compute it in a method of its own.
+
+    A whole network in one generated method soon passes the 8 kB beyond which the JVM no longer compiles
+    it, and then runs ten times slower.
+    """
+    return F.expr(f"greatest({value}, {value}, 0D)")

@@ -2,23 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import MIXED, format_of, parse_day
+from daybook.functions.evaluation import evaluated_once
 
 INFER = "infer"
 
 
-def evaluated_once(value: Column) -> Column:
-    """A column that later filters read instead of recomputing.
-
-    Catalyst copies a projected expression into every filter that it pushes below the projection, so a
-    date range over a parsed day would parse each text four times. It cannot push through a generator.
-    """
-    return F.explode(F.array(value))
-
-
 def with_day(rows: DataFrame, text: str, day: str, date_format: str, position: str = "row_id") -> DataFrame:
     """Add column ``day``, parsed from column ``text``; null where the text is no real day.
 

@@ -19,22 +19,23 @@ _SLICE_BITS = 16
 _BLOCK_BITS = 24
 
 
-def number_rows(rows: DataFrame, position: str, name: str) -> DataFrame:
+def number_rows(rows: DataFrame, position: str, name: str, counts: Column | None = None) -> DataFrame:
     """Add column ``name``: 0, 1, 2, ... without gaps, by the unique integer column ``position``.
 
+    With ``counts``, a condition, it is the number of earlier rows that meet the condition.
+
     Slices are fixed ranges of ``position``. That needs no sampling and no stored copy of the rows, and a
     recomputed task gives the same numbers.
     """
-    sliced = rows.withColumn("_slice", F.shiftright(position, _SLICE_BITS))
-    slices = sliced.groupBy("_slice").count().withColumn("_block", F.shiftright("_slice", _BLOCK_BITS))
-    blocks = slices.groupBy("_block").agg(F.sum("count").alias("count"))
-    block_starts = blocks.select("_block", _rows_before([], "_block").alias("_block_start"))
-    starts = slices.join(block_starts, "_block").select(
-        "_slice", (F.col("_block_start") + _rows_before(["_block"], "_slice")).alias("_start")
+    size = F.lit(1) if counts is None else counts.cast("int")
+    sliced = rows.withColumns({"_slice": F.shiftright(position, _SLICE_BITS), "_size": size})
+    slices = _sizes(sliced, "_slice").withColumn("_block", F.shiftright("_slice", _BLOCK_BITS))
+    blocks = _sizes(slices, "_block").select("_block", _size_before([], "_block").alias("_block_start"))
+    starts = slices.join(blocks, "_block").select(
+        "_slice", (F.col("_block_start") + _size_before(["_block"], "_slice")).alias("_start")
     )
-    in_slice = F.row_number().over(Window.partitionBy("_slice").orderBy(position))
-    numbered = sliced.withColumn("_number", in_slice).join(starts, "_slice")
-    return numbered.select(*rows.columns, (F.col("_start") + F.col("_number") - 1).alias(name))
+    numbered = sliced.withColumn("_number", _size_before(["_slice"], position)).join(starts, "_slice")
+    return numbered.select(*rows.columns, (F.col("_start") + F.col("_number")).alias(name))
 
 
 def with_place(rows: DataFrame, order: Sequence[Column], within: Sequence[str] = ()) -> DataFrame:
@@ -50,8 +51,8 @@ def with_place(rows: DataFrame, order: Sequence[Column], within: Sequence[str] =
         return fixed.withColumn("_slice", F.spark_partition_id()).select(*rows.columns, in_slice.alias("place"))
 
     sliced = checkpoint(fixed.repartitionByRange(*within, *order).withColumn("_slice", F.spark_partition_id()))
-    slices = sliced.groupBy("_slice", *within).count()
-    starts = slices.withColumn("_start", _rows_before(within, "_slice")).alias("starts")
+    slices = _sizes(sliced.withColumn("_size", F.lit(1)), "_slice", *within)
+    starts = slices.withColumn("_start", _size_before(within, "_slice")).alias("starts")
     numbered = sliced.withColumn("_number", in_slice).alias("numbered")
     return numbered.join(starts, same_key("numbered", "starts", ["_slice", *within])).select(
         *(f"numbered.{name}" for name in rows.columns), (F.col("_start") + F.col("_number")).alias("place")
@@ -76,5 +77,10 @@ def largest_first(total: str, name: str) -> list[Column]:
     return [F.desc_nulls_last(total), F.asc_nulls_last(name)]
 
 
-def _rows_before(within: Sequence[str], order: str) -> Column:
-    return F.sum("count").over(Window.partitionBy(*within).orderBy(order)) - F.col("count")
+def _sizes(parts: DataFrame, *by: str) -> DataFrame:
+    return parts.groupBy(*by).agg(F.sum("_size").alias("_size"))
+
+
+def _size_before(within: Sequence[str], order: str) -> Column:
+    so_far = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum("_size").over(so_far) - F.col("_size")

@@ -16,26 +16,23 @@ _TRACKED_ITEMS_TIMES_ERROR = 3.5 * 0.75
 _MERGE_GROUPS = 256
 
 
-def distinct_counts(rows: DataFrame, by: str, keys: Mapping[str, Sequence[str]], overall: str = "all") -> DataFrame:
+def distinct_counts(rows: DataFrame, by: str, keys: Mapping[str, Sequence[str]]) -> DataFrame:
     """The exact ``row_count`` and the estimated number of each distinct key, per group and overall.
 
     ``keys`` maps each result column to the columns that it counts; nulls equal each other. The row for
-    the whole table, labelled ``overall``, merges the groups' sketches and needs no second pass.
+    the whole table, which has ``overall`` set, merges the groups' sketches and needs no second pass.
     """
-    sketches = (
-        F.hll_sketch_agg(F.xxhash64(*columns, *map(F.isnull, columns)), _REGISTER_BITS).alias(name)
-        for name, columns in keys.items()
-    )
-    groups = rows.groupBy(by).agg(F.count("*").alias("row_count"), *sketches)
-    whole = groups.agg(
-        F.lit(overall).alias(by),
-        F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
-        *(F.hll_union_agg(name).alias(name) for name in keys),
+    hashes = {name: F.xxhash64(*columns, *map(F.isnull, columns)) for name, columns in keys.items()}
+    sketches = (F.hll_sketch_agg(name, _REGISTER_BITS).alias(name) for name in keys)
+    groups = rows.withColumns(hashes).groupBy(by).agg(F.count("*").alias("row_count"), *sketches)
+    whole = groups.agg(F.sum("row_count").alias("row_count"), *(F.hll_union_agg(name).alias(name) for name in keys))
+    both = groups.withColumn("overall", F.lit(False)).unionByName(
+        whole.withColumn("overall", F.lit(True)), allowMissingColumns=True
     )
     # A sketch that was never merged estimates from its history, which depends on the order of the rows.
     # Merging it with itself makes the estimate a function of the distinct keys alone.
-    estimates = (F.coalesce(F.hll_sketch_estimate(F.hll_union(name, name)), F.lit(0)).alias(name) for name in keys)
-    return groups.unionByName(whole).select(by, "row_count", *estimates)
+    estimates = {name: F.hll_sketch_estimate(F.hll_union(name, name)) for name in keys}
+    return both.withColumns(estimates).fillna(0, ["row_count", *keys])
 
 
 def frequent_values(rows: DataFrame, name: str, share: float, slack: float) -> DataFrame:

@@ -11,7 +11,7 @@ from daybook.functions.dates import in_year, month_label
 from daybook.operators import profiling
 from daybook.operators.joins import unseen_keys
 from daybook.operators.numbering import number_rows
-from daybook.operators.totals import group_totals, top_totals
+from daybook.operators.totals import monthly_totals, top_totals
 from daybook.plans import sql
 from daybook.plans.incidents import reports
 from daybook.plans.incidents.jobs import TOP_SYSTEMS
@@ -205,12 +205,12 @@ def incident_totals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     update = incidents.append(_cleaned(spark, data_dir, "incident_updates"))
     totals = refresh_monthly_totals(incidents, f"{database}.monthly_totals")
 
-    key = ["month_label", "incident_type"]
-    inserted = incidents.read_load(update.load_no).withColumn("month_label", month_label(F.col("incident_day")))
-    added = group_totals(inserted, key, {"total_added": "incident_count"})
-    compared = totals.read().join(added, key, "left").fillna(0, ["row_count", "total_added"])
+    inserted = incidents.read_load(update.load_no)
+    added = monthly_totals(inserted, "incident_day", {"total_added": "incident_count"}, by=["incident_type"])
+    compared = totals.read().join(added, ["month", "incident_type"], "left").fillna(0, ["row_count", "total_added"])
     return compared.select(
-        *key,
+        month_label(F.col("month")).alias("month_label"),
+        "incident_type",
         (F.col("total") - F.col("total_added")).alias("total_before"),
         F.col("row_count").alias("rows_added"),
         "total_added",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.dates import DAY_FIRST, month_label
+from daybook.functions.dates import DAY_FIRST, month_start
 from daybook.functions.text import empty_to_null, normalize
 from daybook.operators.cleaning import drop_missing, fill_missing
 from daybook.operators.dating import with_day
@@ -52,8 +52,8 @@ def incident_table(spark: SparkSession, name: str) -> KeyedTable:
 
 def refresh_monthly_totals(incidents: KeyedTable, name: str) -> TotalsTable:
     """Add to the table of totals per month and type whatever was loaded since its last refresh."""
-    columns = "year int, month_label string, incident_type string, total bigint"
-    totals = TotalsTable(incidents.spark, name, columns, ["year", "month_label", "incident_type"], period="year")
-    amounts = {"month_label": month_label(F.col("incident_day")), "total": F.col("incident_count")}
+    columns = "year int, month date, incident_type string, total bigint"
+    totals = TotalsTable(incidents.spark, name, columns, ["year", "month", "incident_type"], period="year")
+    amounts = {"month": month_start(F.col("incident_day")), "total": F.col("incident_count")}
     totals.catch_up(incidents, lambda inserted: inserted.withColumns(amounts))
     return totals

@@ -69,15 +69,17 @@ def rule_comparison(ledger: DataFrame) -> DataFrame:
         zero_filled.withColumn("load_rule", F.explode(sharing))
     )
     return rounded(rules, *sums).select(
-        "load_rule", _month_or_undated("month"), F.col("row_count").alias("stored_rows"), "stored_total"
+        "load_rule", _month_or_undated().alias("month_label"), F.col("row_count").alias("stored_rows"), "stored_total"
     )
 
 
 def load_size_estimates(dated: DataFrame) -> DataFrame:
     """Rows, and estimates of distinct products and keys, per month and under 'all' for the whole ledger."""
-    labelled = name_products(dated).select(*KEY, _month_or_undated("sale_day"))
-    return distinct_counts(labelled, "month_label", {"approx_products": ["product"], "approx_keys": KEY})
+    keys = {"approx_products": ["product"], "approx_keys": KEY}
+    counts = distinct_counts(name_products(dated).withColumn("month", month_start(F.col("sale_day"))), "month", keys)
+    label = F.when(F.col("overall"), "all").otherwise(_month_or_undated())
+    return counts.select(label.alias("month_label"), "row_count", *keys)
 
 
-def _month_or_undated(day: str) -> Column:
-    return F.coalesce(month_label(F.col(day)), F.lit("undated")).alias("month_label")
+def _month_or_undated() -> Column:
+    return F.coalesce(month_label(F.col("month")), F.lit("undated"))

@@ -9,10 +9,7 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Sequence
-from itertools import accumulate
 
-import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -20,16 +17,17 @@ from pyspark.sql.types import StringType, StructField, StructType
 from daybook.folders import Folder
 from daybook.functions.csv_fields import MISSING_MARKERS, header_names, marker_to_null, type_of_rank, type_rank
 from daybook.functions.numbers import parse_integer, to_integer
-from daybook.functions.text import quote_name
 from daybook.operators.cleaning import present
 from daybook.operators.dating import with_day
-from daybook.operators.joins import join_lookup
+from daybook.sources import csv_splits
+from daybook.sources.file_order import File, in_file_order, list_files
 from daybook.sources.layouts import Field, Layout
 
 log = logging.getLogger(__name__)
 
 # RFC 4180 doubles inner quotes. Spark's defaults use a backslash, and drop NUL characters within quotes.
-_READ_OPTIONS = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+_READ_OPTIONS = {**_QUOTING, "header": True, "enforceSchema": False}
 _WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -40,9 +38,6 @@ _WRITE_OPTIONS = {
 _EXPORT_ENTRY = re.compile(r"part-.*\.csv|_SUCCESS|_temporary|\..*\.crc")
 _SPARK_TYPES = {"integer": "bigint", "float": "double", "text": "string"}
 
-# monotonically_increasing_id counts a task's rows in its low 33 bits.
-_ROW_BITS = 33
-
 
 def read_csv(
     spark: SparkSession,
@@ -57,10 +52,10 @@ def read_csv(
     Columns are found by their header, in any order. Without a ``layout``, all are read and their types
     are inferred from all values. Empty cells, ``markers`` and values that do not fit their type are null.
 
-    A file whose quoted fields may hold line breaks has to be read from its start, by one task. Pass
-    ``multiline=False`` for large files with one record per line, which Spark then splits.
+    Quoted fields may hold line breaks. A very large file then takes extra passes to be read in parallel,
+    which ``multiline=False`` saves if each record is known to be one line.
     """
-    files = _list_files(spark, path)
+    files = list_files(spark, path)
     header = _read_header(spark, path) if files else []
     if not header:
         return no_rows(spark, layout or ())
@@ -68,13 +63,12 @@ def read_csv(
     if absent:
         raise ValueError(f"{path} lacks the columns {absent}; its header is {header}")
 
-    schema = StructType([StructField(name, StringType()) for name in header])
-    records = spark.read.options(**_READ_OPTIONS, multiLine=multiline, enforceSchema=False).csv(path, schema)
-    cells = {name: marker_to_null(F.col(quote_name(name)), markers) for name in header}
+    records = _read_records(spark, path, files, header, multiline)
+    cells = {name: marker_to_null(F.col("record")[name], markers) for name in header}
     if layout is None:
         types = records.agg(*(type_of_rank(F.max(type_rank(cell))) for cell in cells.values())).first()
         layout = [Field(name, name, _SPARK_TYPES[kind]) for name, kind in zip(header, types)]
-    rows = _in_file_order(records, files, [_typed(cells[field.header], field).alias(field.name) for field in layout])
+    rows = records.select("row_id", *(_typed(cells[field.header], field).alias(field.name) for field in layout))
     for field in layout:
         if field.type == "date":
             rows = with_day(rows, field.name, field.name, field.date_format)
@@ -111,19 +105,7 @@ def export_csv(rows: DataFrame, folder: str) -> None:
 
 def read_export(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The rows that ``export_csv`` wrote. Only empty fields are null, and a damaged record is an error."""
-    return spark.read.options(**_READ_OPTIONS, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(folder, schema)
-
-
-def _list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
-    """Address and size of each file, by name. This is the listing that Spark holds to plan the scan."""
-    try:
-        listing = spark.read.format("binaryFile").load(path)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise FileNotFoundError(path) from error
-        raise
-    files = listing.select("path", "_metadata.file_path", "length").collect()
-    return [(file.file_path, file.length) for file in sorted(files)]
+    return spark.read.options(**_READ_OPTIONS, multiLine=True, mode="FAILFAST").csv(folder, schema)
 
 
 def _read_header(spark: SparkSession, path: str) -> list[str]:
@@ -133,28 +115,13 @@ def _read_header(spark: SparkSession, path: str) -> list[str]:
     return first[0] if first else []
 
 
-def _in_file_order(records: DataFrame, files: list[tuple[str, int]], columns: list[Column]) -> DataFrame:
-    """Select ``columns`` after a ``row_id`` of the record's file split and its position in its task.
-
-    Each file gets as many split numbers as it could have splits, so no pass is needed to count records.
-    """
-    spark = records.sparkSession
-    settings = spark._jsparkSession.sessionState().conf()
-    smallest_split = max(1, min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes()))
-    *first_splits, splits = accumulate((size // smallest_split + 1 for _, size in files), initial=0)
-    if splits >= 2 ** (63 - _ROW_BITS):
-        raise ValueError("too many file splits to number; raise spark.sql.files.openCostInBytes")
-    starts = spark.createDataFrame(pa.table({"_file": [name for name, _ in files], "_first_split": first_splits}))
-    positioned = records.select(
-        F.col("_metadata.file_path").alias("_file"),
-        F.expr(f"_metadata.file_block_start DIV {smallest_split}").alias("_split"),
-        F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1).alias("_position"),
-        F.struct(*columns).alias("_record"),
-    )
-    row_id = F.shiftleft(F.col("_first_split") + F.col("_split"), _ROW_BITS) + F.col("_position")
-    listing_bytes = sum(len(name) + 16 for name, _ in files)
-    located = join_lookup(positioned, starts, ["_file"], "_position", lookup_bytes=listing_bytes)
-    return located.select(row_id.alias("row_id"), "_record.*")
+def _read_records(spark: SparkSession, path: str, files: list[File], header: list[str], multiline: bool) -> DataFrame:
+    """``row_id`` and a ``record`` with the text of each column of the header."""
+    schema = StructType([StructField(name, StringType()) for name in header])
+    if multiline and csv_splits.has_straggler(spark, files):
+        texts = csv_splits.read_records(spark, path, files, header)
+        return texts.select("row_id", F.from_csv("text", schema.toDDL(), _QUOTING).alias("record"))
+    return in_file_order(spark.read.options(**_READ_OPTIONS, multiLine=multiline).csv(path, schema), files)
 
 
 def _typed(cell: Column, field: Field) -> Column:

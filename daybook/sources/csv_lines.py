@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from daybook.folders import Folder
 from daybook.functions.csv_fields import header_names, marker_to_null, split_fields, type_of_rank, type_rank, unquote
 from daybook.functions.dates import parse_day
+from daybook.functions.evaluation import evaluated_once
 from daybook.functions.numbers import parse_float, parse_integer
-from daybook.operators.dating import evaluated_once
 from daybook.operators.joins import join_lookup
 from daybook.scratch import checkpoint
 from daybook.sources.layouts import Field, Layout

@@ -1,0 +1,70 @@
+"""Giving the rows of a file scan a ``row_id`` that rises by file name and by position in the file."""
+
+from __future__ import annotations
+
+import re
+from dataclasses import dataclass
+from itertools import accumulate
+
+import pyarrow as pa
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from daybook.operators.joins import join_lookup
+
+# monotonically_increasing_id counts a task's rows in its low 33 bits.
+_ROW_BITS = 33
+
+
+@dataclass(frozen=True)
+class File:
+    address: str
+    size: int
+
+
+def list_files(spark: SparkSession, path: str) -> list[File]:
+    """The files of ``path`` that are not empty, by name. Spark holds the same listing to plan a scan."""
+    try:
+        listing = spark.read.format("binaryFile").load(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise FileNotFoundError(path) from error
+        raise
+    files = listing.select("path", "_metadata.file_path", "length").collect()
+    return [File(file.file_path, file.length) for file in sorted(files)]
+
+
+def split_bytes(spark: SparkSession) -> int:
+    """The most bytes of a splittable file that one task reads."""
+    return _byte_setting(spark, "spark.sql.files.maxPartitionBytes")
+
+
+def in_file_order(scan: DataFrame, files: list[File]) -> DataFrame:
+    """``row_id``, ``file_no`` and the struct ``record`` for each row of an unfiltered scan of ``files``.
+
+    The id is made of the row's file split and its position in its task. Each file gets as many split
+    numbers as it could have splits, so no pass is needed to count rows.
+    """
+    spark = scan.sparkSession
+    smallest_split = max(1, min(split_bytes(spark), _byte_setting(spark, "spark.sql.files.openCostInBytes")))
+    *first_splits, splits = accumulate((file.size // smallest_split + 1 for file in files), initial=0)
+    if splits >= 2 ** (63 - _ROW_BITS):
+        raise ValueError("too many file splits to number; raise spark.sql.files.openCostInBytes")
+    starts = pa.table(
+        {"file": [file.address for file in files], "file_no": range(len(files)), "first_split": first_splits}
+    )
+    positioned = scan.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.expr(f"_metadata.file_block_start DIV {smallest_split}").alias("split"),
+        F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1).alias("position"),
+        F.struct("*").alias("record"),
+    )
+    located = join_lookup(positioned, spark.createDataFrame(starts), ["file"], "position", lookup_bytes=starts.nbytes)
+    row_id = F.shiftleft(F.col("first_split") + F.col("split"), _ROW_BITS) + F.col("position")
+    return located.select(row_id.alias("row_id"), "file_no", "record")
+
+
+def _byte_setting(spark: SparkSession, name: str) -> int:
+    amount, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(amount) * 1024 ** " kmgtp".index(unit or " ")

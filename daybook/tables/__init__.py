@@ -5,13 +5,14 @@
 - ``SnapshotTable`` is replaced as a whole.
 - ``TotalsTable`` keeps running sums.
 
-Any Spark user can read them by name. Each table takes one writer at a time.
+Any Spark user can read them by name, and ``Table`` opens one of any kind for that.
+Each table takes one writer at a time.
 """
 
 from daybook.tables.append import AppendTable, Load
-from daybook.tables.catalog import attach
+from daybook.tables.catalog import Table
 from daybook.tables.keyed import KeyedTable
 from daybook.tables.snapshot import SnapshotTable
 from daybook.tables.totals import TotalsTable
 
-__all__ = ["AppendTable", "KeyedTable", "Load", "SnapshotTable", "TotalsTable", "attach"]
+__all__ = ["AppendTable", "KeyedTable", "Load", "SnapshotTable", "Table", "TotalsTable"]

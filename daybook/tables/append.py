@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Mapping
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook.folders import Folder
-from daybook.tables.catalog import Table, counted
+from daybook.tables.catalog import Definition, Table, counted
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +49,7 @@ class AppendTable(Table):
         super().__init__(spark, name)
         self.schema = StructType.fromDDL(columns)
         self.day = day
-        self._declare(f"{columns}, {LOAD} int, {YEAR} int", [LOAD, YEAR], self._rules())
+        self._create(Definition(f"{columns}, {LOAD} int, {YEAR} int", [LOAD, YEAR], self._rules()))
 
     def read_year(self, year: int) -> DataFrame:
         """The rows of one calendar year. No file of another year is opened."""
@@ -62,7 +61,7 @@ class AppendTable(Table):
 
     def load_numbers(self) -> list[int]:
         """The committed loads in ascending order, also those that inserted nothing."""
-        return sorted(map(int, _partition_values(Folder(self.spark, self.location).entries(), LOAD)))
+        return sorted(map(int, _partition_values(self._folder.entries(), LOAD)))
 
     def append(self, rows: DataFrame, tag: str | None = None) -> Load:
         """Store every row.
@@ -99,7 +98,7 @@ class AppendTable(Table):
     def _replayed(self, tag: str | None) -> Load | None:
         if tag is None:
             return None
-        tagged = Folder(self.spark, self.location).parents_of(f"{LOAD}=*/{_tag_marker(tag)}")
+        tagged = self._folder.parents_of(f"{LOAD}=*/{_tag_marker(tag)}")
         if not tagged:
             return None
         load_no = int(_partition_values(tagged, LOAD)[0])
@@ -123,7 +122,7 @@ class AppendTable(Table):
     def _load_folder(self, load_no: int) -> Folder:
         return Folder(self.spark, f"{self.location}/{LOAD}={load_no}")
 
-    def _rules(self) -> Mapping[str, str]:
+    def _rules(self) -> dict[str, str]:
         return {"kind": "append"}
 
 

@@ -1,26 +1,37 @@
 """What all stored tables share: a catalog entry over a folder of their database.
 
-The tables are external, so their files outlive the entry. A session without a lasting metastore finds the
-rows of earlier runs again as soon as it opens the table.
+The tables are external and keep their definition beside their files. A session without a lasting metastore
+therefore finds the rows and the key of earlier runs again as soon as it opens a table.
 """
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from daybook.folders import Folder
 
 _NAME = re.compile(r"(?:(\w+)\.)?(\w+)", re.ASCII)
+_DEFINITION_FILE = "_definition.json"
+_LOCATION_PROPERTY = "daybook.location"
+
+
+@dataclass(frozen=True)
+class Definition:
+    """A table's ``columns`` as DDL, unless its files decide them, and the ``rules`` that its writers follow."""
+
+    columns: str | None
+    partition_by: list[str]
+    rules: dict[str, str]
 
 
 class Table:
-    """The table called ``name`` or ``database.name``."""
+    """The table called ``name`` or ``database.name``, of any kind, for reading."""
 
     def __init__(self, spark: SparkSession, name: str):
         match = _NAME.fullmatch(name.lower())
@@ -32,6 +43,18 @@ class Table:
         self.spark = spark
         self.name = f"{database}.{match[2]}"
         self.location = f"{unquote(spark.catalog.getDatabase(database).locationUri).rstrip('/')}/{match[2]}"
+        self._folder = Folder(spark, self.location)
+
+        saved = self._folder.read_text(_DEFINITION_FILE)
+        self._definition = Definition(**json.loads(saved)) if saved else None
+        if self.exists():
+            if self.properties().get(_LOCATION_PROPERTY) != self.location:
+                raise ValueError(f"{self.name} exists but was not created by daybook")
+            # An earlier run may have stopped after it published files and before it told the catalog.
+            spark.catalog.recoverPartitions(self.name)
+        elif self._definition and (columns := self._definition.columns or self._columns_of_files()):
+            self._enter(columns)
+            spark.catalog.recoverPartitions(self.name)
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
@@ -43,74 +66,52 @@ class Table:
         """The number of stored rows; 0 if the table does not exist."""
         return self.read().count() if self.exists() else 0
 
-    def query(self, question: str, **parameters) -> DataFrame:
+    def query(self, question: str, /, **parameters) -> DataFrame:
         """Answer Spark SQL with bound ``:name`` parameters, in which ``IDENTIFIER(:table)`` is this table."""
         return self.spark.sql(question, args={"table": self.name, **parameters})
 
     def properties(self) -> dict[str, str]:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
 
-    def _declare(self, columns: str, partition_by: Sequence[str], rules: Mapping[str, str]) -> None:
-        """Create the table unless it exists, and fail if an existing one has other columns or rules."""
-        if self.exists():
-            self._check_rules(rules)
-            self._check_columns(self.spark.table(self.name).schema, columns, partition_by)
-            self.spark.catalog.recoverPartitions(self.name)
-        elif self._has_files():
-            self._check_columns(self.spark.read.parquet(self.location).schema, columns, partition_by)
-            self._register(columns, partition_by, rules)
-            self.spark.catalog.recoverPartitions(self.name)
-        else:
-            self._register(columns, partition_by, rules)
-
-    def _register(self, columns: str, partition_by: Sequence[str], rules: Mapping[str, str]) -> None:
-        Folder(self.spark, self.location).create()
-        recorded = self._recorded(rules)
-        values = {f"value{n}": value for n, value in enumerate(recorded.values())}
+    def _create(self, definition: Definition) -> None:
+        """Create the table unless it exists."""
+        self._define(definition)
+        if not self.exists():
+            self._enter(definition.columns)
+
+    def _expect(self, definition: Definition) -> None:
+        if self._definition not in (None, definition):
+            raise ValueError(f"{self.name} has the {self._definition}, not the {definition}")
+
+    def _define(self, definition: Definition) -> None:
+        self._expect(definition)
+        if self._definition is None:
+            if any(not entry.startswith((".", "_")) for entry in self._folder.entries()):
+                raise ValueError(f"{self.location} holds files that daybook did not write")
+            self._folder.write_text(_DEFINITION_FILE, json.dumps(asdict(definition), indent=2))
+            self._definition = definition
+
+    def _enter(self, columns: str) -> None:
+        """Make the catalog entry, with the rules as properties for other users to see."""
+        properties = {f"daybook.{rule}": value for rule, value in self._definition.rules.items()}
+        values = {f"value{n}": value for n, value in enumerate(properties.values())}
+        assignments = ", ".join(f"'{key}' = :{value}" for key, value in zip(properties, values))
         self.spark.sql(
             f"""
             CREATE TABLE IF NOT EXISTS {self.name} ({columns})
             USING parquet
             OPTIONS (partitionOverwriteMode 'dynamic')
-            PARTITIONED BY ({", ".join(partition_by)})
+            PARTITIONED BY ({", ".join(self._definition.partition_by)})
             LOCATION :location
-            TBLPROPERTIES ({", ".join(f"'{key}' = :{value}" for key, value in zip(recorded, values))})
+            TBLPROPERTIES ('{_LOCATION_PROPERTY}' = :location, {assignments})
             """,
             args={"location": self.location, **values},
         )
 
-    def _recorded(self, rules: Mapping[str, str]) -> dict[str, str]:
-        return {f"daybook.{rule}": value for rule, value in {"location": self.location, **rules}.items()}
-
-    def _check_rules(self, rules: Mapping[str, str]) -> None:
-        found = {key: value for key, value in self.properties().items() if key.startswith("daybook.")}
-        if found != self._recorded(rules):
-            raise ValueError(f"{self.name} exists with {found or 'no daybook properties'}, not {self._recorded(rules)}")
-
-    def _check_columns(self, found: StructType, columns: str, partition_by: Sequence[str]) -> None:
-        def described(schema: StructType) -> list[str]:
-            # Folder names do not record the type of a partition column.
-            return sorted(field.name if field.name in partition_by else field.simpleString() for field in schema)
-
-        if described(found) != described(StructType.fromDDL(columns)):
-            raise ValueError(f"{self.name} holds {found.simpleString()}, not ({columns})")
-
-    def _has_files(self) -> bool:
-        return any(
-            not entry.startswith(("_", "."))
-            for partition in Folder(self.spark, self.location).entries()
-            if not partition.startswith(("_", "."))
-            for entry in Folder(self.spark, f"{self.location}/{partition}").entries()
-        )
-
-
-def attach(spark: SparkSession, name: str) -> Table:
-    """Open a stored table of any kind for reading, entering it into the catalog if only its files are left."""
-    table = Table(spark, name)
-    if not table.exists():
-        spark.catalog.createTable(table.name, table.location, "parquet")
-        spark.catalog.recoverPartitions(table.name)
-    return table
+    def _columns_of_files(self) -> str | None:
+        if not self._folder.parents_of("*=*/*.parquet"):
+            return None
+        return self.spark.read.parquet(self.location).schema.toDDL()
 
 
 def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:

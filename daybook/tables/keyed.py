@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -170,5 +170,5 @@ class KeyedTable(AppendTable):
                 return self.read_load(load_no).agg(F.max(self.id_column)).first()[0]
         return 0
 
-    def _rules(self) -> Mapping[str, str]:
+    def _rules(self) -> dict[str, str]:
         return {"kind": "keyed", "key": ",".join(self.key), "nulls": "distinct" if self.nulls_distinct else "equal"}

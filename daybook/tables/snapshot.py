@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daybook.tables.catalog import Table, counted
+from daybook.tables.catalog import Definition, Table, counted
 
 log = logging.getLogger(__name__)
 
 _PARTITION = "snapshot"
-_RULES = {"kind": "snapshot"}
+_DEFINITION = Definition(columns=None, partition_by=[_PARTITION], rules={"kind": "snapshot"})
 
 
 class SnapshotTable(Table):
@@ -26,13 +26,7 @@ class SnapshotTable(Table):
 
     def __init__(self, spark: SparkSession, name: str):
         super().__init__(spark, name)
-        if self.exists():
-            self._check_rules(_RULES)
-        elif self._has_files():
-            stored = spark.read.parquet(self.location)
-            if _PARTITION not in stored.columns:
-                raise ValueError(f"{self.location} holds a table of another kind")
-            self._enter(stored.drop(_PARTITION).schema)
+        self._expect(_DEFINITION)
 
     def read(self) -> DataFrame:
         return super().read().drop(_PARTITION)
@@ -40,10 +34,12 @@ class SnapshotTable(Table):
     def create(self, schema: StructType) -> None:
         """Create the table without rows unless it exists, so that readers find it before its first content."""
         if not self.exists():
-            self._enter(schema)
+            self._define(_DEFINITION)
+            self._enter_anew(schema)
 
     def replace(self, rows: DataFrame) -> int:
         """Store ``rows`` instead of the present ones and return their number. No rows change nothing."""
+        self._define(_DEFINITION)
         observed, written = counted(rows)
         writer = observed.withColumn(_PARTITION, F.lit("current")).write.partitionBy(_PARTITION)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.location, mode="overwrite")
@@ -54,13 +50,13 @@ class SnapshotTable(Table):
         if self.exists() and self.read().dtypes == rows.dtypes:
             self.spark.catalog.refreshTable(self.name)
         else:
-            self._enter(rows.schema)
+            self._enter_anew(rows.schema)
         log.info("replaced %s with %d rows", self.name, count)
         return count
 
-    def _enter(self, schema: StructType) -> None:
-        """Make the catalog entry anew. The table is external, so dropping the old entry touches no file."""
+    def _enter_anew(self, schema: StructType) -> None:
+        """The table is external, so dropping the old entry touches no file."""
         if self.exists():
             self.spark.sql(f"DROP TABLE {self.name}")
-        self._register(f"{schema.toNullable().toDDL()}, {_PARTITION} string", [_PARTITION], _RULES)
+        self._enter(f"{schema.toNullable().toDDL()}, {_PARTITION} string")
         self.spark.sql(f"ALTER TABLE {self.name} ADD PARTITION ({_PARTITION} = 'current')")

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from daybook.folders import Folder
 from daybook.tables.append import AppendTable
-from daybook.tables.catalog import Table
+from daybook.tables.catalog import Definition, Table
 
 _LAST_LOAD = "last_load_no"
 
@@ -31,7 +31,7 @@ class TotalsTable(Table):
         self.key = list(key)
         self.period = period
         self.columns = StructType.fromDDL(columns).fieldNames()
-        self._declare(f"{columns}, {_LAST_LOAD} int", [period], {"kind": "totals", "key": ",".join(key)})
+        self._create(Definition(f"{columns}, {_LAST_LOAD} int", [period], {"kind": "totals", "key": ",".join(key)}))
 
     def read(self) -> DataFrame:
         return super().read().select(*self.columns)
