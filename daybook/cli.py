@@ -16,10 +16,11 @@ from daybook.plans.delays.jobs import run_delay_job
 from daybook.plans.incidents.jobs import run_incident_job
 from daybook.plans.models import jobs as models
 from daybook.plans.models import recipes
+from daybook.plans.models.generated import generated_samples
 from daybook.plans.sales import jobs as sales
 from daybook.session import build_session
 from daybook.sources import csv_lines, layouts
-from daybook.sources.csv_files import read_csv
+from daybook.sources.csv_files import scan_csv
 from daybook.streaming import Schedule
 from daybook.streaming.files import ingest_delay_files, ingested_files
 from daybook.tables import Table
@@ -65,7 +66,7 @@ def _sales_and_training(spark: SparkSession, args: argparse.Namespace) -> DataFr
 
 def _profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the shape, column types, missing values and means of any headed CSV."""
-    return profile(read_csv(spark, args.input).drop("row_id"))
+    return profile(scan_csv(spark, args.input).drop("row_id"))
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -86,6 +87,12 @@ def _ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return Table(spark, args.table).query(args.input, **dict(args.param))
 
 
+def _generate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Generate reproducible samples with a known answer, for the train command to read."""
+    keys = spark.range(int(args.input)).toDF("sample_id")
+    return generated_samples(keys, "sample_id", recipes.BY_NAME[args.model], args.seed)
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train a model on a Parquet table, save its parameters and give its loss curve."""
     rows, recipe = spark.read.parquet(args.input), recipes.BY_NAME[args.model]
@@ -165,6 +172,10 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--table", required=True, help="the stored table that the question reads")
     sub.add_argument("--param", help="value of a :name in the question", **pairs)
 
+    sub = add("generate", _generate, "number of samples")
+    sub.add_argument("--model", required=True, choices=recipes.BY_NAME)
+    sub.add_argument("--seed", type=int, default=0)
+
     sub = add("train", _train, "Parquet table")
     sub.add_argument("--model", required=True, choices=recipes.BY_NAME)
     sub.add_argument("--until-useful", action="store_true", help="scale inputs and train until the loss levels off")

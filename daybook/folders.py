@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from contextlib import closing
+from pathlib import PurePosixPath
 
 from pyspark.sql import SparkSession
 
@@ -13,9 +14,13 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def __truediv__(self, name: str | PurePosixPath) -> Folder:
+        return Folder(self._spark, f"{self.path}/{name}")
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -29,16 +34,17 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
-    def parents_of(self, pattern: str) -> list[str]:
-        """The name of each folder that directly holds a match of the glob ``pattern`` below this folder."""
-        matches = self._fs.globStatus(self._path.suffix(f"/{pattern}")) or []
-        return [status.getPath().getParent().getName() for status in matches]
+    def matches(self, pattern: str) -> list[PurePosixPath]:
+        """The paths below the folder, relative to it, that match the glob ``pattern``."""
+        depth = len(PurePosixPath(pattern).parts)
+        found = (status.getPath().toString() for status in self._fs.globStatus(self._path.suffix(f"/{pattern}")) or [])
+        return [PurePosixPath(*PurePosixPath(path).parts[-depth:]) for path in found]
 
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 
     def create_temporary(self) -> None:
-        """Create the folder, which must be new, for the lifetime of this application."""
+        """Create the folder, which must be new, for the lifetime of this application unless it is renamed."""
         if self.exists():
             raise FileExistsError(self.path)
         self.create()
@@ -50,6 +56,10 @@ class Folder:
             raise FileExistsError(target.path)
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not rename {self.path} to {target.path}")
+        # Hadoop moves a folder into a target that another writer created since the check above.
+        if self._fs.exists(target._path.suffix(f"/{self._path.getName()}")):
+            raise FileExistsError(target.path)
+        self._fs.cancelDeleteOnExit(self._path)
 
     def read_text(self, name: str) -> str | None:
         """The content of a small file in the folder, if there is one."""

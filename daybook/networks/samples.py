@@ -59,7 +59,7 @@ class TrainingSet:
 
         self.rows_used = int(self._sum(lambda block: np.array([block.shape[1]]), 1)[0])
         self.rows_left_out = rows_read - self.rows_used
-        log.info("%d x %d usable inputs for %s; %d rows left out", self.rows_used, width, problem.target, self.rows_left_out)
+        log.info("%d usable rows x %d inputs; %d rows left out", self.rows_used, width, self.rows_left_out)
 
     def __enter__(self) -> TrainingSet:
         return self

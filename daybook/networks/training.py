@@ -19,6 +19,10 @@ log = logging.getLogger(__name__)
 
 StopRule = Callable[[Sequence[float]], bool]
 
+# Training from a seed ends once this many epochs together lower the loss on standardised rows by less than this.
+_PATIENCE = 5
+_LEAST_GAIN = 0.003
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -104,7 +108,9 @@ def fit_from_seed(samples: TrainingSet, seed: int, most_epochs: int = 200) -> Fi
     if architecture.sigmoid_output:
         means[-1], scales[-1] = 0.0, 1.0
 
-    scaled = fit(samples, start, LBFGS(), most_epochs, until=stopped_improving(), scaling=(means, scales))
+    scaled = fit(samples, start, LBFGS(), most_epochs, until=_stopped_improving, scaling=(means, scales))
+    if not _stopped_improving(scaled.losses):
+        log.warning("the loss had not levelled off after %d epochs", most_epochs)
     network = scaled.measured.absorbing(means, scales)
     losses = tuple(float(loss * scales[-1] ** 2) for loss in scaled.losses)
     return replace(scaled, network=network, measured=network, losses=losses)
@@ -115,8 +121,7 @@ def levelled_off(tolerance: float, after: int) -> StopRule:
     return lambda losses: len(losses) > max(after, 1) and abs(losses[-1] - losses[-2]) <= tolerance * losses[-2]
 
 
-def stopped_improving(gain: float = 0.003, within: int = 5) -> StopRule:
-    """Stop at a loss that is the best so far, but by less than ``gain`` over ``within`` epochs."""
-    return lambda losses: (
-        len(losses) > within and losses[-1] <= min(losses) and min(losses[:-within]) - losses[-1] < gain
-    )
+def _stopped_improving(losses: Sequence[float]) -> bool:
+    if len(losses) <= _PATIENCE:
+        return False
+    return losses[-1] <= min(losses) and min(losses[:-_PATIENCE]) - losses[-1] < _LEAST_GAIN

@@ -22,7 +22,7 @@ def with_day(rows: DataFrame, text: str, day: str, date_format: str, position: s
 
 
 def infer_date_format(rows: DataFrame, text: str, position: str = "row_id") -> str:
-    """The format of a delivery, judged by its first date; ``MIXED`` if no known format fits that date.
+    """The format of a delivery, going by its first date; ``MIXED`` if no known format fits that date.
 
     An ambiguous first date such as 12/01/2023 counts as month first, which misreads a day-first
     delivery. Name the format wherever it is known.

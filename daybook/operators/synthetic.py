@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.draws import normal, uniform
+from daybook.functions.evaluation import evaluated_once
 from daybook.functions.vectors import binarize, is_complete, linear_score, sigmoid
 
 
 def with_random_features(rows: DataFrame, row_id: str, width: int, seed: int) -> DataFrame:
     """Add ``features``: ``width`` independent standard-normal draws."""
     draws = (normal(F.col(row_id), seed, f"feature/{index}") for index in range(width))
-    return rows.withColumn("features", F.array(*draws))
+    return rows.withColumn("features", evaluated_once(F.array(*draws)))
 
 
 def with_random_target(rows: DataFrame, row_id: str, seed: int) -> DataFrame:

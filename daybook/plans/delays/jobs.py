@@ -15,7 +15,7 @@ from daybook.plans.delays.reports import gap_audit, most_delayed
 from daybook.plans.reporting import Overview, categories, figures, monthly_digest, overview, section, stack
 from daybook.scratch import checkpoint, stage
 from daybook.sources import layouts
-from daybook.sources.csv_files import export_csv, read_csv
+from daybook.sources.csv_files import export_csv, scan_csv
 from daybook.tables import Load
 
 log = logging.getLogger(__name__)
@@ -65,9 +65,9 @@ def run_delay_job(
     """Audit and fill a delivery, total it, load its new keys into ``table`` and report ``year`` from there.
 
     The top corridors are exported to ``export_dir`` with the header ``Corridor,Total_Minutes``. Running the
-    job again inserts nothing. ``csv_options`` go to ``read_csv``.
+    job again inserts nothing. ``csv_options`` go to ``scan_csv``.
     """
-    delivery = stage(date_delays(read_csv(spark, input_path, layouts.DELAYS, **csv_options), date_format))
+    delivery = stage(date_delays(scan_csv(spark, input_path, layouts.DELAYS, **csv_options), date_format))
     first_look = overview(delivery, "delay_day")
     missing = {name: (before, after) for name, before, after in gap_audit(delivery).collect()}
     log.info("missing values before and after filling: %s", missing)

@@ -108,7 +108,7 @@ FROM lines GROUP BY 1, 2, 3"""
 
 
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each file's column names and types, judged by all its values, to find files whose schema has drifted."""
+    """Each file's column names and types, inferred from all its values, to find files whose schema has drifted."""
     return csv_lines.infer_schemas(read_dataset(spark, data_dir, "csv_lines"))
 
 

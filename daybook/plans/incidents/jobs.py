@@ -13,7 +13,7 @@ from daybook.plans.incidents.records import date_incidents, incident_table, tidy
 from daybook.plans.reporting import Overview, categories, monthly_digest, overview, section, stack
 from daybook.scratch import checkpoint, stage
 from daybook.sources import layouts
-from daybook.sources.csv_files import export_csv, read_csv
+from daybook.sources.csv_files import export_csv, scan_csv
 from daybook.tables import Load
 
 TOP_SYSTEMS = 3
@@ -59,9 +59,9 @@ def run_incident_job(
     """Clean a delivery, total it, load its new keys into ``table`` and report ``year`` from that table.
 
     The top systems are exported to ``export_dir`` with the header ``System,Total``. Running the job again
-    adds only the rows without a system. ``csv_options`` go to ``read_csv``.
+    adds only the rows without a system. ``csv_options`` go to ``scan_csv``.
     """
-    delivery = stage(date_incidents(read_csv(spark, input_path, layouts.INCIDENTS, **csv_options), date_format))
+    delivery = stage(date_incidents(scan_csv(spark, input_path, layouts.INCIDENTS, **csv_options), date_format))
     first_look = overview(delivery, "incident_day")
     cleaned = tidy_incidents(delivery)
     digest = monthly_digest(cleaned, "incident_day", "incident_type", "incident_count")

@@ -21,8 +21,10 @@ def save_model(spark: SparkSession, recipe: Recipe, network: Network, model_tabl
     SnapshotTable(spark, model_table).replace(network.to_table(spark, recipe.network))
 
 
-def load_model(spark: SparkSession, recipe: Recipe, model_table: str) -> Network:
-    return Network.from_table(SnapshotTable(spark, model_table).read(), recipe.network, recipe.problem.architecture)
+def load_model(spark: SparkSession, recipe: Recipe, model_table: str) -> Network | None:
+    """The saved network, if one was saved yet."""
+    saved = SnapshotTable(spark, model_table)
+    return Network.from_table(saved.read(), recipe.network, recipe.problem.architecture) if saved.exists() else None
 
 
 def run_training(
@@ -58,8 +60,8 @@ def run_training_from_seed(rows: DataFrame, recipe: Recipe, seed: int, model_tab
 
 def score(rows: DataFrame, recipe: Recipe, model_table: str, name: str = "prediction") -> DataFrame:
     """Add the saved model's output as column ``name``; null for incomplete inputs, or while there is no model."""
-    spark = rows.sparkSession
-    if not SnapshotTable(spark, model_table).exists():
+    network = load_model(rows.sparkSession, recipe, model_table)
+    if network is None:
         log.warning("%s holds no model yet, so nothing can be scored", model_table)
         return rows.withColumn(name, F.lit(None).cast("double"))
-    return with_prediction(rows, load_model(spark, recipe, model_table), recipe.problem.features, name)
+    return with_prediction(rows, network, recipe.problem.features, name)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.functions.dates import in_range, in_year
 from daybook.functions.vectors import binarize
 from daybook.networks import Network, TrainingSet, evaluate, fit, levelled_off, with_prediction
 from daybook.networks.checkpoints import Checkpoints
@@ -263,3 +266,12 @@ def high_delay_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likelihood of a high-delay day for every distinct reading, the recent unlabelled ones included."""
     scored = _train_and_score(spark, data_dir, HIGH_DELAY, "probability")
     return scored.select("reading_id", "trained_on", "probability").dropDuplicates(["reading_id"])
+
+
+def high_delay_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly quality of the forecast in the report year, from a classifier that saw only earlier readings."""
+    readings, day = read_dataset(spark, data_dir, HIGH_DELAY.dataset), F.col("service_date")
+    earlier, model_table = in_range(day, date.min, date(REPORT_YEAR, 1, 1)), f"{scratch_database(spark)}.model"
+    jobs.run_training_from_seed(readings.where(earlier), HIGH_DELAY, MODEL_SEED, model_table)
+    scored = jobs.score(readings.where(in_year(day, REPORT_YEAR)), HIGH_DELAY, model_table, "probability")
+    return reports.monthly_forecast_quality(scored)

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.dates import in_year
+from daybook.functions.dates import in_year, month_label, month_start
 from daybook.functions.vectors import binarize, is_complete, linear_score, relu, sigmoid
 from daybook.networks import Network, with_prediction
+from daybook.networks.scoring import cross_entropy
 from daybook.operators.cleaning import UNKNOWN, fill_missing
 from daybook.plans.models.recipes import HIGH_DELAY, METRICS
 
@@ -40,3 +41,21 @@ def risk_beside_delays(readings: DataFrame, delays: DataFrame, network: Network,
         .agg(F.sum("minutes_delayed").alias("total_minutes"))
     )
     return risks.join(minutes, "corridor", "full").fillna(0, ["readings", "total_minutes"])
+
+
+def monthly_forecast_quality(scored: DataFrame) -> DataFrame:
+    """How well the ``probability`` of each distinct labelled reading foretold it, month by month.
+
+    ``mean_risk`` should be near ``high_share``, and ``accuracy`` above what always guessing one class gives.
+    """
+    probability, label = F.col("probability"), F.col("high_delay")
+    known = scored.where(probability.isNotNull() & HIGH_DELAY.problem.has_target)
+    once = known.select("reading_id", month_start(F.col("service_date")).alias("month"), probability, label).distinct()
+    months = once.groupBy("month").agg(
+        F.count("*").alias("readings"),
+        F.avg(label).alias("high_share"),
+        F.avg(probability).alias("mean_risk"),
+        F.avg((binarize(probability) == label).cast("int")).alias("accuracy"),
+        F.avg(cross_entropy(probability, label)).alias("loss"),
+    )
+    return months.withColumn("month", month_label(F.col("month"))).withColumnRenamed("month", "month_label")

@@ -1,6 +1,6 @@
 """The sales jobs: from a CSV ledger to a stored table and the report of a year, one job per cleaning rule.
 
-In every job, ``csv_options`` go to ``read_csv``.
+In every job, ``csv_options`` go to ``scan_csv``.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from daybook.plans.reporting import figures, preview, section, stack
 from daybook.plans.sales import records
 from daybook.scratch import stage
 from daybook.sources import layouts
-from daybook.sources.csv_files import no_rows, read_csv, read_csv_if_present
+from daybook.sources.csv_files import no_rows, scan_csv, scan_csv_if_present
 from daybook.tables import SnapshotTable
 from daybook.tables.catalog import counted
 
@@ -71,7 +71,7 @@ def run_imputed_job(
     spark: SparkSession, input_path: str, table: str, year: int, date_format: str = DAY_FIRST, **csv_options
 ) -> SalesReport:
     """Fill prices with their mean and store one row per day and product. A second run changes nothing."""
-    delivery = stage(records.date_sales(read_csv(spark, input_path, layouts.SALES, **csv_options), date_format))
+    delivery = stage(records.date_sales(scan_csv(spark, input_path, layouts.SALES, **csv_options), date_format))
     repaired = records.repair_with_mean(delivery)
     sales = records.keyed_sales_table(spark, table)
     load = sales.append(records.in_whole_units(repaired))
@@ -90,7 +90,7 @@ def run_append_job(
     spark: SparkSession, input_path: str, table: str, year: int, date_format: str = DAY_FIRST, **csv_options
 ) -> SalesReport:
     """Keep every row and add it to a keyless table. A second run doubles the table."""
-    ledger = read_csv(spark, input_path, _dated_layout(date_format), **csv_options)
+    ledger = scan_csv(spark, input_path, _dated_layout(date_format), **csv_options)
     sales = records.keyless_sales_table(spark, table)
     load = sales.append(records.repair_with_zero(ledger))
     # The load holds exactly the cleaned delivery, so the CSV is parsed only once.
@@ -111,7 +111,7 @@ def replace_sales(sales: SnapshotTable, input_path: str, date_format: str = DAY_
 
     A delivery that is missing, empty or without a valid date leaves the table as it is.
     """
-    ledger, found = read_csv_if_present(sales.spark, input_path, _dated_layout(date_format), **csv_options)
+    ledger, found = scan_csv_if_present(sales.spark, input_path, _dated_layout(date_format), **csv_options)
     if not found:
         return Intake(False, 0, 0)
     ledger, read = counted(ledger)

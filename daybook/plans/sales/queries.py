@@ -85,6 +85,21 @@ FROM ({MEAN_FILLED_SQL}) AS repaired JOIN sales_ledger AS raw USING (row_id)
 WHERE recorded_total IS NULL OR abs(recorded_total - repaired_total) > 0.01"""
 
 
+def sales_repair_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much money the recomputing of totals moves in each month, and on how many rows it overrules the till."""
+    return reports.repair_impact(_ledger(spark, data_dir))
+
+
+SALES_REPAIR_IMPACT_SQL = f"""
+WITH compared AS (
+    SELECT sale_day, coalesce({sql.finite("raw.total")}, repaired.total) AS recorded, repaired.total AS recomputed
+    FROM ({MEAN_FILLED_SQL}) AS repaired JOIN sales_ledger AS raw USING (row_id))
+SELECT coalesce({sql.month_label("sale_day")}, 'undated') AS month_label, count(*) AS row_count,
+       count(*) FILTER (abs(recorded - recomputed) > 0.01) AS overruled_rows,
+       round(sum(recorded), 4) AS recorded_sales, round(sum(recomputed), 4) AS repaired_sales
+FROM compared GROUP BY 1"""
+
+
 def product_monthly_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free monthly series of the report year for each product, from its first to its last sale."""
     return reports.product_series(_strict(spark, data_dir), REPORT_YEAR)

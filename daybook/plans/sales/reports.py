@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import day_text, in_period, month_label, month_start
-from daybook.operators.cleaning import needs_repair, present
+from daybook.operators.cleaning import fill_missing, needs_repair, present
 from daybook.operators.keys import first_per_key
 from daybook.operators.numbering import largest_first, with_place
 from daybook.operators.sketches import distinct_counts
@@ -37,6 +37,20 @@ def total_mismatches(ledger: DataFrame) -> DataFrame:
     return changed.select("row_id", "recorded_total", F.col("total").alias("repaired_total"), reason.alias("reason"))
 
 
+def repair_impact(ledger: DataFrame) -> DataFrame:
+    """Per month, the sales by the tills' own totals, with only the missing ones computed, and after the repair."""
+    repaired = repair_with_mean(ledger.withColumn("recorded_total", F.col("total")))
+    filled = date_sales(fill_missing(repaired, {"recorded_total": F.col("total")}))
+    sums = {
+        "overruled_rows": F.when(F.abs(F.col("recorded_total") - F.col("total")) > TOTAL_TOLERANCE, 1).otherwise(0),
+        "recorded_sales": "recorded_total",
+        "repaired_sales": "total",
+    }
+    months = group_totals(filled, [month_start(F.col("sale_day")).alias("month")], sums)
+    labelled = months.select(_month_or_undated().alias("month_label"), "row_count", *sums)
+    return rounded(labelled, "recorded_sales", "repaired_sales")
+
+
 def product_series(cleaned: DataFrame, year: int) -> DataFrame:
     """Each product's monthly sales from its first to its last month of ``year``, with zeros in between."""
     series = monthly_resample(cleaned, "sale_day", {"total": "total"}, year, by=["product"])

@@ -1,12 +1,14 @@
-"""Intermediate results on shared storage, where they outlive any executor.
+"""Intermediate results that survive the loss of any executor.
 
-Everything here lies under the folder that the cluster names in ``spark.checkpoint.dir``.
+All files lie under the folder that the cluster names in ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,3 +56,12 @@ def stage(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold ``rows`` on the executors for a while. They keep their lineage, so lost parts are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -19,6 +19,7 @@ from daybook.functions.csv_fields import MISSING_MARKERS, header_names, marker_t
 from daybook.functions.numbers import parse_integer, to_integer
 from daybook.operators.cleaning import present
 from daybook.operators.dating import with_day
+from daybook.scratch import stage
 from daybook.sources import csv_splits
 from daybook.sources.file_order import File, in_file_order, list_files
 from daybook.sources.layouts import Field, Layout
@@ -39,7 +40,12 @@ _EXPORT_ENTRY = re.compile(r"part-.*\.csv|_SUCCESS|_temporary|\..*\.crc")
 _SPARK_TYPES = {"integer": "bigint", "float": "double", "text": "string"}
 
 
-def read_csv(
+def read_csv(spark: SparkSession, path: str, layout: Layout | None = None, **options) -> DataFrame:
+    """The rows of ``scan_csv``, parsed once and staged, so that they can be used any number of times."""
+    return stage(scan_csv(spark, path, layout, **options))
+
+
+def scan_csv(
     spark: SparkSession,
     path: str,
     layout: Layout | None = None,
@@ -54,6 +60,9 @@ def read_csv(
 
     Quoted fields may hold line breaks. A very large file then takes extra passes to be read in parallel,
     which ``multiline=False`` saves if each record is known to be one line.
+
+    The result is meant for a single pass. Each pass parses the files again, and although it gives the ids
+    the same order, their values depend on the size of the cluster at that moment.
     """
     files = list_files(spark, path)
     header = _read_header(spark, path) if files else []
@@ -75,17 +84,17 @@ def read_csv(
     return rows
 
 
-def read_csv_if_present(spark: SparkSession, path: str, layout: Layout, **options) -> tuple[DataFrame, bool]:
-    """Like ``read_csv``, but a missing path is logged and gives no rows. Also says whether it was found."""
+def scan_csv_if_present(spark: SparkSession, path: str, layout: Layout, **options) -> tuple[DataFrame, bool]:
+    """Like ``scan_csv``, but a missing path is logged and gives no rows. Also says whether it was found."""
     try:
-        return read_csv(spark, path, layout, **options), True
+        return scan_csv(spark, path, layout, **options), True
     except FileNotFoundError:
         log.warning("%s does not exist; treating it as empty", path)
         return no_rows(spark, layout), False
 
 
 def no_rows(spark: SparkSession, layout: Layout) -> DataFrame:
-    """An empty frame with the columns that ``read_csv`` gives for ``layout``."""
+    """An empty frame with the columns that ``scan_csv`` gives for ``layout``."""
     columns = (F.lit(None).cast(field.type).alias(field.name) for field in layout)
     return spark.range(0).select(F.col("id").alias("row_id"), *columns)
 

@@ -68,10 +68,11 @@ def with_read_order(located: DataFrame) -> DataFrame:
 
 def number_lines(ordered: DataFrame) -> DataFrame:
     """Number lines within their files without shuffling them. ``ordered`` must be cached or checkpointed."""
-    splits = ordered.groupBy("file_name", "split_start").agg(F.min("read_no").alias("first"), F.count("*").alias("size"))
+    split = ["file_name", "split_start"]
+    splits = ordered.groupBy(*split).agg(F.min("read_no").alias("first"), F.count("*").alias("size"))
     lines_before = F.sum("size").over(Window.partitionBy("file_name").orderBy("split_start")) - F.col("size")
-    shifts = splits.select("file_name", "split_start", (lines_before + 1 - F.col("first")).alias("shift"))
-    shifted = join_lookup(ordered, shifts, ["file_name", "split_start"], "read_no")
+    shifts = splits.select(*split, (lines_before + 1 - F.col("first")).alias("shift"))
+    shifted = join_lookup(ordered, shifts, split, "read_no")
     return shifted.select("file_name", (F.col("read_no") + F.col("shift")).alias("line_no"), "line_text")
 
 
@@ -89,7 +90,7 @@ def scan_lines(lines: DataFrame, layout: Layout) -> Scan:
     places = F.array(*(F.array_position("names", field.header).cast("int") for field in layout))
     headers = _headers(lines).select("file_name", F.array_size("names").alias("width"), places.alias("places"))
     joined = join_lookup(lines.where(F.col("line_text") != ""), headers, ["file_name"], "line_no")
-    judged = joined.withColumn("fields", evaluated_once(split_fields(F.col("line_text")))).withColumn(
+    checked = joined.withColumn("fields", evaluated_once(split_fields(F.col("line_text")))).withColumn(
         "reason",
         F.when(F.col("width").isNull(), UNREADABLE_HEADER)
         .when(F.array_contains("places", 0), MISSING_COLUMN)
@@ -97,7 +98,7 @@ def scan_lines(lines: DataFrame, layout: Layout) -> Scan:
         .when(F.col("fields").isNull(), BROKEN_QUOTING)
         .when(F.array_size("fields") > F.col("width"), TOO_MANY_FIELDS),
     )
-    cells = judged.where(F.col("reason").isNull() & (F.col("line_no") != 1)).select(
+    cells = checked.where(F.col("reason").isNull() & (F.col("line_no") != 1)).select(
         "file_name",
         "line_no",
         *(unquote(F.get("fields", F.col("places")[n] - 1)).alias(field.name) for n, field in enumerate(layout)),
@@ -105,14 +106,15 @@ def scan_lines(lines: DataFrame, layout: Layout) -> Scan:
     cells = cells.withColumns({field.name: marker_to_null(F.col(field.name)) for field in layout})
     return Scan(
         accepted=cells.withColumns({field.name: _typed(field) for field in layout}),
-        rejected=judged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line_text", "reason"),
+        rejected=checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line_text", "reason"),
     )
 
 
 def count_rejections(rejected: DataFrame) -> tuple[int, int]:
     """Log and return how many single lines and how many whole files were rejected."""
     whole_file = F.col("reason").isin(UNREADABLE_HEADER, MISSING_COLUMN)
-    lines, files = rejected.agg(F.count_if(~whole_file), F.count_distinct(F.when(whole_file, F.col("file_name")))).first()
+    counts = rejected.agg(F.count_if(~whole_file), F.count_distinct(F.when(whole_file, F.col("file_name"))))
+    lines, files = counts.first()
     log.info("rejected %d lines and %d files", lines, files)
     return lines, files
 
@@ -149,7 +151,7 @@ def validate_files(lines: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame
 
 
 def infer_schemas(lines: DataFrame) -> DataFrame:
-    """Per file and column: its name, its type judged by every accepted line, and its missing values.
+    """Per file and column: its name, its type going by every accepted line, and its missing values.
 
     Cells are summarised per file, line width and column before they meet their header, so only
     summaries are shuffled.

@@ -33,7 +33,7 @@ def read_records(spark: SparkSession, path: str, files: list[File], header: list
     """``row_id`` and ``text`` of each record after the ``header``, with which every file must start."""
     lines = in_file_order(spark.read.text(path, lineSep="\n"), files).select("row_id", "file_no", "record.value")
     is_odd = (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2 == 1
-    counted = number_rows(lines, "row_id", "odd_before", counts=is_odd)
+    counted = number_rows(stage(lines), "row_id", "odd_before", counts=is_odd)
     # The n-th pair of odd lines opens and closes the n-th record of several lines.
     span = F.when(is_odd | (F.col("odd_before") % 2 == 1), F.shiftright("odd_before", 1))
     marked = stage(counted.select("row_id", "file_no", "value", span.alias("span")))

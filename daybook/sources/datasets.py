@@ -25,15 +25,18 @@ SCHEMAS = {
     "start_weights": "network string, layer_no int, unit_no int, input_no int, weight double",
 }
 
+# By default a stream ignores a file that is moved in with a date over a week before that of the newest.
+LANDING_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The dataset ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_dataset(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files that land in ``folder``, with the schema of dataset ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+def stream_dataset(spark: SparkSession, folder: str, name: str, **options) -> DataFrame:
+    """A stream of the Parquet files that land below ``folder``, with the schema of dataset ``name``.
+
+    ``options`` go to Spark's file source, for instance ``maxBytesPerTrigger``.
+    """
+    return spark.readStream.schema(SCHEMAS[name]).options(**LANDING_OPTIONS | options).parquet(folder)

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.functions.dates import ISO
+from daybook.scratch import cached
 from daybook.sources import layouts
 from daybook.sources.csv_lines import locate_lines, number_lines, scan_lines, with_read_order
+from daybook.sources.datasets import LANDING_OPTIONS
 from daybook.streaming.schedule import Batch, Schedule
 from daybook.tables import AppendTable
 
@@ -35,20 +40,19 @@ def ingest_delay_files(
     Files must appear whole, as by a move. ``text_options`` go to Spark's text source, for instance
     ``maxFilesPerTrigger``.
     """
-    rows, rejects = ingested_table(spark, table), quarantine_table(spark, quarantine)
+    store = _storing_in(spark, table, quarantine)
 
     def handle(batch: Batch) -> None:
-        lines = number_lines(with_read_order(batch.rows)).persist()
-        try:
-            scan = scan_lines(lines, _LAYOUT)
-            rows.append(scan.accepted, batch.tag)
-            rejects.append(scan.rejected.withColumn("rejected_on", F.current_date()), batch.tag)
-        finally:
-            lines.unpersist()
+        with cached(with_read_order(batch.rows)) as ordered:
+            store(replace(batch, rows=number_lines(ordered)))
+
+    text = spark.readStream.options(**LANDING_OPTIONS | text_options).text(folder)
+    return schedule.start(locate_lines(text, folder), handle)
 
-    # Spark would otherwise ignore a file that is moved in with a date over a week before the newest one.
-    options = {"recursiveFileLookup": True, "maxFileAge": "36500d", **text_options}
-    return schedule.start(locate_lines(spark.readStream.options(**options).text(folder), folder), handle)
+
+def ingest_delay_lines(lines: DataFrame, table: str, quarantine: str, schedule: Schedule) -> StreamingQuery:
+    """Like ``ingest_delay_files``, for files that arrive as numbered lines, each file within one batch."""
+    return schedule.start(lines, _storing_in(lines.sparkSession, table, quarantine))
 
 
 def ingested_files(spark: SparkSession, table: str) -> DataFrame:
@@ -63,3 +67,14 @@ def ingested_files(spark: SparkSession, table: str) -> DataFrame:
             F.coalesce(F.sum("minutes_delayed"), F.lit(0)).alias("total_minutes"),
         )
     )
+
+
+def _storing_in(spark: SparkSession, table: str, quarantine: str) -> Callable[[Batch], None]:
+    rows, rejects = ingested_table(spark, table), quarantine_table(spark, quarantine)
+
+    def store(lines: Batch) -> None:
+        scan = scan_lines(lines.rows, _LAYOUT)
+        rows.append(scan.accepted, lines.tag)
+        rejects.append(scan.rejected.withColumn("rejected_on", F.current_date()), lines.tag)
+
+    return store

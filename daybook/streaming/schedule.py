@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from daybook.scratch import cached
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -37,11 +39,8 @@ class Schedule:
 
         def handle_cached(rows: DataFrame, batch_id: int) -> None:
             stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            rows.persist()
-            try:
+            with cached(rows):
                 handle(Batch(rows, stream_id, batch_id + 1))
-            finally:
-                rows.unpersist()
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(handle_cached).trigger(**trigger)

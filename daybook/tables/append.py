@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -34,7 +35,7 @@ class PendingLoad:
     """A load whose files are written to ``folder``, where no reader looks."""
 
     load: Load
-    folder: str
+    folder: Folder
 
 
 class AppendTable(Table):
@@ -75,8 +76,8 @@ class AppendTable(Table):
         """Make a written load visible. This fails if another load was committed since it began."""
         load = pending.load
         if tag is not None:
-            Folder(self.spark, f"{pending.folder}/{_tag_marker(tag)}").create()
-        Folder(self.spark, pending.folder).rename(self._load_folder(load.load_no))
+            (pending.folder / _tag_marker(tag)).create()
+        pending.folder.rename(self._load_folder(load.load_no))
         self._add_partitions(load.load_no)
         log.info("load %d put %d of %d rows into %s", load.load_no, load.rows_inserted, load.rows_offered, self.name)
         return load
@@ -87,21 +88,22 @@ class AppendTable(Table):
         return rows.withColumns({field.name: F.col(field.name).cast(field.dataType) for field in shared})
 
     def _write(self, rows: DataFrame, load_no: int, rows_offered: int | None = None) -> PendingLoad:
-        folder = f"{self.location}/_pending-{uuid.uuid4().hex}"
+        folder = self._folder / f"_pending-{uuid.uuid4().hex}"
+        folder.create_temporary()
         stored = rows.select(*self.schema.fieldNames(), F.year(self.day).alias(YEAR))
         # Files in day order let Parquet's statistics skip most of a year for a narrower range.
         ordered, written = counted(stored.sortWithinPartitions(YEAR, self.day))
-        ordered.write.partitionBy(YEAR).parquet(folder)
+        ordered.write.partitionBy(YEAR).parquet(folder.path, mode="append")
         inserted = written.get["rows"]
         return PendingLoad(Load(load_no, inserted if rows_offered is None else rows_offered, inserted), folder)
 
     def _replayed(self, tag: str | None) -> Load | None:
         if tag is None:
             return None
-        tagged = self._folder.parents_of(f"{LOAD}=*/{_tag_marker(tag)}")
+        tagged = self._folder.matches(f"{LOAD}=*/{_tag_marker(tag)}")
         if not tagged:
             return None
-        load_no = int(_partition_values(tagged, LOAD)[0])
+        load_no = int(_partition_values(tagged[0].parts, LOAD)[0])
         self._add_partitions(load_no)
         log.info("%s already holds %s as load %d", self.name, tag, load_no)
         return Load(load_no, rows_offered=0, rows_inserted=0)
@@ -120,13 +122,13 @@ class AppendTable(Table):
         return max(self.load_numbers(), default=0) + 1
 
     def _load_folder(self, load_no: int) -> Folder:
-        return Folder(self.spark, f"{self.location}/{LOAD}={load_no}")
+        return self._folder / f"{LOAD}={load_no}"
 
     def _rules(self) -> dict[str, str]:
         return {"kind": "append"}
 
 
-def _partition_values(folder_names: list[str], column: str) -> list[str]:
+def _partition_values(folder_names: Iterable[str], column: str) -> list[str]:
     return [name.removeprefix(f"{column}=") for name in folder_names if name.startswith(f"{column}=")]
 
 

@@ -47,6 +47,8 @@ class Table:
 
         saved = self._folder.read_text(_DEFINITION_FILE)
         self._definition = Definition(**json.loads(saved)) if saved else None
+        if self._definition:
+            self._restore_swapped_partitions()
         if self.exists():
             if self.properties().get(_LOCATION_PROPERTY) != self.location:
                 raise ValueError(f"{self.name} exists but was not created by daybook")
@@ -108,8 +110,17 @@ class Table:
             args={"location": self.location, **values},
         )
 
+    def _restore_swapped_partitions(self) -> None:
+        """A run may be killed after Spark removed a partition and before it moved the finished new one in."""
+        levels = "/".join(["*=*"] * len(self._definition.partition_by))
+        for marker in self._folder.matches(".spark-staging-*/_SUCCESS"):
+            staging = self._folder / marker.parent
+            for partition in staging.matches(levels):
+                if not (self._folder / partition).exists():
+                    (staging / partition).rename(self._folder / partition)
+
     def _columns_of_files(self) -> str | None:
-        if not self._folder.parents_of("*=*/*.parquet"):
+        if not self._folder.matches("*=*/*.parquet"):
             return None
         return self.spark.read.parquet(self.location).schema.toDDL()
 

@@ -80,4 +80,4 @@ class TotalsTable(Table):
 
     def _progress(self, *names: str) -> Folder:
         """Empty folders, named after the source and each load that was added in full."""
-        return Folder(self.spark, "/".join([self.location, "_progress", *names]))
+        return self._folder / "/".join(["_progress", *names])

@@ -59,11 +59,11 @@ def mean_loss(recipe: Recipe, outputs: np.ndarray, targets: np.ndarray) -> float
 
 
 def gradient(recipe: Recipe, weights: dict, inputs: np.ndarray, targets: np.ndarray) -> dict:
-    step = 1e-30
-    return {
-        address: mean_loss(recipe, predict(recipe, {**weights, address: value + step * 1j}, inputs), targets).imag / step
-        for address, value in weights.items()
-    }
+    step, slopes = 1e-30, {}
+    for address, value in weights.items():
+        outputs = predict(recipe, {**weights, address: value + step * 1j}, inputs)
+        slopes[address] = mean_loss(recipe, outputs, targets).imag / step
+    return slopes
 
 
 def train(data_dir: str, recipe: Recipe, epochs: int, rate: float, adam: bool = False) -> tuple[list[float], dict]:

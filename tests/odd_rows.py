@@ -132,7 +132,8 @@ def _lines(draw: random.Random) -> list[tuple]:
             "headless": None,
         }
         for kind, header in headers.items():
-            texts = [header, *(_line(draw, len(names)) for _ in range(150 if kind == "plain" else 25)), headers["plain"]]
+            data = [_line(draw, len(names)) for _ in range(150 if kind == "plain" else 25)]
+            texts = [header, *data, headers["plain"]]
             lines += [(f"{folder}/{kind}.csv", n, text) for n, text in enumerate(texts, start=1) if text is not None]
         lines.append((f"{folder}/only_header.csv", 1, headers["plain"]))
         numbers = [headers["plain"], "1,2.5,3,4", "-5,6,,7", "8,9,10"]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from daybook.functions.dates import DAY_FIRST
 from daybook.operators.dating import INFER
 from daybook.sources import csv_splits, layouts
-from daybook.sources.csv_files import export_csv, read_csv, read_csv_if_present, read_export
+from daybook.sources.csv_files import export_csv, read_csv, read_export, scan_csv, scan_csv_if_present
 from daybook.sources.file_order import list_files
 from daybook.sources.layouts import Field
 from tests.comparing import rows_of
@@ -75,12 +75,22 @@ def test_row_ids_follow_file_names_and_lines_across_splits(spark, tmp_path, conf
     for name, size in {"a": 3, "b": 2000, "c": 0, "d": 500}.items():
         write_records(tmp_path / f"{name}.csv", [(next(numbers), "x") for _ in range(size)])
 
-    rows = read_csv(spark, str(tmp_path), NUMBERED, multiline=False)
+    rows = scan_csv(spark, str(tmp_path), NUMBERED, multiline=False)
 
     assert rows.rdd.getNumPartitions() > 10
     assert [n for n, _ in in_order(rows)] == list(range(2503))
 
 
+def test_row_ids_stay_the_same_when_the_cluster_changes_size(spark, tmp_path, configure):
+    for name in "abc":
+        write_records(tmp_path / f"{name}.csv", [(1, name), (2, name)])
+    rows = read_csv(spark, str(tmp_path), NUMBERED)
+    before = rows_of(rows, "row_id", "text")
+
+    configure("spark.sql.files.minPartitionNum", 1)
+    assert rows_of(rows, "row_id", "text") == before
+
+
 def test_only_a_large_uncompressed_file_counts_as_a_straggler(spark, tmp_path, configure, monkeypatch):
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
     plain = write_records(tmp_path / "plain.csv", [(n, n * n) for n in range(5000)])
@@ -103,7 +113,8 @@ def test_a_split_file_with_an_unpaired_quote_is_refused(spark, tmp_path, monkeyp
 
     with pytest.raises(ValueError, match="has no partner"):
         read_csv(spark, str(path), NUMBERED)
-    assert in_order(read_csv(spark, str(path), NUMBERED, multiline=False)) == [(1, '5" pipe'), (2, "valve"), (3, '7" pipe')]
+    by_line = read_csv(spark, str(path), NUMBERED, multiline=False)
+    assert in_order(by_line) == [(1, '5" pipe'), (2, "valve"), (3, '7" pipe')]
 
 
 def test_files_with_different_headers_are_not_misread(spark, tmp_path, any_file_size):
@@ -144,7 +155,7 @@ def test_missing_and_empty_inputs_give_no_rows(spark, tmp_path):
     filled = read_csv(spark, write_records(tmp_path / "header.csv", []), NUMBERED)
 
     for name, expected in {"absent.csv": False, "absent*.csv": False, "empty.csv": True, "header.csv": True}.items():
-        rows, found = read_csv_if_present(spark, str(tmp_path / name), NUMBERED)
+        rows, found = scan_csv_if_present(spark, str(tmp_path / name), NUMBERED)
         assert (found, rows.count(), rows.dtypes) == (expected, 0, filled.dtypes)
     with pytest.raises(FileNotFoundError):
         read_csv(spark, str(tmp_path / "absent.csv"), NUMBERED)

@@ -46,7 +46,8 @@ def test_slashed_dates_follow_the_calendar(spark):
 
 @pytest.mark.parametrize("date_format", [*dates.KNOWN_FORMATS, dates.MIXED])
 def test_nothing_may_surround_a_date(spark, date_format):
-    texts = [" 1/2/2023", "1/2/2023\n", "1/2/23", "١/٢/٢٠٢٣", "2023-1-2", "2023-01-02 ", "2023-01-02T0", "2023", "", None]
+    texts = [" 1/2/2023", "1/2/2023\n", "1/2/23", "١/٢/٢٠٢٣", "2023", "", None]
+    texts += ["2023-1-2", "2023-01-02 ", "2023-01-02T0"]
     assert apply(spark, "string", lambda c: dates.parse_day(c, date_format), texts) == [None] * len(texts)
 
 

@@ -32,6 +32,7 @@ SQL_OF = {
     sales.sales_clean_imputed: sales.SALES_CLEAN_IMPUTED_SQL,
     sales.sales_clean_strict: sales.SALES_CLEAN_STRICT_SQL,
     sales.sales_total_mismatches: sales.SALES_TOTAL_MISMATCHES_SQL,
+    sales.sales_repair_impact: sales.SALES_REPAIR_IMPACT_SQL,
     sales.product_monthly_resample: sales.PRODUCT_MONTHLY_RESAMPLE_SQL,
     sales.product_ranking_by_year: sales.PRODUCT_RANKING_BY_YEAR_SQL,
     sales.sales_days_by_prefix: sales.SALES_DAYS_BY_PREFIX_SQL,

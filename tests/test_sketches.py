@@ -41,7 +41,8 @@ def test_repeating_and_reordering_rows_leaves_distinct_counts_unchanged(spark, l
 
 
 def test_dominant_products_are_all_found(spark, any_dir):
-    counts = {name: n for name, (n,) in exact(any_dir, f"SELECT product, count(*) FROM ({ZERO_FILLED_SQL}) GROUP BY 1").items()}
+    question = f"SELECT product, count(*) FROM ({ZERO_FILLED_SQL}) GROUP BY 1"
+    counts = {name: count for name, (count,) in exact(any_dir, question).items()}
     total = sum(counts.values())
 
     found = rows_of(approx_top_products(spark, any_dir))

@@ -6,10 +6,13 @@ from datetime import date, datetime
 
 import pytest
 
+from daybook.functions.dates import ISO
 from daybook.networks import Network
 from daybook.plans.incidents.records import clean_incidents, incident_table
 from daybook.plans.models.recipes import CLASSIFIER
-from daybook.sources.datasets import SCHEMAS, stream_dataset
+from daybook.sources import layouts
+from daybook.sources.csv_lines import in_folder, scan_lines
+from daybook.sources.datasets import SCHEMAS, read_dataset, stream_dataset
 from daybook.streaming import Schedule, delays, files, incidents, readings, sales
 from daybook.tables import SnapshotTable
 from tests.comparing import rows_of
@@ -61,8 +64,9 @@ def test_the_first_report_of_an_incident_wins_across_batches_and_earlier_loads(s
     def job(stream, schedule):
         return incidents.load_incidents(stream, table, schedule)
 
-    arrive("incident_log", job, (1, "1/1/2025", "web", "x", 5), (2, "1/1/2025", None, "x", 1), (3, "1/1/2025", "db", "x", 7))
-    arrive("incident_log", job, (4, "1/1/2025", "web", " X", 9), (5, "1/1/2025", None, "x", 1), (6, "1/1/1970", "a", "x", 2))
+    day = "01/01/2025"
+    arrive("incident_log", job, (1, day, "web", "x", 5), (2, day, None, "x", 1), (3, day, "db", "x", 7))
+    arrive("incident_log", job, (4, day, "web", " X", 9), (5, day, None, "x", 1), (6, "1/1/1970", "a", "x", 2))
 
     assert [row_id for _, row_id in rows_of(spark.table(table), "incident_id", "row_id")] == [0, 1, 2, 5, 6]
 
@@ -133,7 +137,8 @@ def test_landing_files_are_stored_or_quarantined_once(spark, database, landing,
         crash_and_resume(lambda schedule: files.ingest_delay_files(spark, str(landing), *tables, schedule))
 
     # The torn line and the wrong header are made up for the test.
-    (landing / "a.csv").write_text('Date,Corridor,Delay_Type,Minutes_Delayed\n2025-01-01,R,x,5.9\n"torn\nsoon,R,x,two\n')
+    header = "Date,Corridor,Delay_Type,Minutes_Delayed"
+    (landing / "a.csv").write_text(f'{header}\n2025-01-01,R,x,5.9\n"torn\nsoon,R,x,two\n')
     (landing / "b.csv").write_text("Day,Corridor\n2025-01-01,R\n")
     ingest()
     (landing / "old.csv").write_text("Minutes_Delayed,Date,Corridor,Delay_Type\n7,2025-01-01\n")
@@ -146,3 +151,20 @@ def test_landing_files_are_stored_or_quarantined_once(spark, database, landing,
         ("b.csv", 1, "missing_column"),
         ("b.csv", 2, "missing_column"),
     ]
+
+
+def test_real_files_give_the_same_rows_as_a_scan_of_their_lines(spark, database, landing, tmp_path, odd_dir):
+    lines = in_folder(read_dataset(spark, odd_dir, "csv_lines"), "delays")
+    (landing / "delays").mkdir()
+    for name, numbered in itertools.groupby(rows_of(lines), key=lambda line: line[0]):
+        (landing / name).write_text("".join(f"{text}\r\n" for _, _, text in numbered))
+    tables, schedule = (f"{database}.rows", f"{database}.quarantine"), Schedule(str(tmp_path / "progress"), "1 second")
+
+    running = files.ingest_delay_files(spark, str(landing), *tables, schedule, maxFilesPerTrigger=6)
+    running.processAllAvailable()
+    running.stop()
+
+    stored = files.ingested_table(spark, tables[0])
+    expected = scan_lines(lines, layouts.parsing_dates(layouts.DELAYS, "delay_day", ISO)).accepted
+    assert stored.load_numbers() == [1, 2]
+    assert rows_of(stored.read(), *expected.columns) == rows_of(expected)

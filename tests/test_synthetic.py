@@ -30,7 +30,8 @@ def sample_dir(request):
 
 
 def test_features_are_independent_and_standard_normal(spark, sample_dir):
-    draws = np.array([[*features, target] for _, features, target in rows_of(queries.random_features(spark, sample_dir))])
+    rows = rows_of(queries.random_features(spark, sample_dir))
+    draws = np.array([[*features, target] for _, features, target in rows])
     root = np.sqrt(len(draws))
 
     assert draws.shape == (read_dataset(spark, sample_dir, "incident_log").count(), 11)

@@ -23,12 +23,14 @@ def delivery(frame):
 
 @pytest.fixture
 def open_keyed(spark, database):
-    return lambda columns=COLUMNS, key=KEY, **options: KeyedTable(spark, f"{database}.t", columns, "day", key, **options)
+    name = f"{database}.t"
+    return lambda columns=COLUMNS, key=KEY, **options: KeyedTable(spark, name, columns, "day", key, **options)
 
 
 @pytest.fixture
 def open_totals(spark, database):
-    return lambda: TotalsTable(spark, f"{database}.sums", "year int, name string, amount bigint", ["year", "name"], "year")
+    columns = "year int, name string, amount bigint"
+    return lambda: TotalsTable(spark, f"{database}.sums", columns, ["year", "name"], "year")
 
 
 def forget(table):
@@ -163,7 +165,8 @@ def test_an_upsert_rewrites_only_what_changed_and_can_be_repeated(open_keyed, de
     table = open_keyed()
     table.append(delivery((1, MAY, "a", 1), (2, MAY, "b", 2), (3, LAST_YEAR, "a", 3), (4, None, None, 4)))
     untouched = {name for name in table.read().inputFiles() if "year=2024" in name}
-    feed = delivery((1, MAY, "a", 8), (2, MAY, "a", None), (3, LAST_YEAR, "a", 3), (4, None, None, 6), (5, JUNE, "c", 7))
+    known = (1, MAY, "a", 8), (2, MAY, "a", None), (3, LAST_YEAR, "a", 3), (4, None, None, 6)
+    feed = delivery(*known, (5, JUNE, "c", 7))
 
     outcomes = rows_of(table.upsert(feed, ["amount"]), "row_id", "previous.amount", "merge_outcome")
 
@@ -233,7 +236,12 @@ def test_totals_that_stopped_between_periods_are_completed_exactly(open_totals,
     totals, amounts = open_totals(), frame("year int, name string, amount bigint", (2024, "a", 1), (2025, "a", 2))
     totals.add(amounts, "feed", 1)
     merge = totals._merge
-    monkeypatch.setattr(totals, "_merge", lambda rows, _, load_no: stop(merge(rows.where("year = 2024"), ["2024"], load_no)))
+
+    def merge_one_year_and_stop(rows, _periods, load_no):
+        merge(rows.where("year = 2024"), ["2024"], load_no)
+        stop()
+
+    monkeypatch.setattr(totals, "_merge", merge_one_year_and_stop)
     with pytest.raises(KeyboardInterrupt):
         totals.add(amounts, "feed", 2)
 
@@ -241,6 +249,18 @@ def test_totals_that_stopped_between_periods_are_completed_exactly(open_totals,
     assert rows_of(open_totals().read()) == [(2024, "a", 2), (2025, "a", 4)]
 
 
+def test_a_partition_that_was_removed_but_not_yet_replaced_is_restored(open_totals, frame):
+    amounts = frame("year int, name string, amount bigint", (2024, "a", 1), (2025, "a", 2))
+    open_totals().add(amounts, "feed", 1)
+    # This is the state in which a killed overwrite leaves the folder.
+    folder = Path(urlparse(open_totals().location).path)
+    (folder / ".spark-staging-1").mkdir()
+    (folder / ".spark-staging-1" / "_SUCCESS").touch()
+    (folder / "year=2025").rename(folder / ".spark-staging-1" / "year=2025")
+
+    assert rows_of(open_totals().read()) == [(2024, "a", 1), (2025, "a", 2)]
+
+
 def test_totals_refuse_a_second_source(open_totals, frame):
     amounts = frame("year int, name string, amount bigint", (2024, "a", 1))
     open_totals().add(amounts, "feed", 1)
