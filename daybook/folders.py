@@ -24,6 +24,10 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def matches_anything(self) -> bool:
+        """Like ``exists``, but the path is taken as a glob, as Spark's readers take it."""
+        return bool(self._fs.globStatus(self._path))
+
     def qualified_path(self) -> str:
         """The absolute path with its scheme, as Spark reports it for the files inside."""
         return self._fs.makeQualified(self._path).toString()

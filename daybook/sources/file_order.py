@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.folders import Folder
 from daybook.operators.joins import join_lookup
 
 # monotonically_increasing_id counts a task's rows in its low 33 bits.
@@ -25,13 +25,9 @@ class File:
 
 def list_files(spark: SparkSession, path: str) -> list[File]:
     """The files of ``path`` that are not empty, by name. Spark holds the same listing to plan a scan."""
-    try:
-        listing = spark.read.format("binaryFile").load(path)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise FileNotFoundError(path) from error
-        raise
-    files = listing.select("path", "_metadata.file_path", "length").collect()
+    if not Folder(spark, path).matches_anything():
+        raise FileNotFoundError(path)
+    files = spark.read.format("binaryFile").load(path).select("path", "_metadata.file_path", "length").collect()
     return [File(file.file_path, file.length) for file in sorted(files)]
 
 
