@@ -59,9 +59,8 @@ def _sales(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _sales_and_training(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run the strict sales job, then train the signal network, and summarise each stage."""
     samples, start = spark.read.parquet(args.samples), _starting_network(spark, args, recipes.SIGNAL_FLAG)
-    run = sales.run_all_stages(spark, args.input, args.table, args.year, samples, start, args.model_table)
-    run.report.stacked().show(args.show, truncate=60)
-    return run.summary
+    ledger = args.input, args.table, args.year, args.export_dir
+    return sales.run_all_stages(spark, *ledger, samples, start, args.model_table).summary
 
 
 def _profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -156,6 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     add_load("sales", _sales, DAY_FIRST).add_argument("--rule", required=True, choices=sales.BY_RULE)
 
     sub = add_load("sales-and-training", _sales_and_training, None)
+    sub.add_argument("--export-dir", required=True, help="folder for the CSV export")
     sub.add_argument("--samples", required=True, help="Parquet table with features and outcome_flag")
     add_training(sub)
 

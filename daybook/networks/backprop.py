@@ -31,6 +31,14 @@ def loss_and_gradient_sums(
     return np.concatenate([[loss], *reversed(gradients)], axis=None)
 
 
+def linear_sums(block: np.ndarray, weights: np.ndarray, cross_entropy: bool) -> np.ndarray:
+    """The same sums for logistic or linear regression, followed by the matrix of second derivatives."""
+    design = np.vstack([np.ones(block.shape[1]), block[:-1]])
+    loss, slope = _loss_and_slope(weights @ design, block[-1], cross_entropy, cross_entropy)
+    bend = np.abs(slope) * (1.0 - np.abs(slope)) if cross_entropy else 2.0
+    return np.concatenate([[loss], design @ slope, (design * bend) @ design.T], axis=None)
+
+
 def _affine(layer: np.ndarray, inputs: np.ndarray) -> np.ndarray:
     values = layer[:, 1:] @ inputs
     values += layer[:, :1]

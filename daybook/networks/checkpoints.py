@@ -41,7 +41,7 @@ class Progress:
 
 @dataclass(frozen=True)
 class Checkpoints:
-    """Save a run's progress to ``folder`` after ``every`` so many epochs.
+    """Save a run's progress to ``folder`` after ``every`` so many epochs and after the last.
 
     A checkpoint is one row in a Parquet file of its own, so it is either there in full or not at all.
     """

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,13 @@ class Architecture:
         return spark.createDataFrame(pa.table(columns))
 
 
+class Scaling(NamedTuple):
+    """Turns each input, and last the target, into ``(value - mean) / scale``."""
+
+    means: np.ndarray
+    scales: np.ndarray
+
+
 @dataclass(frozen=True, eq=False)
 class Network:
     """An architecture with a value for each of its parameters."""
@@ -94,12 +102,13 @@ class Network:
         ends = np.cumsum([units * inputs for units, inputs in shapes])
         return [part.reshape(shape) for part, shape in zip(np.split(self.parameters, ends[:-1]), shapes)]
 
-    def absorbing(self, means: np.ndarray, scales: np.ndarray) -> Network:
-        """The network for raw values that equals this one, trained on ``(value - mean) / scale``.
+    def absorbing(self, scaling: Scaling) -> Network:
+        """The network for raw values that equals this one, which was trained on scaled values.
 
-        The last entries are those of the target. Scaling is linear, so the first and last layer can take it
-        over, and a saved network needs nothing beside its parameters.
+        Scaling is linear, so the first and last layer can take it over, and a saved network needs nothing
+        beside its parameters.
         """
+        means, scales = scaling
         layers = [layer.copy() for layer in self.layers]
         first, last = layers[0], layers[-1]
         first[:, 1:] /= scales[:-1]

@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from daybook.functions.vectors import elements
 from daybook.networks import backprop
-from daybook.networks.model import Network
+from daybook.networks.model import Network, Scaling
 from daybook.networks.problem import CROSS_ENTROPY, Problem
 
 log = logging.getLogger(__name__)
@@ -34,6 +34,8 @@ _BLOCK_ROWS = 2048
 
 _SUMS_SCHEMA = StructType([StructField("sums", ArrayType(DoubleType()))])
 
+Summary = Callable[[np.ndarray], np.ndarray]
+
 
 class TrainingSet:
     """Use as a context manager: the rows stay cached until it exits.
@@ -67,9 +69,7 @@ class TrainingSet:
     def __exit__(self, *_error) -> None:
         self._blocks.unpersist()
 
-    def loss_and_gradient(
-        self, network: Network, scaling: tuple[np.ndarray, np.ndarray] | None = None
-    ) -> tuple[float, np.ndarray]:
+    def loss_and_gradient(self, network: Network, scaling: Scaling | None = None) -> tuple[float, np.ndarray]:
         """The mean loss and its gradient, in one pass, on rows standardised by ``scaling`` if it is given."""
         summarize = partial(
             backprop.loss_and_gradient_sums,
@@ -77,19 +77,37 @@ class TrainingSet:
             sigmoid_output=network.architecture.sigmoid_output,
             cross_entropy=self.problem.loss == CROSS_ENTROPY,
         )
-        if scaling is not None:
-            summarize = _on_standardised(summarize, *scaling)
-        means = self._sum(summarize, 1 + network.parameters.size) / self.rows_used
+        means = self._mean(summarize, 1 + network.parameters.size, scaling)
         return float(means[0]), means[1:]
 
-    def means_and_deviations(self) -> tuple[np.ndarray, np.ndarray]:
-        """Of each input and, last, the target. Two passes keep a large mean from drowning a small deviation."""
-        size = self.problem.architecture.width + 1
-        means = self._sum(lambda block: block.sum(axis=1), size) / self.rows_used
-        squares = self._sum(lambda block: np.square(block - means[:, None]).sum(axis=1), size)
-        return means, np.sqrt(squares / self.rows_used)
+    def linear_derivatives(self, weights: np.ndarray, scaling: Scaling) -> tuple[float, np.ndarray, np.ndarray]:
+        """The mean loss of a linear model with these bias and weights, and its first and second derivatives."""
+        summarize = partial(backprop.linear_sums, weights=weights, cross_entropy=self.problem.loss == CROSS_ENTROPY)
+        size = len(weights)
+        (loss,), gradient, curvature = np.split(self._mean(summarize, 1 + size + size**2, scaling), [1, 1 + size])
+        return float(loss), gradient, curvature.reshape(size, size)
+
+    def standard_scaling(self) -> Scaling:
+        """What gives each input, and the target of a linear output, mean 0 and deviation 1.
 
-    def _sum(self, summarize: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
+        Two passes keep a large mean from drowning a small deviation.
+        """
+        size = self.problem.architecture.width + 1
+        means = self._mean(lambda block: block.sum(axis=1), size)
+        deviations = np.sqrt(self._mean(lambda block: np.square(block - means[:, None]).sum(axis=1), size))
+        is_constant = deviations <= 1e-12 * np.abs(means)
+        scales = np.where(is_constant, np.maximum(np.abs(means), 1.0), deviations)
+        if self.problem.architecture.sigmoid_output:
+            means[-1], scales[-1] = 0.0, 1.0
+        return Scaling(means, scales)
+
+    def _mean(self, summarize: Summary, size: int, scaling: Scaling | None = None) -> np.ndarray:
+        if scaling is None:
+            return self._sum(summarize, size) / self.rows_used
+        means, scales = scaling.means[:, None], scaling.scales[:, None]
+        return self._sum(lambda block: summarize((block - means) / scales), size) / self.rows_used
+
+    def _sum(self, summarize: Summary, size: int) -> np.ndarray:
         """The sum over all blocks of ``summarize(block)``, a vector of ``size`` numbers."""
         height = self.problem.architecture.width + 1
 
@@ -117,9 +135,3 @@ def _pack(values: DataFrame) -> DataFrame:
             yield pa.record_batch({"block": pa.array(blocks, pa.binary())})
 
     return values.mapInArrow(pack_task, "block binary")
-
-
-def _on_standardised(
-    summarize: Callable[[np.ndarray], np.ndarray], means: np.ndarray, scales: np.ndarray
-) -> Callable[[np.ndarray], np.ndarray]:
-    return lambda block: summarize((block - means[:, None]) / scales[:, None])

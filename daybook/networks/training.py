@@ -6,14 +6,14 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.networks.checkpoints import Checkpoints, Progress
-from daybook.networks.model import Network
+from daybook.networks.model import Network, Scaling
 from daybook.networks.optimizers import LBFGS, Optimizer
 from daybook.networks.samples import TrainingSet
+from daybook.networks.warm_start import warm_start
 
 log = logging.getLogger(__name__)
 
@@ -21,7 +21,7 @@ StopRule = Callable[[Sequence[float]], bool]
 
 # Training from a seed ends once this many epochs together lower the loss on standardised rows by less than this.
 _PATIENCE = 5
-_LEAST_GAIN = 0.003
+_LEAST_GAIN = 0.002
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,7 @@ def fit(
     *,
     until: StopRule | None = None,
     checkpoints: Checkpoints | None = None,
-    scaling: tuple[np.ndarray, np.ndarray] | None = None,
+    scaling: Scaling | None = None,
     log_every: int = 1,
 ) -> Fit:
     """Train for ``epochs`` in all, or ``until`` the losses so far say to stop.
@@ -82,7 +82,7 @@ def fit(
         progress = Progress((*progress.losses, loss), parameters, progress.parameters, memory)
         if epoch % log_every == 0:
             log.info("epoch %d: loss %.6f", epoch, loss)
-        if checkpoints and epoch % checkpoints.every == 0:
+        if checkpoints and (epoch % checkpoints.every == 0 or epoch == epochs):
             checkpoints.save(samples.spark, run, progress)
 
     networks = Network(architecture, progress.parameters), Network(architecture, progress.measured)
@@ -94,34 +94,27 @@ def fit(
 def fit_from_seed(samples: TrainingSet, seed: int, most_epochs: int = 200) -> Fit:
     """Train a fresh network until it stops improving, in few passes and with nothing to tune.
 
-    Inputs are standardised for training, as is the target of a linear output. The result takes raw values
-    and its losses are in the target's units. Its ``network`` is the one that gave the last loss.
+    Training runs on standardised rows and starts level with the best linear model, so it ends at least as
+    good. The result takes raw values, its losses are in the target's units, and its ``network`` is the one
+    that gave the last loss.
     """
-    architecture = samples.problem.architecture
-    start = Network.seeded(architecture, seed)
     if not samples.rows_used:
-        return Fit(start, start, (), 0, samples.rows_left_out)
-
-    means, deviations = samples.means_and_deviations()
-    is_constant = deviations <= 1e-12 * np.abs(means)
-    scales = np.where(is_constant, np.maximum(np.abs(means), 1.0), deviations)
-    if architecture.sigmoid_output:
-        means[-1], scales[-1] = 0.0, 1.0
-
-    scaled = fit(samples, start, LBFGS(), most_epochs, until=_stopped_improving, scaling=(means, scales))
-    if not _stopped_improving(scaled.losses):
-        log.warning("the loss had not levelled off after %d epochs", most_epochs)
-    network = scaled.measured.absorbing(means, scales)
-    losses = tuple(float(loss * scales[-1] ** 2) for loss in scaled.losses)
+        untrained = Network.seeded(samples.problem.architecture, seed)
+        return Fit(untrained, untrained, (), 0, samples.rows_left_out)
+
+    def is_done(losses: Sequence[float]) -> bool:
+        """Never true just after a step that overshot, not even at the last epoch, since that step is taken back."""
+        if len(losses) <= _PATIENCE or not losses[-1] <= min(losses) + 1e-12:
+            return False
+        return len(losses) >= most_epochs or min(losses[:-_PATIENCE]) - losses[-1] < _LEAST_GAIN
+
+    scaling = samples.standard_scaling()
+    scaled = fit(samples, warm_start(samples, scaling, seed), LBFGS(), 2 * most_epochs, until=is_done, scaling=scaling)
+    network = scaled.measured.absorbing(scaling)
+    losses = tuple(float(loss * scaling.scales[-1] ** 2) for loss in scaled.losses)
     return replace(scaled, network=network, measured=network, losses=losses)
 
 
 def levelled_off(tolerance: float, after: int) -> StopRule:
     """Stop once, past epoch ``after``, a loss is within ``tolerance`` (a share) of the one before it."""
     return lambda losses: len(losses) > max(after, 1) and abs(losses[-1] - losses[-2]) <= tolerance * losses[-2]
-
-
-def _stopped_improving(losses: Sequence[float]) -> bool:
-    if len(losses) <= _PATIENCE:
-        return False
-    return losses[-1] <= min(losses) and min(losses[:-_PATIENCE]) - losses[-1] < _LEAST_GAIN

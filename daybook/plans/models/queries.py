@@ -1,7 +1,11 @@
-"""Queries on the sample tables of a data folder, its ``corridor_days`` and the networks in ``start_weights``."""
+"""Queries on the sample tables of a data folder, its ``corridor_days`` and the networks in ``start_weights``.
+
+Queries that train a model save its parameters in ``model_table``, by default a scratch table that the log names.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -180,58 +184,69 @@ def network_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
     return REGRESSOR.tabulate(spark, "gradient", gradient)
 
 
-def _loss_curve(spark: SparkSession, data_dir: str, recipe: Recipe) -> DataFrame:
+def _or_scratch(spark: SparkSession, model_table: str | None = None) -> str:
+    return model_table or f"{scratch_database(spark)}.model"
+
+
+def _loss_curve(spark: SparkSession, data_dir: str, recipe: Recipe, model_table: str | None) -> DataFrame:
     rows, start = read_dataset(spark, data_dir, recipe.dataset), starting_network(spark, data_dir, recipe)
-    return jobs.run_training(rows, recipe, start, f"{scratch_database(spark)}.model").loss_curve(spark)
+    return jobs.run_training(rows, recipe, start, _or_scratch(spark, model_table)).loss_curve(spark)
 
 
-def train_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_risk_classifier(spark: SparkSession, data_dir: str, model_table: str | None = None) -> DataFrame:
     """The loss curve of the risk classifier."""
-    return _loss_curve(spark, data_dir, RISK)
+    return _loss_curve(spark, data_dir, RISK, model_table)
 
 
-def train_delay_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_delay_classifier(spark: SparkSession, data_dir: str, model_table: str | None = None) -> DataFrame:
     """The loss curve of the high-delay classifier on unscaled readings."""
-    return _loss_curve(spark, data_dir, HIGH_DELAY)
+    return _loss_curve(spark, data_dir, HIGH_DELAY, model_table)
 
 
-def train_control_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_control_classifier(spark: SparkSession, data_dir: str, model_table: str | None = None) -> DataFrame:
     """The loss curve of a classifier with nothing to learn, as a yardstick for the others."""
-    return _loss_curve(spark, data_dir, CONTROL)
+    return _loss_curve(spark, data_dir, CONTROL, model_table)
 
 
-def train_sigmoid_mse(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_sigmoid_mse(spark: SparkSession, data_dir: str, model_table: str | None = None) -> DataFrame:
     """The loss curve of the signal network on its real-valued outcome."""
-    return _loss_curve(spark, data_dir, SIGNAL)
+    return _loss_curve(spark, data_dir, SIGNAL, model_table)
 
 
-def train_sigmoid_mse_binary(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_sigmoid_mse_binary(spark: SparkSession, data_dir: str, model_table: str | None = None) -> DataFrame:
     """The loss curve of the signal network on its 0/1 outcome, marking the epochs that are logged."""
-    return _loss_curve(spark, data_dir, SIGNAL_FLAG).withColumn("logged", F.col("epoch") % SIGNAL_FLAG.log_every == 0)
+    curve = _loss_curve(spark, data_dir, SIGNAL_FLAG, model_table)
+    return curve.withColumn("logged", F.col("epoch") % SIGNAL_FLAG.log_every == 0)
 
 
-def train_revenue_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_revenue_regressor(spark: SparkSession, data_dir: str, model_table: str | None = None) -> DataFrame:
     """The loss curve of the revenue regressor under Adam."""
-    return _loss_curve(spark, data_dir, REVENUE)
+    return _loss_curve(spark, data_dir, REVENUE, model_table)
 
 
-def train_until_converged(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_until_converged(spark: SparkSession, data_dir: str, model_table: str | None = None) -> DataFrame:
     """The loss curve of the revenue regressor up to the first epoch after the tenth that moves it by at most 0.5%."""
     rows, start = read_dataset(spark, data_dir, REVENUE.dataset), starting_network(spark, data_dir, REVENUE)
-    converged, model_table = levelled_off(tolerance=0.005, after=10), f"{scratch_database(spark)}.model"
+    converged, model_table = levelled_off(tolerance=0.005, after=10), _or_scratch(spark, model_table)
     result = jobs.run_training_until(rows, REVENUE, start, model_table, converged, most_epochs=100)
     is_last = F.col("epoch") == len(result.losses)
     return result.loss_curve(spark).select("epoch", "loss", (is_last & converged(result.losses)).alias("converged"))
 
 
-def train_resume_after_stop(spark: SparkSession, data_dir: str, stop_after: int = 17) -> DataFrame:
+def train_resume_after_stop(
+    spark: SparkSession, data_dir: str, model_table: str | None = None, stop_after: int = 17
+) -> DataFrame:
     """The stored parameters of the revenue regressor, whose training was stopped and resumed from a checkpoint."""
     rows, start = read_dataset(spark, data_dir, REVENUE.dataset), starting_network(spark, data_dir, REVENUE)
-    checkpoints = Checkpoints(f"{scratch_folder(spark)}/training", every=8)
+    checkpoints = Checkpoints(f"{scratch_folder(spark)}/training", every=15)
+
+    def is_stopped(losses: Sequence[float]) -> bool:
+        return len(losses) >= stop_after
+
     with TrainingSet(rows, REVENUE.problem) as samples:
-        fit(samples, start, REVENUE.optimizer, stop_after, checkpoints=checkpoints)
+        fit(samples, start, REVENUE.optimizer, REVENUE.epochs, until=is_stopped, checkpoints=checkpoints)
 
-    model_table = f"{scratch_database(spark)}.model"
+    model_table = _or_scratch(spark, model_table)
     jobs.run_training(rows, REVENUE, start, model_table, checkpoints)
     return SnapshotTable(spark, model_table).read().drop("network")
 
@@ -245,33 +260,36 @@ def corridor_risk_vs_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.risk_beside_delays(readings, delays, trained.network, REPORT_YEAR)
 
 
-def _train_and_score(spark: SparkSession, data_dir: str, recipe: Recipe, name: str) -> DataFrame:
-    rows, model_table = read_dataset(spark, data_dir, recipe.dataset), f"{scratch_database(spark)}.model"
+def _train_and_score(
+    spark: SparkSession, data_dir: str, recipe: Recipe, model_table: str | None, name: str
+) -> DataFrame:
+    rows, model_table = read_dataset(spark, data_dir, recipe.dataset), _or_scratch(spark, model_table)
     jobs.run_training_from_seed(rows, recipe, MODEL_SEED, model_table)
     return jobs.score(rows, recipe, model_table, name).withColumn("trained_on", recipe.problem.is_usable)
 
 
-def risk_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_train_and_score(spark: SparkSession, data_dir: str, model_table: str | None = None) -> DataFrame:
     """A probability and a class for every risk sample, from a classifier trained until it stops improving."""
-    scored = _train_and_score(spark, data_dir, RISK, "probability")
+    scored = _train_and_score(spark, data_dir, RISK, model_table, "probability")
     return scored.select("sample_id", "probability", binarize(F.col("probability")).cast("int").alias("predicted"))
 
 
-def revenue_train_and_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_train_and_predict(spark: SparkSession, data_dir: str, model_table: str | None = None) -> DataFrame:
     """A revenue for every sample, known or not, from a regressor trained until it stops improving."""
-    return _train_and_score(spark, data_dir, REVENUE, "prediction").select("sample_id", "trained_on", "prediction")
+    scored = _train_and_score(spark, data_dir, REVENUE, model_table, "prediction")
+    return scored.select("sample_id", "trained_on", "prediction")
 
 
-def high_delay_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_delay_forecast(spark: SparkSession, data_dir: str, model_table: str | None = None) -> DataFrame:
     """The likelihood of a high-delay day for every distinct reading, the recent unlabelled ones included."""
-    scored = _train_and_score(spark, data_dir, HIGH_DELAY, "probability")
+    scored = _train_and_score(spark, data_dir, HIGH_DELAY, model_table, "probability")
     return scored.select("reading_id", "trained_on", "probability").dropDuplicates(["reading_id"])
 
 
 def high_delay_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly quality of the forecast in the report year, from a classifier that saw only earlier readings."""
     readings, day = read_dataset(spark, data_dir, HIGH_DELAY.dataset), F.col("service_date")
-    earlier, model_table = in_range(day, date.min, date(REPORT_YEAR, 1, 1)), f"{scratch_database(spark)}.model"
+    earlier, model_table = in_range(day, date.min, date(REPORT_YEAR, 1, 1)), _or_scratch(spark)
     jobs.run_training_from_seed(readings.where(earlier), HIGH_DELAY, MODEL_SEED, model_table)
     scored = jobs.score(readings.where(in_year(day, REPORT_YEAR)), HIGH_DELAY, model_table, "probability")
     return reports.monthly_forecast_quality(scored)

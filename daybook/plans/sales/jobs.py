@@ -21,7 +21,7 @@ from daybook.plans.reporting import figures, preview, section, stack
 from daybook.plans.sales import records
 from daybook.scratch import stage
 from daybook.sources import layouts
-from daybook.sources.csv_files import no_rows, scan_csv, scan_csv_if_present
+from daybook.sources.csv_files import export_csv, no_rows, scan_csv, scan_csv_if_present
 from daybook.tables import SnapshotTable
 from daybook.tables.catalog import counted
 
@@ -157,6 +157,7 @@ def run_all_stages(
     input_path: str,
     table: str,
     year: int,
+    export_dir: str,
     samples: DataFrame,
     start: Network,
     model_table: str,
@@ -164,7 +165,8 @@ def run_all_stages(
 ) -> FullRun:
     """Analyse and store the ledger by the strict rule, then train the signal network on ``samples``.
 
-    Training does not depend on the ledger, so it runs even if there is nothing to store.
+    The stacked reports are exported to ``export_dir``. Training does not depend on the ledger, so it runs
+    even if there is nothing to store or export.
     """
     report = run_strict_job(spark, input_path, table, year, **csv_options)
     measures = [
@@ -172,6 +174,7 @@ def run_all_stages(
         ("analysis", "rows_kept", report.intake.rows_written),
     ]
     if report.intake.rows_written:
+        export_csv(report.stacked(), export_dir)
         measures.append(("database", "rows_stored", SnapshotTable(spark, table).count()))
         measures.append(("database", "year_sales", report.year_sales.first().total))
     training = run_training(samples, SIGNAL_FLAG, start, model_table)

@@ -89,7 +89,8 @@ def scan_lines(lines: DataFrame, layout: Layout) -> Scan:
     """
     places = F.array(*(F.array_position("names", field.header).cast("int") for field in layout))
     headers = _headers(lines).select("file_name", F.array_size("names").alias("width"), places.alias("places"))
-    joined = join_lookup(lines.where(F.col("line_text") != ""), headers, ["file_name"], "line_no")
+    kept = lines.where((F.col("line_text") != "") | (F.col("line_no") == 1))
+    joined = join_lookup(kept, headers, ["file_name"], "line_no")
     checked = joined.withColumn("fields", evaluated_once(split_fields(F.col("line_text")))).withColumn(
         "reason",
         F.when(F.col("width").isNull(), UNREADABLE_HEADER)

@@ -12,7 +12,7 @@ from daybook.plans.delays.queries import top_corridors_by_month
 from daybook.plans.incidents.jobs import run_incident_job
 from daybook.plans.models.recipes import SIGNAL_NETWORK
 from daybook.plans.sales import jobs as sales
-from daybook.sources.csv_files import read_csv
+from daybook.sources.csv_files import read_csv, read_export
 from daybook.sources.datasets import read_dataset
 from tests.comparing import rows_of
 
@@ -157,8 +157,9 @@ def test_a_useless_delivery_leaves_the_strict_table_alone(spark, database, deliv
 def test_the_full_run_trains_whether_or_not_there_is_a_ledger(spark, database, deliver, tmp_path, odd_dir, delivered):
     path = deliver(SALES) if delivered else str(tmp_path / "absent.csv")
     samples, start = read_dataset(spark, odd_dir, "signal_samples"), Network.seeded(SIGNAL_NETWORK, 0)
+    export = tmp_path / "reports"
 
-    run = sales.run_all_stages(spark, path, f"{database}.t", 2023, samples, start, f"{database}.model")
+    run = sales.run_all_stages(spark, path, f"{database}.t", 2023, str(export), samples, start, f"{database}.model")
 
     ledger = {"rows_read": 5, "rows_kept": 4, "rows_stored": 4, "year_sales": 9}
     expected = ledger if delivered else {"rows_read": 0, "rows_kept": 0}
@@ -166,6 +167,9 @@ def test_the_full_run_trains_whether_or_not_there_is_a_ledger(spark, database, d
     assert dict(rows_of(run.summary, "measure", "amount")) == expected | training
     assert spark.catalog.tableExists(f"{database}.t") == delivered
     assert spark.table(f"{database}.model").count() == 77
+    assert export.exists() == delivered
+    if delivered:
+        assert rows_of(read_export(spark, str(export), run.report.stacked().schema)) == rows_of(run.report.stacked())
 
 
 def test_the_monthly_ranking_is_exported_in_order(spark, small_dir, tmp_path, configure):
