@@ -28,6 +28,7 @@ cloudpickle.register_pickle_by_value(backprop)
 DIRECT_SUMS = 512
 
 _FEWEST_ROWS_PER_TASK = 8192
+_TASKS_PER_CORE = 4
 
 # A block's hidden layers should fit the processor's cache.
 _BLOCK_ROWS = 2048
@@ -53,10 +54,10 @@ class TrainingSet:
         usable = rows.where(problem.is_usable).select(*(value.alias(f"v{n}") for n, value in enumerate(values)))
 
         rows_read = rows.count()
-        self._tasks = usable.rdd.getNumPartitions()
+        self._partitions = usable.rdd.getNumPartitions()
         worthwhile = min(self.spark.sparkContext.defaultParallelism, math.ceil(rows_read / _FEWEST_ROWS_PER_TASK))
-        if self._tasks < worthwhile:
-            usable, self._tasks = usable.repartition(worthwhile), worthwhile
+        if self._partitions < worthwhile:
+            usable, self._partitions = usable.repartition(worthwhile), worthwhile
         self._blocks = _pack(usable).persist()
 
         self.rows_used = int(self._sum(lambda block: np.array([block.shape[1]]), 1)[0])
@@ -118,8 +119,11 @@ class TrainingSet:
                     sums += summarize(np.frombuffer(block.as_buffer()).reshape(height, -1))
             yield pa.record_batch({"sums": [sums]})
 
-        partials = self._blocks.mapInArrow(sum_task, _SUMS_SCHEMA)
-        if self._tasks <= DIRECT_SUMS:
+        # A pass over cached blocks is quick, so starting a task for each of very many partitions would dominate it.
+        tasks = min(self._partitions, _TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism)
+        blocks = self._blocks.coalesce(tasks) if tasks < self._partitions else self._blocks
+        partials = blocks.mapInArrow(sum_task, _SUMS_SCHEMA)
+        if tasks <= DIRECT_SUMS:
             return sum((np.array(row.sums) for row in partials.collect()), np.zeros(size))
         totals = partials.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col"))
         return np.array([total for _, total in sorted(totals.collect())])

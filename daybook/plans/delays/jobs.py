@@ -14,6 +14,7 @@ from daybook.plans.delays.records import LOG_ORDER, date_delays, delay_table, fr
 from daybook.plans.delays.reports import gap_audit, most_delayed
 from daybook.plans.reporting import Overview, categories, figures, monthly_digest, overview, section, stack
 from daybook.scratch import checkpoint, stage
+from daybook.session import side_by_side
 from daybook.sources import layouts
 from daybook.sources.csv_files import export_csv, scan_csv
 from daybook.tables import Load
@@ -68,27 +69,25 @@ def run_delay_job(
     job again inserts nothing. ``csv_options`` go to ``scan_csv``.
     """
     delivery = stage(date_delays(scan_csv(spark, input_path, layouts.DELAYS, **csv_options), date_format))
-    first_look = overview(delivery, "delay_day")
-    missing = {name: (before, after) for name, before, after in gap_audit(delivery).collect()}
-    log.info("missing values before and after filling: %s", missing)
-    cleaned = tidy_delays(delivery)
-    digest = monthly_digest(cleaned, "delay_day", "delay_type", "minutes_delayed")
-
-    delays = delay_table(spark, table)
-    load = delays.append(from_log(cleaned), order=LOG_ORDER)
-    stored = delays.read_year(year)
-    top_corridors = checkpoint(most_delayed(stored).orderBy("place"))
-    export_csv(top_corridors.select("corridor", "total_minutes").toDF("Corridor", "Total_Minutes"), export_dir)
-
-    minutes = {"total": "minutes_delayed"}
-    return DelayReport(
-        year=year,
-        overview=first_look,
-        missing=missing,
-        load=load,
-        types=categories(digest, "delay_type"),
-        by_type=group_totals(digest, ["delay_type"], minutes).drop("row_count"),
-        by_month=monthly_calendar(digest, "month", minutes, year).drop("row_count"),
-        year_total=grand_total(stored, "minutes_delayed"),
-        top_corridors=top_corridors,
-    )
+    cleaned, delays = tidy_delays(delivery), delay_table(spark, table)
+
+    def inspect() -> tuple[Overview, dict[str, tuple[int, int]]]:
+        missing = {name: (before, after) for name, before, after in gap_audit(delivery).collect()}
+        log.info("missing values before and after filling: %s", missing)
+        return overview(delivery, "delay_day"), missing
+
+    def total() -> tuple[DataFrame, DataFrame, DataFrame]:
+        digest = monthly_digest(cleaned, "delay_day", "delay_type", "minutes_delayed")
+        by_type = group_totals(digest, ["delay_type"], {"total": "minutes_delayed"})
+        by_month = monthly_calendar(digest, "month", {"total": "minutes_delayed"}, year)
+        return categories(digest, "delay_type"), by_type.drop("row_count"), by_month.drop("row_count")
+
+    def store() -> tuple[Load, DataFrame]:
+        load = delays.append(from_log(cleaned), order=LOG_ORDER)
+        top = checkpoint(most_delayed(delays.read_year(year)).orderBy("place"))
+        export_csv(top.select("corridor", "total_minutes").toDF("Corridor", "Total_Minutes"), export_dir)
+        return load, top
+
+    (first_look, missing), (types, by_type, by_month), (load, top) = side_by_side(spark, inspect, total, store)
+    year_total = grand_total(delays.read_year(year), "minutes_delayed")
+    return DelayReport(year, first_look, missing, load, types, by_type, by_month, year_total, top)

@@ -12,6 +12,7 @@ from daybook.operators.totals import grand_total, monthly_calendar, ranked_total
 from daybook.plans.incidents.records import date_incidents, incident_table, tidy_incidents
 from daybook.plans.reporting import Overview, categories, monthly_digest, overview, section, stack
 from daybook.scratch import checkpoint, stage
+from daybook.session import side_by_side
 from daybook.sources import layouts
 from daybook.sources.csv_files import export_csv, scan_csv
 from daybook.tables import Load
@@ -62,23 +63,22 @@ def run_incident_job(
     adds only the rows without a system. ``csv_options`` go to ``scan_csv``.
     """
     delivery = stage(date_incidents(scan_csv(spark, input_path, layouts.INCIDENTS, **csv_options), date_format))
-    first_look = overview(delivery, "incident_day")
-    cleaned = tidy_incidents(delivery)
-    digest = monthly_digest(cleaned, "incident_day", "incident_type", "incident_count")
-
-    incidents = incident_table(spark, table)
-    load = incidents.append(cleaned)
-    stored = incidents.read_year(year)
-    top_systems = checkpoint(top_totals(stored, "system_name", "incident_count", TOP_SYSTEMS).orderBy("place"))
-    export_csv(top_systems.select("system_name", "total").toDF("System", "Total"), export_dir)
-
-    return IncidentReport(
-        year=year,
-        overview=first_look,
-        load=load,
-        types=categories(digest, "incident_type"),
-        by_type=ranked_totals(digest, "incident_type", "incident_count"),
-        by_month=monthly_calendar(digest, "month", {"total": "incident_count"}, year).drop("row_count"),
-        year_total=grand_total(stored, "incident_count"),
-        top_systems=top_systems,
+    cleaned, incidents = tidy_incidents(delivery), incident_table(spark, table)
+
+    def total() -> tuple[DataFrame, DataFrame, DataFrame]:
+        digest = monthly_digest(cleaned, "incident_day", "incident_type", "incident_count")
+        months = monthly_calendar(digest, "month", {"total": "incident_count"}, year).drop("row_count")
+        return categories(digest, "incident_type"), ranked_totals(digest, "incident_type", "incident_count"), months
+
+    def store() -> tuple[Load, DataFrame]:
+        load = incidents.append(cleaned)
+        top = top_totals(incidents.read_year(year), "system_name", "incident_count", TOP_SYSTEMS)
+        top = checkpoint(top.orderBy("place"))
+        export_csv(top.select("system_name", "total").toDF("System", "Total"), export_dir)
+        return load, top
+
+    first_look, (types, by_type, by_month), (load, top_systems) = side_by_side(
+        spark, lambda: overview(delivery, "incident_day"), total, store
     )
+    year_total = grand_total(incidents.read_year(year), "incident_count")
+    return IncidentReport(year, first_look, load, types, by_type, by_month, year_total, top_systems)

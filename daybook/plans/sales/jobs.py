@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from daybook.plans.models.recipes import SIGNAL_FLAG
 from daybook.plans.reporting import figures, preview, section, stack
 from daybook.plans.sales import records
 from daybook.scratch import stage
+from daybook.session import side_by_side
 from daybook.sources import layouts
 from daybook.sources.csv_files import export_csv, no_rows, scan_csv, scan_csv_if_present
 from daybook.tables import SnapshotTable
@@ -130,13 +132,16 @@ def run_strict_job(
     stored = sales.read() if intake.rows_written else no_rows(spark, _dated_layout(date_format))
     of_year = stored.where(in_year(F.col("sale_day"), year))
     year_sales = grand_total(of_year, "total")
+    all_products, year_products = side_by_side(
+        spark, *(partial(ranked_totals, rows, "product", "quantity") for rows in (stored, of_year))
+    )
     return SalesReport(
         year=year,
         intake=intake,
-        product_quantity=ranked_totals(stored, "product", "quantity"),
+        product_quantity=all_products,
         monthly_sales=monthly_resample(stored, "sale_day", {"total": "total"}, year),
         year_sales=year_sales if intake.rows_written else year_sales.where(F.lit(False)),
-        year_products=ranked_totals(of_year, "product", "quantity").withColumn("total", truncate(F.col("total"))),
+        year_products=year_products.withColumn("total", truncate(F.col("total"))),
     )
 
 

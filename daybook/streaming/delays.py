@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from daybook.operators.cleaning import drop_missing
 from daybook.plans.delays.records import FEED_ORDER, clean_delays, delay_table, from_feed
 from daybook.plans.delays.reports import most_delayed
+from daybook.session import side_by_side
 from daybook.streaming.schedule import Batch, Schedule
 from daybook.tables import AppendTable, SnapshotTable, TotalsTable
 
@@ -61,8 +62,11 @@ def total_delays_by_day(feed: DataFrame, totals_table: str, side_table: str, sch
         amounts = messages.where(on_time).withColumns(
             {"year": F.year("delay_day"), "on_time_messages": F.lit(1), "on_time_minutes": F.col("minutes_delayed")}
         )
-        set_aside.append(messages.where(F.isnull("delay_day") | ~on_time), batch.tag)
-        totals.add(amounts, batch.stream_id, batch.number)
+        side_by_side(
+            spark,
+            lambda: set_aside.append(messages.where(F.isnull("delay_day") | ~on_time), batch.tag),
+            lambda: totals.add(amounts, batch.stream_id, batch.number),
+        )
 
     return schedule.start(once.drop("arrival"), handle)
 

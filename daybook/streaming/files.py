@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daybook.functions.dates import ISO
 from daybook.scratch import cached
+from daybook.session import side_by_side
 from daybook.sources import layouts
 from daybook.sources.csv_lines import locate_lines, number_lines, scan_lines, with_read_order
 from daybook.sources.datasets import LANDING_OPTIONS
@@ -74,7 +75,7 @@ def _storing_in(spark: SparkSession, table: str, quarantine: str) -> Callable[[B
 
     def store(lines: Batch) -> None:
         scan = scan_lines(lines.rows, _LAYOUT)
-        rows.append(scan.accepted, lines.tag)
-        rejects.append(scan.rejected.withColumn("rejected_on", F.current_date()), lines.tag)
+        rejected = scan.rejected.withColumn("rejected_on", F.current_date())
+        side_by_side(spark, lambda: rows.append(scan.accepted, lines.tag), lambda: rejects.append(rejected, lines.tag))
 
     return store

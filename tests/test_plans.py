@@ -15,6 +15,7 @@ from daybook.plans.incidents.records import clean_incidents, incident_table
 from daybook.plans.incidents.reports import TYPE_TOTALS_QUESTION
 from daybook.plans.models import queries as models
 from daybook.plans.sales import queries as sales
+from daybook.session import side_by_side
 from daybook.sources.datasets import read_dataset
 
 SHUFFLES = {
@@ -76,6 +77,20 @@ def test_generated_scoring_methods_are_small_enough_for_the_jvm_to_compile(spark
     assert 0 < max(map(int, sizes)) < 8000
 
 
+def test_steps_side_by_side_inherit_the_job_group_and_all_end_before_an_error_is_raised(spark):
+    context, ended = spark.sparkContext, []
+
+    def slow():
+        spark.range(10).count()
+        ended.append(context.getLocalProperty("spark.jobGroup.id"))
+
+    context.setLocalProperty("spark.jobGroup.id", "nightly")
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1 / 0, slow)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert ended == ["nightly"]
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     (file,) = scratch.stage(spark.range(1).coalesce(1)).inputFiles()
     assert scratch.shared_folder(spark).removeprefix("file:") in file
