@@ -11,7 +11,7 @@ from daybook.networks import Fit, Network, TrainingSet, fit, fit_from_seed, with
 from daybook.networks.checkpoints import Checkpoints
 from daybook.networks.training import StopRule
 from daybook.plans.models.recipes import Recipe
-from daybook.tables import SnapshotTable
+from daybook.tables import SnapshotTable, Table
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +23,7 @@ def save_model(spark: SparkSession, recipe: Recipe, network: Network, model_tabl
 
 def load_model(spark: SparkSession, recipe: Recipe, model_table: str) -> Network | None:
     """The saved network, if one was saved yet."""
-    saved = SnapshotTable(spark, model_table)
+    saved = Table(spark, model_table)
     return Network.from_table(saved.read(), recipe.network, recipe.problem.architecture) if saved.exists() else None
 
 

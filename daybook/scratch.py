@@ -34,7 +34,7 @@ def scratch_folder(spark: SparkSession) -> str:
     """A new, empty shared folder that lasts until the application ends."""
     folder = Folder(spark, f"{shared_folder(spark)}/daybook-{uuid.uuid4().hex}")
     folder.create_temporary()
-    return folder.path
+    return folder.qualified_path()
 
 
 def scratch_database(spark: SparkSession) -> str:

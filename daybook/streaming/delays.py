@@ -11,7 +11,7 @@ from daybook.plans.delays.records import FEED_ORDER, clean_delays, delay_table,
 from daybook.plans.delays.reports import most_delayed
 from daybook.session import side_by_side
 from daybook.streaming.schedule import Batch, Schedule
-from daybook.tables import AppendTable, SnapshotTable, TotalsTable
+from daybook.tables import AppendTable, SnapshotTable, Table, TotalsTable
 
 # A day stays open for messages that are received up to this many days after it.
 OPEN_DAYS = 7
@@ -75,11 +75,12 @@ def daily_delays(spark: SparkSession, totals_table: str, side_table: str) -> Dat
     """Messages and minutes per day and type, on time and late, as stored so far."""
     key = ["delay_day", "delay_type"]
     late = (
-        drop_missing(_side_table(spark, side_table).read(), ["delay_day"])
+        drop_missing(Table(spark, side_table).read(), ["delay_day"])
         .groupBy(*key)
         .agg(F.count("*").alias("late_messages"), F.sum("minutes_delayed").alias("late_minutes"))
     )
-    return _daily_table(spark, totals_table).read().drop("year").join(late, key, "full").fillna(0)
+    on_time = Table(spark, totals_table).read().select(*key, "on_time_messages", "on_time_minutes")
+    return on_time.join(late, key, "full").fillna(0)
 
 
 def _daily_table(spark: SparkSession, name: str) -> TotalsTable:

@@ -16,7 +16,7 @@ from daybook.sources import layouts
 from daybook.sources.csv_lines import locate_lines, number_lines, scan_lines, with_read_order
 from daybook.sources.datasets import LANDING_OPTIONS
 from daybook.streaming.schedule import Batch, Schedule
-from daybook.tables import AppendTable
+from daybook.tables import AppendTable, Table
 
 _LAYOUT = layouts.parsing_dates(layouts.DELAYS, "delay_day", ISO)
 
@@ -59,7 +59,7 @@ def ingest_delay_lines(lines: DataFrame, table: str, quarantine: str, schedule:
 def ingested_files(spark: SparkSession, table: str) -> DataFrame:
     """Per file, the rows that are stored, how many of them are undated, and their minutes."""
     return (
-        ingested_table(spark, table)
+        Table(spark, table)
         .read()
         .groupBy("file_name")
         .agg(

@@ -10,12 +10,13 @@ from daybook.functions.dates import month_label, month_start
 from daybook.plans.sales.records import clean_strict, date_sales
 from daybook.plans.sales.reports import rounded
 from daybook.streaming.schedule import Schedule
-from daybook.tables import TotalsTable
+from daybook.tables import Table, TotalsTable
 
 
 def total_sales_by_month(ledger: DataFrame, table: str, schedule: Schedule) -> StreamingQuery:
     """Add the dated sales of each batch to the stored totals of their product and month, however late."""
-    totals = _monthly_table(ledger.sparkSession, table)
+    columns = "product string, month date, row_count bigint, total_quantity double, total_sales double"
+    totals = TotalsTable(ledger.sparkSession, table, columns, ["product", "month"], period="month")
     amounts = clean_strict(date_sales(ledger)).select(
         "product",
         month_start(F.col("sale_day")).alias("month"),
@@ -29,10 +30,5 @@ def total_sales_by_month(ledger: DataFrame, table: str, schedule: Schedule) -> S
 def monthly_sales(spark: SparkSession, table: str) -> DataFrame:
     """Rows, quantity and sales per product and month, as stored so far."""
     sums = "total_quantity", "total_sales"
-    stored = rounded(_monthly_table(spark, table).read(), *sums)
+    stored = rounded(Table(spark, table).read(), *sums)
     return stored.select("product", month_label(F.col("month")).alias("month_label"), "row_count", *sums)
-
-
-def _monthly_table(spark: SparkSession, name: str) -> TotalsTable:
-    columns = "product string, month date, row_count bigint, total_quantity double, total_sales double"
-    return TotalsTable(spark, name, columns, ["product", "month"], period="month")

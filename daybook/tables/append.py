@@ -51,6 +51,7 @@ class AppendTable(Table):
         self.schema = StructType.fromDDL(columns)
         self.day = day
         self._create(Definition(f"{columns}, {LOAD} int, {YEAR} int", [LOAD, YEAR], self._rules()))
+        self._last_entered = max(map(int, _partition_values(self._folder.entries(), LOAD)), default=0)
 
     def read_year(self, year: int) -> DataFrame:
         """The rows of one calendar year. No file of another year is opened."""
@@ -60,9 +61,15 @@ class AppendTable(Table):
         """The rows that one load inserted."""
         return self.read().where(F.col(LOAD) == load_no)
 
-    def load_numbers(self) -> list[int]:
-        """The committed loads in ascending order, also those that inserted nothing."""
-        return sorted(map(int, _partition_values(self._folder.entries(), LOAD)))
+    def last_load_no(self) -> int:
+        """The number of the last committed load, even if it inserted nothing; 0 before the first.
+
+        Loads that were committed since the last call, here or by another application, enter the catalog.
+        """
+        while self._load_folder(self._last_entered + 1).exists():
+            self._add_partitions(self._last_entered + 1)
+            self._last_entered += 1
+        return self._last_entered
 
     def append(self, rows: DataFrame, tag: str | None = None) -> Load:
         """Store every row.
@@ -70,7 +77,7 @@ class AppendTable(Table):
         A caller that may repeat itself, such as a stream or a retried job, gives each delivery a ``tag``. If
         a load with that tag is committed already, nothing is read, and the result names that load.
         """
-        return self._replayed(tag) or self.commit(self._write(self._typed(rows), self._next_load_no()), tag)
+        return self._replayed(tag) or self.commit(self._write(self._typed(rows), self.last_load_no() + 1), tag)
 
     def commit(self, pending: PendingLoad, tag: str | None = None) -> Load:
         """Make a written load visible. This fails if another load was committed since it began."""
@@ -78,7 +85,7 @@ class AppendTable(Table):
         if tag is not None:
             (pending.folder / _tag_marker(tag)).create()
         pending.folder.rename(self._load_folder(load.load_no))
-        self._add_partitions(load.load_no)
+        self.last_load_no()
         log.info("load %d put %d of %d rows into %s", load.load_no, load.rows_inserted, load.rows_offered, self.name)
         return load
 
@@ -104,7 +111,7 @@ class AppendTable(Table):
         if not tagged:
             return None
         load_no = int(_partition_values(tagged[0].parts, LOAD)[0])
-        self._add_partitions(load_no)
+        self.last_load_no()
         log.info("%s already holds %s as load %d", self.name, tag, load_no)
         return Load(load_no, rows_offered=0, rows_inserted=0)
 
@@ -118,9 +125,6 @@ class AppendTable(Table):
         years = _partition_values(self._load_folder(load_no).entries(), YEAR)
         return [year if year.lstrip("-").isdigit() else "NULL" for year in years]
 
-    def _next_load_no(self) -> int:
-        return max(self.load_numbers(), default=0) + 1
-
     def _load_folder(self, load_no: int) -> Folder:
         return self._folder / f"{LOAD}={load_no}"
 

@@ -47,16 +47,10 @@ class Table:
 
         saved = self._folder.read_text(_DEFINITION_FILE)
         self._definition = Definition(**json.loads(saved)) if saved else None
+        if self.exists() and self.properties().get(_LOCATION_PROPERTY) != self.location:
+            raise ValueError(f"{self.name} exists but was not created by daybook")
         if self._definition:
-            self._restore_swapped_partitions()
-        if self.exists():
-            if self.properties().get(_LOCATION_PROPERTY) != self.location:
-                raise ValueError(f"{self.name} exists but was not created by daybook")
-            # An earlier run may have stopped after it published files and before it told the catalog.
-            spark.catalog.recoverPartitions(self.name)
-        elif self._definition and (columns := self._definition.columns or self._columns_of_files()):
-            self._enter(columns)
-            spark.catalog.recoverPartitions(self.name)
+            self._attach()
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
@@ -75,18 +69,27 @@ class Table:
     def properties(self) -> dict[str, str]:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
 
+    def _attach(self) -> None:
+        """Bring the catalog level with the files. A run may have stopped before it reported its last ones."""
+        if not self.exists() and (columns := self._definition.columns or self._columns_of_files()):
+            self._enter(columns)
+        if self.exists():
+            self.spark.catalog.recoverPartitions(self.name)
+
     def _create(self, definition: Definition) -> None:
         """Create the table unless it exists."""
+        self._open_for_writing(definition)
         self._define(definition)
         if not self.exists():
             self._enter(definition.columns)
 
-    def _expect(self, definition: Definition) -> None:
+    def _open_for_writing(self, definition: Definition) -> None:
         if self._definition not in (None, definition):
             raise ValueError(f"{self.name} has the {self._definition}, not the {definition}")
+        if self._definition and self._restore_swapped_partitions():
+            self._attach()
 
     def _define(self, definition: Definition) -> None:
-        self._expect(definition)
         if self._definition is None:
             if any(not entry.startswith((".", "_")) for entry in self._folder.entries()):
                 raise ValueError(f"{self.location} holds files that daybook did not write")
@@ -110,14 +113,16 @@ class Table:
             args={"location": self.location, **values},
         )
 
-    def _restore_swapped_partitions(self) -> None:
+    def _restore_swapped_partitions(self) -> bool:
         """A run may be killed after Spark removed a partition and before it moved the finished new one in."""
-        levels = "/".join(["*=*"] * len(self._definition.partition_by))
+        levels, restored = "/".join(["*=*"] * len(self._definition.partition_by)), False
         for marker in self._folder.matches(".spark-staging-*/_SUCCESS"):
             staging = self._folder / marker.parent
             for partition in staging.matches(levels):
                 if not (self._folder / partition).exists():
                     (staging / partition).rename(self._folder / partition)
+                    restored = True
+        return restored
 
     def _columns_of_files(self) -> str | None:
         if not self._folder.matches("*=*/*.parquet"):

@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.functions.text import quote_name
 from daybook.operators.keys import first_per_key, has_null, last_per_key, same_key
 from daybook.operators.numbering import number_rows
 from daybook.scratch import stage
@@ -18,6 +19,9 @@ from daybook.tables.append import LOAD, YEAR, AppendTable, Load, PendingLoad
 # Up to this many 8-byte key hashes of a delivery are broadcast to sift the stored keys.
 BROADCAST_KEYS = 2_000_000
 
+# Up to this many days of a delivery are named in the scan of the stored rows. Beyond, only their years are.
+MOST_NAMED_DAYS = 200
+
 # Input positions serve as ids if that uses up at most this many ids per row.
 _MOST_IDS_PER_ROW = 16
 
@@ -64,7 +68,7 @@ class KeyedTable(AppendTable):
 
     def prepare(self, rows: DataFrame, order: Sequence[str] = ("row_id",)) -> PendingLoad:
         """Write what ``append`` would store, for ``commit`` to publish. Abandoning it needs no clean-up."""
-        rows, load_no = self._typed(rows), self._next_load_no()
+        rows, load_no = self._typed(rows), self.last_load_no() + 1
         extent = self._extent(rows, order[-1])
         if self.id_column:
             rows = self._with_ids(rows, order, extent)
@@ -81,7 +85,7 @@ class KeyedTable(AppendTable):
         """
         if self.nulls_distinct:
             raise ValueError("rows cannot be matched by a key whose nulls are distinct")
-        rows, load_no = self._typed(rows), self._next_load_no()
+        rows, load_no = self._typed(rows), self.last_load_no() + 1
         stored = self._colliding(rows, self._extent(rows, order[-1]))
         latest = last_per_key(rows, self.key, order).alias("new")
         before = stored.select(*self.key, F.struct(*values).alias("previous"), LOAD, YEAR).alias("old")
@@ -114,25 +118,20 @@ class KeyedTable(AppendTable):
         rewritten.write.insertInto(self.name, overwrite=True)
 
     def _extent(self, rows: DataFrame, position: str) -> _Extent:
-        day = F.col(self.day)
-        years = (
-            rows.groupBy(F.year(day).alias("year"))
-            .agg(
-                F.count("*").alias("rows"),
-                F.unix_date(F.min(day)).alias("first_day"),
-                F.unix_date(F.max(day)).alias("last_day"),
-                F.min(position).alias("first"),
-                F.max(position).alias("last"),
-            )
-            .collect()
+        summaries = (
+            F.count("*").alias("rows"),
+            F.collect_set(self.day).cast("array<string>").alias("days"),
+            F.min(position).alias("first"),
+            F.max(position).alias("last"),
         )
-        dated = [year for year in years if year.year is not None]
-        overlap = F.col(YEAR).isNull() if len(dated) < len(years) else F.lit(False)
-        if dated:
-            first_day = F.date_from_unix_date(F.lit(min(year.first_day for year in dated)))
-            last_day = F.date_from_unix_date(F.lit(max(year.last_day for year in dated)))
-            overlap |= F.col(YEAR).isin([year.year for year in dated])
-            overlap &= day.isNull() | day.between(first_day, last_day)
+        # The calendar bounds this result: one row per year, with at most 366 days.
+        years = rows.groupBy(F.year(self.day).alias("year")).agg(*summaries).collect()
+        days = [f"DATE '{day}'" for year in years for day in year.days]
+        overlap = F.col(YEAR).isin([year.year for year in years if year.days])
+        if any(year.year is None for year in years):
+            overlap |= F.isnull(YEAR)
+        if 0 < len(days) <= MOST_NAMED_DAYS:
+            overlap &= F.isnull(self.day) | F.expr(f"{quote_name(self.day)} IN ({', '.join(days)})")
         return _Extent(
             rows=sum(year.rows for year in years),
             overlap=overlap,
@@ -143,8 +142,8 @@ class KeyedTable(AppendTable):
     def _colliding(self, rows: DataFrame, extent: _Extent) -> DataFrame:
         """A superset of the stored rows that share a key with ``rows``.
 
-        Only the delivery's days are read. For a small delivery, as each batch of a stream is, they are
-        also sifted where they lie, so that the shuffle grows with the delivery and not with the table.
+        Only the delivery's years or days are read. For a small delivery, as a batch of a stream is, they
+        are also sifted where they lie, so that the shuffle grows with the delivery and not with the table.
         """
         stored = self.read().where(extent.overlap)
         if self.nulls_distinct:
@@ -165,7 +164,7 @@ class KeyedTable(AppendTable):
 
     def _highest_id(self) -> int:
         """Ids rise from load to load, so the last load that inserted anything holds the highest."""
-        for load_no in reversed(self.load_numbers()):
+        for load_no in range(self.last_load_no(), 0, -1):
             if self._years_of(load_no):
                 return self.read_load(load_no).agg(F.max(self.id_column)).first()[0]
         return 0

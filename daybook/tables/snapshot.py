@@ -26,7 +26,7 @@ class SnapshotTable(Table):
 
     def __init__(self, spark: SparkSession, name: str):
         super().__init__(spark, name)
-        self._expect(_DEFINITION)
+        self._open_for_writing(_DEFINITION)
 
     def read(self) -> DataFrame:
         return super().read().drop(_PARTITION)

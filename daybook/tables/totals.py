@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daybook.folders import Folder
 from daybook.tables.append import AppendTable
 from daybook.tables.catalog import Definition, Table
 
@@ -30,6 +29,8 @@ class TotalsTable(Table):
         super().__init__(spark, name)
         self.key = list(key)
         self.period = period
+        # An empty folder in here is named after the source and its last load that was added in full.
+        self._progress = self._folder / "_progress"
         self.columns = StructType.fromDDL(columns).fieldNames()
         self._create(Definition(f"{columns}, {_LAST_LOAD} int", [period], {"kind": "totals", "key": ",".join(key)}))
 
@@ -37,24 +38,27 @@ class TotalsTable(Table):
         return super().read().select(*self.columns)
 
     def catch_up(self, source: AppendTable, amounts_of: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Add the rows, or the ``amounts_of`` the rows, of every load of ``source`` that is not yet included."""
-        added = self._last_added(source.name)
-        for load_no in source.load_numbers():
-            if load_no > added:
-                inserted = source.read_load(load_no)
-                self.add(amounts_of(inserted) if amounts_of else inserted, source.name, load_no)
+        """Add the rows, or the ``amounts_of`` the rows, of every load of ``source`` that is not yet included.
+
+        Totals follow insertions only. They do not notice that an upsert changed a row of an earlier load.
+        """
+        for load_no in range(self._last_added(source.name) + 1, source.last_load_no() + 1):
+            inserted = source.read_load(load_no)
+            self.add(amounts_of(inserted) if amounts_of else inserted, source.name, load_no)
 
     def add(self, amounts: DataFrame, source: str, load_no: int) -> None:
         """Add ``amounts``, rows with the table's columns, as load ``load_no`` (from 1) of ``source``."""
-        if load_no <= self._last_added(source):
+        last_added = self._last_added(source)
+        if load_no <= last_added:
             return
-        self._progress(source).create()
+        marker = self._progress / source / str(last_added)
+        marker.create()
         periods = [row[0] for row in amounts.select(self.period).distinct().select(self._period_text()).collect()]
         if None in periods:
             raise ValueError(f"{self.period} must not be null")
         if periods:
             self._merge(amounts, periods, load_no)
-        self._progress(source, str(load_no)).create()
+        marker.rename(self._progress / source / str(load_no))
 
     def _merge(self, amounts: DataFrame, periods: list[str], load_no: int) -> None:
         stored = super().read().where(self._period_text().isin(periods))
@@ -73,11 +77,7 @@ class TotalsTable(Table):
         return F.col(self.period).cast("string")
 
     def _last_added(self, source: str) -> int:
-        others = set(self._progress().entries()) - {source}
+        others = set(self._progress.entries()) - {source}
         if others:
             raise ValueError(f"{self.name} sums up {others.pop()}, so it cannot take the loads of {source}")
-        return max(map(int, self._progress(source).entries()), default=0)
-
-    def _progress(self, *names: str) -> Folder:
-        """Empty folders, named after the source and each load that was added in full."""
-        return self._folder / "/".join(["_progress", *names])
+        return max(map(int, (self._progress / source).entries()), default=0)

@@ -1,4 +1,4 @@
-"""The jobs from CSV to table and export, on files small enough to work out by hand."""
+"""The jobs from CSV to table and export, on made-up files small enough to work out by hand."""
 
 from datetime import date
 from pathlib import Path

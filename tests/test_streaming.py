@@ -166,5 +166,5 @@ def test_real_files_give_the_same_rows_as_a_scan_of_their_lines(spark, database,
 
     stored = files.ingested_table(spark, tables[0])
     expected = scan_lines(lines, layouts.parsing_dates(layouts.DELAYS, "delay_day", ISO)).accepted
-    assert stored.load_numbers() == [1, 2]
+    assert stored.last_load_no() == 2
     assert rows_of(stored.read(), *expected.columns) == rows_of(expected)

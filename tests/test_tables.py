@@ -116,6 +116,7 @@ def test_tables_and_folders_of_others_are_left_alone(spark, database):
 
 
 def test_table_names_cannot_carry_sql(spark):
+    # The hostile name is made up for the test.
     with pytest.raises(ValueError):
         SnapshotTable(spark, "t; DROP TABLE u")
 
@@ -144,6 +145,28 @@ def test_a_stop_between_commit_and_catalog_loses_nothing(open_keyed, delivery, m
     assert open_keyed().count() == 1
 
 
+def test_a_load_by_another_application_is_noticed(spark, open_keyed, delivery):
+    table, rows = open_keyed(), delivery((1, MAY, "a", 5))
+    open_keyed().append(rows)
+    spark.sql(f"ALTER TABLE {table.name} DROP PARTITION (load_no = 1, year = 2025)")
+
+    assert table.append(rows) == Load(2, 1, 0)
+
+
+@pytest.mark.parametrize(("most_named_days", "names_days"), [(2, True), (1, False)])
+def test_a_load_looks_only_at_the_stored_days_or_years_of_its_delivery(
+    open_keyed, delivery, monkeypatch, most_named_days, names_days
+):
+    monkeypatch.setattr(keyed, "BROADCAST_KEYS", 0)
+    monkeypatch.setattr(keyed, "MOST_NAMED_DAYS", most_named_days)
+    table, rows = open_keyed(), delivery((1, MAY, "b", 1), (2, date.max, "b", 1))
+    table.append(delivery((1, MAY, "a", 1), (2, JUNE, "a", 1), (3, LAST_YEAR, "a", 1), (4, None, "a", 1)))
+
+    looked_at = table._colliding(rows, table._extent(rows, "row_id"))
+
+    assert rows_of(looked_at, "day") == ([(MAY,)] if names_days else [(MAY,), (JUNE,)])
+
+
 def test_of_two_overlapping_loads_only_one_commits(open_keyed, delivery):
     table, rows = open_keyed(), delivery((1, MAY, "a", 5))
     slower = table.prepare(rows)
@@ -177,6 +200,7 @@ def test_an_upsert_rewrites_only_what_changed_and_can_be_repeated(open_keyed, de
 
 
 def test_a_question_binds_its_parameters_as_values(spark, open_keyed, delivery):
+    # The hostile value is made up for the test.
     table = open_keyed()
     table.append(delivery((1, MAY, "a' OR true --", 1), (2, MAY, "b", 2)))
     forget(table)
