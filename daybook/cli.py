@@ -34,7 +34,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("daybook").setLevel(logging.INFO)
     spark = build_session(args.master, dict(args.conf))
-    result = args.command(spark, args)
+    try:
+        result = args.command(spark, args)
+    except (FileNotFoundError, FileExistsError, ValueError) as error:
+        raise SystemExit(f"daybook: {error}") from error
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -43,24 +46,24 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _incidents(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean and load a delivery of incidents, report a year and export its top systems."""
-    return run_incident_job(spark, args.input, args.table, args.year, args.export_dir, args.date_format).stacked()
+    return run_incident_job(spark, **_delivery(args), export_dir=args.export_dir).stacked()
 
 
 def _delays(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean and load a delivery of delays, report a year and export its top corridors."""
-    return run_delay_job(spark, args.input, args.table, args.year, args.export_dir, args.date_format).stacked()
+    return run_delay_job(spark, **_delivery(args), export_dir=args.export_dir).stacked()
 
 
 def _sales(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean and load a sales ledger by one of three rules, and report a year."""
-    return sales.BY_RULE[args.rule](spark, args.input, args.table, args.year, args.date_format).stacked()
+    return sales.BY_RULE[args.rule](spark, **_delivery(args)).stacked()
 
 
 def _sales_and_training(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run the strict sales job, then train the signal network, and summarise each stage."""
     samples, start = spark.read.parquet(args.samples), _starting_network(spark, args, recipes.SIGNAL_FLAG)
-    ledger = args.input, args.table, args.year, args.export_dir
-    return sales.run_all_stages(spark, *ledger, samples, start, args.model_table).summary
+    training = {"samples": samples, "start": start, "model_table": args.model_table}
+    return sales.run_all_stages(spark, **_delivery(args), export_dir=args.export_dir, **training).summary
 
 
 def _profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -107,6 +110,17 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return models.score(spark.read.parquet(args.input), recipes.BY_NAME[args.model], args.model_table)
 
 
+def _delivery(args: argparse.Namespace) -> dict:
+    """The arguments that all loading jobs share."""
+    return {
+        "input_path": args.input,
+        "table": args.table,
+        "year": args.year,
+        "date_format": args.date_format,
+        "multiline": not args.single_line,
+    }
+
+
 def _starting_network(spark: SparkSession, args: argparse.Namespace, recipe: recipes.Recipe) -> Network:
     if args.start_weights:
         return Network.from_table(spark.read.parquet(args.start_weights), recipe.network, recipe.problem.architecture)
@@ -136,12 +150,12 @@ def _parser() -> argparse.ArgumentParser:
         common.add_argument("--show", type=int, default=100, help="rows to print without --output")
         return sub
 
-    def add_load(name: str, command: Command, date_format: str | None) -> argparse.ArgumentParser:
+    def add_load(name: str, command: Command, date_format: str) -> argparse.ArgumentParser:
         sub = add(name, command, "CSV file, folder or glob")
         sub.add_argument("--table", required=True, help="table or database.table to load")
         sub.add_argument("--year", required=True, type=int, help="year to report")
-        if date_format:
-            sub.add_argument("--date-format", default=date_format, help="pattern or 'infer' (default: %(default)s)")
+        sub.add_argument("--date-format", default=date_format, help="pattern or 'infer' (default: %(default)s)")
+        sub.add_argument("--single-line", action="store_true", help="no field holds a line break; faster on huge files")
         return sub
 
     def add_training(sub: argparse.ArgumentParser) -> None:
@@ -154,7 +168,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add_load("sales", _sales, DAY_FIRST).add_argument("--rule", required=True, choices=sales.BY_RULE)
 
-    sub = add_load("sales-and-training", _sales_and_training, None)
+    sub = add_load("sales-and-training", _sales_and_training, DAY_FIRST)
     sub.add_argument("--export-dir", required=True, help="folder for the CSV export")
     sub.add_argument("--samples", required=True, help="Parquet table with features and outcome_flag")
     add_training(sub)

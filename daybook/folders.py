@@ -75,7 +75,7 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Add a small file to the folder. It appears with all its content or not at all."""
-        draft = self._path.suffix(f"/_draft-{uuid.uuid4().hex}")
+        draft = self._path.suffix(f"/.draft-{uuid.uuid4().hex}")
         with closing(self._fs.create(draft)) as stream:
             stream.write(text.encode())
         if not self._fs.rename(draft, self._path.suffix(f"/{name}")):

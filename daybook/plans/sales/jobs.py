@@ -166,6 +166,7 @@ def run_all_stages(
     samples: DataFrame,
     start: Network,
     model_table: str,
+    date_format: str = DAY_FIRST,
     **csv_options,
 ) -> FullRun:
     """Analyse and store the ledger by the strict rule, then train the signal network on ``samples``.
@@ -173,7 +174,7 @@ def run_all_stages(
     The stacked reports are exported to ``export_dir``. Training does not depend on the ledger, so it runs
     even if there is nothing to store or export.
     """
-    report = run_strict_job(spark, input_path, table, year, **csv_options)
+    report = run_strict_job(spark, input_path, table, year, date_format, **csv_options)
     measures = [
         ("analysis", "rows_read", report.intake.rows_read),
         ("analysis", "rows_kept", report.intake.rows_written),

@@ -95,7 +95,7 @@ class AppendTable(Table):
         return rows.withColumns({field.name: F.col(field.name).cast(field.dataType) for field in shared})
 
     def _write(self, rows: DataFrame, load_no: int, rows_offered: int | None = None) -> PendingLoad:
-        folder = self._folder / f"_pending-{uuid.uuid4().hex}"
+        folder = self._folder / f".pending-{uuid.uuid4().hex}"
         folder.create_temporary()
         stored = rows.select(*self.schema.fieldNames(), F.year(self.day).alias(YEAR))
         # Files in day order let Parquet's statistics skip most of a year for a narrower range.
@@ -137,4 +137,4 @@ def _partition_values(folder_names: Iterable[str], column: str) -> list[str]:
 
 
 def _tag_marker(tag: str) -> str:
-    return f"_tag-{quote(tag, safe='')}"
+    return f".tag-{quote(tag, safe='')}"

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from daybook.folders import Folder
 
 _NAME = re.compile(r"(?:(\w+)\.)?(\w+)", re.ASCII)
-_DEFINITION_FILE = "_definition.json"
+_DEFINITION_FILE = ".definition.json"
 _LOCATION_PROPERTY = "daybook.location"
 
 

@@ -30,7 +30,7 @@ class TotalsTable(Table):
         self.key = list(key)
         self.period = period
         # An empty folder in here is named after the source and its last load that was added in full.
-        self._progress = self._folder / "_progress"
+        self._progress = self._folder / ".progress"
         self.columns = StructType.fromDDL(columns).fieldNames()
         self._create(Definition(f"{columns}, {_LAST_LOAD} int", [period], {"kind": "totals", "key": ",".join(key)}))
 
