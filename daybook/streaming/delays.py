@@ -42,19 +42,13 @@ def total_delays_by_day(feed: DataFrame, totals_table: str, side_table: str, sch
     """Add each message once to the totals of its day and type, or set it aside if it is late or undated.
 
     Whether a message is late depends on its own two dates and not on the watermark, so the outcome is the
-    same wherever batches begin. The watermark only lets Spark forget ids: a redelivery carries the time of
-    its first arrival, so one that falls behind the watermark is rightly dropped as well.
+    same wherever batches begin.
     """
     spark = feed.sparkSession
     totals, set_aside = _daily_table(spark, totals_table), _side_table(spark, side_table)
 
-    # A watermark needs an instant after the epoch. Reading the clock time as UTC keeps it free of jumps.
-    seconds = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', received_at)")
-    arrivals = feed.withColumn("arrival", F.timestamp_seconds(F.greatest(seconds, F.lit(1))))
-    once = arrivals.withWatermark("arrival", f"{OPEN_DAYS} days").dropDuplicates(["message_id", "arrival"])
-
     def handle(batch: Batch) -> None:
-        # Spark saves the ids of a batch only if all of it is read, which the tables do not do on a replay.
+        # Spark saves the state of a batch only if all of it is read, which the tables do not do on a replay.
         if batch.rows.count() == 0:
             return
         messages = clean_delays(batch.rows.withColumn("written_date", F.col("delay_date")))
@@ -68,7 +62,7 @@ def total_delays_by_day(feed: DataFrame, totals_table: str, side_table: str, sch
             lambda: totals.add(amounts, batch.stream_id, batch.number),
         )
 
-    return schedule.start(once.drop("arrival"), handle)
+    return schedule.start(_first_deliveries(feed), handle)
 
 
 def daily_delays(spark: SparkSession, totals_table: str, side_table: str) -> DataFrame:
@@ -83,6 +77,23 @@ def daily_delays(spark: SparkSession, totals_table: str, side_table: str) -> Dat
     return on_time.join(late, key, "full").fillna(0)
 
 
+def _first_deliveries(feed: DataFrame) -> DataFrame:
+    """Each message once, in the batch that first brings it.
+
+    A streaming ``dropDuplicates`` would send all copies of a message to one task, whereas an aggregation
+    merges them where they lie. The watermark lets Spark forget old messages: a redelivery carries the time
+    of its first arrival, so one that falls behind the watermark is rightly dropped as well.
+    """
+    # A watermark needs an instant after the epoch. Reading the clock time as UTC keeps it free of jumps.
+    seconds = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', received_at)")
+    arrival = F.timestamp_seconds(F.greatest(seconds, F.lit(1)))
+    # In a stream, the current time is that of the batch, and it stays the same when the batch is run again.
+    stamped = feed.withColumns({"arrival": arrival, "batch_time": F.current_timestamp()})
+    messages = stamped.withWatermark("arrival", f"{OPEN_DAYS} days").groupBy("arrival", *feed.columns)
+    seen = messages.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    return seen.where("is_new").select(*feed.columns)
+
+
 def _daily_table(spark: SparkSession, name: str) -> TotalsTable:
     columns = "year int, delay_day date, delay_type string, on_time_messages bigint, on_time_minutes bigint"
     return TotalsTable(spark, name, columns, ["year", "delay_day", "delay_type"], period="year")

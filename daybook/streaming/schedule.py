@@ -35,7 +35,7 @@ class Schedule:
     every: str | None = None
 
     def start(self, stream: DataFrame, handle: Callable[[Batch], object]) -> StreamingQuery:
-        """Pass each batch to ``handle``, cached so that it is read and computed once."""
+        """Pass the new or changed rows of each batch to ``handle``, cached so that they are computed once."""
 
         def handle_cached(rows: DataFrame, batch_id: int) -> None:
             stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -43,5 +43,5 @@ class Schedule:
                 handle(Batch(rows, stream_id, batch_id + 1))
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(handle_cached).trigger(**trigger)
+        writer = stream.writeStream.outputMode("update").foreachBatch(handle_cached).trigger(**trigger)
         return writer.option("checkpointLocation", self.checkpoint_dir).start()
