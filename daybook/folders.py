@@ -38,6 +38,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def matches(self, pattern: str) -> list[PurePosixPath]:
         """The paths below the folder, relative to it, that match the glob ``pattern``."""
         depth = len(PurePosixPath(pattern).parts)

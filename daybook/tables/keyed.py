@@ -19,6 +19,9 @@ from daybook.tables.append import LOAD, YEAR, AppendTable, Load, PendingLoad
 # Up to this many 8-byte key hashes of a delivery are broadcast to sift the stored keys.
 BROADCAST_KEYS = 2_000_000
 
+# Sifting costs a pass over the delivery, so it pays only if the table has this many bytes per delivered row.
+_BYTES_WORTH_SIFTING = 100
+
 # Up to this many days of a delivery are named in the scan of the stored rows. Beyond, only their years are.
 MOST_NAMED_DAYS = 200
 
@@ -148,7 +151,7 @@ class KeyedTable(AppendTable):
         stored = self.read().where(extent.overlap)
         if self.nulls_distinct:
             stored = stored.where(~has_null(self.key))
-        if extent.rows > BROADCAST_KEYS:
+        if extent.rows > BROADCAST_KEYS or self._folder.size() < _BYTES_WORTH_SIFTING * extent.rows:
             return stored
         hashes = rows.select(F.xxhash64(*self.key).alias("_key_hash"))
         return stored.join(F.broadcast(hashes), F.xxhash64(*self.key) == F.col("_key_hash"), "left_semi")

@@ -167,6 +167,15 @@ def test_a_load_looks_only_at_the_stored_days_or_years_of_its_delivery(
     assert rows_of(looked_at, "day") == ([(MAY,)] if names_days else [(MAY,), (JUNE,)])
 
 
+def test_a_small_delivery_sifts_the_stored_keys_and_a_large_one_does_not(spark, open_keyed):
+    table = open_keyed()
+    many = spark.sql("SELECT id AS row_id, DATE '2025-05-01' AS day, string(id) AS name, 1 AS amount FROM range(5000)")
+    table.append(many)
+
+    for rows, looked_at in (many.where("row_id < 3"), 3), (many.where("row_id < 4000"), 5000):
+        assert table._colliding(rows, table._extent(rows, "row_id")).count() == looked_at
+
+
 def test_of_two_overlapping_loads_only_one_commits(open_keyed, delivery):
     table, rows = open_keyed(), delivery((1, MAY, "a", 5))
     slower = table.prepare(rows)
