@@ -47,6 +47,7 @@ def with_place(rows: DataFrame, order: Sequence[Column], within: Sequence[str] =
     """
     fixed = checkpoint(rows)
     in_slice = F.row_number().over(Window.partitionBy("_slice", *within).orderBy(*order)).cast("bigint")
+    # Spark merges the partitions of a small result, and a single one is a slice already.
     if fixed.rdd.getNumPartitions() <= 1:
         return fixed.withColumn("_slice", F.spark_partition_id()).select(*rows.columns, in_slice.alias("place"))
 
