@@ -12,7 +12,9 @@ from daybook.functions.dates import DAY_FIRST, ISO
 from daybook.networks import Network
 from daybook.networks.checkpoints import Checkpoints
 from daybook.operators.profiling import profile
+from daybook.plans.catalogue import ready_made_queries
 from daybook.plans.delays.jobs import run_delay_job
+from daybook.plans.delays.records import clean_delays, delay_table, merge_corrections
 from daybook.plans.incidents.jobs import run_incident_job
 from daybook.plans.models import jobs as models
 from daybook.plans.models import recipes
@@ -54,6 +56,12 @@ def _delays(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_delay_job(spark, **_delivery(args), export_dir=args.export_dir).stacked()
 
 
+def _correct(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge delay messages into the delay table, so that the last word on each key sets its minutes."""
+    changes = merge_corrections(delay_table(spark, args.table), clean_delays(spark.read.parquet(args.input)))
+    return changes.groupBy("merge_outcome").count()
+
+
 def _sales(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean and load a sales ledger by one of three rules, and report a year."""
     return sales.BY_RULE[args.rule](spark, **_delivery(args)).stacked()
@@ -89,6 +97,11 @@ def _ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return Table(spark, args.table).query(args.input, **dict(args.param))
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a ready-made query on a folder of Parquet datasets."""
+    return ready_made_queries()[args.name](spark, args.input)
+
+
 def _generate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Generate reproducible samples with a known answer, for the train command to read."""
     keys = spark.range(int(args.input)).toDF("sample_id")
@@ -166,6 +179,8 @@ def _parser() -> argparse.ArgumentParser:
     for sub in add_load("incidents", _incidents, DAY_FIRST), add_load("delays", _delays, ISO):
         sub.add_argument("--export-dir", required=True, help="folder for the CSV export")
 
+    add("correct", _correct, "Parquet table of messages").add_argument("--table", required=True, help="the delay table")
+
     add_load("sales", _sales, DAY_FIRST).add_argument("--rule", required=True, choices=sales.BY_RULE)
 
     sub = add_load("sales-and-training", _sales_and_training, DAY_FIRST)
@@ -186,6 +201,12 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--table", required=True, help="the stored table that the question reads")
     sub.add_argument("--param", help="value of a :name in the question", **pairs)
 
+    queries = ready_made_queries()
+    sub = add("query", _query, "data folder")
+    sub.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
+    sub.formatter_class = argparse.RawDescriptionHelpFormatter
+    sub.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in queries.items())
+
     sub = add("generate", _generate, "number of samples")
     sub.add_argument("--model", required=True, choices=recipes.BY_NAME)
     sub.add_argument("--seed", type=int, default=0)

@@ -54,21 +54,26 @@ class TrainingSet:
         usable = rows.where(problem.is_usable).select(*(value.alias(f"v{n}") for n, value in enumerate(values)))
 
         rows_read = rows.count()
-        self._partitions = usable.rdd.getNumPartitions()
+        self._tasks = usable.rdd.getNumPartitions()
         worthwhile = min(self.spark.sparkContext.defaultParallelism, math.ceil(rows_read / _FEWEST_ROWS_PER_TASK))
-        if self._partitions < worthwhile:
-            usable, self._partitions = usable.repartition(worthwhile), worthwhile
-        self._blocks = _pack(usable).persist()
+        if self._tasks < worthwhile:
+            usable, self._tasks = usable.repartition(worthwhile), worthwhile
+        self._cache = self._blocks = _pack(usable).persist()
 
         self.rows_used = int(self._sum(lambda block: np.array([block.shape[1]]), 1)[0])
         self.rows_left_out = rows_read - self.rows_used
         log.info("%d usable rows x %d inputs; %d rows left out", self.rows_used, width, self.rows_left_out)
 
+        # Passes over the filled cache are quick, so starting a task for each of very many partitions would dominate.
+        most_tasks = _TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        if self._tasks > most_tasks:
+            self._blocks, self._tasks = self._cache.coalesce(most_tasks), most_tasks
+
     def __enter__(self) -> TrainingSet:
         return self
 
     def __exit__(self, *_error) -> None:
-        self._blocks.unpersist()
+        self._cache.unpersist()
 
     def loss_and_gradient(self, network: Network, scaling: Scaling | None = None) -> tuple[float, np.ndarray]:
         """The mean loss and its gradient, in one pass, on rows standardised by ``scaling`` if it is given."""
@@ -119,11 +124,8 @@ class TrainingSet:
                     sums += summarize(np.frombuffer(block.as_buffer()).reshape(height, -1))
             yield pa.record_batch({"sums": [sums]})
 
-        # A pass over cached blocks is quick, so starting a task for each of very many partitions would dominate it.
-        tasks = min(self._partitions, _TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism)
-        blocks = self._blocks.coalesce(tasks) if tasks < self._partitions else self._blocks
-        partials = blocks.mapInArrow(sum_task, _SUMS_SCHEMA)
-        if tasks <= DIRECT_SUMS:
+        partials = self._blocks.mapInArrow(sum_task, _SUMS_SCHEMA)
+        if self._tasks <= DIRECT_SUMS:
             return sum((np.array(row.sums) for row in partials.collect()), np.zeros(size))
         totals = partials.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col"))
         return np.array([total for _, total in sorted(totals.collect())])

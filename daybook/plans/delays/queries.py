@@ -147,7 +147,7 @@ def delay_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated delays after the feed's last word on each key was merged in, with the minutes before."""
     table = records.delay_table(spark, f"{scratch_database(spark)}.delays")
     table.append(records.from_log(drop_missing(_cleaned(spark, data_dir), ["delay_day"])), order=LOG_ORDER)
-    changes = records.merge_corrections(table, drop_missing(_cleaned(spark, data_dir, "delay_feed"), ["delay_day"]))
+    changes = records.merge_corrections(table, _cleaned(spark, data_dir, "delay_feed"))
 
     merged = table.read().join(changes.select(*KEY, "previous", "merge_outcome"), list(KEY), "left")
     previous = F.when(F.isnull("merge_outcome"), F.col("minutes_delayed")).otherwise(F.col("previous.minutes_delayed"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.dates import ISO
 from daybook.functions.text import normalize
-from daybook.operators.cleaning import fill_by_type
+from daybook.operators.cleaning import drop_missing, fill_by_type
 from daybook.operators.dating import with_day
 from daybook.tables import KeyedTable
 
@@ -55,5 +55,8 @@ def delay_table(spark: SparkSession, name: str) -> KeyedTable:
 
 
 def merge_corrections(table: KeyedTable, messages: DataFrame) -> DataFrame:
-    """Let the last cleaned message of each key set its stored minutes, and return what each one did."""
-    return table.upsert(from_feed(messages), ["minutes_delayed"], FEED_ORDER)
+    """Let the last cleaned message of each key set its stored minutes, and return what each one did.
+
+    An undated message cannot say which report it corrects, so it is left out.
+    """
+    return table.upsert(from_feed(drop_missing(messages, ["delay_day"])), ["minutes_delayed"], FEED_ORDER)

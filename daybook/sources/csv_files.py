@@ -118,7 +118,8 @@ def read_export(spark: SparkSession, folder: str, schema: StructType | str) -> D
 
 
 def _read_header(spark: SparkSession, path: str) -> list[str]:
-    first = spark.read.text(path).where(F.col("value") != "").select(header_names(F.col("value"))).first()
+    beginnings = spark.read.text(path).where("_metadata.file_block_start = 0 AND value <> ''")
+    first = beginnings.select(header_names(F.col("value"))).first()
     if first and first[0] is None:
         raise ValueError(f"the header of {path} has broken quoting")
     return first[0] if first else []

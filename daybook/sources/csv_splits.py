@@ -19,14 +19,20 @@ from daybook.sources.file_order import File, in_file_order, split_bytes
 # A longer run of text within quotes is taken for a quote that was never closed.
 LONGEST_RECORD_BYTES = 64 * 2**20
 
+# Reading in parallel is several times the work, so it pays only for a file that stands out this much.
+_MOST_SHARES_PER_TASK = 4
+_MOST_SPLITS_PER_TASK = 64
+
 _UNSPLITTABLE = (".gz", ".zst", ".zstd", ".snappy", ".lz4", ".deflate")
 _UNPAIRED_QUOTE = "a quote in {path} has no partner; if each record is one line, read it with multiline=False"
 
 
 def has_straggler(spark: SparkSession, files: list[File]) -> bool:
-    """Whether one file would keep a task busy for several times as long as the cluster needs for all."""
-    fair_share = max(split_bytes(spark), sum(file.size for file in files) / spark.sparkContext.defaultParallelism)
-    return any(file.size > 4 * fair_share and not file.address.endswith(_UNSPLITTABLE) for file in files)
+    """Whether one file is too much for a task, either outright or next to an even share of all files."""
+    split = split_bytes(spark)
+    even_share = max(split, sum(file.size for file in files) / spark.sparkContext.defaultParallelism)
+    most_bytes = min(_MOST_SHARES_PER_TASK * even_share, _MOST_SPLITS_PER_TASK * split)
+    return any(file.size > most_bytes and not file.address.endswith(_UNSPLITTABLE) for file in files)
 
 
 def read_records(spark: SparkSession, path: str, files: list[File], header: list[str]) -> DataFrame:

@@ -27,7 +27,8 @@ def list_files(spark: SparkSession, path: str) -> list[File]:
     """The files of ``path`` that are not empty, by name. Spark holds the same listing to plan a scan."""
     if not Folder(spark, path).matches_anything():
         raise FileNotFoundError(f"{path} does not exist")
-    files = spark.read.format("binaryFile").load(path).select("path", "_metadata.file_path", "length").collect()
+    listing = spark.read.format("binaryFile").load(path).select("path", "_metadata.file_path", "length")
+    files = listing.coalesce(spark.sparkContext.defaultParallelism).collect()
     return [File(file.file_path, file.length) for file in sorted(files)]
 
 
