@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from daybook.functions.dates import DAY_FIRST, month_label
 from daybook.operators.totals import grand_total, monthly_calendar, ranked_totals, top_totals
-from daybook.plans.incidents.records import date_incidents, incident_table, tidy_incidents
+from daybook.plans.incidents.records import incident_table, tidy_incidents
 from daybook.plans.reporting import Overview, categories, monthly_digest, overview, section, stack
-from daybook.scratch import checkpoint, stage
+from daybook.scratch import checkpoint
 from daybook.session import side_by_side
 from daybook.sources import layouts
-from daybook.sources.csv_files import export_csv, scan_csv
+from daybook.sources.csv_files import export_csv, read_csv
 from daybook.tables import Load
 
 TOP_SYSTEMS = 3
@@ -62,7 +62,8 @@ def run_incident_job(
     The top systems are exported to ``export_dir`` with the header ``System,Total``. Running the job again
     adds only the rows without a system. ``csv_options`` go to ``scan_csv``.
     """
-    delivery = stage(date_incidents(scan_csv(spark, input_path, layouts.INCIDENTS, **csv_options), date_format))
+    layout = (*layouts.INCIDENTS, layouts.Field("Date", "incident_day", "date", date_format))
+    delivery = read_csv(spark, input_path, layout, **csv_options)
     cleaned, incidents = tidy_incidents(delivery), incident_table(spark, table)
 
     def total() -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -19,11 +19,6 @@ COLUMNS = ("row_id", *KEY, "incident_count")
 UNTYPED = "NAN"
 
 
-def date_incidents(log: DataFrame, date_format: str = DAY_FIRST) -> DataFrame:
-    """Add ``incident_day`` to the raw log."""
-    return with_day(log, "incident_date", "incident_day", date_format)
-
-
 def tidy_incidents(dated: DataFrame) -> DataFrame:
     """Drop undated rows, count a missing count as 0 and normalise types. Systems stay as written."""
     filled = fill_missing(drop_missing(dated, ["incident_day"]), {"incident_type": UNTYPED, "incident_count": 0})
@@ -33,7 +28,7 @@ def tidy_incidents(dated: DataFrame) -> DataFrame:
 
 def clean_incidents(log: DataFrame, date_format: str = DAY_FIRST) -> DataFrame:
     """The raw log, dated and tidied."""
-    return tidy_incidents(date_incidents(log, date_format))
+    return tidy_incidents(with_day(log, "incident_date", "incident_day", date_format))
 
 
 def first_reports(cleaned: DataFrame) -> DataFrame:

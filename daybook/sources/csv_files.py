@@ -21,7 +21,7 @@ from daybook.operators.cleaning import present
 from daybook.operators.dating import with_day
 from daybook.scratch import stage
 from daybook.sources import csv_splits
-from daybook.sources.file_order import File, in_file_order, list_files
+from daybook.sources.file_order import File, in_file_order, list_files, without_gaps
 from daybook.sources.layouts import Field, Layout
 
 log = logging.getLogger(__name__)
@@ -41,8 +41,8 @@ _SPARK_TYPES = {"integer": "bigint", "float": "double", "text": "string"}
 
 
 def read_csv(spark: SparkSession, path: str, layout: Layout | None = None, **options) -> DataFrame:
-    """The rows of ``scan_csv``, parsed once and staged, so that they can be used any number of times."""
-    return stage(scan_csv(spark, path, layout, **options))
+    """The rows of ``scan_csv``, parsed once and staged for any number of passes, with ``row_id`` counting them."""
+    return without_gaps(stage(scan_csv(spark, path, layout, **options)))
 
 
 def scan_csv(

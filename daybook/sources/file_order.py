@@ -6,6 +6,7 @@ import re
 from dataclasses import dataclass
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +63,24 @@ def in_file_order(scan: DataFrame, files: list[File]) -> DataFrame:
     return located.select(row_id.alias("row_id"), "file_no", "record")
 
 
+def without_gaps(stored: DataFrame) -> DataFrame:
+    """Turn the ids of ``in_file_order``, once they are stored, into 0, 1, 2, ... without shuffling the rows.
+
+    The ids of one split follow each other, so each split only has to be shifted. Ids that were given to
+    lines instead of records keep the gaps within their split.
+    """
+    split = F.shiftright("row_id", _ROW_BITS)
+    ranges = sorted(stored.groupBy(split).agg(F.min("row_id"), F.max("row_id")).collect())
+    if not ranges:
+        return stored
+    numbers, firsts, lasts = np.array(ranges).T
+    sizes = lasts - firsts + 1
+    shifts = pa.table({"_split": numbers, "_shift": np.cumsum(sizes) - sizes - firsts})
+    lookup = stored.sparkSession.createDataFrame(shifts)
+    shifted = join_lookup(stored.withColumn("_split", split), lookup, ["_split"], "row_id", lookup_bytes=shifts.nbytes)
+    return shifted.withColumn("row_id", F.col("row_id") + F.col("_shift")).drop("_split", "_shift")
+
+
 def _byte_setting(spark: SparkSession, name: str) -> int:
     amount, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
     return int(amount) * 1024 ** " kmgtp".index(unit or " ")

@@ -79,6 +79,8 @@ def test_row_ids_follow_file_names_and_lines_across_splits(spark, tmp_path, conf
 
     assert rows.rdd.getNumPartitions() > 10
     assert [n for n, _ in in_order(rows)] == list(range(2503))
+    counted = read_csv(spark, str(tmp_path), NUMBERED, multiline=False)
+    assert rows_of(counted, "row_id", "n") == [(n, n) for n in range(2503)]
 
 
 def test_row_ids_stay_the_same_when_the_cluster_changes_size(spark, tmp_path, configure):
