@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,10 +25,12 @@ from daybook.session import build_session
 from daybook.sources import csv_lines, layouts
 from daybook.sources.csv_files import scan_csv
 from daybook.streaming import Schedule
+from daybook.streaming.catalogue import DATASETS, start_stream
 from daybook.streaming.files import ingest_delay_files, ingested_files
 from daybook.tables import Table
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
+AddCommand = Callable[[str, Command, str], argparse.ArgumentParser]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -92,6 +95,13 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return ingested_files(spark, args.table)
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Keep a table current from the Parquet files that land in a folder."""
+    schedule = Schedule(args.checkpoint_dir, args.every)
+    start_stream(spark, args.name, args.input, args.table, schedule, args.year, args.model_table).awaitTermination()
+    return Table(spark, args.table).read()
+
+
 def _ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Answer a question in Spark SQL from a stored table."""
     return Table(spark, args.table).query(args.input, **dict(args.param))
@@ -149,21 +159,28 @@ def _pair(text: str) -> tuple[str, str]:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="daybook", description="Jobs on dated operational records.")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    pairs = {"type": _pair, "action": "append", "default": [], "metavar": "NAME=VALUE"}
-
-    def add(name: str, command: Command, takes: str) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        sub.set_defaults(command=command)
-        sub.add_argument("input", help=takes)
-        common = sub.add_argument_group("session and result")
-        common.add_argument("--master", help="Spark master; by default that of spark-submit, else local")
-        common.add_argument("--conf", help="a Spark setting", **pairs)
-        common.add_argument("--output", help="new folder for the whole result as Parquet")
-        common.add_argument("--show", type=int, default=100, help="rows to print without --output")
-        return sub
+    add = partial(_add_command, parser.add_subparsers(required=True, metavar="COMMAND"))
+    _add_loading(add)
+    _add_reading(add)
+    _add_streaming(add)
+    _add_modelling(add)
+    return parser
+
 
-    def add_load(name: str, command: Command, date_format: str) -> argparse.ArgumentParser:
+def _add_command(commands, name: str, command: Command, takes: str) -> argparse.ArgumentParser:
+    sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+    sub.set_defaults(command=command)
+    sub.add_argument("input", help=takes)
+    common = sub.add_argument_group("session and result")
+    common.add_argument("--master", help="Spark master; by default that of spark-submit, else local")
+    common.add_argument("--conf", help="a Spark setting", **_pairs())
+    common.add_argument("--output", help="new folder for the whole result as Parquet")
+    common.add_argument("--show", type=int, default=100, help="rows to print without --output")
+    return sub
+
+
+def _add_loading(add: AddCommand) -> None:
+    def add_job(name: str, command: Command, date_format: str) -> argparse.ArgumentParser:
         sub = add(name, command, "CSV file, folder or glob")
         sub.add_argument("--table", required=True, help="table or database.table to load")
         sub.add_argument("--year", required=True, type=int, help="year to report")
@@ -171,53 +188,62 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--single-line", action="store_true", help="no field holds a line break; faster on huge files")
         return sub
 
-    def add_training(sub: argparse.ArgumentParser) -> None:
-        sub.add_argument("--model-table", required=True, help="table for the trained parameters")
-        sub.add_argument("--start-weights", help="Parquet table of saved networks to start from")
-        sub.add_argument("--seed", type=int, default=0, help="seed of a fresh start")
-
-    for sub in add_load("incidents", _incidents, DAY_FIRST), add_load("delays", _delays, ISO):
+    incidents, delays = add_job("incidents", _incidents, DAY_FIRST), add_job("delays", _delays, ISO)
+    add_job("sales", _sales, DAY_FIRST).add_argument("--rule", required=True, choices=sales.BY_RULE)
+    all_stages = add_job("sales-and-training", _sales_and_training, DAY_FIRST)
+    all_stages.add_argument("--samples", required=True, help="Parquet table with features and outcome_flag")
+    _add_training_options(all_stages)
+    for sub in incidents, delays, all_stages:
         sub.add_argument("--export-dir", required=True, help="folder for the CSV export")
 
     add("correct", _correct, "Parquet table of messages").add_argument("--table", required=True, help="the delay table")
 
-    add_load("sales", _sales, DAY_FIRST).add_argument("--rule", required=True, choices=sales.BY_RULE)
-
-    sub = add_load("sales-and-training", _sales_and_training, DAY_FIRST)
-    sub.add_argument("--export-dir", required=True, help="folder for the CSV export")
-    sub.add_argument("--samples", required=True, help="Parquet table with features and outcome_flag")
-    add_training(sub)
 
+def _add_reading(add: AddCommand) -> None:
     add("profile", _profile, "CSV file, folder or glob")
     add("check", _check, "delivery folder").add_argument("--columns", action="store_true", help="infer types instead")
 
-    sub = add("ingest", _ingest, "landing folder")
-    sub.add_argument("--table", required=True, help="table for the rows")
-    sub.add_argument("--quarantine", required=True, help="table for the rejected lines")
-    sub.add_argument("--checkpoint-dir", required=True, help="shared folder for the stream's progress")
-    sub.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-
-    sub = add("ask", _ask, "SQL text")
-    sub.add_argument("--table", required=True, help="the stored table that the question reads")
-    sub.add_argument("--param", help="value of a :name in the question", **pairs)
+    ask = add("ask", _ask, "SQL text")
+    ask.add_argument("--table", required=True, help="the stored table that the question reads")
+    ask.add_argument("--param", help="value of a :name in the question", **_pairs())
 
     queries = ready_made_queries()
-    sub = add("query", _query, "data folder")
-    sub.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
-    sub.formatter_class = argparse.RawDescriptionHelpFormatter
-    sub.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in queries.items())
-
-    sub = add("generate", _generate, "number of samples")
-    sub.add_argument("--model", required=True, choices=recipes.BY_NAME)
-    sub.add_argument("--seed", type=int, default=0)
-
-    sub = add("train", _train, "Parquet table")
-    sub.add_argument("--model", required=True, choices=recipes.BY_NAME)
-    sub.add_argument("--until-useful", action="store_true", help="scale inputs and train until the loss levels off")
-    sub.add_argument("--checkpoint-dir", help="shared folder from which a stopped run resumes")
-    add_training(sub)
-
-    sub = add("score", _score, "Parquet table")
-    sub.add_argument("--model", required=True, choices=recipes.BY_NAME)
-    sub.add_argument("--model-table", required=True, help="table with the trained parameters")
-    return parser
+    query = add("query", _query, "data folder")
+    query.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in queries.items())
+
+
+def _add_streaming(add: AddCommand) -> None:
+    ingest, stream = add("ingest", _ingest, "landing folder"), add("stream", _stream, "landing folder")
+    for sub in ingest, stream:
+        sub.add_argument("--table", required=True, help="table to keep current")
+        sub.add_argument("--checkpoint-dir", required=True, help="shared folder for the stream's progress")
+        sub.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    ingest.add_argument("--quarantine", required=True, help="table for the rejected lines")
+    stream.add_argument("name", choices=DATASETS, help="what the table holds")
+    stream.add_argument("--year", type=int, help="year of the top corridors")
+    stream.add_argument("--model-table", help="table with the model for the risk scores")
+
+
+def _add_modelling(add: AddCommand) -> None:
+    generate = add("generate", _generate, "number of samples")
+    train, score = add("train", _train, "Parquet table"), add("score", _score, "Parquet table")
+    for sub in generate, train, score:
+        sub.add_argument("--model", required=True, choices=recipes.BY_NAME)
+    generate.add_argument("--seed", type=int, default=0)
+    _add_training_options(train)
+    manner = train.add_mutually_exclusive_group()
+    manner.add_argument("--until-useful", action="store_true", help="start afresh and train until the loss levels off")
+    manner.add_argument("--checkpoint-dir", help="shared folder from which a stopped standard run resumes")
+    score.add_argument("--model-table", required=True, help="table with the trained parameters")
+
+
+def _add_training_options(sub: argparse.ArgumentParser) -> None:
+    sub.add_argument("--model-table", required=True, help="table for the trained parameters")
+    sub.add_argument("--start-weights", help="Parquet table of saved networks to start a standard run from")
+    sub.add_argument("--seed", type=int, default=0, help="seed of a fresh start")
+
+
+def _pairs() -> dict:
+    return {"type": _pair, "action": "append", "default": [], "metavar": "NAME=VALUE"}

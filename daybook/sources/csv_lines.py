@@ -91,23 +91,11 @@ def scan_lines(lines: DataFrame, layout: Layout) -> Scan:
     headers = _headers(lines).select("file_name", F.array_size("names").alias("width"), places.alias("places"))
     kept = lines.where((F.col("line_text") != "") | (F.col("line_no") == 1))
     joined = join_lookup(kept, headers, ["file_name"], "line_no")
-    checked = joined.withColumn("fields", evaluated_once(split_fields(F.col("line_text")))).withColumn(
-        "reason",
-        F.when(F.col("width").isNull(), UNREADABLE_HEADER)
-        .when(F.array_contains("places", 0), MISSING_COLUMN)
-        .when(F.col("line_no") == 1, None)
-        .when(F.col("fields").isNull(), BROKEN_QUOTING)
-        .when(F.array_size("fields") > F.col("width"), TOO_MANY_FIELDS),
-    )
-    cells = checked.where(F.col("reason").isNull() & (F.col("line_no") != 1)).select(
-        "file_name",
-        "line_no",
-        *(unquote(F.get("fields", F.col("places")[n] - 1)).alias(field.name) for n, field in enumerate(layout)),
-    )
-    cells = cells.withColumns({field.name: marker_to_null(F.col(field.name)) for field in layout})
+    split = joined.withColumn("fields", evaluated_once(split_fields(F.col("line_text"))))
+    checked = split.withColumn("reason", _reason_to_reject())
     return Scan(
-        accepted=cells.withColumns({field.name: _typed(field) for field in layout}),
-        rejected=checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line_text", "reason"),
+        accepted=_typed_rows(checked.where(F.isnull("reason") & (F.col("line_no") != 1)), layout),
+        rejected=checked.where(F.isnotnull("reason")).select("file_name", "line_no", "line_text", "reason"),
     )
 
 
@@ -193,6 +181,25 @@ def _headers(lines: DataFrame) -> DataFrame:
     return firsts.select("file_name", evaluated_once(header_names(F.col("line_text"))).alias("names"))
 
 
+def _reason_to_reject() -> Column:
+    """For a line with its ``fields``, and its header's ``width`` and ``places`` of the layout's columns."""
+    return (
+        F.when(F.isnull("width"), UNREADABLE_HEADER)
+        .when(F.array_contains("places", 0), MISSING_COLUMN)
+        .when(F.col("line_no") == 1, None)
+        .when(F.isnull("fields"), BROKEN_QUOTING)
+        .when(F.array_size("fields") > F.col("width"), TOO_MANY_FIELDS)
+    )
+
+
+def _typed_rows(accepted: DataFrame, layout: Layout) -> DataFrame:
+    fields = (F.get("fields", F.col("places")[n] - 1).alias(field.name) for n, field in enumerate(layout))
+    cells = accepted.select("file_name", "line_no", *fields)
+    for step in unquote, marker_to_null:
+        cells = cells.withColumns({field.name: step(F.col(field.name)) for field in layout})
+    return cells.withColumns({field.name: _typed(field) for field in layout})
+
+
 def _typed(field: Field) -> Column:
     cell = F.col(field.name)
     if field.type == "date":

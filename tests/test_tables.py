@@ -1,5 +1,8 @@
 """Stored tables: keys, ids, replacement, and what a stop at any point leaves behind."""
 
+import random
+import sqlite3
+from contextlib import closing
 from datetime import date
 from pathlib import Path
 from urllib.parse import unquote, urlparse
@@ -68,6 +71,20 @@ def test_nulls_in_a_key_collide_unless_they_are_distinct(open_keyed, delivery, n
     assert table.count() == stored
 
 
+def test_random_deliveries_end_as_under_a_unique_constraint_in_sqlite(open_keyed, delivery):
+    table, draw = open_keyed(f"id bigint, {COLUMNS}", nulls_distinct=True, id_column="id"), random.Random(3)
+    with closing(sqlite3.connect(":memory:")) as sqlite:
+        sqlite.execute("CREATE TABLE t (day, name, amount, UNIQUE (day, name) ON CONFLICT IGNORE)")
+        for size in 12, 1, 40:
+            days, names = [MAY, JUNE, LAST_YEAR, None], [*"abcdeA", None]
+            rows = [(n, draw.choice(days), draw.choice(names), draw.randrange(1000)) for n in range(size)]
+            table.append(delivery(*draw.sample(rows, size)).repartition(3))
+            sqlite.executemany("INSERT INTO t VALUES (?, ?, ?)", [(day and str(day), *rest) for _, day, *rest in rows])
+        expected = sqlite.execute("SELECT * FROM t ORDER BY rowid").fetchall()
+
+    assert [row[1:] for row in rows_of(table.read().selectExpr("id", "string(day)", "name", "amount"))] == expected
+
+
 def test_keys_match_whatever_type_a_delivery_gives_them(open_keyed, delivery, frame):
     table = open_keyed(key=["day", "amount"])
     table.append(delivery((1, MAY, "a", 5)))
