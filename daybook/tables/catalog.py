@@ -18,6 +18,7 @@ from daybook.folders import Folder
 
 _NAME = re.compile(r"(?:(\w+)\.)?(\w+)", re.ASCII)
 _DEFINITION_FILE = ".definition.json"
+_RECOVERED_MARKER = ".recovered"
 _LOCATION_PROPERTY = "daybook.location"
 
 
@@ -86,8 +87,8 @@ class Table:
     def _open_for_writing(self, definition: Definition) -> None:
         if self._definition not in (None, definition):
             raise ValueError(f"{self.name} has the {self._definition}, not the {definition}")
-        if self._definition and self._restore_swapped_partitions():
-            self._attach()
+        if self._definition:
+            self._finish_killed_overwrites()
 
     def _define(self, definition: Definition) -> None:
         if self._definition is None:
@@ -113,16 +114,25 @@ class Table:
             args={"location": self.location, **values},
         )
 
-    def _restore_swapped_partitions(self) -> bool:
-        """A run may be killed after Spark removed a partition and before it moved the finished new one in."""
-        levels, restored = "/".join(["*=*"] * len(self._definition.partition_by)), False
+    def _finish_killed_overwrites(self) -> None:
+        """Spark overwrites a partition by removing it and then moving the finished new one in.
+
+        A run that is killed in between leaves the new partitions in its staging folder. They are written once
+        more from there, and the folder is marked, since they are outdated as soon as the table moves on.
+        """
         for marker in self._folder.matches(".spark-staging-*/_SUCCESS"):
             staging = self._folder / marker.parent
-            for partition in staging.matches(levels):
-                if not (self._folder / partition).exists():
-                    (staging / partition).rename(self._folder / partition)
-                    restored = True
-        return restored
+            if staging.matches("*=*") and not (staging / _RECOVERED_MARKER).exists():
+                columns = self._definition.columns
+                reader = self.spark.read.schema(columns) if columns else self.spark.read
+                self._overwrite_partitions(reader.parquet(staging.path))
+                (staging / _RECOVERED_MARKER).create()
+                self._attach()
+
+    def _overwrite_partitions(self, rows: DataFrame) -> None:
+        """Replace the files of just those partitions that ``rows`` fall into. The catalog is not told."""
+        writer = rows.write.partitionBy(*self._definition.partition_by).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.location, mode="overwrite")
 
     def _columns_of_files(self) -> str | None:
         if not self._folder.matches("*=*/*.parquet"):

@@ -41,8 +41,7 @@ class SnapshotTable(Table):
         """Store ``rows`` instead of the present ones and return their number. No rows change nothing."""
         self._define(_DEFINITION)
         observed, written = counted(rows)
-        writer = observed.withColumn(_PARTITION, F.lit("current")).write.partitionBy(_PARTITION)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.location, mode="overwrite")
+        self._overwrite_partitions(observed.withColumn(_PARTITION, F.lit("current")))
         count = written.get["rows"]
         if count == 0:
             log.info("no rows; %s is left as it is", self.name)

@@ -1,6 +1,7 @@
 """Stored tables: keys, ids, replacement, and what a stop at any point leaves behind."""
 
 import random
+import shutil
 import sqlite3
 from contextlib import closing
 from datetime import date
@@ -299,16 +300,42 @@ def test_totals_that_stopped_between_periods_are_completed_exactly(open_totals,
     assert rows_of(open_totals().read()) == [(2024, "a", 2), (2025, "a", 4)]
 
 
-def test_a_partition_that_was_removed_but_not_yet_replaced_is_restored(open_totals, frame):
+def kill_during_overwrite(table, partition, run, removed):
+    """Leave the folder as a killed overwrite does: the new partition staged, the old one more or less removed."""
+    folder = Path(urlparse(table.location).path)
+    shutil.copytree(folder / partition, folder / f".spark-staging-{run}" / partition)
+    (folder / f".spark-staging-{run}" / "_SUCCESS").touch()
+    if removed != "nothing":
+        for file in (folder / partition).iterdir():
+            file.unlink()
+    if removed == "folder":
+        (folder / partition).rmdir()
+
+
+@pytest.mark.parametrize("removed", ["files", "folder"])
+def test_a_killed_overwrite_is_finished_from_its_own_staging_folder(open_totals, frame, removed):
     amounts = frame("year int, name string, amount bigint", (2024, "a", 1), (2025, "a", 2))
     open_totals().add(amounts, "feed", 1)
-    # This is the state in which a killed overwrite leaves the folder.
-    folder = Path(urlparse(open_totals().location).path)
-    (folder / ".spark-staging-1").mkdir()
-    (folder / ".spark-staging-1" / "_SUCCESS").touch()
-    (folder / "year=2025").rename(folder / ".spark-staging-1" / "year=2025")
+    for earlier_run in "a", "z":
+        kill_during_overwrite(open_totals(), "year=2025", earlier_run, removed="nothing")
+    open_totals().add(amounts, "feed", 2)
+
+    kill_during_overwrite(open_totals(), "year=2025", "m", removed)
+
+    assert rows_of(open_totals().read()) == [(2024, "a", 2), (2025, "a", 4)]
+
+
+def test_killed_overwrites_of_snapshots_and_keyed_tables_are_finished(spark, database, open_keyed, delivery):
+    rows, snapshot, keyed_table = delivery((1, None, "a", 5)), SnapshotTable(spark, f"{database}.s"), open_keyed()
+    snapshot.replace(rows)
+    keyed_table.append(rows)
+
+    kill_during_overwrite(snapshot, "snapshot=current", "a", removed="folder")
+    kill_during_overwrite(keyed_table, "load_no=1/year=__HIVE_DEFAULT_PARTITION__", "a", removed="folder")
+    forget(snapshot)
 
-    assert rows_of(open_totals().read()) == [(2024, "a", 1), (2025, "a", 2)]
+    assert rows_of(SnapshotTable(spark, snapshot.name).read()) == rows_of(rows)
+    assert rows_of(open_keyed().read()) == [(1, None, "a", 5, 1, None)]
 
 
 def test_totals_refuse_a_second_source(open_totals, frame):
