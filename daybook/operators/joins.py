@@ -19,13 +19,21 @@ def join_lookup(
 ) -> DataFrame:
     """Left-join ``lookup``, which has one row per key, to ``rows``.
 
-    The lookup is measured, unless its size is given, and broadcast only if it is small. Otherwise the rows
-    are salted by their integer ``position``, and each lookup row is copied to just the salts of its key.
+    The lookup is measured, unless its size is given, and broadcast only if it is small. Otherwise the join is
+    that of ``join_salted``.
     """
     if lookup_bytes is None:
         lookup_bytes = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if lookup_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(key), "left")
+    return join_salted(rows, lookup, key, position)
+
+
+def join_salted(rows: DataFrame, lookup: DataFrame, key: Sequence[str], position: str) -> DataFrame:
+    """Left-join a ``lookup`` of any size, which has one row per key, to ``rows``.
+
+    The rows are salted by their integer ``position``, and each lookup row is copied to just the salts of its key.
+    """
     salted = _with_salt(rows, position)
     copies = salted.select(*key, "_salt").distinct().join(lookup, list(key))
     return salted.join(copies, [*key, "_salt"], "left").drop("_salt")
