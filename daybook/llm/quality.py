@@ -35,6 +35,9 @@ _WIDTH = len(FEATURES) + 1
 _RATIO_BINS = 100
 _TOLERANCE = 1e-5
 
+# Lowering the prior by a share lowers the scores of good texts by as much, and they must stay above the threshold.
+_MOST_CAUTION = 0.1
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -54,8 +57,8 @@ def fit_quality_model(
     so it fades as they grow in number. Rows without features are passed over and repeated rows count each time.
     If either table has no other rows, nothing speaks against any text, and the model scores every one 1.
     """
-    tagged = [rows.select("features", F.lit(tag).alias("trusted")) for rows, tag in ((trusted, True), (unlabelled, False))]
-    samples = stage(tagged[0].union(tagged[1]).where(F.col("features").isNotNull()))
+    samples = trusted.select("features", F.lit(True).alias("trusted"))
+    samples = stage(samples.union(unlabelled.select("features", F.lit(False))).where(F.isnotnull("features")))
     weights = np.zeros(_WIDTH)
     good, mixed = _mean_losses(samples, weights)
     if not good.rows or not mixed.rows:
@@ -183,7 +186,7 @@ def _estimate_prior(samples: DataFrame, ratio_weights: np.ndarray) -> float:
     mixed, good = (counts.cumsum(axis=1) / totals)[:, counts[1].cumsum() > 0]
     error = np.sqrt(0.25 / totals).sum()
     best = np.argmin((mixed + 3 * error) / good)
-    return float(min(mixed[best] / good[best], 1.0) / (1 + error))
+    return float(min(mixed[best] / good[best], 1.0) / (1 + min(error, _MOST_CAUTION)))
 
 
 def _linear(weights: np.ndarray | tuple[float, ...]) -> Column:
