@@ -9,6 +9,7 @@ import re
 import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import BinaryIO
 
 _BLANK_LINE = b"\r\n\r\n"
@@ -90,6 +91,10 @@ def salvage(file: BinaryIO, largest: int, start: int = 0, stop: int | None = Non
         offset, gap = end, None
     if gap:
         yield Extent(gap[0], stop - gap[0], damage=gap[1])
+    elif stop < offset < size:
+        # Only this reader knows where its last record ends, and so what is wrong with the bytes that follow it.
+        following = salvage(file, largest, offset, offset + (stop - offset) % (stop - start))
+        yield from takewhile(lambda extent: extent.damage, following)
 
 
 def _next_start(file: BinaryIO, offset: int, stop: int) -> int:
