@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.automaton import WordAutomaton
-from daybook.llm.frames import computed, text_of, with_fields
+from daybook.llm.frames import computed, free_name, text_of, with_fields
 from daybook.scratch import stage
 
 WINDOW_WORDS = 10
@@ -24,6 +25,7 @@ AUTOMATON_BYTES = 2**20
 
 _SPANS = "array<struct<first_word: bigint, end_word: bigint, start: bigint, end: bigint>>"
 _FINDINGS = f"n_words bigint, item_ids array<string>, spans {_SPANS}"
+_FINDING_NAMES = ("n_words", "item_ids", "spans")
 _FOLDING = bytes(byte if byte > 0x7F or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
 
 
@@ -53,15 +55,21 @@ def with_contamination(
     ``automaton_bytes`` is therefore dealt out to several, with a scan for each and the same result.
     """
     texts = F.explode(F.array(*map(text_of, item_texts)))
-    items = benchmark.select(F.col(item_id).cast("string").alias("item"), texts.alias("text"))
+    items = benchmark.select(F.col(item_id).cast("string").alias("item"), texts.alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     parts = math.ceil(size / automaton_bytes)
-    for part in range(parts):
+
+    def findings(part: int) -> Column:
         share = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).collect()
-        findings = computed([text_of(text)], _FINDINGS, _Scanner(share, window_words).scan)
-        if part:
-            docs, findings = stage(docs), _with_earlier(findings)
-        docs = with_fields(docs, findings, ["n_words", "item_ids", "spans"])
+        return computed([text_of(text)], _FINDINGS, _Scanner(share, window_words).scan)
+
+    if parts == 1:
+        docs = with_fields(docs, findings(0), _FINDING_NAMES)
+    else:
+        digest, holder = F.sha2(text_of(text), 256), free_name(docs)
+        others = _by_digest(docs, digest, map(findings, range(1, parts))).select(F.struct("*").alias(holder))
+        joined = docs.join(others, digest == F.col(holder).digest, "left")
+        docs = with_fields(joined, _united(findings(0), F.col(holder)), _FINDING_NAMES).drop(holder)
     hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda words, span: words + span.end_word - span.first_word)
     verdict = F.struct(hit.alias("n_hit"), (F.size("spans") > 0).alias("contaminated"))
     return with_fields(docs, verdict, ["n_hit", "contaminated"])
@@ -102,8 +110,18 @@ def _located(stretches: list[tuple[int, int]], folded: bytes) -> list[tuple[int,
     return [(first, end, starts[first], ends[end - 1]) for first, end in stretches]
 
 
-def _with_earlier(findings: Column) -> Column:
-    """The findings of one automaton united with those that the row already has."""
+def _by_digest(docs: DataFrame, digest: Column, scans: Iterable[Column]) -> DataFrame:
+    """What the scans find, once per different text with a hit. They run in turn, so a worker holds one automaton."""
+    found = (docs.select(digest.alias("digest"), F.inline(F.array(findings))) for findings in scans)
+    hits = reduce(DataFrame.union, (stage(rows.where(F.size("spans") > 0).distinct()) for rows in found))
+    return hits.groupBy("digest").agg(*(F.flatten(F.collect_list(name)).alias(name) for name in ("item_ids", "spans")))
+
+
+def _united(findings: Column, others: Column) -> Column:
+    """The findings of one automaton with those of the ``others``, which are null if they found nothing."""
+
+    def both(name: str) -> Column:
+        return F.concat(findings[name], F.coalesce(others[name], F.array()))
 
     def add(spans: Column, span: Column) -> Column:
         last = F.try_element_at(spans, F.lit(-1))
@@ -112,6 +130,6 @@ def _with_earlier(findings: Column) -> Column:
         joined = F.array_append(F.slice(spans, 1, F.size(spans) - 1), longer)
         return F.when(last.end_word >= span.first_word, joined).otherwise(F.array_append(spans, span))
 
-    spans = F.aggregate(F.sort_array(F.concat("spans", findings.spans)), F.array().cast(_SPANS), add)
-    items = F.sort_array(F.array_union("item_ids", findings.item_ids))
+    spans = F.aggregate(F.sort_array(both("spans")), F.array().cast(_SPANS), add)
+    items = F.sort_array(F.array_distinct(both("item_ids")))
     return F.struct(findings.n_words.alias("n_words"), items.alias("item_ids"), spans.alias("spans"))

@@ -31,9 +31,14 @@ def slices(values: pa.Array) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise(cuts))
 
 
+def free_name(rows: DataFrame) -> str:
+    """A name that no column has, being longer than all."""
+    return "_" * (1 + max(map(len, rows.columns)))
+
+
 def with_fields(rows: DataFrame, result: Column, names: Iterable[str]) -> DataFrame:
     """Add the fields of the struct ``result`` as columns, in place of any columns of those ``names``."""
-    holder = "_" * (1 + max(map(len, rows.columns)))
+    holder = free_name(rows)
     # A later filter cannot be pushed through a generator, so the result is not computed a second time for it.
     holding = rows.select("*", F.explode(F.array(result)).alias(holder))
     return holding.drop(*names).select("*", f"{holder}.*").drop(holder)
@@ -55,6 +60,8 @@ def computed(inputs: Sequence[Column], fields: str, compute: Callable[..., Itera
     return results(F.struct(*(column.alias(f"input_{place}") for place, column in enumerate(inputs))))
 
 
-def with_computed(rows: DataFrame, inputs: Sequence[Column], fields: str, compute: Callable[..., Iterable]) -> DataFrame:
+def with_computed(
+    rows: DataFrame, inputs: Sequence[Column], fields: str, compute: Callable[..., Iterable]
+) -> DataFrame:
     """Add the fields of ``computed`` as columns. Only the ``inputs`` travel to the Python workers."""
     return with_fields(rows, computed(inputs, fields, compute), StructType.fromDDL(fields).names)
