@@ -80,7 +80,8 @@ WITH texts AS (
 ), placed AS (
     SELECT is_item, id, words, unnest(range(1, len(words) + 1)) AS place FROM worded
 ), windows AS (
-    SELECT DISTINCT id AS item_id, least(len(words), 10) AS width, array_to_string(words[place:place + 9], ' ') AS phrase
+    SELECT DISTINCT id AS item_id, least(len(words), 10) AS width,
+        array_to_string(words[place:place + 9], ' ') AS phrase
     FROM placed WHERE is_item AND (place = 1 OR place + 9 <= len(words))
 ), phrases AS (
     SELECT id, place, width, array_to_string(words[place:place + width - 1], ' ') AS phrase

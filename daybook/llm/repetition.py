@@ -52,7 +52,8 @@ def with_repetition_verdict(
     base_failed = (F.col("n_words") < limits.least_words) | repetitive
     covered = 100 * F.col("repeat_chars") > limits.covered_char_percent * F.col("word_chars")
     kept = ~base_failed & ~covered & (F.col("longest_repeat") <= limits.longest_repeat_words)
-    return with_fields(measured, F.struct(base_failed.alias("base_failed"), kept.alias("kept")), ["base_failed", "kept"])
+    verdict = F.struct(base_failed.alias("base_failed"), kept.alias("kept"))
+    return with_fields(measured, verdict, ["base_failed", "kept"])
 
 
 def _measure(texts: pa.Array, repeat_words: int) -> list:

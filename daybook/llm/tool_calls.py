@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.frames import with_computed
+from daybook.llm.frames import text_of, with_computed
 from daybook.llm.json_values import canonical, check_schema, parse, violations
 from daybook.operators.joins import join_salted
 from daybook.scratch import stage
@@ -75,7 +75,7 @@ def link_tool_calls(log: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame
     def render(texts: pa.Array) -> Iterable[tuple]:
         return zip(*(_render(json.loads(text), schemas) for text in texts.to_pylist()))
 
-    return with_computed(exchanges, [F.col("parts")], _EXCHANGE, render).drop("parts")
+    return with_computed(exchanges, [text_of("parts")], _EXCHANGE, render).drop("parts")
 
 
 def format_conversations(
@@ -89,8 +89,8 @@ def format_conversations(
     """
     turn = F.nullif(F.col("place.turn"), F.lit(_LAST_TURN))
     part = F.coalesce(F.call_function("div", turn, F.lit(turns_per_part)), F.lit(0))
-    exchanges = link_tool_calls(log, schemas)
-    exchanges = stage(exchanges.withColumns({"key": F.struct("conv_id", part.alias("part")), "salt": F.xxhash64("place")}))
+    grouping = {"key": F.struct("conv_id", part.alias("part")), "salt": F.xxhash64("place")}
+    exchanges = stage(link_tool_calls(log, schemas).withColumns(grouping))
     crowded = exchanges.groupBy("key").agg(F.ceil(F.count("*") / turns_per_part).alias("pieces")).where("pieces > 1")
     piece = F.lit(0).cast("bigint")
     if not crowded.isEmpty():
@@ -106,13 +106,14 @@ def format_conversations(
 
 
 def _distinct_messages(log: DataFrame) -> DataFrame:
-    optional = {"tool_calls": CALLS_TYPE, "tool_call_id": "string"}
-    tools = [(F.col(name) if name in log.columns else F.lit(None)).cast(kind).alias(name) for name, kind in optional.items()]
-    message = F.struct("role", "text", *tools)
+    log = log.withColumns({name: F.lit(None) for name in ("tool_calls", "tool_call_id") if name not in log.columns})
+    kinds = {"role": "string", "text": "string", "tool_calls": CALLS_TYPE, "tool_call_id": "string"}
+    message = F.struct(*(F.col(name).cast(kind).alias(name) for name, kind in kinds.items()))
     turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN))
     place = F.struct(turn.alias("turn"), F.left(F.sha2(F.to_json(message), 256), F.lit(32)).alias("digest"))
-    messages = log.select("conv_id", place.alias("place"), message.alias("message")).dropDuplicates(["conv_id", "place"])
-    return messages.select("*", "message.tool_call_id", F.xxhash64("place").alias("salt"))
+    messages = log.select("conv_id", place.alias("place"), message.alias("message"))
+    distinct = messages.dropDuplicates(["conv_id", "place"])
+    return distinct.select("*", "message.tool_call_id", F.xxhash64("place").alias("salt"))
 
 
 def _links(messages: DataFrame) -> DataFrame:
@@ -145,7 +146,8 @@ def _render(exchange: dict, schemas: Mapping[str, Mapping]) -> tuple[str, int, i
     for number, call in enumerate(calls):
         if called_at.get(call.get("id")) == here:
             owners.setdefault(call["id"], number)
-    order = _dependency_order([{owners[name] for name in call.get("depends_on", ()) if name in owners} for call in calls])
+    needs = [{owners[name] for name in call.get("depends_on", ()) if name in owners} for call in calls]
+    order = _dependency_order(needs)
     stuck = sorted(set(range(len(calls))).difference(order))
     problems += [_problem("dependency_cycle", calls[number].get("id")) for number in stuck]
 

@@ -101,7 +101,8 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     """
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
     model = SentencePieceProcessor(model_file=path)
-    if model.normalize(_PROBE) != f" {_PROBE}".replace(" ", SPACE_MARK) or not model.is_byte(model.piece_to_id("<0x00>")):
+    keeps_text = model.normalize(_PROBE) == f" {_PROBE}".replace(" ", SPACE_MARK)
+    if not keeps_text or not model.is_byte(model.piece_to_id("<0x00>")):
         raise ValueError(f"{path} normalises text or lacks byte fallback")
     return Vocabulary(model)
 

@@ -132,7 +132,8 @@ def page_id_of(record_id: str) -> Column:
 
 
 def _record_id(page_id: str) -> Column:
-    return F.concat(F.lit(f"<{_PAGE_URN}"), F.coalesce(F.url_encode(F.col(page_id).cast("string")), F.lit("none")), F.lit(">"))
+    name = F.coalesce(F.url_encode(F.col(page_id).cast("string")), F.lit("none"))
+    return F.concat(F.lit(f"<{_PAGE_URN}"), name, F.lit(">"))
 
 
 def _without_overlaps(extents: DataFrame, split_count: int) -> DataFrame:
@@ -144,7 +145,8 @@ def _without_overlaps(extents: DataFrame, split_count: int) -> DataFrame:
     joined = join_lookup(extents, taken, ["file", "split"], "split", split_count * _LOOKUP_ROW_BYTES)
     start = F.greatest("offset", "taken")
     damage = F.coalesce("damage", F.when(F.col("offset") < F.col("taken"), F.lit("overlap")))
-    return joined.where(end > F.col("taken")).withColumns({"offset": start, "length": end - start, "damage": damage}).drop("taken")
+    trimmed = {"offset": start, "length": end - start, "damage": damage}
+    return joined.where(end > F.col("taken")).withColumns(trimmed).drop("taken")
 
 
 def _joined_gaps(gaps: DataFrame, split_bytes: int) -> DataFrame:
