@@ -6,30 +6,52 @@ cannot tell a sound line from a damaged one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from daybook.functions.numbers import is_plain_decimal
+from daybook.functions.numbers import is_number, is_plain_decimal
 
 BYTE_ORDER_MARK = "\ufeff"
 
 # Cell texts that mean "no value", besides the empty cell.
 MISSING_MARKERS = ("NA", "N/A", "NULL", "NaN", "None")
 
+# The same with the spellings that spreadsheets, databases and C libraries write.
+COMMON_MARKERS = (
+    *MISSING_MARKERS,
+    *("n/a", "#N/A", "#N/A N/A", "#NA", "<NA>", "null", "nan", "-NaN", "-nan"),
+    *("1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+)
+
 # Column types, from the narrowest to the widest.
 _TYPES = ("integer", "float", "text")
 
 # Possessive quantifiers keep matching linear in time and flat on the stack, however long the line is.
-_FIELD = r'(?>"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = rf'(?>{_QUOTED}|[^",]*+)'
+_FIELD_WITH_STRAYS = rf'(?>{_QUOTED}|(?!")[^,]*+)'
+
+# Every integer of this many characters is a float exactly.
+_FLOAT_DIGITS = 15
+
+
+def is_well_quoted(record: Column, stray_quotes: bool = False) -> Column:
+    """Whether each field is wholly in quotes or has none. With ``stray_quotes``, it need only not start with one."""
+    field = _FIELD_WITH_STRAYS if stray_quotes else _FIELD
+    return record.rlike(rf"\A{field}(?:,{field})*+\z")
+
+
+def cut_fields(record: Column) -> Column:
+    """The fields, still quoted, of a record that is known to be well quoted."""
+    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD_WITH_STRAYS})"))
+    return F.when(record.contains('"'), quoted_fields).otherwise(F.split(record, ","))
 
 
 def split_fields(line: Column) -> Column:
     """The line's fields, still quoted; null if its quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), quoted_fields)
+    return F.when(~line.contains('"') | is_well_quoted(line), cut_fields(line))
 
 
 def unquote(field: Column) -> Column:
@@ -58,3 +80,32 @@ def type_rank(cell: Column) -> Column:
 def type_of_rank(rank: Column) -> Column:
     """The name of the type with the given ``type_rank``; text for a column without cells."""
     return F.coalesce(F.get(F.lit(list(_TYPES)), rank), F.lit("text"))
+
+
+def fitting_type(cell: Column, gaps_as_floats: bool = False) -> Column:
+    """An aggregate: the narrowest Spark type that holds every cell that is not null; string if there is none.
+
+    With ``gaps_as_floats``, a column of integers with a null among them is one of floats, unless that costs digits.
+    """
+    is_float = ~F.bool_and(cell.rlike(r"\A[+-]?[0-9]{1,38}\z"))
+    if gaps_as_floats:
+        is_float |= F.bool_or(cell.isNull()) & (F.max(F.length(cell)) <= _FLOAT_DIGITS)
+    return (
+        F.when(~F.bool_and(is_number(cell)).eqNullSafe(True), "string")
+        .when(is_float, "double")
+        .when(F.count(cell) == F.count(F.when(cell.rlike(r"\A[+-]?[0-9]++\z"), cell.try_cast("bigint"))), "bigint")
+        .otherwise("decimal(38,0)")
+    )
+
+
+def unique_names(headers: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
+    """Column names that Spark can tell apart: an empty one is ``Unnamed``, and a repeat in any case gets a number."""
+    names, used = [], {name.lower() for name in taken}
+    for header in headers:
+        name, repeats = header or "Unnamed", 0
+        while name.lower() in used:
+            repeats += 1
+            name = f"{header or 'Unnamed'}_{repeats}"
+        names.append(name)
+        used.add(name.lower())
+    return names

@@ -18,6 +18,7 @@ KNOWN_FORMATS = (ISO, MONTH_FIRST, DAY_FIRST)
 
 _ISO_SHAPE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _SLASHED_SHAPE = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
+_TIME_AT_END = r"[ T]((?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?)\z"
 
 
 def parse_day(text: Column, date_format: str) -> Column:
@@ -46,6 +47,17 @@ def format_of(text: Column) -> Column:
     return F.coalesce(*fits, F.lit(MIXED))
 
 
+def without_time(text: Column) -> Column:
+    """The text without the real time of day, ``HH:mm`` or ``HH:mm:ss``, that may end it after a space or ``T``."""
+    return F.regexp_replace(text, _TIME_AT_END, "")
+
+
+def time_of_day(text: Column) -> Column:
+    """What ``without_time`` removes, as ``HH:mm:ss``; midnight if there is nothing."""
+    time = F.regexp_extract(text, _TIME_AT_END, 1)
+    return F.concat(time, F.substring(F.lit("00:00:00"), F.length(time) + 1, 8))
+
+
 def month_start(day: Column) -> Column:
     """The first day of the month."""
     return F.trunc(day, "month")

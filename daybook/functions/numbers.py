@@ -8,6 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _PLAIN_DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
+_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+
+# Ten trillion numbers below this size add up to less than the decimal type holds.
+_EXACT_BELOW = 1e9
+_EXACT_TYPE = "decimal(38,16)"
 
 
 def is_finite(number: Column) -> Column:
@@ -34,6 +39,11 @@ def is_plain_decimal(text: Column) -> Column:
     return text.rlike(_PLAIN_DECIMAL)
 
 
+def is_number(text: Column) -> Column:
+    """Whether the text is a finite number in any ordinary spelling, such as ``+1``, ``.5``, ``2.`` or ``1.0E7``."""
+    return text.rlike(_NUMBER) & is_finite(text.try_cast("double"))
+
+
 def parse_float(text: Column) -> Column:
     """The value of a plain decimal, else null."""
     return F.when(is_plain_decimal(text), text.try_cast("double"))
@@ -42,3 +52,19 @@ def parse_float(text: Column) -> Column:
 def parse_integer(text: Column) -> Column:
     """The whole part of a plain decimal if it fits 64 bits, else null. No digit passes through a float."""
     return F.when(is_plain_decimal(text), F.substring_index(text, ".", 1).try_cast("bigint"))
+
+
+def exact_sum(number: Column) -> Column:
+    """The sum of floats as they are written, so that ten times 0.1 is 1 in whatever order they are added.
+
+    They are added as decimals of 16 places. Only numbers too large for that are added as floats.
+    """
+    is_ordinary = F.abs(number) < _EXACT_BELOW
+    ordinary = F.sum(F.when(is_ordinary, number.cast(_EXACT_TYPE))).cast("double")
+    huge = F.sum(F.when(~is_ordinary, number))
+    return F.coalesce(ordinary + huge, ordinary, huge)
+
+
+def widened(integer: Column) -> Column:
+    """A 64-bit integer in a type whose sums cannot overflow on the way to a result that fits 64 bits again."""
+    return integer.cast("decimal(38,0)")

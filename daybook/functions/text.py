@@ -17,12 +17,21 @@ def empty_to_null(text: Column) -> Column:
     return F.when(text != "", text)
 
 
-def normalize(text: Column) -> Column:
-    """The value as text, without outer white space and in upper case. Null stays null."""
-    text = text.cast("string")
+def trimmed(text: Column) -> Column:
+    """The text without outer white space."""
     # Trimming slows down with every character to look for, and most text is ASCII.
     spaces = F.when(F.length(text) == F.octet_length(text), _ASCII_WHITE_SPACE).otherwise(WHITE_SPACE)
-    return F.upper(F.btrim(text, spaces))
+    return F.btrim(text, spaces)
+
+
+def normalize(text: Column) -> Column:
+    """The value as text, without outer white space and in upper case. Null stays null."""
+    return F.upper(trimmed(text.cast("string")))
+
+
+def decode_path(address: Column) -> Column:
+    """The path in a file's address, which is percent-encoded but in which a plus stands for itself."""
+    return F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
 
 
 def quote_name(name: str) -> str:

@@ -5,17 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.dates import MIXED, format_of, parse_day
+from daybook.functions.dates import MIXED, format_of, parse_day, without_time
 from daybook.functions.evaluation import evaluated_once
 
 INFER = "infer"
+INFER_WITH_TIME = "infer-with-time"
 
 
 def with_day(rows: DataFrame, text: str, day: str, date_format: str, position: str = "row_id") -> DataFrame:
     """Add column ``day``, parsed from column ``text``; null where the text is no real day.
 
     ``date_format`` is one that ``parse_day`` takes, or ``INFER`` to let ``infer_date_format`` choose.
+    ``INFER_WITH_TIME`` does the same for dates that may be followed by a time of day.
     """
+    if date_format == INFER_WITH_TIME:
+        return with_day(rows.withColumn(day, without_time(F.col(text))), day, day, INFER, position)
     if date_format == INFER:
         date_format = infer_date_format(rows, text, position)
     return rows.withColumn(day, evaluated_once(parse_day(F.col(text), date_format)))

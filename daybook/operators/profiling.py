@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, FractionalType, IntegralType, NumericType, StringType
+from pyspark.sql.types import DataType, DecimalType, FractionalType, IntegralType, NumericType, StringType
 
 from daybook.operators.cleaning import present
 from daybook.operators.numbering import top_k, with_place
@@ -70,4 +70,6 @@ def distinct_in_order(rows: DataFrame, name: str, position: str = "row_id") -> D
 
 
 def _type_name(kind: DataType) -> str:
+    if isinstance(kind, DecimalType) and kind.scale == 0:
+        return "integer"
     return next((name for family, name in _TYPE_NAMES.items() if isinstance(kind, family)), kind.simpleString())

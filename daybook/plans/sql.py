@@ -26,10 +26,14 @@ def filled(text: str, fill: str) -> str:
     return f"coalesce(nullif({text}, ''), '{fill}')"
 
 
+def trimmed(text: str) -> str:
+    space = r"[\t-\r\x{85}\p{Z}]+"
+    return f"regexp_replace({text}, '^{space}|{space}$', '', 'g')"
+
+
 def normalized(text: str) -> str:
     """DuckDB maps case letter by letter, so the sharp s is expanded by hand."""
-    space = r"[\t-\r\x{85}\p{Z}]+"
-    return f"upper(replace(regexp_replace({text}, '^{space}|{space}$', '', 'g'), 'ß', 'SS'))"
+    return f"upper(replace({trimmed(text)}, 'ß', 'SS'))"
 
 
 def finite(number: str) -> str:

@@ -5,17 +5,20 @@ All files lie under the folder that the cluster names in ``spark.checkpoint.dir`
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from daybook.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scratch_databases: list[str] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may fall back to a local one."""
@@ -38,16 +41,27 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def scratch_database(spark: SparkSession) -> str:
-    """The name of a new, empty database whose files last until the application ends."""
+    """The name of a new, empty database that lasts until the application ends."""
     name = f"daybook_{uuid.uuid4().hex}"
     spark.sql(f"CREATE DATABASE {name} LOCATION :folder", args={"folder": scratch_folder(spark)})
+    _scratch_databases.append(name)
     return name
 
 
+@atexit.register
+def drop_scratch_databases() -> None:
+    """Take this application's scratch databases out of the metastore. Call it first if you stop the session."""
+    spark = SparkSession.getActiveSession()
+    while spark and _scratch_databases:
+        spark.sql(f"DROP DATABASE IF EXISTS {_scratch_databases.pop()} CASCADE")
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, keeping their partitions as they are."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    fixed = rows.checkpoint()
+    # Spark merges the partitions of a small result, but must be told so to spare later steps their shuffles.
+    return fixed.coalesce(1) if fixed.rdd.getNumPartitions() == 1 else fixed
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -58,6 +72,13 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_measuring(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
+    """Like ``stage``, and also the values of some aggregates over the rows, taken while they are written."""
+    observation = Observation()
+    staged = stage(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
+    return staged, observation.get
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Hold ``rows`` on the executors for a while. They keep their lineage, so lost parts are recomputed."""

@@ -96,6 +96,13 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert scratch.shared_folder(spark).removeprefix("file:") in file
 
 
+def test_scratch_databases_leave_the_metastore(spark):
+    name = scratch.scratch_database(spark)
+    incident_table(spark, f"{name}.incidents")
+    scratch.drop_scratch_databases()
+    assert not spark.catalog.databaseExists(name)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "spark.checkpoint.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
