@@ -1,7 +1,7 @@
 """Headed CSV files, read into typed rows that remember their order, and written without loss.
 
-This is the fast path for a delivery whose files are well formed and share one header. Folders of files
-that may be damaged or differ from each other go through ``csv_lines``.
+A delivery is read whole or refused: its files must be well quoted and share one header. Folders of files
+that may be damaged or differ from each other go through ``csv_lines``, which sets single lines aside.
 """
 
 from __future__ import annotations
@@ -12,23 +12,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from daybook.folders import Folder
-from daybook.functions.csv_fields import MISSING_MARKERS, header_names, marker_to_null, type_of_rank, type_rank
+from daybook.functions.csv_fields import COMMON_MARKERS, cut_fields, fitting_type, marker_to_null, unique_names, unquote
+from daybook.functions.evaluation import evaluated_once
 from daybook.functions.numbers import parse_integer, to_integer
 from daybook.operators.cleaning import present
 from daybook.operators.dating import with_day
 from daybook.scratch import stage
-from daybook.sources import csv_splits
-from daybook.sources.file_order import File, in_file_order, list_files, without_gaps
+from daybook.sources.csv_splits import read_header, read_records
 from daybook.sources.layouts import Field, Layout
 
 log = logging.getLogger(__name__)
 
-# RFC 4180 doubles inner quotes. Spark's defaults use a backslash, and drop NUL characters within quotes.
-_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-_READ_OPTIONS = {**_QUOTING, "header": True, "enforceSchema": False}
+# RFC 4180 doubles inner quotes, where Spark's default is a backslash.
 _WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -37,12 +35,11 @@ _WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 _EXPORT_ENTRY = re.compile(r"part-.*\.csv|_SUCCESS|_temporary|\..*\.crc")
-_SPARK_TYPES = {"integer": "bigint", "float": "double", "text": "string"}
 
 
 def read_csv(spark: SparkSession, path: str, layout: Layout | None = None, **options) -> DataFrame:
-    """The rows of ``scan_csv``, parsed once and staged for any number of passes, with ``row_id`` counting them."""
-    return without_gaps(stage(scan_csv(spark, path, layout, **options)))
+    """The rows of ``scan_csv``, parsed once and staged for any number of passes."""
+    return stage(scan_csv(spark, path, layout, **options))
 
 
 def scan_csv(
@@ -50,40 +47,47 @@ def scan_csv(
     path: str,
     layout: Layout | None = None,
     *,
-    markers: Sequence[str] = MISSING_MARKERS,
+    markers: Sequence[str] = COMMON_MARKERS,
     multiline: bool = True,
 ) -> DataFrame:
-    """The records of a file, folder or glob, with a ``row_id`` that rises by file name and line.
+    """The records of a file, folder or glob, after a first column ``row_id`` that rises by file name and line.
 
-    Columns are found by their header, in any order. Without a ``layout``, all are read and their types
-    are inferred from all values. Empty cells, ``markers`` and values that do not fit their type are null.
+    Columns are found by their header, in any order. Empty cells, ``markers`` and values that do not fit the type
+    in the ``layout`` are null. Without a layout, all columns are read, each with a type that holds all its values.
+    If one of them is called ``row_id``, it keeps that name and the first column takes another.
 
-    Quoted fields may hold line breaks. A very large file then takes extra passes to be read in parallel,
-    which ``multiline=False`` saves if each record is known to be one line.
+    Quoted fields may hold line breaks. A quote anywhere else, or one that is never closed, raises ``ValueError``
+    with its file and line, since it leaves open where records end. With ``multiline=False`` every line is a
+    record, and a quote within an unquoted field is ordinary text.
 
-    The result is meant for a single pass. Each pass parses the files again, and although it gives the ids
-    the same order, their values depend on the size of the cluster at that moment.
+    Each pass over the result parses the files again.
     """
-    files = list_files(spark, path)
-    header = _read_header(spark, path) if files else []
+    header = read_header(spark, path)
     if not header:
         return no_rows(spark, layout or ())
     absent = [field.header for field in layout or () if field.header not in header]
     if absent:
         raise ValueError(f"{path} lacks the columns {absent}; its header is {header}")
 
-    records = _read_records(spark, path, files, header, multiline)
-    cells = {name: marker_to_null(F.col("record")[name], markers) for name in header}
+    records, cells = _cells(read_records(spark, path, header, multiline), len(header), markers)
     if layout is None:
-        types = records.agg(*(type_of_rank(F.max(type_rank(cell))) for cell in cells.values())).first()
-        layout = [Field(name, name, _SPARK_TYPES[kind]) for name, kind in zip(header, types)]
-    rows = records.select("row_id", *(_typed(cells[field.header], field).alias(field.name) for field in layout))
+        types = records.agg(*(fitting_type(cell, gaps_as_floats=True) for cell in cells)).first()
+        *names, position = unique_names([*header, "row_id"])
+        return records.select("row_id", *(cell.cast(kind) for cell, kind in zip(cells, types))).toDF(position, *names)
+    typed = (_typed(cells[header.index(field.header)], field).alias(field.name) for field in layout)
+    rows = records.select("row_id", *typed)
     for field in layout:
         if field.type == "date":
             rows = with_day(rows, field.name, field.name, field.date_format)
     return rows
 
 
+def scan_untyped(spark: SparkSession, path: str, **options) -> DataFrame:
+    """Just the columns of the files themselves, as ``scan_csv`` reads them without a layout."""
+    rows = scan_csv(spark, path, **options)
+    return rows.drop(rows.columns[0])
+
+
 def scan_csv_if_present(spark: SparkSession, path: str, layout: Layout, **options) -> tuple[DataFrame, bool]:
     """Like ``scan_csv``, but a missing path is logged and gives no rows. Also says whether it was found."""
     try:
@@ -114,24 +118,23 @@ def export_csv(rows: DataFrame, folder: str) -> None:
 
 def read_export(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The rows that ``export_csv`` wrote. Only empty fields are null, and a damaged record is an error."""
-    return spark.read.options(**_READ_OPTIONS, multiLine=True, mode="FAILFAST").csv(folder, schema)
-
-
-def _read_header(spark: SparkSession, path: str) -> list[str]:
-    beginnings = spark.read.text(path).where("_metadata.file_block_start = 0 AND value <> ''")
-    first = beginnings.select(header_names(F.col("value"))).first()
-    if first and first[0] is None:
-        raise ValueError(f"the header of {path} has broken quoting")
-    return first[0] if first else []
-
-
-def _read_records(spark: SparkSession, path: str, files: list[File], header: list[str], multiline: bool) -> DataFrame:
-    """``row_id`` and a ``record`` with the text of each column of the header."""
-    schema = StructType([StructField(name, StringType()) for name in header])
-    if multiline and csv_splits.has_straggler(spark, files):
-        texts = csv_splits.read_records(spark, path, files, header)
-        return texts.select("row_id", F.from_csv("text", schema.toDDL(), _QUOTING).alias("record"))
-    return in_file_order(spark.read.options(**_READ_OPTIONS, multiLine=multiline).csv(path, schema), files)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    if read_header(spark, folder) not in ([], schema.names):
+        raise ValueError(f"the header of {folder} is not {schema.names}")
+    records, cells = _cells(read_records(spark, folder, schema.names), len(schema), markers=())
+    is_whole = F.assert_true(F.col("width") == len(schema), f"a record of {folder} has too many or too few fields")
+    typed = (cell.cast(field.dataType).alias(field.name) for cell, field in zip(cells, schema))
+    return records.where(is_whole.isNull()).select(*typed)
+
+
+def _cells(records: DataFrame, width: int, markers: Sequence[str]) -> tuple[DataFrame, list[Column]]:
+    """The records cut into ``width`` columns of text, and those columns."""
+    names = [f"cell{place}" for place in range(width)]
+    cut = records.select("row_id", evaluated_once(cut_fields(F.col("text"))).alias("fields"))
+    fields = (F.get("fields", place).alias(name) for place, name in enumerate(names))
+    cells = cut.select("row_id", F.size("fields").alias("width"), *fields)
+    cells = cells.withColumns({name: unquote(F.col(name)) for name in names})
+    return cells, [marker_to_null(F.col(name), markers) for name in names]
 
 
 def _typed(cell: Column, field: Field) -> Column:

@@ -18,6 +18,7 @@ from daybook.functions.csv_fields import header_names, marker_to_null, split_fie
 from daybook.functions.dates import parse_day
 from daybook.functions.evaluation import evaluated_once
 from daybook.functions.numbers import parse_float, parse_integer
+from daybook.functions.text import decode_path
 from daybook.operators.joins import join_lookup
 from daybook.scratch import checkpoint
 from daybook.sources.layouts import Field, Layout
@@ -52,8 +53,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 def locate_lines(text: DataFrame, folder: str) -> DataFrame:
     """``file_name``, ``split_start`` and ``line_text`` of a text scan or text stream of ``folder``."""
     prefix = Folder(text.sparkSession, folder).qualified_path().rstrip("/") + "/"
-    # The address is percent-encoded, but a plus in it stands for itself.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    path = decode_path(F.col("_metadata.file_path"))
     return text.select(
         F.substr(path, F.lit(len(prefix) + 1)).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -88,15 +88,23 @@ def scan_lines(lines: DataFrame, layout: Layout) -> Scan:
     fields are rejected, as are files whose header is unreadable or lacks a column of the layout.
     """
     places = F.array(*(F.array_position("names", field.header).cast("int") for field in layout))
-    headers = _headers(lines).select("file_name", F.array_size("names").alias("width"), places.alias("places"))
-    kept = lines.where((F.col("line_text") != "") | (F.col("line_no") == 1))
-    joined = join_lookup(kept, headers, ["file_name"], "line_no")
-    split = joined.withColumn("fields", evaluated_once(split_fields(F.col("line_text"))))
-    checked = split.withColumn("reason", _reason_to_reject())
-    return Scan(
-        accepted=_typed_rows(checked.where(F.isnull("reason") & (F.col("line_no") != 1)), layout),
-        rejected=checked.where(F.isnotnull("reason")).select("file_name", "line_no", "line_text", "reason"),
-    )
+    headers = file_headers(lines).select("file_name", F.array_size("names").alias("width"), places.alias("places"))
+    scan = _checked(lines, headers)
+    return Scan(_typed_rows(scan.accepted, layout), scan.rejected)
+
+
+def split_lines(lines: DataFrame) -> Scan:
+    """Like ``scan_lines`` without a layout: accepted lines have their header's ``names`` and quoted ``fields``."""
+    no_places = F.array().cast("array<int>")
+    return _checked(lines, file_headers(lines).withColumns({"width": F.array_size("names"), "places": no_places}))
+
+
+def quarantine(rejected: DataFrame, folder: str) -> None:
+    """Add to a Parquet folder those rejected lines that it does not hold yet."""
+    spark = rejected.sparkSession
+    if Folder(spark, folder).exists():
+        rejected = rejected.subtract(spark.read.schema(rejected.schema).parquet(folder))
+    rejected.write.parquet(folder, mode="append")
 
 
 def count_rejections(rejected: DataFrame) -> tuple[int, int]:
@@ -121,7 +129,8 @@ def validate_files(lines: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame
     for folder, layout in layouts.items():
         absent = F.array_except(F.lit([field.header for field in layout]), "names")
         fits |= F.col("file_name").startswith(f"{folder}/") & (F.array_size(absent) == 0)
-    headers = _headers(lines).select("file_name", fits.alias("header_ok"), F.array_size("names").alias("header_fields"))
+    verdicts = fits.alias("header_ok"), F.array_size("names").alias("header_fields")
+    headers = file_headers(lines).select("file_name", *verdicts)
 
     width, expected = F.col("width"), F.col("header_fields")
     kinds = {
@@ -153,7 +162,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
         F.count("*").alias("lines"), F.count("cell").alias("values"), F.max(type_rank(F.col("cell"))).alias("rank")
     )
 
-    headers = _headers(lines)
+    headers = file_headers(lines)
     widths = headers.select("file_name", F.array_size("names").alias("header_fields"))
     accepted = summaries.join(widths, "file_name").where(F.col("width") <= F.col("header_fields"))
     by_column = accepted.groupBy("file_name", "pos").agg(
@@ -175,12 +184,23 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     )
 
 
-def _headers(lines: DataFrame) -> DataFrame:
+def file_headers(lines: DataFrame) -> DataFrame:
     """``file_name`` and column ``names`` of each file that has a first line; null names if it is unreadable."""
     firsts = lines.where(F.col("line_no") == 1)
     return firsts.select("file_name", evaluated_once(header_names(F.col("line_text"))).alias("names"))
 
 
+def _checked(lines: DataFrame, headers: DataFrame) -> Scan:
+    kept = lines.where((F.col("line_text") != "") | (F.col("line_no") == 1))
+    joined = join_lookup(kept, headers, ["file_name"], "line_no")
+    split = joined.withColumn("fields", evaluated_once(split_fields(F.col("line_text"))))
+    checked = split.withColumn("reason", _reason_to_reject())
+    return Scan(
+        accepted=checked.where(F.isnull("reason") & (F.col("line_no") != 1)),
+        rejected=checked.where(F.isnotnull("reason")).select("file_name", "line_no", "line_text", "reason"),
+    )
+
+
 def _reason_to_reject() -> Column:
     """For a line with its ``fields``, and its header's ``width`` and ``places`` of the layout's columns."""
     return (

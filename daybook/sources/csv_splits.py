@@ -1,76 +1,149 @@
-"""Reading a very large CSV file in parallel although its quoted fields may hold line breaks.
+"""Cutting CSV files into records in parallel, although quoted fields may hold line breaks.
 
-Spark gives such a file to a single task, because a task that starts in its middle cannot know whether it is
-within quotes. But quotes come in pairs, so a line starts within quotes exactly if an odd number of earlier
-lines hold an odd number of them. That is a running count, which many tasks can take together.
+A task that starts in the middle of a file cannot know whether it is within quotes. But quotes come in pairs, so a
+line starts within quotes exactly if an odd number of earlier lines hold an odd number of them. A first pass counts
+such lines per file split, and checks every line for both cases. A running sum over those summaries settles which
+case holds, and refuses a damaged delivery before any row is used. A second pass then reads the records, and
+shuffles only those of several lines. Neither outcome depends on the size of the files or of the cluster.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.csv_fields import header_names, split_fields
+from daybook.folders import Folder
+from daybook.functions.csv_fields import header_names, is_well_quoted
+from daybook.functions.text import decode_path
 from daybook.operators.joins import join_lookup
-from daybook.operators.numbering import number_rows
-from daybook.scratch import checkpoint, stage
-from daybook.sources.file_order import File, in_file_order, split_bytes
-
-# A longer run of text within quotes is taken for a quote that was never closed.
-LONGEST_RECORD_BYTES = 64 * 2**20
-
-# Reading in parallel is several times the work, so it pays only for a file that stands out this much.
-_MOST_SHARES_PER_TASK = 4
-_MOST_SPLITS_PER_TASK = 64
-
-_UNSPLITTABLE = (".gz", ".zst", ".zstd", ".snappy", ".lz4", ".deflate")
-_UNPAIRED_QUOTE = "a quote in {path} has no partner; if each record is one line, read it with multiline=False"
-
-
-def has_straggler(spark: SparkSession, files: list[File]) -> bool:
-    """Whether one file is too much for a task, either outright or next to an even share of all files."""
-    split = split_bytes(spark)
-    even_share = max(split, sum(file.size for file in files) / spark.sparkContext.defaultParallelism)
-    most_bytes = min(_MOST_SHARES_PER_TASK * even_share, _MOST_SPLITS_PER_TASK * split)
-    return any(file.size > most_bytes and not file.address.endswith(_UNSPLITTABLE) for file in files)
-
+from daybook.scratch import stage_measuring
+
+_SPLIT = ["file", "start", "length"]
+_SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
+_SUMMARY_BYTES = 64
+
+
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names of any one file of ``path``; none if all are empty."""
+    if not Folder(spark, path).matches_anything():
+        raise FileNotFoundError(f"{path} does not exist")
+    lines = spark.read.text(path).where("value <> ''").select("value", "_metadata.file_block_start")
+    names = header_names(F.col("value"))
+    # Only if no file has a filled line in its first split must all lines be searched.
+    first = lines.where("file_block_start = 0").select(names).first()
+    in_order = lines.withColumn("position", _counter()).orderBy("file_block_start", "position")
+    first = first or in_order.select(names).first()
+    if first and first[0] is None:
+        raise ValueError(f"the header of {path} has broken quoting")
+    return first[0] if first else []
+
+
+def read_records(spark: SparkSession, path: str, header: list[str], multiline: bool = True) -> DataFrame:
+    """``row_id`` and ``text`` of each record after the ``header``, with which every file must start.
+
+    The id counts the lines below headers, by file name and position. Both passes must cut the files alike, so if
+    the session leaves the number of splits to the cluster's size at the moment, it is fixed at the present one.
+    """
+    if spark.conf.get(_SPLIT_COUNT_SETTING, None) is None:
+        spark.conf.set(_SPLIT_COUNT_SETTING, spark.sparkContext.defaultParallelism)
+    lines = _lines(spark, path, multiline)
+
+    splits, findings = stage_measuring(
+        _placed(_summaries(lines, header, multiline)),
+        fault=F.min("fault"),
+        odd_lines=F.sum("odd_lines"),
+        size=F.sum(F.octet_length("file") + _SUMMARY_BYTES),
+    )
+    if fault := findings["fault"]:
+        raise ValueError(f"{fault.name} {fault.description}")
 
-def read_records(spark: SparkSession, path: str, files: list[File], header: list[str]) -> DataFrame:
-    """``row_id`` and ``text`` of each record after the ``header``, with which every file must start."""
-    lines = in_file_order(spark.read.text(path, lineSep="\n"), files).select("row_id", "file_no", "record.value")
-    is_odd = (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2 == 1
-    counted = number_rows(stage(lines), "row_id", "odd_before", counts=is_odd)
+    shifts = splits.select(*_SPLIT, F.struct("id_shift", "odd_shift", "header_id").alias("split"))
+    split = F.coalesce("split", F.raise_error(f"{path} or the size of its splits changed while it was read"))
+    placed = join_lookup(lines, shifts, _SPLIT, "position", findings["size"] or 0).withColumns(
+        {"row_id": F.col("position") + split.id_shift, "odd_before": F.col("odd_before") + split.odd_shift}
+    )
+    is_piece = F.col("is_odd") | (F.col("odd_before") % 2 == 1)
+    is_skipped = F.col("row_id").eqNullSafe(split.header_id) | is_piece | (F.col("text") == "")
+    records = placed.where(~is_skipped).select("row_id", "text")
+    if not findings["odd_lines"]:
+        return records
     # The n-th pair of odd lines opens and closes the n-th record of several lines.
-    span = F.when(is_odd | (F.col("odd_before") % 2 == 1), F.shiftright("odd_before", 1))
-    marked = stage(counted.select("row_id", "file_no", "value", span.alias("span")))
-
-    single = marked.where(F.isnull("span")).select("row_id", "file_no", _without_line_end(F.col("value")).alias("text"))
-    records = single.unionByName(_joined(marked.where(F.isnotnull("span")), path)).where(F.col("text") != "")
-    return _after_headers(records, header, path)
+    spans = placed.where(is_piece).groupBy(F.shiftright("odd_before", 1).alias("span"))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("row_id", "value")))["value"], "\n")
+    return records.union(spans.agg(F.min("row_id"), _without_line_end(text)).drop("span"))
+
+
+def _lines(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+    """Each line with its split, its ``position`` in its task, and how many odd lines its task has read before it."""
+    blocks = (f"_metadata.file_{field}" for field in ("path", "block_start", "block_length"))
+    lines = spark.read.text(path, lineSep="\n").select(*blocks, "value").toDF(*_SPLIT, "value")
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    lines = lines.withColumns({"position": _counter(), "is_odd": F.lit(multiline) & (quotes % 2 == 1)})
+    # A counter in a branch counts only the rows that take it, which gives a running count without a shuffle.
+    odd_before = F.when(F.col("is_odd"), _counter()).otherwise(F.col("position") - _counter())
+    return lines.withColumns({"odd_before": odd_before, "text": _without_line_end(F.col("value"))})
+
+
+def _summaries(lines: DataFrame, header: list[str], multiline: bool) -> DataFrame:
+    """Per split its counts, and its first line that is filled, that is the header, and that is broken in each case."""
+    text, is_odd = F.col("text"), F.col("is_odd")
+
+    def first(condition: Column) -> Column:
+        return F.min(F.when(condition, F.col("position")))
+
+    def is_broken(starts_within: Column) -> Column:
+        """A piece of a record is sound if it is a record once the quotes that it lies within are supplied."""
+        opening, closing = (F.when(within, '"').otherwise("") for within in (starts_within, starts_within != is_odd))
+        return text.contains('"') & ~is_well_quoted(F.concat(opening, text, closing), stray_quotes=not multiline)
+
+    is_header = text.contains(max(header, key=len).replace('"', '""')) & (header_names(text) == F.lit(header))
+    return lines.groupBy(*_SPLIT).agg(
+        F.count("*").alias("lines"),
+        F.count_if(is_odd).alias("odd_lines"),
+        F.min("position").alias("position"),
+        F.min("odd_before").alias("odd_before"),
+        first(text != "").alias("first_filled"),
+        first(is_header).alias("first_header"),
+        F.max(F.when(is_odd, F.col("position"))).alias("last_odd"),
+        F.array(*(first(is_broken(F.col("odd_before") % 2 != case)) for case in (0, 1))).alias("first_broken"),
+    )
 
 
-def _joined(pieces: DataFrame, path: str) -> DataFrame:
-    spans = pieces.groupBy("file_no", "span")
-    sizes = spans.agg(F.sum(F.octet_length("value") + 1).alias("size"))
-    if not sizes.where(F.col("size") > LONGEST_RECORD_BYTES).isEmpty():
-        raise ValueError(_UNPAIRED_QUOTE.format(path=path))
+def _placed(summaries: DataFrame) -> DataFrame:
+    """Add what turns the counts of a task into those of the delivery, and the split's first ``fault``."""
 
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("row_id", "value")))["value"], "\n")
-    records = stage(spans.agg(F.min("row_id").alias("row_id"), _without_line_end(text).alias("text")).drop("span"))
-    if not records.where(F.isnull(split_fields(F.col("text")))).isEmpty():
-        raise ValueError(_UNPAIRED_QUOTE.format(path=path))
-    return records
+    def before(amount: Column, *within: str) -> Column:
+        so_far = Window.partitionBy(*within).orderBy("name", "start").rowsBetween(Window.unboundedPreceding, 0)
+        return F.sum(amount).over(so_far) - amount
 
+    def fault(line: Column, description: str) -> Column:
+        return F.struct("name", line.alias("line"), F.format_string(description, line).alias("description"))
 
-def _after_headers(records: DataFrame, header: list[str], path: str) -> DataFrame:
-    firsts = checkpoint(
-        records.groupBy("file_no").agg(F.min("row_id").alias("header_id"), F.min_by("text", "row_id").alias("header"))
+    # One row per split is little enough for one task, and spares a shuffle.
+    named = summaries.coalesce(1).withColumns({"name": decode_path(F.col("file")), "all": F.spark_partition_id()})
+    lines, position, file = F.col("lines"), F.col("position"), Window.partitionBy("name")
+    headers = (F.col("start") == 0).cast("int")
+    shifted = named.withColumns(
+        {
+            "id_shift": before(lines - headers, "all") - headers - position,
+            "odd_shift": before(F.col("odd_lines"), "all") - F.col("odd_before"),
+            "line_shift": before(lines, "name") + 1 - position,
+        }
     )
-    differing = firsts.where(~header_names(F.col("header")).eqNullSafe(F.lit(header))).first()
-    if differing:
-        raise ValueError(f"a file of {path} has the header {differing.header!r}, not {header}")
-    located = join_lookup(records, firsts.drop("header"), ["file_no"], "row_id")
-    return located.where(F.col("row_id") > F.col("header_id")).select("row_id", "text")
+    first_line = F.min(F.col("first_filled") + F.col("line_shift")).over(file)
+    header_line = F.min(F.col("first_header") + F.col("line_shift")).over(file)
+    unclosed = F.when(F.sum("odd_lines").over(file) % 2 == 1, F.max(F.col("last_odd") + F.col("line_shift")).over(file))
+    broken = F.least(F.get("first_broken", F.pmod("odd_shift", F.lit(2)).cast("int")) + F.col("line_shift"), unclosed)
+    faults = F.when(~first_line.eqNullSafe(header_line), fault(first_line, "has another header in line %d")).when(
+        broken.isNotNull(), fault(broken, "has a quote in line %d that is out of place or has no partner")
+    )
+    header_id = header_line - F.col("line_shift") + F.col("id_shift")
+    return shifted.withColumns({"fault": faults, "header_id": header_id})
+
+
+def _counter() -> Column:
+    """0, 1, 2, ... within a task. Spark keeps the number of the task above the low 33 bits."""
+    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
 
 
 def _without_line_end(line: Column) -> Column:

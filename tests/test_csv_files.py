@@ -11,12 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import DAY_FIRST
-from daybook.operators.dating import INFER
-from daybook.sources import csv_splits, layouts
-from daybook.sources.csv_files import export_csv, read_csv, read_export, scan_csv, scan_csv_if_present
-from daybook.sources.file_order import list_files
+from daybook.operators.dating import INFER, INFER_WITH_TIME
+from daybook.operators.profiling import profile
+from daybook.sources import layouts
+from daybook.sources.csv_files import export_csv, read_csv, read_export, scan_csv, scan_csv_if_present, scan_untyped
 from daybook.sources.layouts import Field
 from tests.comparing import rows_of
+from tests.test_plans import plan_of
 
 NUMBERED = (Field("N", "n", "bigint"), Field("Text", "text"))
 AWKWARD_TEXTS = ["".join(chars) for size in (1, 2, 3) for chars in itertools.product('a "\\,\n\r\0#', repeat=size)]
@@ -34,10 +35,9 @@ def write_records(path: Path, records, line_end="\n") -> str:
 
 @pytest.fixture(params=["whole files", "split files"])
 def any_file_size(request, configure):
-    """Run a test once with each way of reading files whose fields may hold line breaks."""
+    """Run a test once with a task for each file, and once with files cut into many splits."""
     if request.param == "split files":
         configure("spark.sql.files.maxPartitionBytes", "700b")
-        request.getfixturevalue("monkeypatch").setattr(csv_splits, "has_straggler", lambda *_: True)
 
 
 @pytest.mark.parametrize("multiline", [True, False])
@@ -93,31 +93,53 @@ def test_row_ids_stay_the_same_when_the_cluster_changes_size(spark, tmp_path, co
     assert rows_of(rows, "row_id", "text") == before
 
 
-def test_only_a_large_uncompressed_file_counts_as_a_straggler(spark, tmp_path, configure, monkeypatch):
-    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
-    plain = write_records(tmp_path / "plain.csv", [(n, n * n) for n in range(5000)])
+def test_a_compressed_file_is_read_like_a_plain_one(spark, tmp_path, any_file_size):
+    records = [(n, f"{n}\n" * (n % 4) or "x") for n in range(500)]
     packed = tmp_path / "packed.csv.gz"
-    packed.write_bytes(gzip.compress(Path(plain).read_bytes()))
-    assert not csv_splits.has_straggler(spark, list_files(spark, plain))
+    packed.write_bytes(gzip.compress(Path(write_records(tmp_path / "plain.csv", records)).read_bytes()))
+    assert in_order(read_csv(spark, str(packed), NUMBERED)) == records
 
-    configure("spark.sql.files.maxPartitionBytes", "1k")
-    assert csv_splits.has_straggler(spark, list_files(spark, plain))
-    assert not csv_splits.has_straggler(spark, list_files(spark, str(packed)))
-    assert read_csv(spark, str(packed), NUMBERED).count() == 5000
+
+def test_records_of_one_line_are_not_shuffled(spark, tmp_path, any_file_size):
+    path = write_records(tmp_path / "a.csv", [(n, 'say "hi"') for n in range(500)])
+    assert "- Exchange" not in plan_of(scan_csv(spark, path, NUMBERED))
 
 
-@pytest.mark.parametrize("longest", [10, 10**6])
-def test_a_split_file_with_an_unpaired_quote_is_refused(spark, tmp_path, monkeypatch, longest):
-    monkeypatch.setattr(csv_splits, "has_straggler", lambda *_: True)
-    monkeypatch.setattr(csv_splits, "LONGEST_RECORD_BYTES", longest)
+@pytest.mark.parametrize(
+    "damage", [{500: '5" pipe'}, {500: '"torn'}, {500: '5" pipe', 700: '7" pipe'}, {500: '"a"b'}], ids=str
+)
+def test_a_misplaced_or_unclosed_quote_is_refused_with_its_line(spark, tmp_path, any_file_size, damage):
     path = tmp_path / "pipes.csv"
-    path.write_text('N,Text\n1,5" pipe\n2,valve\n3,7" pipe\n')
+    path.write_text("N,Text\n" + "".join(f"{n},{damage.get(n, 'valve')}\n" for n in range(1000)))
 
-    with pytest.raises(ValueError, match="has no partner"):
-        read_csv(spark, str(path), NUMBERED)
+    with pytest.raises(ValueError, match="pipes.csv has a quote in line 502 .* has no partner"):
+        scan_csv(spark, str(path), NUMBERED)
+
+
+def test_read_by_line_a_stray_quote_is_text_but_an_unclosed_one_is_refused(spark, tmp_path, any_file_size):
+    path = tmp_path / "pipes.csv"
+    path.write_text('N,Text\n1,5" pipe\n2,valve\n3,7" pipe\n')
     by_line = read_csv(spark, str(path), NUMBERED, multiline=False)
     assert in_order(by_line) == [(1, '5" pipe'), (2, "valve"), (3, '7" pipe')]
 
+    path.write_text('N,Text\n1,"torn\n2,valve\n')
+    with pytest.raises(ValueError, match="line 2"):
+        scan_csv(spark, str(path), NUMBERED, multiline=False)
+
+
+def test_splits_that_change_between_the_passes_are_an_error(spark, tmp_path, configure):
+    rows = scan_csv(spark, write_records(tmp_path / "a.csv", [(n, "x") for n in range(500)]), NUMBERED)
+    configure("spark.sql.files.maxPartitionBytes", "700b")
+    with pytest.raises(Exception, match="changed while it was read"):
+        rows.count()
+
+
+def test_empty_lines_before_the_header_are_skipped(spark, tmp_path, any_file_size):
+    (tmp_path / "a.csv").write_text("N,Text\n1,x")
+    (tmp_path / "b.csv").write_text("\n" * 800 + "N,Text\n2,y\n")
+    assert in_order(read_csv(spark, str(tmp_path), NUMBERED)) == [(1, "x"), (2, "y")]
+    assert in_order(read_csv(spark, str(tmp_path / "b.csv"), NUMBERED)) == [(2, "y")]
+
 
 def test_files_with_different_headers_are_not_misread(spark, tmp_path, any_file_size):
     (tmp_path / "a.csv").write_text("N,Text\n1,x\n")
@@ -141,6 +163,31 @@ def test_types_are_inferred_from_all_values(spark, tmp_path):
     assert in_order(rows)[-1] == (-5, None, 0.5, "four")
 
 
+def test_an_untyped_scan_loses_no_column_and_no_digit(spark, tmp_path):
+    path = tmp_path / "a.csv"
+    path.write_text("row_id,big,gappy,a,A,\n7,12345678901234567890,9007199254740993,null,x,1\n8,1,n/a,1.0E7,y,2\n")
+
+    rows = scan_untyped(spark, str(path))
+
+    assert rows.columns == ["row_id", "big", "gappy", "a", "A_1", "Unnamed"]
+    assert rows_of(rows) == [(7, 12345678901234567890, 2**53 + 1, None, "x", 1), (8, 1, None, 1e7, "y", 2)]
+    assert rows_of(profile(rows).where("column_name = 'big'"), "column_type", "missing_count") == [("integer", 0)]
+
+
+def test_an_export_reads_back_with_its_types_even_without_a_schema(spark, frame, tmp_path):
+    rows = frame("row_id bigint, text string, number double", (1, "a", 1e7), (-(2**63), "b", 5e-324))
+    export_csv(rows, str(tmp_path / "out"))
+    again = scan_untyped(spark, str(tmp_path / "out"))
+    assert (again.dtypes, rows_of(again)) == (rows.dtypes, rows_of(rows))
+
+
+def test_dates_with_a_time_are_inferred_on_request(spark, tmp_path):
+    path = write_records(tmp_path / "a.csv", [(1, "2023-05-04 08:15:00"), (2, "2023-05-05"), (3, "2023-05-06 25:00")])
+    layout = [Field("Text", "strict", "date", INFER), Field("Text", "day", "date", INFER_WITH_TIME)]
+    days = in_order(read_csv(spark, path, layout))
+    assert days == [(None, date(2023, 5, 4)), (date(2023, 5, 5),) * 2, (None, None)]
+
+
 def test_markers_can_be_taken_literally(spark, tmp_path):
     path = write_records(tmp_path / "a.csv", [(1, "NA"), (2, "-")])
     assert in_order(read_csv(spark, path, NUMBERED, markers=["-"])) == [(1, "NA"), (2, None)]
@@ -163,7 +210,8 @@ def test_missing_and_empty_inputs_give_no_rows(spark, tmp_path):
         read_csv(spark, str(tmp_path / "absent.csv"), NUMBERED)
 
 
-def test_an_export_reads_back_exactly_here_and_elsewhere(spark, frame, tmp_path):
+def test_an_export_reads_back_exactly_here_and_elsewhere(spark, frame, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "2k")
     texts = [*AWKWARD_TEXTS, "NA", "\ufeff", "é\u2028", "x" * 100_000]
     numbers = itertools.cycle([0.1 + 0.2, 5e-324, 1.7976931348623157e308, -1e21, 2e-3])
     records = [(text, n, number) for n, (text, number) in enumerate(zip(texts, numbers))]
