@@ -14,28 +14,25 @@ from pyspark.sql import functions as F
 from daybook.operators.keys import same_key
 from daybook.scratch import checkpoint
 
-# A 64-bit id is read as 24 + 24 + 16 bits, which bounds every window whatever the ids are.
+# An id is read in digits of this many bits, which bounds every window whatever the ids are.
 _SLICE_BITS = 16
-_BLOCK_BITS = 24
 
 
-def number_rows(rows: DataFrame, position: str, name: str, counts: Column | None = None) -> DataFrame:
+def number_rows(
+    rows: DataFrame, position: str, name: str, counts: Column | None = None, bounds: tuple[int, int] | None = None
+) -> DataFrame:
     """Add column ``name``: 0, 1, 2, ... without gaps, by the unique integer column ``position``.
 
-    With ``counts``, a condition, it is the number of earlier rows that meet the condition.
+    With ``counts``, a condition, it is the number of earlier rows that meet the condition. ``bounds`` are the
+    lowest and the highest position, if the caller knows them.
 
-    Slices are fixed ranges of ``position``. That needs no sampling and no stored copy of the rows, and a
-    recomputed task gives the same numbers.
+    Slices are fixed ranges of ``position``, and are themselves numbered in slices until a single one is left.
+    That needs no sampling and no stored copy of the rows, and a recomputed task gives the same numbers.
     """
-    size = F.lit(1) if counts is None else counts.cast("int")
-    sliced = rows.withColumns({"_slice": F.shiftright(position, _SLICE_BITS), "_size": size})
-    slices = _sizes(sliced, "_slice").withColumn("_block", F.shiftright("_slice", _BLOCK_BITS))
-    blocks = _sizes(slices, "_block").select("_block", _size_before([], "_block").alias("_block_start"))
-    starts = slices.join(blocks, "_block").select(
-        "_slice", (F.col("_block_start") + _size_before(["_block"], "_slice")).alias("_start")
-    )
-    numbered = sliced.withColumn("_number", _size_before(["_slice"], position)).join(starts, "_slice")
-    return numbered.select(*rows.columns, (F.col("_start") + F.col("_number")).alias(name))
+    lowest, highest = bounds or rows.agg(F.min(position), F.max(position)).first()
+    varying_bits = (((lowest or 0) ^ (highest or 0)) % 2**64).bit_length()
+    sized = rows.withColumn("_size", F.lit(1) if counts is None else counts.cast("int"))
+    return _with_start(sized, position, varying_bits).select(*rows.columns, F.col("_start").alias(name))
 
 
 def with_place(rows: DataFrame, order: Sequence[Column], within: Sequence[str] = ()) -> DataFrame:
@@ -78,6 +75,19 @@ def largest_first(total: str, name: str) -> list[Column]:
     return [F.desc_nulls_last(total), F.asc_nulls_last(name)]
 
 
+def _with_start(parts: DataFrame, position: str, varying_bits: int) -> DataFrame:
+    """Add ``_start``, the summed ``_size`` of the parts at lower positions."""
+    if varying_bits <= _SLICE_BITS:
+        return parts.withColumn("_start", _size_before([], position))
+    digit = f"_slice{varying_bits}"
+    sliced = parts.withColumn(digit, F.shiftright(position, _SLICE_BITS))
+    numbered, slices = sliced.withColumn("_start", _size_before([digit], position)), _sizes(sliced, digit)
+    if varying_bits <= 2 * _SLICE_BITS:
+        slices = slices.coalesce(1)
+    starts = _with_start(slices, digit, varying_bits - _SLICE_BITS).select(digit, F.col("_start").alias("_earlier"))
+    return numbered.join(starts, digit).withColumn("_start", F.col("_start") + F.col("_earlier"))
+
+
 def _sizes(parts: DataFrame, *by: str) -> DataFrame:
     return parts.groupBy(*by).agg(F.sum("_size").alias("_size"))
 

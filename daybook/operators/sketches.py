@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 # 2**14 registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -15,6 +16,9 @@ _REGISTER_BITS = 14
 _TRACKED_ITEMS_TIMES_ERROR = 3.5 * 0.75
 _MERGE_GROUPS = 256
 
+# A KLL sketch of size k misses a rank by under 3 / k in 99 cases of 100. Twice that is five standard errors.
+_KLL_SIZE_TIMES_ERROR = 6
+
 
 def distinct_counts(rows: DataFrame, by: str, keys: Mapping[str, Sequence[str]]) -> DataFrame:
     """The exact ``row_count`` and the estimated number of each distinct key, per group and overall.
@@ -64,10 +68,13 @@ def frequent_values(rows: DataFrame, name: str, share: float, slack: float) -> D
 def quantiles(rows: DataFrame, by: str, measure: str, levels: Mapping[str, float], rank_error: float) -> DataFrame:
     """Per group, the ``row_count`` of present values and one of them for each quantile in ``levels``.
 
-    Each estimate's rank is within ``rank_error`` times the group's size of the exact quantile's.
+    Each estimate's rank is within ``rank_error`` times the group's size of the exact quantile's, but for a chance
+    of about one in a million. Integers stay integers throughout, so they keep all their digits.
     """
-    # Merging summaries can double their error.
-    estimates = F.percentile_approx(measure, list(levels.values()), math.ceil(2 / rank_error))
+    kind = "bigint" if isinstance(rows.schema[measure].dataType, IntegralType) else "double"
+    size = F.lit(math.ceil(_KLL_SIZE_TIMES_ERROR / rank_error))
+    sketch = F.call_function(f"kll_sketch_agg_{kind}", F.col(measure).cast(kind), size)
+    estimates = F.call_function(f"kll_sketch_get_quantile_{kind}", sketch, F.lit(list(levels.values())))
     summary = rows.where(F.col(measure).isNotNull()).groupBy(by)
     return summary.agg(F.count("*").alias("row_count"), estimates.alias("_estimates")).select(
         by, "row_count", *(F.col("_estimates")[n].alias(name) for n, name in enumerate(levels))

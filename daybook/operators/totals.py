@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import in_year, month_start
+from daybook.functions.numbers import exact_sum
 from daybook.operators.numbering import largest_first, top_k, with_place
 
 Sums = Mapping[str, Column | str]
@@ -32,13 +33,13 @@ def group_totals(rows: DataFrame, by: Sequence[Column | str], sums: Sums) -> Dat
 
 def ranked_totals(rows: DataFrame, category: str, measure: str) -> DataFrame:
     """Every category with its ``total`` and ``place``, largest total first."""
-    totals = rows.groupBy(category).agg(F.sum(measure).alias("total"))
+    totals = rows.groupBy(category).agg(_rankable_total(rows, measure))
     return with_place(totals, largest_first("total", category))
 
 
 def top_totals(rows: DataFrame, category: str, measure: str, k: int, within: Sequence[str] = ()) -> DataFrame:
     """The ``k`` categories with the largest ``total`` in each ``within``, with their ``place``."""
-    totals = rows.groupBy(*within, category).agg(F.sum(measure).alias("total"))
+    totals = rows.groupBy(*within, category).agg(_rankable_total(rows, measure))
     return top_k(totals, k, largest_first("total", category), within)
 
 
@@ -62,6 +63,12 @@ def monthly_resample(rows: DataFrame, day: str, sums: Sums, year: int, by: Seque
     return _unfold(folded.withColumn("_months", F.expr("slice(_months, _first, _last - _first + 1)")), sums, year, by)
 
 
+def _rankable_total(rows: DataFrame, measure: str) -> Column:
+    """Totals that are equal must tie, so floats are added without the noise that depends on their order."""
+    add_up = exact_sum if dict(rows.dtypes)[measure] in ("float", "double") else F.sum
+    return add_up(F.col(measure)).alias("total")
+
+
 def _fold(rows: DataFrame, day: str, sums: Sums, year: int, by: Sequence[str]) -> DataFrame:
     """One row per group with a slot for each month, so that gaps need neither a join nor a second shuffle."""
     slots = {f"_sum{n}": F.col(value) if isinstance(value, str) else value for n, value in enumerate(sums.values())}

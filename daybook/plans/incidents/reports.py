@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import DAY_FIRST, MONTH_FIRST, month_label, parse_day
+from daybook.functions.numbers import widened
 from daybook.operators.numbering import largest_first, with_place
 from daybook.operators.totals import group_totals, monthly_calendar, top_totals
 from daybook.plans.incidents.records import KEY, first_reports
@@ -57,7 +58,7 @@ def load_conflicts(cleaned: DataFrame) -> DataFrame:
         F.min("first_row_id").alias("kept_row_id"),
         kept_count.alias("kept_count"),
         (F.sum("rows") - 1).alias("discarded_rows"),
-        (F.sum(F.col("incident_count") * F.col("rows")) - kept_count).alias("discarded_total"),
+        (F.sum(widened(F.col("incident_count")) * F.col("rows")) - kept_count).cast("bigint").alias("discarded_total"),
         (F.sum("rows") - agreeing_rows).alias("differing_rows"),
     )
     return keys.where(F.col("differing_rows") > 0)
@@ -68,16 +69,16 @@ def load_reconciliation(cleaned: DataFrame) -> DataFrame:
     on_its_own = F.when(F.col("system_name").isNull(), F.col("row_id"))
     keys = cleaned.groupBy(*KEY, on_its_own).agg(
         F.count("*").alias("rows"),
-        F.sum("incident_count").alias("total"),
-        F.min_by("incident_count", "row_id").alias("kept_count"),
+        F.sum(widened(F.col("incident_count"))).alias("total"),
+        widened(F.min_by("incident_count", "row_id")).alias("kept_count"),
     )
     return keys.groupBy(F.year("incident_day").alias("incident_year"), "incident_type").agg(
         F.sum("rows").alias("cleaned_rows"),
-        F.sum("total").alias("cleaned_total"),
+        F.sum("total").cast("bigint").alias("cleaned_total"),
         F.count("*").alias("stored_rows"),
-        F.sum("kept_count").alias("stored_total"),
+        F.sum("kept_count").cast("bigint").alias("stored_total"),
         (F.sum("rows") - F.count("*")).alias("discarded_rows"),
-        (F.sum("total") - F.sum("kept_count")).alias("discarded_total"),
+        (F.sum("total") - F.sum("kept_count")).cast("bigint").alias("discarded_total"),
     )
 
 
