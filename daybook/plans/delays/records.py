@@ -46,12 +46,12 @@ def from_feed(cleaned: DataFrame) -> DataFrame:
 def delay_table(spark: SparkSession, name: str) -> KeyedTable:
     """One report of each day, corridor and type, with the id of the log row or the message that brought it.
 
-    Undated reports of a corridor and type count as one key.
+    Undated reports of a corridor and type count as one key. A correction rewrites a month of one load at most.
     """
     columns = (
         "row_id bigint, message_id bigint, delay_day date, corridor string, delay_type string, minutes_delayed bigint"
     )
-    return KeyedTable(spark, name, columns, "delay_day", KEY)
+    return KeyedTable(spark, name, columns, "delay_day", KEY, by_month=True)
 
 
 def merge_corrections(table: KeyedTable, messages: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterable
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -13,12 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook.folders import Folder
-from daybook.tables.catalog import Definition, Table, counted
+from daybook.tables.catalog import LOAD, Definition, Table, counted
 
 log = logging.getLogger(__name__)
 
-LOAD = "load_no"
 YEAR = "year"
+MONTH = "month_no"
+
+_ROW_COUNT_FILE = ".rows-stored"
 
 
 @dataclass(frozen=True)
@@ -41,17 +42,22 @@ class PendingLoad:
 class AppendTable(Table):
     """Dated rows, partitioned by ``load_no``, from 1, and by the ``year`` of column ``day``.
 
+    With ``by_month``, each year is partitioned by ``month_no`` in turn, which suits a table that is corrected.
+
     Opening the table creates it unless it exists. A load is written to a hidden folder and committed by
     renaming that folder. Spark's own append would publish file by file, and would also publish whatever
     finished tasks a killed earlier run left in its temporary folder.
     """
 
-    def __init__(self, spark: SparkSession, name: str, columns: str, day: str):
+    def __init__(self, spark: SparkSession, name: str, columns: str, day: str, *, by_month: bool = False):
         super().__init__(spark, name)
         self.schema = StructType.fromDDL(columns)
         self.day = day
-        self._create(Definition(f"{columns}, {LOAD} int, {YEAR} int", [LOAD, YEAR], self._rules()))
-        self._last_entered = max(map(int, _partition_values(self._folder.entries(), LOAD)), default=0)
+        self._periods = {YEAR: F.year(day)} | ({MONTH: F.month(day)} if by_month else {})
+        partitions = [LOAD, *self._periods]
+        all_columns = ", ".join([columns, *(f"{name} int" for name in partitions)])
+        self._create(Definition(all_columns, partitions, self._rules()))
+        self._last_entered = self._count_loads()
 
     def read_year(self, year: int) -> DataFrame:
         """The rows of one calendar year. No file of another year is opened."""
@@ -71,19 +77,31 @@ class AppendTable(Table):
             self._last_entered += 1
         return self._last_entered
 
+    def rows_stored(self) -> int:
+        """The number of rows, as the last load has noted it. This spares counting them."""
+        if not (load_no := self.last_load_no()):
+            return 0
+        noted = self._load_folder(load_no).read_text(_ROW_COUNT_FILE)
+        return int(noted) if noted else self.count()
+
     def append(self, rows: DataFrame, tag: str | None = None) -> Load:
         """Store every row.
 
         A caller that may repeat itself, such as a stream or a retried job, gives each delivery a ``tag``. If
         a load with that tag is committed already, nothing is read, and the result names that load.
         """
-        return self._replayed(tag) or self.commit(self._write(self._typed(rows), self.last_load_no() + 1), tag)
+        if replayed := self._replayed(tag):
+            return replayed
+        # A stream's batch comes in many small parts, and each would otherwise leave a file in every year.
+        return self.commit(self._write(self._typed(rows), self.last_load_no() + 1, gather=tag is not None), tag)
 
     def commit(self, pending: PendingLoad, tag: str | None = None) -> Load:
         """Make a written load visible. This fails if another load was committed since it began."""
         load = pending.load
+        pending.folder.write_text(_ROW_COUNT_FILE, str(self.rows_stored() + load.rows_inserted))
         if tag is not None:
             (pending.folder / _tag_marker(tag)).create()
+            (self._attempts(tag) / str(load.load_no)).create()
         pending.folder.rename(self._load_folder(load.load_no))
         self.last_load_no()
         log.info("load %d put %d of %d rows into %s", load.load_no, load.rows_inserted, load.rows_offered, self.name)
@@ -94,47 +112,38 @@ class AppendTable(Table):
         shared = (field for field in self.schema if field.name in rows.columns)
         return rows.withColumns({field.name: F.col(field.name).cast(field.dataType) for field in shared})
 
-    def _write(self, rows: DataFrame, load_no: int, rows_offered: int | None = None) -> PendingLoad:
+    def _write(
+        self, rows: DataFrame, load_no: int, rows_offered: int | None = None, gather: bool = False
+    ) -> PendingLoad:
         folder = self._folder / f".pending-{uuid.uuid4().hex}"
         folder.create_temporary()
-        stored = rows.select(*self.schema.fieldNames(), F.year(self.day).alias(YEAR))
+        stored = rows.select(*self.schema.fieldNames()).withColumns(self._periods)
+        if gather or MONTH in self._periods:
+            stored = stored.hint("rebalance", *self._periods)
         # Files in day order let Parquet's statistics skip most of a year for a narrower range.
-        ordered, written = counted(stored.sortWithinPartitions(YEAR, self.day))
-        ordered.write.partitionBy(YEAR).parquet(folder.path, mode="append")
+        ordered, written = counted(stored.sortWithinPartitions(*self._periods, self.day))
+        ordered.write.partitionBy(*self._periods).parquet(folder.path, mode="append")
         inserted = written.get["rows"]
         return PendingLoad(Load(load_no, inserted if rows_offered is None else rows_offered, inserted), folder)
 
     def _replayed(self, tag: str | None) -> Load | None:
         if tag is None:
             return None
-        tagged = self._folder.matches(f"{LOAD}=*/{_tag_marker(tag)}")
-        if not tagged:
+        numbers = map(int, self._attempts(tag).entries())
+        load_no = next((n for n in numbers if (self._load_folder(n) / _tag_marker(tag)).exists()), None)
+        if load_no is None:
             return None
-        load_no = int(_partition_values(tagged[0].parts, LOAD)[0])
         self.last_load_no()
         log.info("%s already holds %s as load %d", self.name, tag, load_no)
         return Load(load_no, rows_offered=0, rows_inserted=0)
 
-    def _add_partitions(self, load_no: int) -> None:
-        partitions = [f"PARTITION ({LOAD} = {load_no}, {YEAR} = {year})" for year in self._years_of(load_no)]
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(partitions)}")
-
-    def _years_of(self, load_no: int) -> list[str]:
-        """The years in which a committed load has rows, as SQL literals."""
-        years = _partition_values(self._load_folder(load_no).entries(), YEAR)
-        return [year if year.lstrip("-").isdigit() else "NULL" for year in years]
-
-    def _load_folder(self, load_no: int) -> Folder:
-        return self._folder / f"{LOAD}={load_no}"
+    def _attempts(self, tag: str) -> Folder:
+        """Holds the numbers under which a commit of the tag was tried. Only the load itself shows that one did."""
+        return self._folder / f".tags/{_tag_marker(tag)}"
 
     def _rules(self) -> dict[str, str]:
         return {"kind": "append"}
 
 
-def _partition_values(folder_names: Iterable[str], column: str) -> list[str]:
-    return [name.removeprefix(f"{column}=") for name in folder_names if name.startswith(f"{column}=")]
-
-
 def _tag_marker(tag: str) -> str:
     return f".tag-{quote(tag, safe='')}"

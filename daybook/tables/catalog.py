@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import re
+from bisect import bisect_left
 from dataclasses import asdict, dataclass
 from urllib.parse import unquote
 
@@ -16,9 +17,12 @@ from pyspark.sql import functions as F
 
 from daybook.folders import Folder
 
+LOAD = "load_no"
+
 _NAME = re.compile(r"(?:(\w+)\.)?(\w+)", re.ASCII)
 _DEFINITION_FILE = ".definition.json"
 _RECOVERED_MARKER = ".recovered"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LOCATION_PROPERTY = "daybook.location"
 
 
@@ -38,12 +42,10 @@ class Table:
         match = _NAME.fullmatch(name.lower())
         if not match:
             raise ValueError(f"{name!r} is not of the form table or database.table")
-        database = match[1] or spark.catalog.currentDatabase()
-        if not spark.catalog.databaseExists(database):
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
         self.spark = spark
-        self.name = f"{database}.{match[2]}"
-        self.location = f"{unquote(spark.catalog.getDatabase(database).locationUri).rstrip('/')}/{match[2]}"
+        self._database = match[1] or spark.catalog.currentDatabase()
+        self.name = f"{self._database}.{match[2]}"
+        self.location = f"{_database_folder(spark, self._database)}/{match[2]}"
         self._folder = Folder(spark, self.location)
 
         saved = self._folder.read_text(_DEFINITION_FILE)
@@ -74,8 +76,38 @@ class Table:
         """Bring the catalog level with the files. A run may have stopped before it reported its last ones."""
         if not self.exists() and (columns := self._definition.columns or self._columns_of_files()):
             self._enter(columns)
-        if self.exists():
             self.spark.catalog.recoverPartitions(self.name)
+        elif self._definition.partition_by[0] == LOAD:
+            self._enter_last_loads()
+        elif self.exists():
+            self.spark.catalog.recoverPartitions(self.name)
+
+    def _enter_last_loads(self) -> None:
+        """Loads enter the catalog in order, so only those after the last one that it knows are looked at."""
+        unknown = []
+        for load_no in range(self._count_loads(), 0, -1):
+            if self.spark.sql(f"SHOW PARTITIONS {self.name} PARTITION ({LOAD} = {load_no})").collect():
+                break
+            unknown.append(load_no)
+        for load_no in reversed(unknown):
+            self._add_partitions(load_no)
+
+    def _count_loads(self) -> int:
+        """Loads are numbered without gaps, so the last one is found by bisection instead of by listing all."""
+        beyond = 1
+        while self._load_folder(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda load_no: not self._load_folder(load_no).exists())
+
+    def _add_partitions(self, load_no: int) -> None:
+        pattern = "/".join(f"{name}=*" for name in self._definition.partition_by[1:])
+        folders = self._load_folder(load_no).matches(pattern)
+        values = (", ".join(folder.parts).replace(_NULL_PARTITION, "NULL") for folder in folders)
+        if partitions := " ".join(f"PARTITION ({LOAD} = {load_no}, {periods})" for periods in values):
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+
+    def _load_folder(self, load_no: int) -> Folder:
+        return self._folder / f"{LOAD}={load_no}"
 
     def _create(self, definition: Definition) -> None:
         """Create the table unless it exists."""
@@ -102,6 +134,8 @@ class Table:
         properties = {f"daybook.{rule}": value for rule, value in self._definition.rules.items()}
         values = {f"value{n}": value for n, value in enumerate(properties.values())}
         assignments = ", ".join(f"'{key}' = :{value}" for key, value in zip(properties, values))
+        if not self.spark.catalog.databaseExists(self._database):
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database}")
         self.spark.sql(
             f"""
             CREATE TABLE IF NOT EXISTS {self.name} ({columns})
@@ -128,6 +162,7 @@ class Table:
                 self._overwrite_partitions(reader.parquet(staging.path))
                 (staging / _RECOVERED_MARKER).create()
                 self._attach()
+                self.spark.catalog.refreshTable(self.name)
 
     def _overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the files of just those partitions that ``rows`` fall into. The catalog is not told."""
@@ -140,6 +175,13 @@ class Table:
         return self.spark.read.parquet(self.location).schema.toDDL()
 
 
+def _database_folder(spark: SparkSession, database: str) -> str:
+    """Where the database lies or, if the catalog does not know it, where it will. Looking creates nothing."""
+    if spark.catalog.databaseExists(database):
+        return unquote(spark.catalog.getDatabase(database).locationUri).rstrip("/")
+    return Folder(spark, f"{spark.conf.get('spark.sql.warehouse.dir')}/{database}.db").qualified_path()
+
+
 def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
     """The same rows and an observation of their number, ``rows``, for after they were written.
 

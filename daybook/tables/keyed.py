@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,20 +12,17 @@ from daybook.functions.text import quote_name
 from daybook.operators.keys import first_per_key, has_null, last_per_key, same_key
 from daybook.operators.numbering import number_rows
 from daybook.scratch import stage
-from daybook.tables.append import LOAD, YEAR, AppendTable, Load, PendingLoad
+from daybook.tables.append import LOAD, MONTH, YEAR, AppendTable, Load, PendingLoad
 
 # Up to this many 8-byte key hashes of a delivery are broadcast to sift the stored keys.
 BROADCAST_KEYS = 2_000_000
 
-# Sifting costs a pass over the delivery, so it pays only if the table has this many bytes per delivered row.
-_BYTES_WORTH_SIFTING = 100
+# Sifting costs a pass over the delivery, so it pays only if the table has this many rows per delivered one.
+_ROWS_WORTH_SIFTING = 10
 
-# Up to this many days of a delivery are named in the scan of the stored rows. Beyond, only their years are.
+# Up to this many days of a delivery are named in the scan of the stored rows. Beyond, only their partitions are.
 MOST_NAMED_DAYS = 200
 
-# Input positions serve as ids if that uses up at most this many ids per row.
-_MOST_IDS_PER_ROW = 16
-
 
 @dataclass(frozen=True)
 class _Extent:
@@ -44,7 +39,8 @@ class KeyedTable(AppendTable):
 
     Nulls in a key equal each other, so a repeated load adds nothing. With ``nulls_distinct`` they never
     collide, as under a SQL unique constraint. The column ``id_column``, if named, is filled with positive
-    ids that rise with the load and the input position, and may have gaps.
+    ids: a delivery's rows are numbered in input order from above the highest stored id, so those that are not
+    inserted leave gaps.
     """
 
     def __init__(
@@ -57,13 +53,14 @@ class KeyedTable(AppendTable):
         *,
         nulls_distinct: bool = False,
         id_column: str | None = None,
+        by_month: bool = False,
     ):
         if day not in key:
             raise ValueError(f"the key {list(key)} must include the day column {day}")
         self.key = list(key)
         self.nulls_distinct = nulls_distinct
         self.id_column = id_column
-        super().__init__(spark, name, columns, day)
+        super().__init__(spark, name, columns, day, by_month=by_month)
 
     def append(self, rows: DataFrame, tag: str | None = None, order: Sequence[str] = ("row_id",)) -> Load:
         """Store the rows whose key is new. Stored rows win, then the delivery's first row by ``order``."""
@@ -91,39 +88,41 @@ class KeyedTable(AppendTable):
         rows, load_no = self._typed(rows), self.last_load_no() + 1
         stored = self._colliding(rows, self._extent(rows, order[-1]))
         latest = last_per_key(rows, self.key, order).alias("new")
-        before = stored.select(*self.key, F.struct(*values).alias("previous"), LOAD, YEAR).alias("old")
+        before = stored.select(*self.key, F.struct(*values).alias("previous"), LOAD).alias("old")
         outcome = (
             F.when(F.col("previous").isNull(), "inserted")
             .when(F.col("previous").eqNullSafe(F.struct(*values)), "unchanged")
             .otherwise("updated")
         )
         matched = latest.join(before, same_key("new", "old", self.key), "left")
-        changes = stage(matched.select("new.*", "previous", outcome.alias("merge_outcome"), LOAD, YEAR))
+        changes = stage(matched.select("new.*", "previous", outcome.alias("merge_outcome"), LOAD))
 
         self._rewrite(changes.where(F.col("merge_outcome") == "updated"), values)
         inserted = changes.where(F.col("merge_outcome") == "inserted").select(*rows.columns)
         if self.id_column:
             inserted = self._with_ids(inserted, order, self._extent(inserted, order[-1]))
         self.commit(self._write(inserted, load_no))
-        return changes.drop(LOAD, YEAR)
+        return changes.drop(LOAD)
 
     def _rewrite(self, updates: DataFrame, values: Sequence[str]) -> None:
         """Overwrite the partitions that hold an updated key with a copy that has the new values."""
-        touched = updates.groupBy(YEAR).agg(F.collect_set(LOAD)).collect()
+        partitions = [LOAD, *self._periods]
+        partition = F.concat_ws("/", *partitions)
+        touched = [name for (name,) in updates.withColumns(self._periods).select(partition).distinct().collect()]
         if not touched:
             return
-        tests = (F.col(YEAR).eqNullSafe(year) & F.col(LOAD).isin(loads) for year, loads in touched)
-        stored = self.read().where(reduce(operator.or_, tests))
+        stored = self.read().where(partition.isin(touched))
         new = updates.select(*self.key, F.struct(*values).alias("_new")).alias("new")
         merged = stored.alias("old").join(new, same_key("old", "new", self.key), "left").select("old.*", "_new")
         replaced = {name: F.when(F.isnull("_new"), F.col(name)).otherwise(F.col("_new")[name]) for name in values}
-        rewritten = merged.withColumns(replaced).select(*stored.columns).sortWithinPartitions(LOAD, YEAR, self.day)
-        rewritten.write.insertInto(self.name, overwrite=True)
+        rewritten = merged.withColumns(replaced).select(*stored.columns).hint("rebalance", *partitions)
+        rewritten.sortWithinPartitions(*partitions, self.day).write.insertInto(self.name, overwrite=True)
 
     def _extent(self, rows: DataFrame, position: str) -> _Extent:
         summaries = (
             F.count("*").alias("rows"),
             F.collect_set(self.day).cast("array<string>").alias("days"),
+            F.collect_set(F.month(self.day)).alias("months"),
             F.min(position).alias("first"),
             F.max(position).alias("last"),
         )
@@ -131,6 +130,9 @@ class KeyedTable(AppendTable):
         years = rows.groupBy(F.year(self.day).alias("year")).agg(*summaries).collect()
         days = [f"DATE '{day}'" for year in years for day in year.days]
         overlap = F.col(YEAR).isin([year.year for year in years if year.days])
+        if MONTH in self._periods:
+            months = [12 * year.year + month for year in years for month in year.months]
+            overlap &= F.expr(f"12 * {YEAR} + {MONTH} IN ({', '.join(map(str, months)) or 'NULL'})")
         if any(year.year is None for year in years):
             overlap |= F.isnull(YEAR)
         if 0 < len(days) <= MOST_NAMED_DAYS:
@@ -145,13 +147,13 @@ class KeyedTable(AppendTable):
     def _colliding(self, rows: DataFrame, extent: _Extent) -> DataFrame:
         """A superset of the stored rows that share a key with ``rows``.
 
-        Only the delivery's years or days are read. For a small delivery, as a batch of a stream is, they
+        Only the delivery's periods or days are read. For a small delivery, as a batch of a stream is, they
         are also sifted where they lie, so that the shuffle grows with the delivery and not with the table.
         """
         stored = self.read().where(extent.overlap)
         if self.nulls_distinct:
             stored = stored.where(~has_null(self.key))
-        if extent.rows > BROADCAST_KEYS or self._folder.size() < _BYTES_WORTH_SIFTING * extent.rows:
+        if extent.rows > BROADCAST_KEYS or self.rows_stored() < _ROWS_WORTH_SIFTING * extent.rows:
             return stored
         hashes = rows.select(F.xxhash64(*self.key).alias("_key_hash"))
         return stored.join(F.broadcast(hashes), F.xxhash64(*self.key) == F.col("_key_hash"), "left_semi")
@@ -159,16 +161,13 @@ class KeyedTable(AppendTable):
     def _with_ids(self, rows: DataFrame, order: Sequence[str], extent: _Extent) -> DataFrame:
         if len(order) != 1:
             raise ValueError("ids need a single integer column that gives the input order")
-        if extent.last - extent.first <= _MOST_IDS_PER_ROW * extent.rows:
-            numbered = rows.withColumn(self.id_column, F.col(order[0]) - extent.first)
-        else:
-            numbered = number_rows(rows, order[0], self.id_column)
+        numbered = number_rows(rows, order[0], self.id_column, bounds=(extent.first, extent.last))
         return numbered.withColumn(self.id_column, F.col(self.id_column) + self._highest_id() + 1)
 
     def _highest_id(self) -> int:
         """Ids rise from load to load, so the last load that inserted anything holds the highest."""
         for load_no in range(self.last_load_no(), 0, -1):
-            if self._years_of(load_no):
+            if self._load_folder(load_no).matches(f"{YEAR}=*"):
                 return self.read_load(load_no).agg(F.max(self.id_column)).first()[0]
         return 0
 

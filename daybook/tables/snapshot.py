@@ -12,8 +12,8 @@ from daybook.tables.catalog import Definition, Table, counted
 
 log = logging.getLogger(__name__)
 
-_PARTITION = "snapshot"
-_DEFINITION = Definition(columns=None, partition_by=[_PARTITION], rules={"kind": "snapshot"})
+PARTITION = "snapshot"
+_DEFINITION = Definition(columns=None, partition_by=[PARTITION], rules={"kind": "snapshot"})
 
 
 class SnapshotTable(Table):
@@ -29,7 +29,7 @@ class SnapshotTable(Table):
         self._open_for_writing(_DEFINITION)
 
     def read(self) -> DataFrame:
-        return super().read().drop(_PARTITION)
+        return super().read().drop(PARTITION)
 
     def create(self, schema: StructType) -> None:
         """Create the table without rows unless it exists, so that readers find it before its first content."""
@@ -41,7 +41,7 @@ class SnapshotTable(Table):
         """Store ``rows`` instead of the present ones and return their number. No rows change nothing."""
         self._define(_DEFINITION)
         observed, written = counted(rows)
-        self._overwrite_partitions(observed.withColumn(_PARTITION, F.lit("current")))
+        self._overwrite_partitions(observed.withColumn(PARTITION, F.lit("current")))
         count = written.get["rows"]
         if count == 0:
             log.info("no rows; %s is left as it is", self.name)
@@ -53,9 +53,16 @@ class SnapshotTable(Table):
         log.info("replaced %s with %d rows", self.name, count)
         return count
 
+    def clear(self, schema: StructType) -> None:
+        """Leave the table with this schema and without rows."""
+        self._define(_DEFINITION)
+        nothing = self.spark.createDataFrame([], schema).limit(0)
+        nothing.write.parquet(f"{self.location}/{PARTITION}=current", mode="overwrite")
+        self._enter_anew(schema)
+
     def _enter_anew(self, schema: StructType) -> None:
         """The table is external, so dropping the old entry touches no file."""
         if self.exists():
             self.spark.sql(f"DROP TABLE {self.name}")
-        self._enter(f"{schema.toNullable().toDDL()}, {_PARTITION} string")
-        self.spark.sql(f"ALTER TABLE {self.name} ADD PARTITION ({_PARTITION} = 'current')")
+        self._enter(f"{schema.toNullable().toDDL()}, {PARTITION} string")
+        self.spark.sql(f"ALTER TABLE {self.name} ADD PARTITION ({PARTITION} = 'current')")

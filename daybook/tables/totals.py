@@ -12,6 +12,7 @@ from daybook.tables.append import AppendTable
 from daybook.tables.catalog import Definition, Table
 
 _LAST_LOAD = "last_load_no"
+_BUCKET = "bucket"
 
 
 class TotalsTable(Table):
@@ -21,9 +22,12 @@ class TotalsTable(Table):
     records the last load that was added to it, so a load that stopped after some of its periods can be
     added again without counting anything twice. The loads must therefore come from a single source, in
     ascending order.
+
+    With several ``buckets``, each period is partitioned by a hash of the key as well, so that a few late rows
+    rewrite only a share of it. That pays once a period outgrows a file.
     """
 
-    def __init__(self, spark: SparkSession, name: str, columns: str, key: Sequence[str], period: str):
+    def __init__(self, spark: SparkSession, name: str, columns: str, key: Sequence[str], period: str, buckets: int = 1):
         if period not in key:
             raise ValueError(f"the key {list(key)} must include the period {period}")
         super().__init__(spark, name)
@@ -31,8 +35,12 @@ class TotalsTable(Table):
         self.period = period
         # An empty folder in here is named after the source and its last load that was added in full.
         self._progress = self._folder / ".progress"
-        self.columns = StructType.fromDDL(columns).fieldNames()
-        self._create(Definition(f"{columns}, {_LAST_LOAD} int", [period], {"kind": "totals", "key": ",".join(key)}))
+        self._types = {field.name: field.dataType for field in StructType.fromDDL(columns)}
+        self.columns = list(self._types)
+        self._bucket = {_BUCKET: F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")} if buckets > 1 else {}
+        rules = {"kind": "totals", "key": ",".join(key)} | {"buckets": str(buckets) for _ in self._bucket}
+        all_columns = ", ".join([columns, *(f"{name} int" for name in (_LAST_LOAD, *self._bucket))])
+        self._create(Definition(all_columns, [period, *self._bucket], rules))
 
     def read(self) -> DataFrame:
         return super().read().select(*self.columns)
@@ -53,28 +61,34 @@ class TotalsTable(Table):
             return
         marker = self._progress / source / str(last_added)
         marker.create()
-        periods = [row[0] for row in amounts.select(self.period).distinct().select(self._period_text()).collect()]
-        if None in periods:
+        amounts = self._placed(amounts)
+        touched = amounts.select(self.period, *self._bucket).distinct().select(self._partition_name())
+        partitions = [name for (name,) in touched.collect()]
+        if None in partitions:
             raise ValueError(f"{self.period} must not be null")
-        if periods:
-            self._merge(amounts, periods, load_no)
+        if partitions:
+            self._merge(amounts, partitions, load_no)
         marker.rename(self._progress / source / str(load_no))
 
-    def _merge(self, amounts: DataFrame, periods: list[str], load_no: int) -> None:
-        stored = super().read().where(self._period_text().isin(periods))
-        both = stored.unionByName(amounts.select(*self.columns), allowMissingColumns=True)
+    def _placed(self, amounts: DataFrame) -> DataFrame:
+        """The amounts in the table's types, on which the hash of a key depends, with their bucket."""
+        return amounts.select(*(F.col(name).cast(kind) for name, kind in self._types.items())).withColumns(self._bucket)
+
+    def _merge(self, amounts: DataFrame, partitions: list[str], load_no: int) -> None:
+        stored = super().read().where(self._partition_name().isin(partitions))
+        both = stored.unionByName(amounts, allowMissingColumns=True)
         is_stored, already_added = F.col(_LAST_LOAD).isNotNull(), F.max(_LAST_LOAD) >= load_no
         sums = (
             F.when(already_added, F.sum(F.when(is_stored, F.col(name)))).otherwise(F.sum(name)).alias(name)
             for name in self.columns
             if name not in self.key
         )
-        merged = both.groupBy(*self.key).agg(*sums, F.lit(load_no).alias(_LAST_LOAD))
+        merged = both.groupBy(*self.key, *self._bucket).agg(*sums, F.lit(load_no).alias(_LAST_LOAD))
         merged.select(*stored.columns).write.insertInto(self.name, overwrite=True)
 
-    def _period_text(self) -> Column:
+    def _partition_name(self) -> Column:
         """Text passes through Python unchanged, which dates before the year 1583 do not."""
-        return F.col(self.period).cast("string")
+        return F.concat(F.col(self.period).cast("string"), *(F.format_string("/%d", name) for name in self._bucket))
 
     def _last_added(self, source: str) -> int:
         others = set(self._progress.entries()) - {source}

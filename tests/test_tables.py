@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from daybook.folders import Folder
 from daybook.tables import AppendTable, KeyedTable, Load, SnapshotTable, Table, TotalsTable, keyed
 from tests.comparing import rows_of
 
@@ -226,6 +227,64 @@ def test_an_upsert_rewrites_only_what_changed_and_can_be_repeated(open_keyed, de
     assert rows_of(table.read(), "row_id", "amount") == [(1, None), (2, 2), (3, 3), (4, 6), (5, 7)]
 
 
+def test_one_correction_rewrites_one_month(open_keyed, delivery):
+    table = open_keyed(by_month=True)
+    table.append(delivery((1, MAY, "a", 1), (2, JUNE, "a", 2), (3, date(2024, 5, 1), "a", 3), (4, None, "a", 4)))
+    before = set(table.read().inputFiles())
+
+    table.upsert(delivery((1, MAY, "a", 9)), ["amount"])
+
+    assert [name.split("/")[-3:-1] for name in before - set(table.read().inputFiles())] == [["year=2025", "month_no=5"]]
+    assert rows_of(table.read(), "row_id", "amount") == [(1, 9), (2, 2), (3, 3), (4, 4)]
+
+
+def test_the_fiftieth_load_lists_no_more_of_the_table_than_the_third(spark, open_keyed, delivery, monkeypatch):
+    listed = []
+
+    def recording(listing):
+        return lambda *arguments: listed.extend(found := listing(*arguments)) or found
+
+    for listing in Folder.entries, Folder.matches:
+        monkeypatch.setattr(Folder, listing.__name__, recording(listing))
+    monkeypatch.setattr(Folder, "size", stop)
+    monkeypatch.setattr(type(spark.catalog), "recoverPartitions", stop)
+    files_discovered = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
+
+    def cost_of_load(month):
+        """Open the table and load a new month along with a repeat of the one before."""
+        before = len(listed) + files_discovered.getCount()
+        rows = delivery((1, date(2025, month - 1, 1), "a", 1), (2, date(2025, month, 1), "a", 1))
+        load = open_keyed(by_month=True).append(rows, tag=f"month {month}")
+        return load.load_no, len(listed) + files_discovered.getCount() - before
+
+    *_, (third, early_cost) = map(cost_of_load, (2, 3, 4))
+    folder = Path(urlparse(open_keyed(by_month=True).location).path)
+    # Copies of the first load stand in for the loads in between.
+    for load_no in range(4, 49):
+        shutil.copytree(folder / "load_no=1", folder / f"load_no={load_no}")
+    *_, (fiftieth, late_cost) = map(cost_of_load, (5, 6))
+
+    assert (third, fiftieth) == (3, 50)
+    assert 0 < late_cost <= early_cost
+
+
+def test_a_tag_whose_commit_failed_is_not_taken_for_a_later_load(spark, database, delivery, monkeypatch):
+    table, rows = AppendTable(spark, f"{database}.t", COLUMNS, "day"), delivery((1, MAY, "a", 5))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Folder, "rename", stop)
+        table.append(rows, "first")
+
+    assert [table.append(rows, tag) for tag in ("second", "first")] == [Load(1, 1, 1), Load(2, 1, 1)]
+    assert table.rows_stored() == 2
+
+
+def test_looking_for_a_table_creates_no_database_but_writing_one_does(spark):
+    assert not Table(spark, "mistyped.t").exists()
+    assert not spark.catalog.databaseExists("mistyped")
+    SnapshotTable(spark, "brand_new.t").replace(spark.range(2))
+    assert Table(spark, "brand_new.t").count() == 2
+
+
 def test_a_question_binds_its_parameters_as_values(spark, open_keyed, delivery):
     # The hostile value is made up for the test.
     table = open_keyed()
@@ -283,6 +342,18 @@ def test_totals_catch_up_with_every_load_once(open_keyed, open_totals, delivery)
     assert rows_of(open_totals().read()) == [(2024, None, 22), (2025, "a", 11)]
 
 
+def test_a_late_row_rewrites_only_its_bucket_of_the_totals(spark, database, frame):
+    columns = "year int, n bigint, amount bigint"
+    totals = TotalsTable(spark, f"{database}.sums", columns, ["year", "n"], "year", buckets=4)
+    totals.add(spark.range(40).selectExpr("2025 AS year", "id AS n", "1 AS amount"), "feed", 1)
+    before = set(totals.read().inputFiles())
+
+    totals.add(frame("year int, n int, amount int", (2025, 7, 5)), "feed", 2)
+
+    assert (len(before), len(before - set(totals.read().inputFiles()))) == (4, 1)
+    assert rows_of(totals.read()) == [(2025, n, 6 if n == 7 else 1) for n in range(40)]
+
+
 def test_totals_that_stopped_between_periods_are_completed_exactly(open_totals, frame, monkeypatch):
     totals, amounts = open_totals(), frame("year int, name string, amount bigint", (2024, "a", 1), (2025, "a", 2))
     totals.add(amounts, "feed", 1)
