@@ -25,8 +25,17 @@ SCHEMAS = {
     "start_weights": "network string, layer_no int, unit_no int, input_no int, weight double",
 }
 
-# By default a stream ignores a file that is moved in with a date over a week before that of the newest.
-LANDING_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+# A backlog is worked off in batches of whole files, oldest first, of about this size.
+BATCH_BYTES = 16 * 2**30
+
+
+def landing_options(**options) -> dict:
+    """Options of Spark's file source: those given, and otherwise batches of bounded size that miss no file."""
+    # By default a stream ignores a file that is moved in with a date over a week before that of the newest.
+    defaults = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+    if "maxFilesPerTrigger" not in options:
+        defaults["maxBytesPerTrigger"] = BATCH_BYTES
+    return {name: value for name, value in (defaults | options).items() if value is not None}
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,6 +46,6 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_dataset(spark: SparkSession, folder: str, name: str, **options) -> DataFrame:
     """A stream of the Parquet files that land below ``folder``, with the schema of dataset ``name``.
 
-    ``options`` go to Spark's file source, for instance ``maxBytesPerTrigger``.
+    ``options`` go to ``landing_options``.
     """
-    return spark.readStream.schema(SCHEMAS[name]).options(**LANDING_OPTIONS | options).parquet(folder)
+    return spark.readStream.schema(SCHEMAS[name]).options(**landing_options(**options)).parquet(folder)

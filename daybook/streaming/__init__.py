@@ -3,7 +3,7 @@
 Each job takes a streaming DataFrame, the names of its tables and a ``Schedule``, and returns the running
 query. Spark may hand a batch over twice after a stop; the tables recognise it and take it once.
 
-Where no record is ever too late, what was seen and summed lives in the tables and not in Spark's state store,
+No record is ever too late, so what was seen and summed lives in the tables and not in Spark's state store,
 which could then never drop anything.
 """
 

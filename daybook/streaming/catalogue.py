@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daybook.plans.models.jobs import load_model
 from daybook.plans.models.recipes import HIGH_DELAY
-from daybook.sources.datasets import stream_dataset
+from daybook.sources.datasets import BATCH_BYTES, stream_dataset
 from daybook.streaming import delays, incidents, readings, sales
 from daybook.streaming.schedule import Schedule
 
@@ -29,12 +29,13 @@ def start_stream(
     schedule: Schedule,
     year: int | None = None,
     model_table: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Keep ``table`` current from the files that land below ``folder``. Helper tables are named after it.
 
     The top corridors need a ``year``, and the risk scores a ``model_table`` with the high-delay model.
     """
-    rows = stream_dataset(spark, folder, DATASETS[name])
+    rows = stream_dataset(spark, folder, DATASETS[name], maxBytesPerTrigger=batch_bytes)
     if name == "incidents":
         return incidents.load_incidents(rows, table, schedule)
     if name == "monthly-sales":

@@ -11,11 +11,16 @@ from daybook.plans.delays.records import FEED_ORDER, clean_delays, delay_table,
 from daybook.plans.delays.reports import most_delayed
 from daybook.session import side_by_side
 from daybook.streaming.schedule import Batch, Schedule
-from daybook.tables import AppendTable, SnapshotTable, Table, TotalsTable
+from daybook.tables import AppendTable, KeyedTable, SnapshotTable, Table, TotalsTable
 
 # A day stays open for messages that are received up to this many days after it.
 OPEN_DAYS = 7
 
+_MESSAGE_COLUMNS = (
+    "message_id bigint, received_at timestamp_ntz, written_date string, delay_day date, corridor string, "
+    "delay_type string, minutes_delayed bigint"
+)
+
 
 def rank_corridors(
     feed: DataFrame, table: str, totals_table: str, top_table: str, year: int, schedule: Schedule
@@ -41,28 +46,25 @@ def rank_corridors(
 def total_delays_by_day(feed: DataFrame, totals_table: str, side_table: str, schedule: Schedule) -> StreamingQuery:
     """Add each message once to the totals of its day and type, or set it aside if it is late or undated.
 
-    Whether a message is late depends on its own two dates and not on the watermark, so the outcome is the
-    same wherever batches begin.
+    A message is known by its row in the table ``<totals_table>_messages``, and whether it is late depends on its
+    own two dates. There is no watermark, so the outcome is the same in whatever order and batches messages come.
     """
     spark = feed.sparkSession
+    seen = _message_table(spark, f"{totals_table}_messages")
     totals, set_aside = _daily_table(spark, totals_table), _side_table(spark, side_table)
+    on_time = F.datediff("received_day", "delay_day") <= OPEN_DAYS
+    amounts = {"year": F.year("delay_day"), "on_time_messages": F.lit(1), "on_time_minutes": F.col("minutes_delayed")}
 
     def handle(batch: Batch) -> None:
-        # Spark saves the state of a batch only if all of it is read, which the tables do not do on a replay.
-        if batch.rows.count() == 0:
-            return
-        messages = clean_delays(batch.rows.withColumn("written_date", F.col("delay_date")))
-        on_time = F.datediff(F.to_date("received_at"), "delay_day") <= OPEN_DAYS
-        amounts = messages.where(on_time).withColumns(
-            {"year": F.year("delay_day"), "on_time_messages": F.lit(1), "on_time_minutes": F.col("minutes_delayed")}
-        )
+        new = seen.read_load(seen.append(batch.rows, batch.tag, order=["message_id"]).load_no)
         side_by_side(
             spark,
-            lambda: set_aside.append(messages.where(F.isnull("delay_day") | ~on_time), batch.tag),
-            lambda: totals.add(amounts, batch.stream_id, batch.number),
+            lambda: set_aside.append(new.where(F.isnull("delay_day") | ~on_time), batch.tag),
+            lambda: totals.catch_up(seen, lambda messages: messages.where(on_time).withColumns(amounts)),
         )
 
-    return schedule.start(_first_deliveries(feed), handle)
+    dates = {"written_date": F.col("delay_date"), "received_day": F.col("received_at").cast("date")}
+    return schedule.start(clean_delays(feed.withColumns(dates)), handle)
 
 
 def daily_delays(spark: SparkSession, totals_table: str, side_table: str) -> DataFrame:
@@ -77,21 +79,10 @@ def daily_delays(spark: SparkSession, totals_table: str, side_table: str) -> Dat
     return on_time.join(late, key, "full").fillna(0)
 
 
-def _first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each message once, in the batch that first brings it.
-
-    A streaming ``dropDuplicates`` would send all copies of a message to one task, whereas an aggregation
-    merges them where they lie. The watermark lets Spark forget old messages: a redelivery carries the time
-    of its first arrival, so one that falls behind the watermark is rightly dropped as well.
-    """
-    # A watermark needs an instant after the epoch. Reading the clock time as UTC keeps it free of jumps.
-    seconds = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', received_at)")
-    arrival = F.timestamp_seconds(F.greatest(seconds, F.lit(1)))
-    # In a stream, the current time is that of the batch, and it stays the same when the batch is run again.
-    stamped = feed.withColumns({"arrival": arrival, "batch_time": F.current_timestamp()})
-    messages = stamped.withWatermark("arrival", f"{OPEN_DAYS} days").groupBy("arrival", *feed.columns)
-    seen = messages.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    return seen.where("is_new").select(*feed.columns)
+def _message_table(spark: SparkSession, name: str) -> KeyedTable:
+    """A redelivery carries the time of its first arrival, so only the days of a batch are searched for it."""
+    columns = f"{_MESSAGE_COLUMNS}, received_day date"
+    return KeyedTable(spark, name, columns, "received_day", ["received_day", "message_id"], by_month=True)
 
 
 def _daily_table(spark: SparkSession, name: str) -> TotalsTable:
@@ -100,8 +91,4 @@ def _daily_table(spark: SparkSession, name: str) -> TotalsTable:
 
 
 def _side_table(spark: SparkSession, name: str) -> AppendTable:
-    columns = (
-        "message_id bigint, received_at timestamp_ntz, written_date string, delay_day date, corridor string, "
-        "delay_type string, minutes_delayed bigint"
-    )
-    return AppendTable(spark, name, columns, "delay_day")
+    return AppendTable(spark, name, _MESSAGE_COLUMNS, "delay_day")

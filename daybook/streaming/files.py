@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +11,7 @@ from daybook.scratch import cached
 from daybook.session import side_by_side
 from daybook.sources import layouts
 from daybook.sources.csv_lines import locate_lines, number_lines, scan_lines, with_read_order
-from daybook.sources.datasets import LANDING_OPTIONS
+from daybook.sources.datasets import landing_options
 from daybook.streaming.schedule import Batch, Schedule
 from daybook.tables import AppendTable, Table
 
@@ -38,24 +35,23 @@ def ingest_delay_files(
 ) -> StreamingQuery:
     """Append each readable line of each file that lands below ``folder`` once, and quarantine the rest.
 
-    Files must appear whole, as by a move. ``text_options`` go to Spark's text source, for instance
-    ``maxFilesPerTrigger``.
+    Files must appear whole, as by a move. A batch is made of whole files, so every line meets its header wherever
+    batches end. ``text_options`` go to ``landing_options``.
     """
-    store = _storing_in(spark, table, quarantine)
+    rows, rejects = ingested_table(spark, table), quarantine_table(spark, quarantine)
 
     def handle(batch: Batch) -> None:
         with cached(with_read_order(batch.rows)) as ordered:
-            store(replace(batch, rows=number_lines(ordered)))
+            scan = scan_lines(number_lines(ordered), _LAYOUT)
+            rejected = scan.rejected.withColumn("rejected_on", F.current_date())
+            side_by_side(
+                spark, lambda: rows.append(scan.accepted, batch.tag), lambda: rejects.append(rejected, batch.tag)
+            )
 
-    text = spark.readStream.options(**LANDING_OPTIONS | text_options).text(folder)
+    text = spark.readStream.options(**landing_options(**text_options)).text(folder)
     return schedule.start(locate_lines(text, folder), handle)
 
 
-def ingest_delay_lines(lines: DataFrame, table: str, quarantine: str, schedule: Schedule) -> StreamingQuery:
-    """Like ``ingest_delay_files``, for files that arrive as numbered lines, each file within one batch."""
-    return schedule.start(lines, _storing_in(lines.sparkSession, table, quarantine))
-
-
 def ingested_files(spark: SparkSession, table: str) -> DataFrame:
     """Per file, the rows that are stored, how many of them are undated, and their minutes."""
     return (

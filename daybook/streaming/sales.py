@@ -13,10 +13,13 @@ from daybook.streaming.schedule import Schedule
 from daybook.tables import Table, TotalsTable
 
 
-def total_sales_by_month(ledger: DataFrame, table: str, schedule: Schedule) -> StreamingQuery:
-    """Add the dated sales of each batch to the stored totals of their product and month, however late."""
+def total_sales_by_month(ledger: DataFrame, table: str, schedule: Schedule, buckets: int = 1) -> StreamingQuery:
+    """Add the dated sales of each batch to the stored totals of their product and month, however late.
+
+    For a range of many millions of products, raise ``buckets``: a late sale rewrites only its own.
+    """
     columns = "product string, month date, row_count bigint, total_quantity double, total_sales double"
-    totals = TotalsTable(ledger.sparkSession, table, columns, ["product", "month"], period="month")
+    totals = TotalsTable(ledger.sparkSession, table, columns, ["product", "month"], period="month", buckets=buckets)
     amounts = clean_strict(date_sales(ledger)).select(
         "product",
         month_start(F.col("sale_day")).alias("month"),

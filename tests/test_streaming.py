@@ -10,7 +10,7 @@ from daybook.functions.dates import ISO
 from daybook.networks import Network
 from daybook.plans.incidents.records import clean_incidents, incident_table
 from daybook.plans.models.recipes import CLASSIFIER
-from daybook.sources import layouts
+from daybook.sources import datasets, layouts
 from daybook.sources.csv_lines import in_folder, scan_lines
 from daybook.sources.datasets import SCHEMAS, read_dataset, stream_dataset
 from daybook.streaming import Schedule, delays, files, incidents, readings, sales
@@ -117,6 +117,33 @@ def test_a_day_closes_after_a_week_and_redeliveries_never_count(spark, database,
     assert rows_of(spark.table(tables[1]), "message_id", "written_date") == [(3, "2025-09-01"), (4, "soon")]
 
 
+def test_a_new_message_that_trails_by_a_month_counts_once(spark, database, arrive):
+    tables = f"{database}.totals", f"{database}.aside"
+
+    def job(stream, schedule):
+        return delays.total_delays_by_day(stream, *tables, schedule)
+
+    newest = (1, datetime(2025, 10, 5), "2025-10-05", "Ring", "snow", 5)
+    trailing = (2, datetime(2025, 9, 1), "2025-09-01", "Ring", "snow", 7)
+    for batch in [newest], [trailing], [trailing, newest]:
+        arrive("delay_feed", job, *batch)
+
+    expected = [(date(2025, 9, 1), "SNOW", 1, 7, 0, 0), (date(2025, 10, 5), "SNOW", 1, 5, 0, 0)]
+    assert rows_of(delays.daily_delays(spark, *tables)) == expected
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches_of_whole_files(spark, database, landing, tmp_path, monkeypatch):
+    monkeypatch.setattr(datasets, "BATCH_BYTES", 100)
+    for name in "abc":
+        (landing / name).write_text("Date,Corridor,Delay_Type,Minutes_Delayed\n" + "2025-01-01,R,x,1\n" * 20)
+    tables = f"{database}.rows", f"{database}.quarantine"
+
+    files.ingest_delay_files(spark, str(landing), *tables, Schedule(str(tmp_path / "progress"))).awaitTermination()
+
+    assert files.ingested_table(spark, tables[0]).last_load_no() == 3
+    assert rows_of(files.ingested_files(spark, tables[0])) == [(name, 20, 0, 20) for name in "abc"]
+
+
 def test_each_reading_is_scored_once(spark, database, arrive):
     def job(stream, schedule):
         return readings.score_readings(stream, Network.seeded(CLASSIFIER, 0), f"{database}.scores", schedule)
