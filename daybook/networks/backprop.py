@@ -13,14 +13,14 @@ MOST_CROSS_ENTROPY = 100.0
 
 
 def loss_and_gradient_sums(
-    block: np.ndarray, layers: list[np.ndarray], sigmoid_output: bool, cross_entropy: bool
+    block: np.ndarray, layers: list[np.ndarray], sigmoid_output: bool, cross_entropy: bool, capped: bool = True
 ) -> np.ndarray:
     """The block's summed loss, followed by its derivative by each parameter."""
     inputs, target = [block[:-1]], block[-1:]
     for layer in layers[:-1]:
         hidden = _affine(layer, inputs[-1])
         inputs.append(np.maximum(hidden, 0.0, out=hidden))
-    loss, slope = _loss_and_slope(_affine(layers[-1], inputs[-1]), target, sigmoid_output, cross_entropy)
+    loss, slope = _loss_and_slope(_affine(layers[-1], inputs[-1]), target, sigmoid_output, cross_entropy, capped)
 
     gradients = []
     for depth in reversed(range(len(layers))):
@@ -31,14 +31,29 @@ def loss_and_gradient_sums(
     return np.concatenate([[loss], *reversed(gradients)], axis=None)
 
 
-def linear_sums(block: np.ndarray, weights: np.ndarray, cross_entropy: bool) -> np.ndarray:
-    """The same sums for logistic or linear regression, followed by the matrix of second derivatives."""
-    design = np.vstack([np.ones(block.shape[1]), block[:-1]])
-    loss, slope = _loss_and_slope(weights @ design, block[-1], cross_entropy, cross_entropy)
+def linear_sums(block: np.ndarray, weights: np.ndarray, cross_entropy: bool, reach: float) -> np.ndarray:
+    """The same sums for logistic or linear regression, followed by the matrix of second derivatives.
+
+    A row with an input beyond ``reach`` is pulled in to that size, keeping its direction.
+    """
+    inputs = block[:-1] / np.maximum(np.abs(block[:-1]).max(axis=0) / reach, 1.0)
+    design = np.vstack([np.ones(block.shape[1]), inputs])
+    loss, slope = _loss_and_slope(weights @ design, block[-1], cross_entropy, cross_entropy, capped=False)
     bend = np.abs(slope) * (1.0 - np.abs(slope)) if cross_entropy else 2.0
     return np.concatenate([[loss], design @ slope, (design * bend) @ design.T], axis=None)
 
 
+def moment_sums(block: np.ndarray, centres: np.ndarray, radii: np.ndarray, about: np.ndarray) -> np.ndarray:
+    """Per input and target, over its values within a radius of its centre: their number, and their summed
+    differences, distances and squared distances from ``about``.
+    """
+    within = np.abs(block - centres[:, None]) <= radii[:, None]
+    differences = np.where(within, block - about[:, None], 0.0)
+    with np.errstate(over="ignore"):
+        terms = within, differences, np.abs(differences), np.square(differences)
+        return np.concatenate([term.sum(axis=1) for term in terms])
+
+
 def _affine(layer: np.ndarray, inputs: np.ndarray) -> np.ndarray:
     values = layer[:, 1:] @ inputs
     values += layer[:, :1]
@@ -46,12 +61,14 @@ def _affine(layer: np.ndarray, inputs: np.ndarray) -> np.ndarray:
 
 
 def _loss_and_slope(
-    score: np.ndarray, target: np.ndarray, sigmoid_output: bool, cross_entropy: bool
+    score: np.ndarray, target: np.ndarray, sigmoid_output: bool, cross_entropy: bool, capped: bool
 ) -> tuple[float, np.ndarray]:
     """The summed loss, and each row's derivative of it by the output unit's score."""
     with np.errstate(over="ignore", divide="ignore"):
         output = 1.0 / (1.0 + np.exp(-score)) if sigmoid_output else score
         error = output - target
+        if cross_entropy and not capped:
+            return np.logaddexp(0.0, np.where(target == 1.0, -score, score)).sum(), error
         if cross_entropy:
             cost = -np.log(np.where(target == 1.0, output, 1.0 - output))
             return np.minimum(cost, MOST_CROSS_ENTROPY).sum(), error

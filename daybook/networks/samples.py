@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from daybook.functions.numbers import widened
 from daybook.functions.vectors import elements
 from daybook.networks import backprop
 from daybook.networks.model import Network, Scaling
@@ -33,6 +34,13 @@ _TASKS_PER_CORE = 4
 # A block's hidden layers should fit the processor's cache.
 _BLOCK_ROWS = 2048
 
+# Values beyond this many mean distances count as outliers if the spread shrinks this many times without them.
+_OUTLIER_DISTANCES = 3
+
+# This many times the number of rows, an input is so far out that a classifier must get its row right. Any further
+# distance changes nothing but the passes that Newton's method needs.
+_DECISIVE_REACH_PER_ROW = 1e6
+
 _SUMS_SCHEMA = StructType([StructField("sums", ArrayType(DoubleType()))])
 
 Summary = Callable[[np.ndarray], np.ndarray]
@@ -48,10 +56,10 @@ class TrainingSet:
 
     def __init__(self, rows: DataFrame, problem: Problem):
         self.spark = rows.sparkSession
+        self.rows = rows
         self.problem = problem
         width = problem.architecture.width
-        values = [*elements(problem.features, width), F.col(problem.target).cast("double")]
-        usable = rows.where(problem.is_usable).select(*(value.alias(f"v{n}") for n, value in enumerate(values)))
+        self._usable = usable = _usable_values(rows, problem)
 
         rows_read = rows.count()
         self._tasks = usable.rdd.getNumPartitions()
@@ -75,38 +83,63 @@ class TrainingSet:
     def __exit__(self, *_error) -> None:
         self._cache.unpersist()
 
+    def fingerprint(self) -> str:
+        """A digest of the usable rows that does not depend on their order."""
+        total = self._usable.agg(F.sum(widened(F.xxhash64("*")))).first()[0]
+        return f"{int(total or 0) % 2**64:016x}"
+
     def loss_and_gradient(self, network: Network, scaling: Scaling | None = None) -> tuple[float, np.ndarray]:
-        """The mean loss and its gradient, in one pass, on rows standardised by ``scaling`` if it is given."""
-        summarize = partial(
-            backprop.loss_and_gradient_sums,
-            layers=network.layers,
-            sigmoid_output=network.architecture.sigmoid_output,
-            cross_entropy=self.problem.loss == CROSS_ENTROPY,
-        )
+        """The mean loss and its gradient, in one pass.
+
+        With ``scaling``, the rows are standardised and no row's loss is capped, so that none can be given up on.
+        """
+        summarize = _gradient_summary(self.problem, network, capped=scaling is None)
         means = self._mean(summarize, 1 + network.parameters.size, scaling)
         return float(means[0]), means[1:]
 
     def linear_derivatives(self, weights: np.ndarray, scaling: Scaling) -> tuple[float, np.ndarray, np.ndarray]:
         """The mean loss of a linear model with these bias and weights, and its first and second derivatives."""
-        summarize = partial(backprop.linear_sums, weights=weights, cross_entropy=self.problem.loss == CROSS_ENTROPY)
+        classifies = self.problem.loss == CROSS_ENTROPY
+        reach = _DECISIVE_REACH_PER_ROW * self.rows_used if classifies else math.inf
+        summarize = partial(backprop.linear_sums, weights=weights, cross_entropy=classifies, reach=reach)
         size = len(weights)
         (loss,), gradient, curvature = np.split(self._mean(summarize, 1 + size + size**2, scaling), [1, 1 + size])
         return float(loss), gradient, curvature.reshape(size, size)
 
     def standard_scaling(self) -> Scaling:
-        """What gives each input, and the target of a linear output, mean 0 and deviation 1.
+        """What gives each input, and the target of a linear output, mean 0 and a deviation of about 1.
 
-        Two passes keep a large mean from drowning a small deviation.
+        Far outliers would squeeze all other values into a point, so they have no say in the scale of a
+        classifier's inputs. They are peeled off in passes of sums, which unlike estimated quartiles do not depend
+        on the partitioning. They are still trained on.
         """
         size = self.problem.architecture.width + 1
-        means = self._mean(lambda block: block.sum(axis=1), size)
-        deviations = np.sqrt(self._mean(lambda block: np.square(block - means[:, None]).sum(axis=1), size))
+        means, distances, deviations = spread = self._spread(np.zeros(size), np.full(size, math.inf))
+        while self.problem.architecture.sigmoid_output:
+            inner_means, inner_distances, _ = inner = self._spread(means, _OUTLIER_DISTANCES * distances)
+            still_varies = inner_distances > 1e-12 * np.abs(inner_means)
+            shrinks = still_varies & (_OUTLIER_DISTANCES * inner_distances < distances)
+            if not shrinks.any():
+                break
+            means, distances, deviations = spread = np.where(shrinks, inner, spread)
         is_constant = deviations <= 1e-12 * np.abs(means)
         scales = np.where(is_constant, np.maximum(np.abs(means), 1.0), deviations)
         if self.problem.architecture.sigmoid_output:
             means[-1], scales[-1] = 0.0, 1.0
         return Scaling(means, scales)
 
+    def _spread(self, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+        """The means of the values within the radii, their mean distances from those, and their deviations."""
+
+        def moments(about: np.ndarray) -> np.ndarray:
+            summarize = partial(backprop.moment_sums, centres=centres, radii=radii, about=about)
+            counts, *sums = self._sum(summarize, 4 * len(centres)).reshape(4, -1)
+            return sums / np.maximum(counts, 1)
+
+        means = moments(np.zeros(len(centres)))[0]
+        _, distances, squares = moments(means)
+        return np.array([means, distances, np.sqrt(squares)])
+
     def _mean(self, summarize: Summary, size: int, scaling: Scaling | None = None) -> np.ndarray:
         if scaling is None:
             return self._sum(summarize, size) / self.rows_used
@@ -114,21 +147,51 @@ class TrainingSet:
         return self._sum(lambda block: summarize((block - means) / scales), size) / self.rows_used
 
     def _sum(self, summarize: Summary, size: int) -> np.ndarray:
-        """The sum over all blocks of ``summarize(block)``, a vector of ``size`` numbers."""
-        height = self.problem.architecture.width + 1
-
-        def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(size)
-            for batch in batches:
-                for block in batch.column(0):
-                    sums += summarize(np.frombuffer(block.as_buffer()).reshape(height, -1))
-            yield pa.record_batch({"sums": [sums]})
-
-        partials = self._blocks.mapInArrow(sum_task, _SUMS_SCHEMA)
-        if self._tasks <= DIRECT_SUMS:
-            return sum((np.array(row.sums) for row in partials.collect()), np.zeros(size))
-        totals = partials.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col"))
-        return np.array([total for _, total in sorted(totals.collect())])
+        return _sum_blocks(self._blocks, self._tasks, self.problem, summarize, size)
+
+
+def mean_gradient(rows: DataFrame, problem: Problem, network: Network) -> np.ndarray | None:
+    """The gradient of the mean loss over the usable rows, if there are any, in one pass that caches nothing."""
+    usable, summarize = _usable_values(rows, problem), _gradient_summary(problem, network, capped=True)
+
+    def with_count(block: np.ndarray) -> np.ndarray:
+        return np.append(summarize(block), block.shape[1])
+
+    sums = _sum_blocks(_pack(usable), usable.rdd.getNumPartitions(), problem, with_count, 2 + network.parameters.size)
+    return sums[1:-1] / sums[-1] if sums[-1] else None
+
+
+def _usable_values(rows: DataFrame, problem: Problem) -> DataFrame:
+    values = [*elements(problem.features, problem.architecture.width), F.col(problem.target).cast("double")]
+    return rows.where(problem.is_usable).select(*(value.alias(f"v{n}") for n, value in enumerate(values)))
+
+
+def _gradient_summary(problem: Problem, network: Network, capped: bool) -> Summary:
+    return partial(
+        backprop.loss_and_gradient_sums,
+        layers=network.layers,
+        sigmoid_output=network.architecture.sigmoid_output,
+        cross_entropy=problem.loss == CROSS_ENTROPY,
+        capped=capped,
+    )
+
+
+def _sum_blocks(blocks: DataFrame, tasks: int, problem: Problem, summarize: Summary, size: int) -> np.ndarray:
+    """The sum over all blocks of ``summarize(block)``, a vector of ``size`` numbers."""
+    height = problem.architecture.width + 1
+
+    def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(size)
+        for batch in batches:
+            for block in batch.column(0):
+                sums += summarize(np.frombuffer(block.as_buffer()).reshape(height, -1))
+        yield pa.record_batch({"sums": [sums]})
+
+    partials = blocks.mapInArrow(sum_task, _SUMS_SCHEMA)
+    if tasks <= DIRECT_SUMS:
+        return sum((np.array(row.sums) for row in partials.collect()), np.zeros(size))
+    totals = partials.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col"))
+    return np.array([total for _, total in sorted(totals.collect())])
 
 
 def _pack(values: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from daybook.networks.checkpoints import Checkpoints, Progress
 from daybook.networks.model import Network, Scaling
 from daybook.networks.optimizers import LBFGS, Optimizer
 from daybook.networks.samples import TrainingSet
+from daybook.networks.scoring import evaluate
 from daybook.networks.warm_start import warm_start
 
 log = logging.getLogger(__name__)
@@ -29,7 +30,8 @@ class Fit:
     """The outcome of training. Each loss was measured before its epoch's step.
 
     ``network`` has taken the last step; ``measured`` is the network that gave the last loss. Without usable
-    rows there are no losses and both are the starting network.
+    rows there are no losses and both are the starting network. ``converged`` says whether a stop rule ended the
+    run, and not a limit on its passes; it is ``None`` for a run of a fixed length.
     """
 
     network: Network
@@ -37,6 +39,7 @@ class Fit:
     losses: tuple[float, ...]
     rows_used: int
     rows_left_out: int
+    converged: bool | None = None
 
     @property
     def final_loss(self) -> float | None:
@@ -70,7 +73,7 @@ def fit(
     architecture = samples.problem.architecture
     if start.architecture != architecture:
         raise ValueError(f"the problem needs a {architecture} network, not {start.architecture}")
-    run = f"{optimizer} on {samples.rows_used} rows of {samples.problem}"
+    run = checkpoints and f"{optimizer} on {samples.rows_used} rows ({samples.fingerprint()}) of {samples.problem}"
     saved = checkpoints.latest(samples.spark, run) if checkpoints else None
     progress = saved or Progress((), start.parameters, start.parameters, {})
     log.info("training a %s network with %s from epoch %d", architecture, optimizer, len(progress.losses) + 1)
@@ -86,7 +89,10 @@ def fit(
             checkpoints.save(samples.spark, run, progress)
 
     networks = Network(architecture, progress.parameters), Network(architecture, progress.measured)
-    result = Fit(*networks, progress.losses, samples.rows_used, samples.rows_left_out)
+    converged = bool(until(progress.losses)) if until else None
+    if converged is False and samples.rows_used:
+        log.warning("the limit of %d epochs ended training before the loss had levelled off", epochs)
+    result = Fit(*networks, progress.losses, samples.rows_used, samples.rows_left_out, converged)
     log.info("final loss %s after %d epochs", result.final_loss, len(result.losses))
     return result
 
@@ -96,23 +102,29 @@ def fit_from_seed(samples: TrainingSet, seed: int, most_epochs: int = 200) -> Fi
 
     Training runs on standardised rows and starts level with the best linear model, so it ends at least as
     good. The result takes raw values, its losses are in the target's units, and its ``network`` is the one
-    that gave the last loss.
+    that gave the last loss. If ``most_epochs`` end it while it still improves, the result says so.
     """
     if not samples.rows_used:
         untrained = Network.seeded(samples.problem.architecture, seed)
         return Fit(untrained, untrained, (), 0, samples.rows_left_out)
 
+    def is_level(losses: Sequence[float]) -> bool:
+        return len(losses) > _PATIENCE and min(losses[:-_PATIENCE]) - losses[-1] < _LEAST_GAIN
+
     def is_done(losses: Sequence[float]) -> bool:
         """Never true just after a step that overshot, not even at the last epoch, since that step is taken back."""
-        if len(losses) <= _PATIENCE or not losses[-1] <= min(losses) + 1e-12:
-            return False
-        return len(losses) >= most_epochs or min(losses[:-_PATIENCE]) - losses[-1] < _LEAST_GAIN
+        return (is_level(losses) or len(losses) >= most_epochs) and losses[-1] <= min(losses) + 1e-12
 
     scaling = samples.standard_scaling()
-    scaled = fit(samples, warm_start(samples, scaling, seed), LBFGS(), 2 * most_epochs, until=is_done, scaling=scaling)
+    start, start_converged = warm_start(samples, scaling, seed)
+    scaled = fit(samples, start, LBFGS(), 2 * most_epochs, until=is_done, scaling=scaling)
+    if not (converged := start_converged and scaled.converged and is_level(scaled.losses)):
+        log.warning("a limit on passes ended training while the network was still improving")
     network = scaled.measured.absorbing(scaling)
-    losses = tuple(float(loss * scaling.scales[-1] ** 2) for loss in scaled.losses)
-    return replace(scaled, network=network, measured=network, losses=losses)
+    # Absorbing the scaling rounds the weights, so the last loss is measured as the delivered network will score.
+    earlier = (float(loss * scaling.scales[-1] ** 2) for loss in scaled.losses[:-1])
+    losses = (*earlier, evaluate(samples.rows, {samples.problem: network}).first().loss)
+    return replace(scaled, network=network, measured=network, losses=losses, converged=converged)
 
 
 def levelled_off(tolerance: float, after: int) -> StopRule:

@@ -1,7 +1,7 @@
 """A starting network that is already as good as the best linear model.
 
 Newton's method finds least squares in one step and logistic regression in a few, even if inputs are strongly
-correlated or hold outliers a million times their usual size. Descent from random weights needs dozens of
+correlated or hold outliers of any size. Descent from random weights needs dozens of
 passes to get as far, and stalls on such inputs.
 """
 
@@ -15,15 +15,15 @@ from daybook.networks.model import Network, Scaling
 from daybook.networks.problem import CROSS_ENTROPY
 from daybook.networks.samples import TrainingSet
 
-_MOST_NEWTON_PASSES = 50
+_MOST_NEWTON_PASSES = 200
 
 # Newton's method ends when it expects to gain less than this on the loss summed over all rows. While one far
 # outlier dominates the curvature, the expected gain is no more than that row's own loss.
 _LEAST_SUMMED_GAIN = 1e-9
 
 
-def warm_start(samples: TrainingSet, scaling: Scaling, seed: int) -> Network:
-    """A seeded network whose output equals the linear model's score ``s``.
+def warm_start(samples: TrainingSet, scaling: Scaling, seed: int) -> tuple[Network, bool]:
+    """A seeded network whose output equals the linear model's score ``s``, and whether that model converged.
 
     Two units of each hidden layer carry ``relu(s)`` and ``relu(-s)``, whose difference is ``s``. The other
     units keep their seeded weights and gain a say as training goes on. A network that is too narrow for
@@ -33,19 +33,20 @@ def warm_start(samples: TrainingSet, scaling: Scaling, seed: int) -> Network:
     seeded = Network.seeded(architecture, seed)
     has_counterpart = architecture.sigmoid_output == (samples.problem.loss == CROSS_ENTROPY)
     if not has_counterpart or min(architecture.sizes[1:-1], default=2) < 2:
-        return seeded
+        return seeded, True
 
-    layers, score = [layer.copy() for layer in seeded.layers], _linear_model(samples, scaling)
+    layers = [layer.copy() for layer in seeded.layers]
+    score, converged = _linear_model(samples, scaling)
     for layer in layers[:-1]:
         layer[:2] = score, -score
         score = np.zeros(len(layer) + 1)
         score[1:3] = 1, -1
     layers[-1][0] = score
-    return Network(architecture, np.concatenate(layers, axis=None))
+    return Network(architecture, np.concatenate(layers, axis=None)), converged
 
 
-def _linear_model(samples: TrainingSet, scaling: Scaling) -> np.ndarray:
-    """Its bias and weights."""
+def _linear_model(samples: TrainingSet, scaling: Scaling) -> tuple[np.ndarray, bool]:
+    """Its bias and weights, and whether they were found before the passes ran out."""
     best = weights = np.zeros(samples.problem.architecture.width + 1)
     least_loss = math.inf
     for _ in range(_MOST_NEWTON_PASSES):
@@ -54,8 +55,10 @@ def _linear_model(samples: TrainingSet, scaling: Scaling) -> np.ndarray:
             weights = (weights + best) / 2
             continue
         best, least_loss = weights, loss
-        step = np.linalg.lstsq(curvature, gradient, rcond=None)[0]
+        # A direction of huge curvature is shrunk, or it would make all others look like rounding errors.
+        sizes = np.sqrt(np.maximum(curvature.diagonal(), 1.0))
+        step = np.linalg.lstsq(curvature / np.outer(sizes, sizes), gradient / sizes, rcond=None)[0] / sizes
         if gradient @ step * samples.rows_used < _LEAST_SUMMED_GAIN:
-            break
+            return best, True
         weights = best - step
-    return best
+    return best, False

@@ -58,6 +58,15 @@ def run_training_from_seed(rows: DataFrame, recipe: Recipe, seed: int, model_tab
     return result
 
 
+def train_and_score(
+    training_rows: DataFrame, rows: DataFrame, recipe: Recipe, seed: int, model_table: str, name: str = "prediction"
+) -> DataFrame:
+    """Score ``rows`` with a freshly trained and saved model. With nothing to train on, no earlier one stands in."""
+    if not run_training_from_seed(training_rows, recipe, seed, model_table).rows_used:
+        return rows.withColumn(name, F.lit(None).cast("double"))
+    return score(rows, recipe, model_table, name)
+
+
 def score(rows: DataFrame, recipe: Recipe, model_table: str, name: str = "prediction") -> DataFrame:
     """Add the saved model's output as column ``name``; null for incomplete inputs, or while there is no model."""
     network = load_model(rows.sparkSession, recipe, model_table)

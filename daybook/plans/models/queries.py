@@ -15,9 +15,11 @@ from daybook.functions.dates import in_range, in_year
 from daybook.functions.vectors import binarize
 from daybook.networks import Network, TrainingSet, evaluate, fit, levelled_off, with_prediction
 from daybook.networks.checkpoints import Checkpoints
+from daybook.networks.samples import mean_gradient
 from daybook.operators import synthetic
 from daybook.plans.delays.records import clean_delays
 from daybook.plans.models import jobs, reports
+from daybook.plans.models.generated import generated_samples, with_known_target
 from daybook.plans.models.recipes import (
     CONTROL,
     HIGH_DELAY,
@@ -179,8 +181,7 @@ CROSS_ENTROPIES_SQL = " UNION ALL ".join(
 def network_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The derivative of the saved revenue network's mean loss by each parameter; null without usable rows."""
     network = starting_network(spark, data_dir, REVENUE)
-    with TrainingSet(read_dataset(spark, data_dir, REVENUE.dataset), REVENUE.problem) as samples:
-        gradient = samples.loss_and_gradient(network)[1] if samples.rows_used else None
+    gradient = mean_gradient(read_dataset(spark, data_dir, REVENUE.dataset), REVENUE.problem, network)
     return REGRESSOR.tabulate(spark, "gradient", gradient)
 
 
@@ -224,13 +225,40 @@ def train_revenue_regressor(spark: SparkSession, data_dir: str, model_table: str
     return _loss_curve(spark, data_dir, REVENUE, model_table)
 
 
+def _known_target_curve(spark: SparkSession, data_dir: str, recipe: Recipe) -> DataFrame:
+    samples = with_known_target(read_dataset(spark, data_dir, recipe.dataset), "sample_id", recipe, MODEL_SEED)
+    start = Network.seeded(recipe.problem.architecture, MODEL_SEED)
+    return jobs.run_training(samples, recipe, start, _or_scratch(spark)).loss_curve(spark)
+
+
+def train_on_logistic_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loss curve of a fresh risk classifier on labels that follow the known linear rule."""
+    return _known_target_curve(spark, data_dir, RISK)
+
+
+def train_on_linear_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loss curve of a fresh revenue regressor on a target that follows a known linear rule."""
+    return _known_target_curve(spark, data_dir, REVENUE)
+
+
+def generate_and_train(
+    spark: SparkSession, data_dir: str, seed: int = DRAW_SEED, model_table: str | None = None
+) -> DataFrame:
+    """A random sample for each row of the ledger, with the output of the signal network once fitted to them."""
+    samples = generated_samples(read_dataset(spark, data_dir, "sales_ledger"), "row_id", SIGNAL, seed)
+    start = starting_network(spark, data_dir, SIGNAL)
+    trained = jobs.run_training(samples, SIGNAL, start, _or_scratch(spark, model_table)).network
+    scored = with_prediction(samples, trained, SIGNAL.problem.features)
+    return scored.select("row_id", "features", F.col(SIGNAL.problem.target).alias("random_target"), "prediction")
+
+
 def train_until_converged(spark: SparkSession, data_dir: str, model_table: str | None = None) -> DataFrame:
     """The loss curve of the revenue regressor up to the first epoch after the tenth that moves it by at most 0.5%."""
     rows, start = read_dataset(spark, data_dir, REVENUE.dataset), starting_network(spark, data_dir, REVENUE)
     converged, model_table = levelled_off(tolerance=0.005, after=10), _or_scratch(spark, model_table)
     result = jobs.run_training_until(rows, REVENUE, start, model_table, converged, most_epochs=100)
     is_last = F.col("epoch") == len(result.losses)
-    return result.loss_curve(spark).select("epoch", "loss", (is_last & converged(result.losses)).alias("converged"))
+    return result.loss_curve(spark).select("epoch", "loss", (is_last & result.converged).alias("converged"))
 
 
 def train_resume_after_stop(
@@ -264,8 +292,8 @@ def _train_and_score(
     spark: SparkSession, data_dir: str, recipe: Recipe, model_table: str | None, name: str
 ) -> DataFrame:
     rows, model_table = read_dataset(spark, data_dir, recipe.dataset), _or_scratch(spark, model_table)
-    jobs.run_training_from_seed(rows, recipe, MODEL_SEED, model_table)
-    return jobs.score(rows, recipe, model_table, name).withColumn("trained_on", recipe.problem.is_usable)
+    scored = jobs.train_and_score(rows, rows, recipe, MODEL_SEED, model_table, name)
+    return scored.withColumn("trained_on", recipe.problem.is_usable)
 
 
 def risk_train_and_score(spark: SparkSession, data_dir: str, model_table: str | None = None) -> DataFrame:
@@ -289,7 +317,7 @@ def high_delay_forecast(spark: SparkSession, data_dir: str, model_table: str | N
 def high_delay_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly quality of the forecast in the report year, from a classifier that saw only earlier readings."""
     readings, day = read_dataset(spark, data_dir, HIGH_DELAY.dataset), F.col("service_date")
-    earlier, model_table = in_range(day, date.min, date(REPORT_YEAR, 1, 1)), _or_scratch(spark)
-    jobs.run_training_from_seed(readings.where(earlier), HIGH_DELAY, MODEL_SEED, model_table)
-    scored = jobs.score(readings.where(in_year(day, REPORT_YEAR)), HIGH_DELAY, model_table, "probability")
+    earlier = readings.where(in_range(day, date.min, date(REPORT_YEAR, 1, 1)))
+    of_year = readings.where(in_year(day, REPORT_YEAR))
+    scored = jobs.train_and_score(earlier, of_year, HIGH_DELAY, MODEL_SEED, _or_scratch(spark), "probability")
     return reports.monthly_forecast_quality(scored)
