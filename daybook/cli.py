@@ -9,21 +9,25 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.functions.csv_fields import COMMON_MARKERS
 from daybook.functions.dates import DAY_FIRST, ISO
 from daybook.networks import Network
 from daybook.networks.checkpoints import Checkpoints
 from daybook.operators.profiling import profile
 from daybook.plans.catalogue import ready_made_queries
-from daybook.plans.delays.jobs import run_delay_job
+from daybook.plans.delays import jobs as delays
 from daybook.plans.delays.records import clean_delays, delay_table, merge_corrections
-from daybook.plans.incidents.jobs import run_incident_job
+from daybook.plans.deliveries import untyped
+from daybook.plans.incidents import jobs as incidents
 from daybook.plans.models import jobs as models
 from daybook.plans.models import recipes
 from daybook.plans.models.generated import generated_samples
+from daybook.plans.sales import backfill
 from daybook.plans.sales import jobs as sales
 from daybook.session import build_session
 from daybook.sources import csv_lines, layouts
-from daybook.sources.csv_files import scan_csv
+from daybook.sources.csv_files import read_csv, scan_untyped
+from daybook.sources.datasets import BATCH_BYTES
 from daybook.streaming import Schedule
 from daybook.streaming.catalogue import DATASETS, start_stream
 from daybook.streaming.files import ingest_delay_files, ingested_files
@@ -51,12 +55,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _incidents(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean and load a delivery of incidents, report a year and export its top systems."""
-    return run_incident_job(spark, **_delivery(args), export_dir=args.export_dir).stacked()
+    return incidents.run_incident_job(spark, **_delivery(args), export_dir=args.export_dir).stacked()
 
 
 def _delays(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean and load a delivery of delays, report a year and export its top corridors."""
-    return run_delay_job(spark, **_delivery(args), export_dir=args.export_dir).stacked()
+    return delays.run_delay_job(spark, **_delivery(args), export_dir=args.export_dir).stacked()
 
 
 def _correct(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -72,14 +76,39 @@ def _sales(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _sales_and_training(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run the strict sales job, then train the signal network, and summarise each stage."""
-    samples, start = spark.read.parquet(args.samples), _starting_network(spark, args, recipes.SIGNAL_FLAG)
-    training = {"samples": samples, "start": start, "model_table": args.model_table}
-    return sales.run_all_stages(spark, **_delivery(args), export_dir=args.export_dir, **training).summary
+    samples = spark.read.parquet(args.samples)
+    return sales.run_all_stages(spark, **_all_stages(spark, args, recipes.SIGNAL_FLAG), samples=samples).summary
+
+
+def _delays_and_training(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run the delay job, then train the high-delay classifier, and summarise each stage."""
+    samples = spark.read.parquet(args.samples)
+    return delays.run_all_stages(spark, **_all_stages(spark, args, recipes.HIGH_DELAY), samples=samples).summary
+
+
+def _incidents_and_training(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run the incident job, then train the control classifier on generated samples, and summarise each stage."""
+    return incidents.run_all_stages(spark, **_all_stages(spark, args, recipes.CONTROL), seed=args.seed).summary
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store a ledger's well-dated sales, then those whose odd date can be read, and quarantine the rest."""
+    ledger = read_csv(spark, args.input, layouts.SALES, **_csv_options(args))
+    table, quarantine = (backfill.ledger_table(spark, name) for name in (args.table, args.quarantine))
+    backfill.store_strictly_dated(ledger, table)
+    backfill.backfill_dates(ledger, table, quarantine)
+    return backfill.backfilled_rows(table, quarantine)
+
+
+def _load_untyped(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load each folder of a delivery into a typed table without a schema, and describe the stored columns."""
+    load = untyped.load_folders(csv_lines.read_lines(spark, args.input), args.database)
+    return untyped.stored_columns(spark, load.tables)
 
 
 def _profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the shape, column types, missing values and means of any headed CSV."""
-    return profile(scan_csv(spark, args.input).drop("row_id"))
+    return profile(scan_untyped(spark, args.input, **_csv_options(args)))
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -91,14 +120,16 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Append the delay files that have landed in a folder to a table, and quarantine what is unreadable."""
     schedule = Schedule(args.checkpoint_dir, args.every)
-    ingest_delay_files(spark, args.input, args.table, args.quarantine, schedule).awaitTermination()
+    tables = args.table, args.quarantine
+    ingest_delay_files(spark, args.input, *tables, schedule, maxBytesPerTrigger=args.batch_bytes).awaitTermination()
     return ingested_files(spark, args.table)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep a table current from the Parquet files that land in a folder."""
     schedule = Schedule(args.checkpoint_dir, args.every)
-    start_stream(spark, args.name, args.input, args.table, schedule, args.year, args.model_table).awaitTermination()
+    settings = args.year, args.model_table, args.batch_bytes
+    start_stream(spark, args.name, args.input, args.table, schedule, *settings).awaitTermination()
     return Table(spark, args.table).read()
 
 
@@ -135,13 +166,18 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _delivery(args: argparse.Namespace) -> dict:
     """The arguments that all loading jobs share."""
-    return {
-        "input_path": args.input,
-        "table": args.table,
-        "year": args.year,
-        "date_format": args.date_format,
-        "multiline": not args.single_line,
-    }
+    targets = {"table": args.table, "year": args.year}
+    return {"input_path": args.input, **targets, "date_format": args.date_format, **_csv_options(args)}
+
+
+def _csv_options(args: argparse.Namespace) -> dict:
+    return {"multiline": not args.single_line, "markers": args.missing}
+
+
+def _all_stages(spark: SparkSession, args: argparse.Namespace, recipe: recipes.Recipe) -> dict:
+    """The arguments that all jobs with a training share."""
+    training = {"start": _starting_network(spark, args, recipe), "model_table": args.model_table}
+    return {**_delivery(args), "export_dir": args.export_dir, **training}
 
 
 def _starting_network(spark: SparkSession, args: argparse.Namespace, recipe: recipes.Recipe) -> Network:
@@ -184,23 +220,42 @@ def _add_loading(add: AddCommand) -> None:
         sub = add(name, command, "CSV file, folder or glob")
         sub.add_argument("--table", required=True, help="table or database.table to load")
         sub.add_argument("--year", required=True, type=int, help="year to report")
-        sub.add_argument("--date-format", default=date_format, help="pattern or 'infer' (default: %(default)s)")
-        sub.add_argument("--single-line", action="store_true", help="no field holds a line break; faster on huge files")
+        formats = "pattern, 'infer' or 'infer-with-time' (default: %(default)s)"
+        sub.add_argument("--date-format", default=date_format, help=formats)
+        _add_csv_options(sub)
         return sub
 
-    incidents, delays = add_job("incidents", _incidents, DAY_FIRST), add_job("delays", _delays, ISO)
+    reporting = add_job("incidents", _incidents, DAY_FIRST), add_job("delays", _delays, ISO)
     add_job("sales", _sales, DAY_FIRST).add_argument("--rule", required=True, choices=sales.BY_RULE)
-    all_stages = add_job("sales-and-training", _sales_and_training, DAY_FIRST)
-    all_stages.add_argument("--samples", required=True, help="Parquet table with features and outcome_flag")
-    _add_training_options(all_stages)
-    for sub in incidents, delays, all_stages:
+    on_generated = add_job("incidents-and-training", _incidents_and_training, DAY_FIRST)
+    on_samples = (
+        add_job("delays-and-training", _delays_and_training, ISO),
+        add_job("sales-and-training", _sales_and_training, DAY_FIRST),
+    )
+    for sub in on_samples:
+        sub.add_argument("--samples", required=True, help="Parquet table to train on")
+    for sub in on_generated, *on_samples:
+        _add_training_options(sub)
+    for sub in *reporting, on_generated, *on_samples:
         sub.add_argument("--export-dir", required=True, help="folder for the CSV export")
 
+    dating = add("backfill", _backfill, "CSV file, folder or glob")
+    dating.add_argument("--table", required=True, help="table for the dated sales of this ledger")
+    dating.add_argument("--quarantine", required=True, help="table for the sales that stay undated")
+    _add_csv_options(dating)
+
+    folders = add("load-untyped", _load_untyped, "delivery folder")
+    folders.add_argument("--database", required=True, help="database for one table per subfolder")
     add("correct", _correct, "Parquet table of messages").add_argument("--table", required=True, help="the delay table")
 
 
+def _add_csv_options(sub: argparse.ArgumentParser) -> None:
+    sub.add_argument("--single-line", action="store_true", help="every line is a record, so stray quotes are text")
+    sub.add_argument("--missing", nargs="*", default=COMMON_MARKERS, metavar="TEXT", help="cells that mean no value")
+
+
 def _add_reading(add: AddCommand) -> None:
-    add("profile", _profile, "CSV file, folder or glob")
+    _add_csv_options(add("profile", _profile, "CSV file, folder or glob"))
     add("check", _check, "delivery folder").add_argument("--columns", action="store_true", help="infer types instead")
 
     ask = add("ask", _ask, "SQL text")
@@ -220,6 +275,7 @@ def _add_streaming(add: AddCommand) -> None:
         sub.add_argument("--table", required=True, help="table to keep current")
         sub.add_argument("--checkpoint-dir", required=True, help="shared folder for the stream's progress")
         sub.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+        sub.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="most bytes of files in a batch")
     ingest.add_argument("--quarantine", required=True, help="table for the rejected lines")
     stream.add_argument("name", choices=DATASETS, help="what the table holds")
     stream.add_argument("--year", type=int, help="year of the top corridors")

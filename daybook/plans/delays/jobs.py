@@ -9,11 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import ISO, month_label
+from daybook.networks import Network
 from daybook.operators.totals import grand_total, group_totals, monthly_calendar
 from daybook.plans.delays.records import LOG_ORDER, date_delays, delay_table, from_log, tidy_delays
 from daybook.plans.delays.reports import gap_audit, most_delayed
-from daybook.plans.reporting import Overview, categories, figures, monthly_digest, overview, section, stack
-from daybook.scratch import checkpoint, stage
+from daybook.plans.models.jobs import run_training
+from daybook.plans.models.recipes import HIGH_DELAY
+from daybook.plans.reporting import (
+    FullRun,
+    Overview,
+    categories,
+    figures,
+    monthly_digest,
+    overview,
+    section,
+    stack,
+    stage_summary,
+)
+from daybook.scratch import checkpoint, stage_measuring
 from daybook.session import side_by_side
 from daybook.sources import layouts
 from daybook.sources.csv_files import export_csv, scan_csv
@@ -68,13 +81,14 @@ def run_delay_job(
     The top corridors are exported to ``export_dir`` with the header ``Corridor,Total_Minutes``. Running the
     job again inserts nothing. ``csv_options`` go to ``scan_csv``.
     """
-    delivery = stage(date_delays(scan_csv(spark, input_path, layouts.DELAYS, **csv_options), date_format))
+    dated = date_delays(scan_csv(spark, input_path, layouts.DELAYS, **csv_options), date_format)
+    delivery, read = stage_measuring(dated, rows=F.count("*"))
     cleaned, delays = tidy_delays(delivery), delay_table(spark, table)
 
     def inspect() -> tuple[Overview, dict[str, tuple[int, int]]]:
         missing = {name: (before, after) for name, before, after in gap_audit(delivery).collect()}
         log.info("missing values before and after filling: %s", missing)
-        return overview(delivery, "delay_day"), missing
+        return overview(delivery, "delay_day", read["rows"]), missing
 
     def total() -> tuple[DataFrame, DataFrame, DataFrame]:
         digest = monthly_digest(cleaned, "delay_day", "delay_type", "minutes_delayed")
@@ -91,3 +105,31 @@ def run_delay_job(
     (first_look, missing), (types, by_type, by_month), (load, top) = side_by_side(spark, inspect, total, store)
     year_total = grand_total(delays.read_year(year), "minutes_delayed")
     return DelayReport(year, first_look, missing, load, types, by_type, by_month, year_total, top)
+
+
+def run_all_stages(
+    spark: SparkSession,
+    input_path: str,
+    table: str,
+    year: int,
+    export_dir: str,
+    samples: DataFrame,
+    start: Network,
+    model_table: str,
+    date_format: str = ISO,
+    **csv_options,
+) -> FullRun[DelayReport]:
+    """Run the delay job, then train the high-delay classifier on the corridor readings in ``samples``.
+
+    The summary has an ``amount`` for each measure. The measures of the export are its corridors.
+    """
+    report = run_delay_job(spark, input_path, table, year, export_dir, date_format, **csv_options)
+    training = run_training(samples, HIGH_DELAY, start, model_table)
+    measures = [
+        ("analysis", "rows_read", report.overview.row_count),
+        ("analysis", "total_minutes", grand_total(report.by_type, "total").first().total),
+        ("database", "rows_inserted", report.load.rows_inserted),
+        ("database", "year_minutes", report.year_total.first().total),
+        *(("export", top.corridor, top.total_minutes) for top in report.top_corridors.collect()),
+    ]
+    return FullRun(report, training, stage_summary(spark, measures, training))

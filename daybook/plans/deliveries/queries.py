@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.functions.csv_fields import COMMON_MARKERS
 from daybook.functions.dates import DAY_FIRST, month_start, parse_day
 from daybook.operators.dating import infer_date_format
 from daybook.operators.profiling import profile
 from daybook.plans import sql
+from daybook.plans.deliveries import untyped
 from daybook.plans.reporting import stack
-from daybook.scratch import scratch_folder
+from daybook.scratch import scratch_database, scratch_folder
 from daybook.sources import csv_lines, layouts
 from daybook.sources.csv_files import export_csv, read_export
 from daybook.sources.datasets import read_dataset
@@ -56,10 +58,10 @@ def _float_sql(text: str) -> str:
 
 
 def csv_scan_incidents(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """The typed rows of the incident files. What cannot be read is added, with its reason, to a quarantine."""
+    """The typed rows of the incident files. What cannot be read is added once, with its reason, to a quarantine."""
     lines = csv_lines.in_folder(read_dataset(spark, data_dir, "csv_lines"), "incidents")
     scan = csv_lines.scan_lines(lines, layouts.INCIDENTS)
-    scan.rejected.write.parquet(quarantine_dir or f"{scratch_folder(spark)}/quarantine", mode="append")
+    csv_lines.quarantine(scan.rejected, quarantine_dir or f"{scratch_folder(spark)}/quarantine")
     return scan.accepted
 
 
@@ -124,6 +126,30 @@ SELECT file_name, column_no, column_name,
 FROM all_cells GROUP BY 1, 2, 3"""
 
 
+def csv_load_untyped(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Load each folder of deliveries into a typed table without a schema, and describe the stored columns."""
+    load = untyped.load_folders(read_dataset(spark, data_dir, "csv_lines"), database or scratch_database(spark))
+    return untyped.stored_columns(spark, load.tables)
+
+
+UNTYPED_COLUMNS_SQL = f"""
+WITH lines AS (
+    SELECT *, regexp_extract(file_name, '^([^/]*)/', 1) AS folder,
+           count(*) FILTER (accepted) OVER (PARTITION BY folder) AS rows_stored
+    FROM ({SPLIT_LINES_SQL})),
+named AS (SELECT *, unnest(list_distinct(names)) AS column_name FROM lines),
+all_cells AS (
+    SELECT *, fields[list_position(names, column_name)] AS field,
+           if(accepted AND field NOT IN {("", *COMMON_MARKERS)}, field, NULL) AS cell,
+           CASE WHEN regexp_full_match(cell, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                THEN {sql.finite("try_cast(cell AS DOUBLE)")} END AS number
+    FROM named)
+SELECT folder, column_name, if(count(cell) > 0 AND count(cell) = count(number), 'number', 'text') AS column_type,
+       rows_stored, rows_stored - count(cell) AS missing_count,
+       if(column_type = 'number', sum(number), NULL) AS value_sum
+FROM all_cells GROUP BY folder, column_name, rows_stored"""
+
+
 def csv_export_round_trip(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
     """The ledger as it reads back from its CSV export, which replaces any earlier one in ``export_dir``."""
     ledger = read_dataset(spark, data_dir, "sales_ledger")

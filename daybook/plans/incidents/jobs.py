@@ -8,13 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import DAY_FIRST, month_label
+from daybook.networks import Network
 from daybook.operators.totals import grand_total, monthly_calendar, ranked_totals, top_totals
 from daybook.plans.incidents.records import incident_table, tidy_incidents
-from daybook.plans.reporting import Overview, categories, monthly_digest, overview, section, stack
-from daybook.scratch import checkpoint
+from daybook.plans.models.generated import generated_samples
+from daybook.plans.models.jobs import run_training
+from daybook.plans.models.recipes import CONTROL
+from daybook.plans.reporting import FullRun, Overview, categories, figures, monthly_digest, overview, section, stack
+from daybook.scratch import checkpoint, stage_measuring
 from daybook.session import side_by_side
 from daybook.sources import layouts
-from daybook.sources.csv_files import export_csv, read_csv
+from daybook.sources.csv_files import export_csv, scan_csv
 from daybook.tables import Load
 
 TOP_SYSTEMS = 3
@@ -22,12 +26,13 @@ TOP_SYSTEMS = 3
 
 @dataclass(frozen=True)
 class IncidentReport:
-    """``types``, ``by_type`` and ``by_month`` describe the delivery, repeats included.
+    """``types``, ``by_type`` and ``by_month`` describe the ``delivery``, repeats included.
 
     ``year_total`` and ``top_systems`` describe the stored table, which holds each key once.
     """
 
     year: int
+    delivery: DataFrame
     overview: Overview
     load: Load
     types: DataFrame
@@ -63,7 +68,7 @@ def run_incident_job(
     adds only the rows without a system. ``csv_options`` go to ``scan_csv``.
     """
     layout = (*layouts.INCIDENTS, layouts.Field("Date", "incident_day", "date", date_format))
-    delivery = read_csv(spark, input_path, layout, **csv_options)
+    delivery, read = stage_measuring(scan_csv(spark, input_path, layout, **csv_options), rows=F.count("*"))
     cleaned, incidents = tidy_incidents(delivery), incident_table(spark, table)
 
     def total() -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -79,7 +84,38 @@ def run_incident_job(
         return load, top
 
     first_look, (types, by_type, by_month), (load, top_systems) = side_by_side(
-        spark, lambda: overview(delivery, "incident_day"), total, store
+        spark, lambda: overview(delivery, "incident_day", read["rows"]), total, store
     )
     year_total = grand_total(incidents.read_year(year), "incident_count")
-    return IncidentReport(year, first_look, load, types, by_type, by_month, year_total, top_systems)
+    return IncidentReport(year, delivery, first_look, load, types, by_type, by_month, year_total, top_systems)
+
+
+def run_all_stages(
+    spark: SparkSession,
+    input_path: str,
+    table: str,
+    year: int,
+    export_dir: str,
+    start: Network,
+    model_table: str,
+    seed: int = 0,
+    date_format: str = DAY_FIRST,
+    **csv_options,
+) -> FullRun[IncidentReport]:
+    """Run the incident job, then train the control classifier on one generated sample per delivered row.
+
+    The samples' labels are chance, so the loss shows what a model with nothing to learn achieves. The summary has
+    an ``amount`` for each measure, the ``system_name`` of each exported place and the ``loss`` of the training.
+    """
+    report = run_incident_job(spark, input_path, table, year, export_dir, date_format, **csv_options)
+    training = run_training(generated_samples(report.delivery, "row_id", CONTROL, seed), CONTROL, start, model_table)
+    measures = [
+        ("analysis", "rows_read", None, report.overview.row_count, None),
+        ("analysis", "rows_kept", None, report.load.rows_offered, None),
+        ("database", "rows_stored", None, incident_table(spark, table).rows_stored(), None),
+        ("database", "year_total", None, report.year_total.first().total, None),
+        *(("export", f"place_{top.place}", top.system_name, top.total, None) for top in report.top_systems.collect()),
+        ("training", "rows_used", None, training.rows_used, training.final_loss),
+    ]
+    columns = "stage string, measure string, system_name string, amount bigint, loss double"
+    return FullRun(report, training, figures(spark, columns, measures))

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -14,13 +15,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from daybook.functions.dates import month_start
+from daybook.networks import Fit
 from daybook.operators.profiling import distinct_in_order
 from daybook.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 5
-_LOGGED_CATEGORIES = 50
+_CATEGORIES_PER_LINE = 50
 
 
 @dataclass(frozen=True)
@@ -33,6 +35,15 @@ class Overview:
     date_type: str
 
 
+@dataclass(frozen=True)
+class FullRun[Report]:
+    """A job's ``report``, the ``training`` that followed it, and a ``summary`` by ``stage`` and ``measure``."""
+
+    report: Report
+    training: Fit
+    summary: DataFrame
+
+
 def preview(rows: DataFrame) -> list[Row]:
     """Log and return the first rows in input order."""
     first = rows.orderBy("row_id").take(PREVIEW_ROWS)
@@ -40,10 +51,10 @@ def preview(rows: DataFrame) -> list[Row]:
     return first
 
 
-def overview(dated: DataFrame, day: str) -> Overview:
+def overview(dated: DataFrame, day: str, row_count: int) -> Overview:
     """Log and return the overview of a delivery to which the parsed ``day`` was added."""
     columns = dated.drop("row_id", day).columns
-    result = Overview(preview(dated), dated.count(), len(columns), dated.schema[day].dataType.simpleString())
+    result = Overview(preview(dated), row_count, len(columns), dated.schema[day].dataType.simpleString())
     log.info("%d rows x %d columns; dates are of type %s", result.row_count, result.column_count, result.date_type)
     return result
 
@@ -58,11 +69,11 @@ def monthly_digest(cleaned: DataFrame, day: str, category: str, measure: str) ->
 
 
 def categories(rows: DataFrame, category: str) -> DataFrame:
-    """All distinct categories in order of appearance. The log names the first of them."""
+    """All distinct categories in order of appearance. If the log takes them, they are streamed to it in full."""
     seen = distinct_in_order(rows, category)
-    names = [row[category] for row in seen.orderBy("place").take(_LOGGED_CATEGORIES + 1)]
-    more = " and more" if len(names) > _LOGGED_CATEGORIES else ""
-    log.info("distinct values of %s: %s%s", category, names[:_LOGGED_CATEGORIES], more)
+    if log.isEnabledFor(logging.INFO):
+        for some in batched(seen.orderBy("place").toLocalIterator(), _CATEGORIES_PER_LINE):
+            log.info("distinct values of %s: %s", category, [row[category] for row in some])
     return seen
 
 
@@ -85,3 +96,10 @@ def figures(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFra
     schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.fieldNames(), row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def stage_summary(spark: SparkSession, measures: Iterable[tuple], training: Fit) -> DataFrame:
+    """``stage``, ``measure`` and ``amount`` for the ``measures`` of a job and for the training after it."""
+    trained = [("training", "rows_used", training.rows_used), ("training", "final_loss", training.final_loss)]
+    rows = ((stage, name, None if amount is None else float(amount)) for stage, name, amount in [*measures, *trained])
+    return figures(spark, "stage string, measure string, amount double", rows)

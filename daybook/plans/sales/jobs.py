@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import DAY_FIRST, in_year, month_label, month_start
-from daybook.functions.numbers import truncate
-from daybook.networks import Fit, Network
+from daybook.functions.numbers import exact_sum, truncate
+from daybook.networks import Network
+from daybook.operators.cleaning import present
 from daybook.operators.totals import grand_total, group_totals, monthly_resample, monthly_totals, ranked_totals
 from daybook.plans.models.jobs import run_training
 from daybook.plans.models.recipes import SIGNAL_FLAG
-from daybook.plans.reporting import figures, preview, section, stack
+from daybook.plans.reporting import FullRun, preview, section, stack, stage_summary
 from daybook.plans.sales import records
-from daybook.scratch import stage
+from daybook.scratch import checkpoint, stage_measuring
 from daybook.session import side_by_side
 from daybook.sources import layouts
 from daybook.sources.csv_files import export_csv, no_rows, scan_csv, scan_csv_if_present
@@ -73,8 +74,9 @@ def run_imputed_job(
     spark: SparkSession, input_path: str, table: str, year: int, date_format: str = DAY_FIRST, **csv_options
 ) -> SalesReport:
     """Fill prices with their mean and store one row per day and product. A second run changes nothing."""
-    delivery = stage(records.date_sales(scan_csv(spark, input_path, layouts.SALES, **csv_options), date_format))
-    repaired = records.repair_with_mean(delivery)
+    dated = records.date_sales(scan_csv(spark, input_path, layouts.SALES, **csv_options), date_format)
+    delivery, read = stage_measuring(dated, mean_price=F.avg(present(dated, "price")))
+    repaired = records.repair_with_price(delivery, read["mean_price"])
     sales = records.keyed_sales_table(spark, table)
     load = sales.append(records.in_whole_units(repaired))
     stored = sales.read_year(year)
@@ -109,9 +111,9 @@ def run_append_job(
 
 
 def replace_sales(sales: SnapshotTable, input_path: str, date_format: str = DAY_FIRST, **csv_options) -> Intake:
-    """Replace the stored sales by the dated rows of a delivery, in one pass over it.
+    """Replace the stored sales by the dated rows of a delivery, without staging it.
 
-    A delivery that is missing, empty or without a valid date leaves the table as it is.
+    A delivery that is missing, empty or without a valid date leaves the table as it is, and a torn one is refused.
     """
     ledger, found = scan_csv_if_present(sales.spark, input_path, _dated_layout(date_format), **csv_options)
     if not found:
@@ -130,6 +132,9 @@ def run_strict_job(
     sales = SnapshotTable(spark, table)
     intake = replace_sales(sales, input_path, date_format, **csv_options)
     stored = sales.read() if intake.rows_written else no_rows(spark, _dated_layout(date_format))
+    # One pass over the table serves all four reports.
+    sums = exact_sum(F.col("quantity")).alias("quantity"), F.sum("total").alias("total")
+    stored = checkpoint(stored.groupBy("product", month_start(F.col("sale_day")).alias("sale_day")).agg(*sums))
     of_year = stored.where(in_year(F.col("sale_day"), year))
     year_sales = grand_total(of_year, "total")
     all_products, year_products = side_by_side(
@@ -148,15 +153,6 @@ def run_strict_job(
 BY_RULE = {"imputed": run_imputed_job, "strict": run_strict_job, "append": run_append_job}
 
 
-@dataclass(frozen=True)
-class FullRun:
-    """The outcome of all three stages, and a ``summary`` of them as ``stage``, ``measure`` and ``amount``."""
-
-    report: SalesReport
-    training: Fit
-    summary: DataFrame
-
-
 def run_all_stages(
     spark: SparkSession,
     input_path: str,
@@ -168,7 +164,7 @@ def run_all_stages(
     model_table: str,
     date_format: str = DAY_FIRST,
     **csv_options,
-) -> FullRun:
+) -> FullRun[SalesReport]:
     """Analyse and store the ledger by the strict rule, then train the signal network on ``samples``.
 
     The stacked reports are exported to ``export_dir``. Training does not depend on the ledger, so it runs
@@ -181,12 +177,10 @@ def run_all_stages(
     ]
     if report.intake.rows_written:
         export_csv(report.stacked(), export_dir)
-        measures.append(("database", "rows_stored", SnapshotTable(spark, table).count()))
+        measures.append(("database", "rows_stored", report.intake.rows_written))
         measures.append(("database", "year_sales", report.year_sales.first().total))
     training = run_training(samples, SIGNAL_FLAG, start, model_table)
-    measures.append(("training", "rows_used", training.rows_used))
-    measures.append(("training", "final_loss", training.final_loss))
-    return FullRun(report, training, figures(spark, "stage string, measure string, amount double", measures))
+    return FullRun(report, training, stage_summary(spark, measures, training))
 
 
 def _dated_layout(date_format: str) -> layouts.Layout:

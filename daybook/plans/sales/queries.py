@@ -11,7 +11,7 @@ from daybook.functions.dates import day_text, month_start
 from daybook.operators.sketches import frequent_values
 from daybook.plans import sql
 from daybook.plans.reporting import figures
-from daybook.plans.sales import records, reports
+from daybook.plans.sales import backfill, records, reports
 from daybook.scratch import scratch_database
 from daybook.sources.datasets import read_dataset
 from daybook.tables import SnapshotTable
@@ -208,6 +208,33 @@ SELECT * FROM ({STRICT_SQL})
 QUALIFY row_number() OVER (PARTITION BY sale_day, product, quantity, price ORDER BY row_id) = 1"""
 
 
+def sales_date_backfill(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """The sales that a strict load drops, as a backfill has stored them with their day or set them aside."""
+    ledger, database = _ledger(spark, data_dir), database or scratch_database(spark)
+    table, quarantine = (backfill.ledger_table(spark, f"{database}.{name}") for name in ("sales", "undated_sales"))
+    backfill.store_strictly_dated(ledger, table)
+    backfill.backfill_dates(ledger, table, quarantine)
+    return backfill.backfilled_rows(table, quarantine)
+
+
+BACKFILLED_SALES_SQL = f"""
+WITH odd AS (
+    SELECT row_id, repaired.product, repaired.total, {sql.trimmed("sale_date")} AS written,
+           regexp_extract(written, '[ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?$') AS clock,
+           left(written, length(written) - length(clock)) AS rest
+    FROM ({ZERO_FILLED_SQL}) AS repaired JOIN sales_ledger USING (row_id) WHERE sale_day IS NULL),
+tried AS (
+    SELECT *, {sql.iso_day("rest")} AS iso, {sql.day_first("rest")} AS day_first,
+           coalesce(iso, day_first, {sql.month_first("rest")}) AS sale_day
+    FROM odd)
+SELECT row_id, sale_day IS NOT NULL AS recovered,
+       CASE sale_day WHEN iso THEN 'yyyy-MM-dd' WHEN day_first THEN 'd/M/yyyy' WHEN sale_day THEN 'M/d/yyyy'
+       END AS date_pattern,
+       sale_day, sale_day::VARCHAR || ' ' || if(clock = '', '00:00', clock[2:])::TIME::VARCHAR AS sold_at,
+       product, total
+FROM tried"""
+
+
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """How large a keyed load would be: estimated distinct products and keys, per month and overall."""
     return reports.load_size_estimates(records.date_sales(_ledger(spark, data_dir)))

@@ -41,15 +41,21 @@ def name_products(sales: DataFrame) -> DataFrame:
     return fill_missing(sales, {"product": UNKNOWN_PRODUCT})
 
 
+def repair_with_price(sales: DataFrame, price: Column | float | None) -> DataFrame:
+    """Fill missing products and quantities, fill missing prices with ``price``, and recompute the totals."""
+    filled = fill_missing(sales, {"product": UNKNOWN_PRODUCT, "quantity": 0.0, "price": price})
+    return filled.withColumn("total", F.col("quantity") * F.col("price"))
+
+
 def repair_with_mean(sales: DataFrame) -> DataFrame:
     """Fill missing prices with the mean over all rows, and mark them in ``price_imputed``."""
     marked = sales.withColumn("price_imputed", present(sales, "price").isNull())
-    return _repair(marked, column_mean(sales, "price"))
+    return repair_with_price(marked, column_mean(sales, "price"))
 
 
 def repair_with_zero(sales: DataFrame) -> DataFrame:
     """Fill missing prices with 0."""
-    return _repair(sales, 0.0)
+    return repair_with_price(sales, 0.0)
 
 
 def clean_strict(dated: DataFrame) -> DataFrame:
@@ -77,8 +83,3 @@ def keyless_sales_table(spark: SparkSession, name: str) -> AppendTable:
 def remove_repeats(table: SnapshotTable) -> int:
     """Replace stored sales by the first of each day, product, quantity and price; return how many remain."""
     return table.replace(first_per_key(table.read(), [*KEY, "quantity", "price"]))
-
-
-def _repair(sales: DataFrame, price: Column | float) -> DataFrame:
-    filled = fill_missing(sales, {"product": UNKNOWN_PRODUCT, "quantity": 0.0, "price": price})
-    return filled.withColumn("total", F.col("quantity") * F.col("price"))

@@ -1,5 +1,6 @@
 """The jobs from CSV to table and export, on made-up files small enough to work out by hand."""
 
+import logging
 from datetime import date
 from pathlib import Path
 
@@ -153,6 +154,32 @@ def test_a_useless_delivery_leaves_the_strict_table_alone(spark, database, deliv
     assert rows_of(spark.table(table), "sale_day")[-1] == (date(2024, 1, 1),)
 
 
+def test_a_torn_delivery_does_not_replace_a_good_table(spark, database, deliver):
+    sales.run_strict_job(spark, deliver(SALES), f"{database}.t", 2023)
+    with pytest.raises(ValueError, match="line 3"):
+        sales.run_strict_job(spark, deliver(SALES.replace("Tea,1,", '"Tea,1,')), f"{database}.t", 2023)
+    assert spark.table(f"{database}.t").count() == 4
+
+
+@pytest.mark.parametrize("split_bytes", ["90b", "1m"])
+@pytest.mark.parametrize("rule", ["strict", "append"])
+def test_tenths_add_up_to_a_whole_however_they_are_split(spark, database, deliver, configure, rule, split_bytes):
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    tenths = [f"1/{1 + n % 3}/2023,Jam,0.1,1," for n in range(10)]
+    ledger = "\n".join([SALES.splitlines()[0], *tenths, "1/1/2023,Tea,1.0,1,", "1/1/2023,Sand,1e300,0,"])
+
+    report = by_report(sales.BY_RULE[rule](spark, deliver(ledger), f"{database}.t", 2023))
+
+    assert report["year_products"] == [("Sand", 1e300), ("Jam", 1), ("Tea", 1)]
+
+
+def test_all_distinct_types_are_logged(spark, database, deliver, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "daybook")
+    log = "\n".join([INCIDENTS.splitlines()[0], *(f"1/1/2025,web,T{n},1" for n in range(120))])
+    run_incident_job(spark, deliver(log), f"{database}.t", 2025, str(tmp_path / "top"))
+    assert all(f"'T{n}'" in caplog.text for n in range(120))
+
+
 @pytest.mark.parametrize("delivered", [True, False])
 def test_the_full_run_trains_whether_or_not_there_is_a_ledger(spark, database, deliver, tmp_path, odd_dir, delivered):
     path = deliver(SALES) if delivered else str(tmp_path / "absent.csv")

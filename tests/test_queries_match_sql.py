@@ -14,6 +14,7 @@ SQL_OF = {
     deliveries.csv_scan_sales_dates: deliveries.SCANNED_SALES_SQL,
     deliveries.csv_infer_schema: deliveries.INFERRED_SCHEMAS_SQL,
     deliveries.csv_validate_files: deliveries.VALIDATED_FILES_SQL,
+    deliveries.csv_load_untyped: deliveries.UNTYPED_COLUMNS_SQL,
     deliveries.csv_export_round_trip: deliveries.EXPORTED_LEDGER_SQL,
     deliveries.table_profile: deliveries.TABLE_PROFILE_SQL,
     deliveries.parse_dates_inferred: deliveries.INFERRED_DAYS_SQL,
@@ -40,6 +41,7 @@ SQL_OF = {
     sales.sales_keyed_load: sales.KEYED_SALES_SQL,
     sales.sales_append_load: sales.SALES_APPEND_LOAD_SQL,
     sales.sales_replace_unique: sales.UNIQUE_SALES_SQL,
+    sales.sales_date_backfill: sales.BACKFILLED_SALES_SQL,
     delays.delay_clean: delays.CLEANED_LOG_SQL,
     delays.delay_missing_audit: delays.DELAY_MISSING_AUDIT_SQL,
     delays.corridor_monthly_totals: delays.CORRIDOR_MONTHLY_TOTALS_SQL,
