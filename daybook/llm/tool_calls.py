@@ -12,6 +12,7 @@ import heapq
 import json
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,7 @@ CALLS_TYPE = "array<struct<id: string, name: string, arguments: string, depends_
 TURNS_PER_PART = 1024
 
 _LAST_TURN = 2**63 - 1
+_WITHOUT_NULLS = {"ignoreNullFields": "true"}
 _EXCHANGE = "messages string, n_messages bigint, n_calls bigint, n_linked bigint, problems array<string>"
 
 
@@ -46,36 +48,7 @@ def link_tool_calls(log: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame
     null turn come last. Rows with a null ``conv_id`` are one conversation. A null text is written as null and an
     empty one as empty. Other columns are ignored, and an empty log gives no rows.
     """
-    schemas = parse(json.dumps(schemas))
-    for schema in schemas.values():
-        check_schema(schema)
-    messages = stage(_distinct_messages(log))
-    links = stage(_links(messages))
-
-    is_result = F.col("tool_call_id").isNotNull()
-    results = join_salted(messages.where(is_result).withColumn("call", _call("tool_call_id")), links, ["call"], "salt")
-    is_linked = F.col("called_at").isNotNull() & (F.col("answered_at") == F.col("place"))
-    answers = results.select(
-        "conv_id",
-        F.when(is_linked, F.col("called_at")).otherwise(F.col("place")).alias("place"),
-        F.when(is_linked, F.col("message")).alias("result"),
-        F.when(~is_linked, F.col("message")).alias("message"),
-        F.when(~is_linked, F.struct("call.id", "called_at")).alias("mention"),
-    )
-    ids = F.flatten(F.array_compact("message.tool_calls.depends_on"))
-    mentions = messages.select("*", F.explode(F.array_union("message.tool_calls.id", ids)).alias("id"))
-    mentions = join_salted(mentions.select("conv_id", "place", "salt", _call("id")), links, ["call"], "salt")
-    mentions = mentions.select("conv_id", "place", F.struct("call.id", "called_at").alias("mention"))
-
-    others = messages.where(~is_result).select("conv_id", "place", "message")
-    parts = answers.unionByName(others, allowMissingColumns=True).unionByName(mentions, allowMissingColumns=True)
-    gathered = (F.collect_list(kind).alias(f"{kind}s") for kind in ("message", "result", "mention"))
-    exchanges = parts.groupBy("conv_id", "place").agg(F.to_json(F.struct("place", *gathered)).alias("parts"))
-
-    def render(texts: pa.Array) -> Iterable[tuple]:
-        return zip(*(_render(json.loads(text), schemas) for text in texts.to_pylist()))
-
-    return with_computed(exchanges, [text_of("parts")], _EXCHANGE, render).drop("parts")
+    return _exchanges(log, schemas).distinct()
 
 
 def format_conversations(
@@ -85,56 +58,102 @@ def format_conversations(
 
     See ``link_tool_calls`` for the rules. So that no row grows without bound, a conversation continues in a new
     ``part`` every ``turns_per_part`` turns; messages with a null turn end part 0. A part that ties have filled
-    with more exchanges than that is dealt out to several rows, told apart by ``piece``.
+    with more rows than that is dealt out to several rows, told apart by ``piece``.
     """
-    turn = F.nullif(F.col("place.turn"), F.lit(_LAST_TURN))
-    part = F.coalesce(F.call_function("div", turn, F.lit(turns_per_part)), F.lit(0))
-    grouping = {"key": F.struct("conv_id", part.alias("part")), "salt": F.xxhash64("place")}
-    exchanges = stage(link_tool_calls(log, schemas).withColumns(grouping))
-    crowded = exchanges.groupBy("key").agg(F.ceil(F.count("*") / turns_per_part).alias("pieces")).where("pieces > 1")
-    piece = F.lit(0).cast("bigint")
+
+    def key(turn: Column) -> Column:
+        part = F.coalesce(F.call_function("div", F.nullif(turn, F.lit(_LAST_TURN)), F.lit(turns_per_part)), F.lit(0))
+        return F.struct("conv_id", part.alias("part")).alias("key")
+
+    exchanges = _exchanges(log, schemas).select("*", key(F.col("place.turn")))
+    crowded = log.groupBy(key(F.col("turn").cast("bigint"))).agg(F.ceil(F.count("*") / turns_per_part).alias("pieces"))
+    crowded, piece = crowded.where("pieces > 1"), F.lit(0).cast("bigint")
     if not crowded.isEmpty():
-        exchanges, piece = join_salted(exchanges, crowded, ["key"], "salt"), F.coalesce(F.pmod("salt", "pieces"), piece)
+        exchanges = join_salted(stage(exchanges).withColumn("salt", F.xxhash64("place")), crowded, ["key"], "salt")
+        piece = F.coalesce(F.pmod("salt", "pieces"), piece)
 
-    in_order = F.sort_array(F.collect_list(F.struct("place", "messages", "problems"))).alias("exchanges")
     counts = ("n_messages", "n_calls", "n_linked")
-    parts = exchanges.groupBy("key", piece.alias("piece")).agg(in_order, *(F.sum(name).alias(name) for name in counts))
-    chat = F.concat(F.lit('{"messages":['), F.array_join("exchanges.messages", ","), F.lit("]}"))
+    in_order = F.sort_array(F.collect_set(F.struct("place", "messages", "problems", *counts)))
+    parts = exchanges.groupBy("key", piece.alias("piece")).agg(in_order.alias("exchanges"))
     problems = F.flatten("exchanges.problems")
-    verdict = [problems.alias("problems"), (F.size(problems) == 0).alias("valid")]
-    return parts.select("key.*", "piece", chat.alias("chat_json"), *counts, *verdict)
+    return parts.select(
+        "key.*",
+        "piece",
+        F.concat(F.lit('{"messages":['), F.array_join("exchanges.messages", ","), F.lit("]}")).alias("chat_json"),
+        *(F.aggregate(f"exchanges.{name}", F.lit(0).cast("bigint"), lambda a, b: a + b).alias(name) for name in counts),
+        problems.alias("problems"),
+        (F.size(problems) == 0).alias("valid"),
+    )
 
 
-def _distinct_messages(log: DataFrame) -> DataFrame:
-    log = log.withColumns({name: F.lit(None) for name in ("tool_calls", "tool_call_id") if name not in log.columns})
-    kinds = {"role": "string", "text": "string", "tool_calls": CALLS_TYPE, "tool_call_id": "string"}
-    message = F.struct(*(F.col(name).cast(kind).alias(name) for name, kind in kinds.items()))
-    turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN))
-    place = F.struct(turn.alias("turn"), F.left(F.sha2(F.to_json(message), 256), F.lit(32)).alias("digest"))
-    messages = log.select("conv_id", place.alias("place"), message.alias("message"))
-    distinct = messages.dropDuplicates(["conv_id", "place"])
-    return distinct.select("*", "message.tool_call_id", F.xxhash64("place").alias("salt"))
+def _exchanges(log: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
+    """A message that neither calls nor answers is rendered where it lies, each time that it is repeated."""
+    schemas = parse(json.dumps(schemas))
+    for schema in schemas.values():
+        check_schema(schema)
 
+    def render(texts: pa.Array) -> Iterable[tuple]:
+        return zip(*(_render(json.loads(text), schemas) for text in texts.to_pylist()))
 
-def _links(messages: DataFrame) -> DataFrame:
-    """Per conversation and id, the places of the first call and the first result. Both sides have unique keys."""
-    calls = messages.select("conv_id", "place", F.explode(F.array_compact("message.tool_calls.id")).alias("id"))
-    calls = calls.where(F.col("tool_call_id").isNull()).groupBy(_call("id")).agg(F.min("place").alias("called_at"))
-    results = messages.where(F.col("tool_call_id").isNotNull())
-    results = results.groupBy(_call("tool_call_id")).agg(F.min("place").alias("answered_at"))
-    return calls.join(results.hint("shuffle_hash"), "call", "left")
+    messages = _messages(log)
+    is_plain = F.isnull("message.tool_calls") & F.isnull("message.tool_call_id")
+    plain = messages.where(is_plain).select("conv_id", "place", F.array("message").alias("messages"))
+    gathered = plain.unionByName(_linked(stage(messages.where(~is_plain).distinct())), allowMissingColumns=True)
+    packed = gathered.select("conv_id", "place", F.to_json(F.struct("*"), _WITHOUT_NULLS).alias("parts"))
+    return with_computed(packed, [text_of("parts")], _EXCHANGE, render).drop("parts")
 
 
-def _call(identifier: str) -> Column:
+def _messages(log: DataFrame) -> DataFrame:
+    log = log.withColumns({name: F.lit(None) for name in ("tool_calls", "tool_call_id") if name not in log.columns})
+    kinds = {"role": "string", "text": "string", "tool_calls": CALLS_TYPE, "tool_call_id": "string"}
+    message = F.struct(*(F.col(name).cast(kind).alias(name) for name, kind in kinds.items()))
+    turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN))
+    place = F.struct(turn.alias("turn"), F.xxhash64(F.to_json(message)).alias("digest"))
+    return log.select("conv_id", place.alias("place"), message.alias("message"))
+
+
+def _linked(messages: DataFrame) -> DataFrame:
+    """Per exchange: its one of ``messages``, its ``results``, and ``mentions`` of where ids were first called."""
+    is_result = F.isnotnull("message.tool_call_id")
+    results = messages.where(is_result).withColumn("id", F.col("message.tool_call_id"))
+    callers, own_ids = messages.where(~is_result), F.array_compact("message.tool_calls.id")
+
+    # Both sides of the hash join have one row per id, however often the log uses it.
+    calls = callers.withColumn("id", F.explode(own_ids)).groupBy(_call()).agg(F.min("place").alias("called_at"))
+    answers = results.groupBy(_call()).agg(F.min("place").alias("answered_at"))
+    links = stage(calls.join(answers.hint("shuffle_hash"), "call", "left"))
+
+    needed_ids = F.array_except(F.flatten(F.array_compact("message.tool_calls.depends_on")), own_ids)
+    needs = callers.select("conv_id", "place", F.explode(needed_ids).alias("id"))
+    references = results.unionByName(needs, allowMissingColumns=True)
+    references = join_salted(references.select("*", _call(), "place.digest"), links, ["call"], "digest")
+    is_linked, mention = F.col("answered_at").eqNullSafe(F.col("place")), F.struct("call.id", "called_at")
+    parts = [
+        callers,
+        links.select("call.conv_id", F.col("called_at").alias("place"), mention.alias("mention")),
+        references.select(
+            "conv_id",
+            F.when(is_linked, F.col("called_at")).otherwise(F.col("place")).alias("place"),
+            F.when(is_linked, F.col("message")).alias("result"),
+            F.when(~is_linked, F.col("message")).alias("message"),
+            F.when(~is_linked, mention).alias("mention"),
+        ),
+    ]
+    by_exchange = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).groupBy("conv_id", "place")
+    return by_exchange.agg(*(F.collect_list(kind).alias(f"{kind}s") for kind in ("message", "result", "mention")))
+
+
+def _call() -> Column:
     """As a struct, the key matches even if the conversation is null."""
-    return F.struct("conv_id", F.col(identifier).alias("id")).alias("call")
+    return F.struct("conv_id", "id").alias("call")
 
 
 def _render(exchange: dict, schemas: Mapping[str, Mapping]) -> tuple[str, int, int, int, list[str]]:
     (message,) = exchange["messages"]
     here = tuple(exchange["place"].values())
-    results = {result["tool_call_id"]: result for result in exchange["results"]}
-    called_at = {seen["id"]: tuple(seen["called_at"].values()) for seen in exchange["mentions"] if "called_at" in seen}
+    results = {result["tool_call_id"]: result for result in exchange.get("results", ())}
+    mentions = (mention for mention in exchange.get("mentions", ()) if "called_at" in mention)
+    called_at = {mention["id"]: tuple(mention["called_at"].values()) for mention in mentions}
 
     problems = [] if "role" in message else ["missing_role"]
     if "tool_call_id" in message or message.get("role") == "tool":
