@@ -11,7 +11,7 @@ from daybook.llm.language import fit_language_model, with_language
 from daybook.llm.pieces import with_piece_ids
 from daybook.llm.quality import fit_quality_model, with_quality
 from daybook.llm.repetition import with_repetition_verdict
-from daybook.llm.sharding import with_shard, write_shards
+from daybook.llm.sharding import write_shards
 from daybook.llm.simhash import near_duplicate_groups
 from daybook.llm.text_features import with_text_features
 from daybook.llm.token_counts import with_token_count
@@ -38,8 +38,7 @@ def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, corpus_dir: str, shard_dir: str | None = None) -> DataFrame:
     """Write the documents as shards of bounded size, and list from the files where each one went."""
-    sharded = with_shard(read_table(spark, corpus_dir, "documents"))
-    stored = write_shards(sharded, shard_dir or f"{scratch_folder(spark)}/shards")
+    stored = write_shards(read_table(spark, corpus_dir, "documents"), shard_dir or f"{scratch_folder(spark)}/shards")
     return stored.select("doc_id", "n_bytes", "shard", "local_depth", "shard_bytes")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.joins import join_lookup
-from daybook.scratch import stage
+from daybook.scratch import stage_measuring
 
 SHARD_BYTES = 16 * 2**20
 
@@ -51,6 +51,30 @@ def with_shard(
     is split. Only what no bit can part exceeds the limit: one text longer than that, or repeats of one row. It
     has a shard to itself, which ``shard_bytes`` gives away.
     """
+    return _assign(docs, limit, key, doc_id, text)[0]
+
+
+def write_shards(
+    docs: DataFrame,
+    path: str,
+    limit: int = SHARD_BYTES,
+    key: str = "doc_id",
+    doc_id: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """Write the result of ``with_shard`` to the new folder ``path``, one Parquet file per shard, and open it.
+
+    Shards are dealt to tasks by their leading bits. Hashing their names would give some tasks many and others none.
+    """
+    sharded, total = _assign(docs, limit, key, doc_id, text)
+    bits = (total // limit).bit_length()
+    task = F.conv(F.rpad(F.translate("shard", "s", "0"), 1 + bits, "0"), 2, 10).cast("int")
+    sharded.repartitionById(2**bits, task).write.partitionBy("shard").parquet(path, compression="zstd")
+    return docs.sparkSession.read.schema(sharded.schema).parquet(path)
+
+
+def _assign(docs: DataFrame, limit: int, key: str, doc_id: str, text: str) -> tuple[DataFrame, int]:
+    """The rows with their shards, and their bytes in all."""
     if limit < 1:
         raise ValueError("a shard must be allowed at least one byte")
     address = F.shiftleft(F.xxhash64(key), 32).bitwiseOR(F.shiftrightunsigned(F.xxhash64(doc_id, text), 32))
@@ -60,7 +84,8 @@ def with_shard(
         F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint").alias("n_bytes"),
         F.lit(None).cast("struct<depth: int, size: bigint>").alias("bucket"),
     )
-    for level in _directory(stage(rows.select("address", "n_bytes")), limit):
+    sizes, measured = stage_measuring(rows.select("address", "n_bytes"), total=F.sum("n_bytes"))
+    for level in _directory(sizes, measured["total"], limit):
         found = F.when(F.col("depth").isNotNull(), F.struct("depth", "size"))
         rows = level.look_up(rows).withColumn("bucket", F.coalesce("bucket", found)).drop("depth", "size")
 
@@ -72,24 +97,20 @@ def with_shard(
         "shard_bytes": F.col("bucket.size"),
     }
     others = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in results]
-    return rows.select(*others, *(column.alias(name) for name, column in results.items()))
-
-
-def write_shards(sharded: DataFrame, path: str) -> DataFrame:
-    """Write the result of ``with_shard`` to the new folder ``path``, one Parquet file per shard, and open it."""
-    sharded.repartition("shard").write.partitionBy("shard").parquet(path, compression="zstd")
-    return sharded.sparkSession.read.schema(sharded.schema).parquet(path)
+    return rows.select(*others, *(column.alias(name) for name, column in results.items())), measured["total"] or 0
 
 
-def _directory(pending: DataFrame, limit: int) -> Iterator[_Level]:
+def _directory(pending: DataFrame, total: int | None, limit: int) -> Iterator[_Level]:
     """Each level takes as many more bits as the fullest open slot needs, so evenly spread rows need just one."""
-    bits, shallowest = 0, 0
-    fullest = pending.agg(F.sum("n_bytes")).first()[0]
+    bits, shallowest, fullest = 0, 0, total
     while fullest is not None:
         bits = min(_ADDRESS_BITS, bits + max(_LEAST_LEVEL_BITS, (fullest // limit).bit_length() + 1))
-        entries = stage(_entries(pending, shallowest, bits, limit))
-        count, fullest = entries.agg(F.count("*"), F.max(F.when(F.col("depth").isNull(), F.col("size")))).first()
-        level = _Level(bits, entries, count)
+        entries, measured = stage_measuring(
+            _entries(pending, shallowest, bits, limit),
+            count=F.count("*"),
+            fullest=F.max(F.when(F.col("depth").isNull(), F.col("size"))),
+        )
+        level, fullest = _Level(bits, entries, measured["count"]), measured["fullest"]
         yield level
         pending = level.look_up(pending).where(F.col("depth").isNull()).select("address", "n_bytes")
         shallowest = bits + 1

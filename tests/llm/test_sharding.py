@@ -78,7 +78,7 @@ def test_growth_only_ever_splits_a_shard(uneven):
 
 def test_each_shard_is_one_file_and_no_python_runs(uneven, tmp_path):
     sharded = with_shard(uneven, 20_000)
-    stored = write_shards(sharded, str(tmp_path / "shards"))
+    stored = write_shards(uneven, str(tmp_path / "shards"), 20_000)
 
     assert rows_of(stored, *sharded.columns) == rows_of(sharded)
     assert len(stored.inputFiles()) == sharded.select("shard").distinct().count() > 4
