@@ -22,12 +22,11 @@ def text_of(column: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
-    """Cut texts or lists into runs of whole rows that hold about ``SLICE_SIZE`` bytes or elements."""
-    measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
-    sizes = measure(values).fill_null(0).to_numpy()
+def slices(sizes: pa.Array) -> Iterator[slice]:
+    """Cut rows of these sizes into runs that hold about ``SLICE_SIZE`` in all. No row is cut."""
+    sizes = sizes.fill_null(0).to_numpy()
     numbers = (np.cumsum(sizes) - sizes) // SLICE_SIZE
-    cuts = [*np.flatnonzero(np.diff(numbers, prepend=-1)).tolist(), len(values)]
+    cuts = [*np.flatnonzero(np.diff(numbers, prepend=-1)).tolist(), len(sizes)]
     return (slice(start, stop) for start, stop in pairwise(cuts))
 
 
@@ -52,7 +51,8 @@ def computed(inputs: Sequence[Column], fields: str, compute: Callable[..., Itera
     @F.arrow_udf(schema)
     def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in slices(batch.field(0)):
+            measure = pc.list_value_length if pa.types.is_nested(batch.type[0].type) else pc.binary_length
+            for part in slices(measure(batch.field(0))):
                 columns = zip(compute(*batch[part].flatten()), arrow_fields, strict=True)
                 arrays = [pa.array(column, field.type) for column, field in columns]
                 yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)

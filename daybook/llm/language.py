@@ -33,6 +33,7 @@ _ORDERS = (_WORD, 4, 3, 2, 1)
 # A feature that a language lacks counts as this many times rarer than the rarest one that any language has.
 _ABSENCE = 10
 _BANDS_PER_DOUBLING = 4
+_COUNTS_PER_BATCH = 2**15
 
 
 @dataclass(frozen=True)
@@ -136,13 +137,16 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per batch and language, the counts of its words, and those of their n-grams."""
     for batch in batches:
         for language in batch["language"].unique():
-            texts = batch["text"].filter(pc.equal(batch["language"], language))
-            words = _added_up([_word_counts(texts[part]) for part in slices(texts)])
+            rows = np.flatnonzero(pc.equal(batch["language"], language))
+            parts = slices(pc.binary_length(batch["text"]).take(rows))
+            words = _added_up([_word_counts(batch["text"].take(rows[part])) for part in parts])
             for order in _ORDERS if len(words) else ():
-                grams = (_gram_counts(words[part], order) for part in slices(words["feature"]))
+                grams = (_gram_counts(words[part], order) for part in slices(pc.binary_length(words["feature"])))
                 counts = words if order == _WORD else _added_up(list(grams))
                 labels = [pa.repeat(value, len(counts)) for value in (language, pa.scalar(order, pa.int32()))]
-                yield from pa.table([*labels, *counts.columns], ["language", "order", "feature", "n"]).to_batches()
+                table = pa.table([*labels, *counts.columns], ["language", "order", "feature", "n"])
+                yield from table.to_batches(_COUNTS_PER_BATCH)
+        pa.default_memory_pool().release_unused()
 
 
 def _word_counts(texts: pa.Array) -> pa.Table:
@@ -151,7 +155,7 @@ def _word_counts(texts: pa.Array) -> pa.Table:
 
 
 def _gram_counts(words: pa.Table, order: int) -> pa.Table:
-    padded = _padded(Runs.of_texts(words["feature"]))
+    padded = _padded(Runs.of_texts(words["feature"].combine_chunks()))
     starts, owners = _gram_starts(padded, order)
     numbers, distinct = pd.factorize(window_hashes(padded.values, order)[starts])
     examples = np.zeros(len(distinct), np.int64)

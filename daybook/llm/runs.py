@@ -20,7 +20,8 @@ class Runs:
     @classmethod
     def of_texts(cls, texts: pa.Array) -> Runs:
         """The code points of each text."""
-        points = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), np.int32)
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), pa.scalar("", texts.type))
+        points = np.frombuffer(joined[0].as_py().encode("utf-32-le"), np.int32)
         return cls(points, pc.utf8_length(texts).to_numpy().astype(np.int64))
 
     def __len__(self) -> int:
