@@ -7,6 +7,7 @@ import duckdb
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from daybook.llm import __main__ as command_line
 from daybook.llm import queries
 from daybook.llm.corpus import SCHEMAS, read_table, spread
 from daybook.llm.vocabulary import DEFAULT_MODEL
@@ -14,6 +15,7 @@ from tests.brute_force import records
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.test_repetition import measure_slowly
 from tests.llm.test_simhash import expected_groups
+from tests.test_lost_executors import lose_executor
 
 SQL_OF = {queries.benchmark_leaks: queries.BENCHMARK_LEAKS_SQL, queries.archived_pages: queries.ARCHIVED_PAGES_SQL}
 
@@ -93,3 +95,21 @@ def test_only_a_file_that_is_worth_it_is_dealt_out(spark, small_dir, large_dir):
     small, large = (read_table(spark, folder, "documents") for folder in (small_dir, large_dir))
     assert spread(small) is small
     assert (spread(large) is large) == (spark.sparkContext.defaultParallelism == 1)
+
+
+@pytest.mark.parametrize("query", [queries.near_duplicates, queries.document_languages])
+def test_a_result_is_recomputed_alike_after_an_executor_is_lost(spark, small_dir, query):
+    result = query(spark, small_dir)
+    before = rows_of(result)
+    lose_executor(spark)
+    assert rows_of(result) == before
+
+
+def test_the_command_line_writes_the_result_and_the_files(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+
+    command_line.main(["archives", small_dir, str(tmp_path / "records"), str(tmp_path / "archives")])
+    command_line.main(["token-counts", small_dir, str(tmp_path / "counts")])
+
+    assert [spark.read.parquet(str(tmp_path / name)).count() for name in ("records", "counts")] == [50, 200]
+    assert [file.name for file in (tmp_path / "archives").iterdir()] == ["part-00000.warc.gz"]
