@@ -7,6 +7,8 @@ judged whole, and an empty table gives an empty one. Repeats of a row share its
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from daybook.llm.simhash import drop_near_duplicates
 from daybook.llm.text_features import with_text_features
 from daybook.llm.vocabulary import load_vocabulary
 from daybook.scratch import stage
+from daybook.session import build_session
 
 LEAST_LANGUAGE_SCORE = 0.5
 
@@ -94,3 +97,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _boxed(docs: DataFrame) -> DataFrame:
     """The text beside the whole row, where no column that an operator adds can replace one of the row's."""
     return docs.select("text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus_dir", help="folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    args = parser.parse_args()
+    run(build_session(), args.corpus_dir).write.parquet(args.output)
