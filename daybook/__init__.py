@@ -1,3 +1,3 @@
 """Daybook: clean, load, report on and learn from dated operational records with PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
