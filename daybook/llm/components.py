@@ -36,6 +36,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         if not link_count:
             break
         between_roots = nodes.select(F.explode("roots").alias("node"), "label").where("node != label").distinct()
+        # A link goes to the task of its higher end. A hub is the lowest of many, so it draws few links there.
         tasks = math.ceil(link_count / links_per_task)
         parts = between_roots.repartition(tasks, "node") if tasks > 1 else between_roots.repartition(1)
         attached = parts.mapInArrow(_attach_to_roots, "node long, root long")

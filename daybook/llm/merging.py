@@ -17,6 +17,7 @@ from daybook.llm.vocabulary import Vocabulary
 
 # Pre-tokens up to each of these lengths advance in step, one candidate each. Longer ones get a heap of their own.
 _WIDTHS = (1, 2, 3, 4, 6, 8, 10, 12, 16, 24, 64)
+_MOST_IN_STEP = 2**15
 _ALL_BITS = 2**64 - 1
 
 
@@ -40,8 +41,9 @@ def merge(vocabulary: Vocabulary, pre_tokens: Runs, dropout: Dropout | None = No
     pieces = pre_tokens.values.copy()
     starts, lengths = pre_tokens.offsets[:-1], pre_tokens.lengths
     for narrower, width in pairwise(_WIDTHS):
-        chosen = np.flatnonzero((lengths > narrower) & (lengths <= width))
-        if len(chosen):
+        fitting = np.flatnonzero((lengths > narrower) & (lengths <= width))
+        for first in range(0, len(fitting), _MOST_IN_STEP):
+            chosen = fitting[first : first + _MOST_IN_STEP]
             _merge_in_step(vocabulary, pieces, starts[chosen], lengths[chosen], dropout)
     for chosen in np.flatnonzero(lengths > _WIDTHS[-1]):
         _merge_alone(vocabulary, pieces, slice(starts[chosen], starts[chosen] + lengths[chosen]), dropout)

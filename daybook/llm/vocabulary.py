@@ -40,6 +40,8 @@ class Vocabulary:
         self.texts = pa.array(ids.keys(), pa.string())
 
         scores = [*map(model.get_score, range(self.nothing)), -np.inf]
+        if not all(score.is_integer() for score in scores[:-1]) or sum(scores[number] == 0 for number in ordinary) > 1:
+            raise ValueError("the model is not of the merge type, or has pieces that are matched before merging")
         self.ranks = np.unique(np.negative(scores), return_inverse=True)[1]
 
         cuts = ((text[:cut], text[cut:], number) for text, number in ids.items() for cut in range(1, len(text)))
