@@ -23,13 +23,16 @@ _MEASURES = (
 
 @dataclass(frozen=True)
 class RepetitionLimits:
-    """A repeat is ``repeat_words`` words or more that occur twice in a text. A text exactly at a limit passes."""
+    """A repeat is ``repeat_words`` words or more that occur twice in a text. A text exactly at a limit passes.
+
+    The longest repeat is limited to the length from which Lee et al. (2022) take a passage for copied.
+    """
 
     repeat_words: int = 5
     least_words: int = 10
     repeated_word_percent: int = 20
     covered_char_percent: int = 20
-    longest_repeat_words: int = 200
+    longest_repeat_words: int = 50
 
 
 def with_repetition_verdict(
