@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.llm.json_values import canonical, check_schema, parse, violations
-from daybook.llm.tool_calls import CALLS_TYPE, format_conversations
+from daybook.llm.tool_calls import CALLS_TYPE, format_conversations, link_tool_calls
 from tests.comparing import rows_of
 
 SCHEMAS = {"add": {"type": "object", "required": ["a"], "properties": {"a": {"type": "integer"}}}, "now": {}}
@@ -54,6 +54,12 @@ def test_a_conversation_is_written_canonically_with_results_after_their_calls(fo
     assert rows_of(formatted(log * 2)) == [(1, 0, 0, expected, 5, 2, 2, [], True)]
 
 
+def test_an_exchange_is_a_message_with_its_results_and_comes_once(frame):
+    log = [said(1, 0, "user", "hi"), called(1, 1, call("a"), call("b")), answered(1, 2, "a")]
+    exchanges = link_tool_calls(frame(COLUMNS, *log * 2), SCHEMAS)
+    assert rows_of(exchanges, "place.turn", "n_messages", "problems") == [(0, 1, []), (1, 2, ["missing_result: b"])]
+
+
 def test_each_problem_is_named_and_no_message_is_lost(formatted):
     cases = {
         "unknown_tool: a": [called(0, 0, call("a", name="other")), answered(0, 1, "a")],
