@@ -6,6 +6,7 @@ cannot tell a sound line from a damaged one.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -71,6 +72,17 @@ def header_names(line: Column) -> Column:
     return F.when(text != "", F.transform(split_fields(text), unquote))
 
 
+def is_header(line: Column, names: Sequence[str]) -> Column:
+    """Whether ``header_names`` would give these names. This is cheap enough to ask of every line."""
+
+    def spellings(name: str) -> str:
+        quoted = re.escape('"' + name.replace('"', '""') + '"')
+        return quoted if '"' in name or "," in name else f"(?:{quoted}|{re.escape(name)})"
+
+    pattern = rf"\A{BYTE_ORDER_MARK}?{','.join(map(spellings, names))}\z"
+    return line.contains(max(names, key=len).replace('"', '""')) & line.rlike(pattern)
+
+
 def type_rank(cell: Column) -> Column:
     """How wide a type the cell needs. A missing value turns a column of integers into floats."""
     integer, fractional, text = range(len(_TYPES))

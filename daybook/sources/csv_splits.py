@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.folders import Folder
-from daybook.functions.csv_fields import header_names, is_well_quoted
+from daybook.functions.csv_fields import header_names, is_header, is_well_quoted
 from daybook.functions.text import decode_path
 from daybook.operators.joins import join_lookup
 from daybook.scratch import stage_measuring
@@ -29,10 +29,9 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
         raise FileNotFoundError(f"{path} does not exist")
     lines = spark.read.text(path).where("value <> ''").select("value", "_metadata.file_block_start")
     names = header_names(F.col("value"))
-    # Only if no file has a filled line in its first split must all lines be searched.
     first = lines.where("file_block_start = 0").select(names).first()
-    in_order = lines.withColumn("position", _counter()).orderBy("file_block_start", "position")
-    first = first or in_order.select(names).first()
+    if not first:
+        first = lines.withColumn("position", _counter()).orderBy("file_block_start", "position").select(names).first()
     if first and first[0] is None:
         raise ValueError(f"the header of {path} has broken quoting")
     return first[0] if first else []
@@ -57,8 +56,10 @@ def read_records(spark: SparkSession, path: str, header: list[str], multiline: b
     if fault := findings["fault"]:
         raise ValueError(f"{fault.name} {fault.description}")
 
-    shifts = splits.select(*_SPLIT, F.struct("id_shift", "odd_shift", "header_id").alias("split"))
-    split = F.coalesce("split", F.raise_error(f"{path} or the size of its splits changed while it was read"))
+    shifts = splits.select(*_SPLIT, F.struct("position", "lines", "id_shift", "odd_shift", "header_id").alias("split"))
+    is_as_counted = (F.col("position") - F.col("split.position")).between(0, F.col("split.lines") - 1)
+    changed = F.raise_error(f"{path} or the size of its splits changed while it was read")
+    split = F.when(is_as_counted, F.col("split")).otherwise(changed)
     placed = join_lookup(lines, shifts, _SPLIT, "position", findings["size"] or 0).withColumns(
         {"row_id": F.col("position") + split.id_shift, "odd_before": F.col("odd_before") + split.odd_shift}
     )
@@ -96,14 +97,13 @@ def _summaries(lines: DataFrame, header: list[str], multiline: bool) -> DataFram
         opening, closing = (F.when(within, '"').otherwise("") for within in (starts_within, starts_within != is_odd))
         return text.contains('"') & ~is_well_quoted(F.concat(opening, text, closing), stray_quotes=not multiline)
 
-    is_header = text.contains(max(header, key=len).replace('"', '""')) & (header_names(text) == F.lit(header))
     return lines.groupBy(*_SPLIT).agg(
         F.count("*").alias("lines"),
         F.count_if(is_odd).alias("odd_lines"),
         F.min("position").alias("position"),
         F.min("odd_before").alias("odd_before"),
         first(text != "").alias("first_filled"),
-        first(is_header).alias("first_header"),
+        first(is_header(text, header)).alias("first_header"),
         F.max(F.when(is_odd, F.col("position"))).alias("last_odd"),
         F.array(*(first(is_broken(F.col("odd_before") % 2 != case)) for case in (0, 1))).alias("first_broken"),
     )

@@ -127,9 +127,13 @@ def test_read_by_line_a_stray_quote_is_text_but_an_unclosed_one_is_refused(spark
         scan_csv(spark, str(path), NUMBERED, multiline=False)
 
 
-def test_splits_that_change_between_the_passes_are_an_error(spark, tmp_path, configure):
-    rows = scan_csv(spark, write_records(tmp_path / "a.csv", [(n, "x") for n in range(500)]), NUMBERED)
-    configure("spark.sql.files.maxPartitionBytes", "700b")
+@pytest.mark.parametrize(("setting", "value"), [("maxPartitionBytes", "700b"), ("minPartitionNum", 1)])
+def test_splits_that_change_between_the_passes_are_an_error(spark, tmp_path, configure, setting, value):
+    configure("spark.sql.files.minPartitionNum", 8)
+    for name in "ab":
+        write_records(tmp_path / name, [(n, "x") for n in range(500)])
+    rows = scan_csv(spark, str(tmp_path), NUMBERED)
+    configure(f"spark.sql.files.{setting}", value)
     with pytest.raises(Exception, match="changed while it was read"):
         rows.count()
 
@@ -148,6 +152,13 @@ def test_files_with_different_headers_are_not_misread(spark, tmp_path, any_file_
         read_csv(spark, str(tmp_path), NUMBERED).collect()
 
 
+def test_a_header_may_hold_any_characters_and_be_quoted_differently_in_each_file(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('a.b (c),"x,""y""",\\E é\n1,2,3\n')
+    (tmp_path / "b.csv").write_text('"a.b (c)","x,""y""","\\E é"\n4,5,6\n')
+    rows = scan_untyped(spark, str(tmp_path))
+    assert (rows.columns, rows_of(rows)) == (["a.b (c)", 'x,"y"', "\\E é"], [(1, 2, 3), (4, 5, 6)])
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     with pytest.raises(ValueError, match="lacks the columns .*System"):
         read_csv(spark, write_records(tmp_path / "a.csv", []), layouts.INCIDENTS)
