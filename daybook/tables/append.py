@@ -129,11 +129,10 @@ class AppendTable(Table):
     def _replayed(self, tag: str | None) -> Load | None:
         if tag is None:
             return None
-        numbers = map(int, self._attempts(tag).entries())
+        numbers = [self.last_load_no(), *map(int, self._attempts(tag).entries())]
         load_no = next((n for n in numbers if (self._load_folder(n) / _tag_marker(tag)).exists()), None)
         if load_no is None:
             return None
-        self.last_load_no()
         log.info("%s already holds %s as load %d", self.name, tag, load_no)
         return Load(load_no, rows_offered=0, rows_inserted=0)
 
