@@ -34,8 +34,8 @@ TYPES = [
     *("spam", "SPAM", " Spam ", "\tspam\n", "\u3000spam\xa0", "\x85spam\u2028", "\u200bspam", "\x1fspam", "sp  am"),
     *("Straße", "STRASSE", "nan", "unknown", "a,b", "异常", " ", "\t", "", None),
 ]
-COUNTS = [0, 1, 1, 2, 5, 5, 9, -3, 2**40 + 1, None]
-QUANTITIES = [0.0, -0.0, 1.0, 2.0, 2.75, -2.75, 0.5, 1000.0, math.nan, math.inf, -math.inf, None]
+COUNTS = [0, 1, 1, 2, 5, 5, 9, -3, 2**53 + 1, None]
+QUANTITIES = [0.0, -0.0, 1.0, 0.1, 2.75, -2.75, 0.5, 1000.0, math.nan, math.inf, -math.inf, None]
 PRICES = [0.0, 0.25, 1.5, 20.0, -4.0, math.nan, math.inf, None]
 
 HEADERS = {
