@@ -1,58 +1,98 @@
-"""An Aho-Corasick automaton (1975) whose letters are whole words."""
+"""An Aho-Corasick automaton (1975) whose letters are the numbers of words, in flat arrays of 16 bytes a state."""
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Iterator, Sequence
-from itertools import count
+from typing import NamedTuple
 
+import numpy as np
 
-class WordAutomaton:
-    """Finds all occurrences of many phrases, overlapping ones included, in one pass over a sequence of words.
+from daybook.llm.runs import Runs
 
-    A state is a prefix of some phrase, and state 0 the empty one. Moves are filed by word and then by state, so
-    a word that occurs in no phrase costs a single lookup.
+# Stands for a word that is in no phrase, and for no phrase.
+NONE = -1
+
+# A lane is this many times as long as the longest phrase, so its run-up is a small share of the work.
+_LANE_PHRASES = 6
+
+
+class WordAutomaton(NamedTuple):
+    """Finds all occurrences of many phrases, overlapping ones included, in one pass over texts.
+
+    A state is a prefix of some phrase, and state 0 the empty one. ``moves`` has for each state the state and word
+    that lead to it, packed into one number, and ascends. ``fallbacks`` has its longest proper suffix that is a
+    state, and ``endings`` the longest phrase that it ends with. Per phrase, ``shorter`` has the next one that it
+    ends with, and ``lengths`` its words.
     """
 
-    def __init__(self, phrases: Sequence[Sequence[Hashable]]):
-        self._moves: dict[Hashable, dict[int, int]] = {}
-        self._fallbacks = [0]
-        self._endings: dict[int, tuple[int, ...]] = {}
-        # All phrases grow by a word at a time, so a state's fallback, which is shorter, is complete before it.
-        growing = [(number, 0) for number, phrase in enumerate(phrases) if phrase]
-        for depth in count():
-            if not growing:
-                break
-            reached = [(number, self._extend(state, phrases[number][depth])) for number, state in growing]
-            growing = []
-            for number, state in reached:
-                if len(phrases[number]) > depth + 1:
-                    growing.append((number, state))
-                else:
-                    self._endings[state] = (*self._endings.get(state, ()), number)
-
-    def find(self, words: Sequence[Hashable]) -> Iterator[tuple[int, int]]:
-        """For each occurrence, the position after its last word and the number of its phrase."""
-        fallbacks, endings = self._fallbacks, self._endings
-        state = 0
-        for end, moves in enumerate(map(self._moves.get, words), 1):
-            if moves is None:
-                state = 0
-                continue
-            while state and state not in moves:
-                state = fallbacks[state]
-            state = moves.get(state, 0)
-            if state in endings:
-                yield from ((end, number) for number in endings[state])
-
-    def _extend(self, state: int, word: Hashable) -> int:
-        moves = self._moves.setdefault(word, {})
-        if state not in moves:
-            shorter = self._fallbacks[state]
-            while shorter and shorter not in moves:
-                shorter = self._fallbacks[shorter]
-            fallback = moves.get(shorter, 0)
-            moves[state] = len(self._fallbacks)
-            self._fallbacks.append(fallback)
-            if fallback in self._endings:
-                self._endings[moves[state]] = self._endings[fallback]
-        return moves[state]
+    moves: np.ndarray
+    fallbacks: np.ndarray
+    endings: np.ndarray
+    shorter: np.ndarray
+    lengths: np.ndarray
+
+    def find(self, texts: Runs) -> tuple[np.ndarray, np.ndarray]:
+        """For each occurrence, the flat position of its last word and the number of its phrase."""
+        borders = texts.offsets[1:]
+        states = self._walk(np.insert(texts.values, borders, NONE))
+        phrases = self.endings[np.delete(states, borders + np.arange(len(texts)))]
+        places, found = np.arange(len(phrases)), [np.empty((2, 0), np.int64)]
+        while len(places := places[phrases != NONE]):
+            phrases = phrases[phrases != NONE]
+            found.append(np.stack([places, phrases]))
+            phrases = self.shorter[phrases]
+        return tuple(np.hstack(found))
+
+    def _walk(self, words: np.ndarray) -> np.ndarray:
+        """The state after each word.
+
+        No state remembers more than the longest phrase. The words can therefore be cut into lanes that advance
+        in step, each of which starts that many words early.
+        """
+        run_up = int(self.lengths.max(initial=1))
+        lane = _LANE_PHRASES * run_up
+        starts = np.arange(0, len(words), lane)
+        padded = np.pad(words, (run_up, lane), constant_values=NONE)
+        states = np.zeros((1 + run_up + lane, len(starts)), np.int32)
+        for step in range(run_up + lane):
+            states[step + 1] = _advance(self.moves, self.fallbacks, states[step], padded[starts + step])
+        return states[-lane:].T.ravel()[: len(words)]
+
+
+def build_automaton(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[WordAutomaton, np.ndarray]:
+    """The automaton for the stretches of ``words`` with these ``starts`` and ``lengths``, which may overlap.
+
+    Also gives the number under which each phrase is found. Equal phrases share one, and an empty one has ``NONE``.
+    """
+    moves, fallbacks, endings = np.full(1, -1, np.int64), np.zeros(1, np.int32), np.full(1, NONE, np.int32)
+    states = np.zeros(len(starts), np.int32)
+    # All phrases grow by a word at a time, so a state's fallback, which is shorter, is complete before it.
+    for depth in range(lengths.max(initial=0)):
+        growing = np.flatnonzero(lengths > depth)
+        added, places = np.unique(_packed(states[growing], words[starts[growing] + depth]), return_inverse=True)
+        states[growing] = len(moves) + places
+        suffixes = _advance(moves, fallbacks, fallbacks[added >> 32], added & 0xFFFFFFFF)
+        moves, fallbacks = np.append(moves, added), np.append(fallbacks, suffixes)
+        endings = np.append(endings, endings[suffixes])
+        complete = np.flatnonzero(lengths == depth + 1)
+        endings[states[complete]] = complete
+    shorter = endings[fallbacks[states]]
+    return WordAutomaton(moves, fallbacks, endings, shorter, lengths.astype(np.int32)), endings[states]
+
+
+def _advance(moves: np.ndarray, fallbacks: np.ndarray, states: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Where each word leads from its state, falling back until there is a move or no shorter state."""
+    reached = np.zeros(len(states), np.int32)
+    trying = np.flatnonzero(words != NONE)
+    states = states[trying]
+    while len(trying):
+        wanted = _packed(states, words[trying])
+        nearest = np.searchsorted(moves, wanted, "right") - 1
+        found = moves[nearest] == wanted
+        reached[trying[found]] = nearest[found]
+        again = ~found & (states > 0)
+        trying, states = trying[again], fallbacks[states[again]]
+    return reached
+
+
+def _packed(states: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return states.astype(np.int64) << 32 | words

@@ -7,26 +7,28 @@ characters beyond ASCII. So a leak is found whatever its case, punctuation and l
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.automaton import WordAutomaton
+from daybook.llm.automaton import NONE, WordAutomaton, build_automaton
 from daybook.llm.frames import computed, free_name, text_of, with_fields
+from daybook.llm.runs import Runs, Words
 from daybook.scratch import stage
 
 WINDOW_WORDS = 10
-AUTOMATON_BYTES = 2**20
+AUTOMATON_BYTES = 16 * 2**20
 
 _SPANS = "array<struct<first_word: bigint, end_word: bigint, start: bigint, end: bigint>>"
 _FINDINGS = f"n_words bigint, item_ids array<string>, spans {_SPANS}"
 _FINDING_NAMES = ("n_words", "item_ids", "spans")
-_FOLDING = bytes(byte if byte > 0x7F or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
+_SPAN_NAMES = ("first_word", "end_word", "start", "end")
 
 
 def with_contamination(
@@ -51,17 +53,20 @@ def with_contamination(
     A null or empty text, on either side, has no words and matches nothing. An item with a null id marks words but
     is not listed, and repeated items count once. An empty benchmark leaves all texts clean.
 
-    An automaton takes about 200 times the bytes of its items in each worker. A benchmark above
-    ``automaton_bytes`` is therefore dealt out to several, with a scan for each and the same result.
+    The automaton is broadcast, and takes 16 bytes for each word of a window: about 20 times the bytes of prose. A
+    benchmark above ``automaton_bytes`` is therefore dealt out to several, with a scan for each and the same result.
     """
+    if window_words < 1:
+        raise ValueError("a window must have at least one word")
     texts = F.explode(F.array(*map(text_of, item_texts)))
     items = benchmark.select(F.col(item_id).cast("string").alias("item"), texts.alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     parts = math.ceil(size / automaton_bytes)
 
     def findings(part: int) -> Column:
-        share = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).collect()
-        return computed([text_of(text)], _FINDINGS, _Scanner(share, window_words).scan)
+        share = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).toArrow()
+        index = docs.sparkSession.sparkContext.broadcast(_index(share, window_words))
+        return computed([text_of(text)], _FINDINGS, partial(_scan, index))
 
     if parts == 1:
         docs = with_fields(docs, findings(0), _FINDING_NAMES)
@@ -75,39 +80,53 @@ def with_contamination(
     return with_fields(docs, verdict, ["n_hit", "contaminated"])
 
 
-class _Scanner:
-    def __init__(self, items: Iterable[tuple[str | None, str]], window_words: int):
-        owners = defaultdict(set)
-        for item, text in items:
-            words = tuple(text.encode().translate(_FOLDING).split())
-            for start in range(max(1, len(words) - window_words + 1)):
-                owners[words[start : start + window_words]].add(item)
-        self._automaton = WordAutomaton(list(owners))
-        self._lengths = [len(window) for window in owners]
-        self._owners = [tuple(items - {None}) for items in owners.values()]
-
-    def scan(self, texts: pa.Array) -> Iterable[tuple]:
-        return zip(*map(self._findings, texts.cast(pa.large_binary()).to_pylist()))
-
-    def _findings(self, text: bytes) -> tuple[int, list[str], list[tuple[int, int, int, int]]]:
-        folded = text.translate(_FOLDING)
-        words = folded.split()
-        windows, stretches = set(), []
-        for end, window in self._automaton.find(words):
-            windows.add(window)
-            first = end - self._lengths[window]
-            while stretches and stretches[-1][1] >= first:
-                first = min(first, stretches.pop()[0])
-            stretches.append((first, end))
-        items = sorted({item for window in windows for item in self._owners[window]})
-        return len(words), items, _located(stretches, folded) if stretches else []
-
-
-def _located(stretches: list[tuple[int, int]], folded: bytes) -> list[tuple[int, int, int, int]]:
-    """Folding replaces each character by one character, so a word lies where it lay in the original."""
-    inside = np.frombuffer(folded.decode().encode("utf-32-le"), np.int32) != ord(" ")
-    starts, ends = np.flatnonzero(np.diff(inside, prepend=False, append=False)).reshape(-1, 2).T
-    return [(first, end, starts[first], ends[end - 1]) for first, end in stretches]
+def _index(items: pa.Table, window_words: int) -> tuple[dict[str, int], tuple, pa.Array, np.ndarray]:
+    """The numbers of the words, the automaton over all windows, each window's items by number, and their ids.
+
+    These are plain containers, since a broadcast cannot carry classes to executors that lack this package.
+    """
+    words = _words(items["text"].combine_chunks())
+    by_item, owners = words.by_text, words.by_text.owners
+    widths = np.minimum(by_item.lengths, window_words)[owners]
+    starts = np.flatnonzero(np.arange(len(owners)) + widths <= by_item.offsets[1:][owners])
+    automaton, windows = build_automaton(by_item.values, starts, widths[starts])
+
+    ids = items["item"].drop_null().unique().sort()
+    sources = pc.index_in(items["item"], ids).fill_null(NONE).to_numpy()[owners[starts]]
+    pairs = np.unique((windows.astype(np.int64) << 32 | sources)[sources != NONE])
+    by_window = Runs((pairs & 0xFFFFFFFF).astype(np.int32), np.bincount(pairs >> 32, minlength=len(windows)))
+    numbers = {word: number for number, word in enumerate(words.spellings.as_texts().to_pylist())}
+    return numbers, tuple(automaton), by_window.as_lists(), ids.to_numpy(zero_copy_only=False)
+
+
+def _scan(index: Broadcast, texts: pa.Array) -> tuple[np.ndarray, list[list[str]], pa.Array]:
+    numbers, arrays, by_window, ids = index.value
+    automaton, words = WordAutomaton(*arrays), _words(texts)
+    by_text, offsets, owners = words.by_text, words.by_text.offsets, words.by_text.owners
+    known = np.array([numbers.get(word, NONE) for word in words.spellings.as_texts().to_pylist()], np.int32)
+    lasts, windows = automaton.find(Runs(known[by_text.values], by_text.lengths))
+
+    item_ids = [[]] * len(texts)
+    pairs = np.unique(owners[lasts] << 32 | windows)
+    leaking, cuts = np.unique(pairs >> 32, return_index=True)
+    for number, found in zip(leaking, np.split(pairs & 0xFFFFFFFF, cuts[1:])):
+        item_ids[number] = ids[np.unique(by_window.take(found).flatten())].tolist()
+
+    firsts, ends = by_text.stretches(by_text.covered(lasts + 1 - automaton.lengths[windows], lasts + 1))
+    before = offsets[owners[firsts]]
+    places = [firsts - before, ends - before, words.starts[firsts], (words.starts + words.lengths)[ends - 1]]
+    spans = pa.StructArray.from_arrays(places, _SPAN_NAMES)
+    return by_text.lengths, item_ids, pa.ListArray.from_arrays(np.searchsorted(firsts, offsets), spans)
+
+
+def _words(texts: pa.Array) -> Words:
+    return Words.folded(Runs.of_texts(texts), _folded)
+
+
+def _folded(character: str) -> int:
+    if not character.isascii():
+        return ord(character)
+    return ord(character.lower()) if character.isalnum() else 0
 
 
 def _by_digest(docs: DataFrame, digest: Column, scans: Iterable[Column]) -> DataFrame:

@@ -182,9 +182,7 @@ def _frequencies(entries: pa.Table, order: int, languages: tuple[str, ...]) -> _
 
 
 def _words(texts: pa.Array) -> Words:
-    characters = Runs.of_texts(texts)
-    folded = per_character(characters.values, _folded)
-    return Words.of(Runs(folded, characters.lengths), folded > 0)
+    return Words.folded(Runs.of_texts(texts), _folded)
 
 
 def _folded(character: str) -> int:

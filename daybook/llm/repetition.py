@@ -68,8 +68,7 @@ def _measure(texts: pa.Array, repeat_words: int) -> list:
     starts, sizes = starts[sizes >= repeat_words], sizes[sizes >= repeat_words]
     longest = np.zeros(len(texts), np.int64)
     np.maximum.at(longest, by_text.owners[starts], sizes)
-    opened, closed = (np.bincount(edge, minlength=len(lengths) + 1) for edge in (starts, starts + sizes))
-    covered = np.cumsum(opened - closed)[:-1] > 0
+    covered = by_text.covered(starts, starts + sizes)
 
     firsts, ends = by_text.stretches(covered)
     spans = pa.StructArray.from_arrays([words.starts[firsts], (words.starts + lengths)[ends - 1]], ["start", "end"])

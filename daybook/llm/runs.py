@@ -44,6 +44,11 @@ class Runs:
         totals[filled] = np.add.reduceat(amounts, self.offsets[:-1][filled], dtype=totals.dtype)
         return totals
 
+    def covered(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """For each value, whether it lies from one of the flat ``starts`` to before its end."""
+        opened, closed = (np.bincount(edge, minlength=len(self.values) + 1) for edge in (starts, ends))
+        return np.cumsum(opened - closed)[:-1] > 0
+
     def stretches(self, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The flat starts and ends of the longest stretches within one run whose values are all ``marked``."""
         continues = np.zeros(len(marked) + 1, bool)
@@ -96,6 +101,12 @@ class Words:
         counts = np.diff(np.searchsorted(starts, offsets))
         return cls(Runs(numbers, counts), spellings, starts - np.repeat(offsets[:-1], counts))
 
+    @classmethod
+    def folded(cls, texts: Runs, fold: Callable[[str], int]) -> Words:
+        """``fold`` gives one code point for each character, or 0 between words, so offsets stay as they were."""
+        points = per_character(texts.values, fold)
+        return cls.of(Runs(points, texts.lengths), points > 0)
+
     @classmethod
     def between_spaces(cls, texts: Runs) -> Words:
         """Words are parted by ASCII white space: the space, and tab to carriage return."""

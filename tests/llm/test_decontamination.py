@@ -3,15 +3,19 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from daybook.llm.automaton import WordAutomaton
+from daybook.llm.automaton import build_automaton
 from daybook.llm.decontamination import with_contamination
+from daybook.llm.runs import Runs
 from tests.comparing import rows_of
 from tests.llm.test_simhash import LOWER_CASE
-from tests.llm.texts import ODD_TEXTS, very_long
+from tests.llm.texts import ODD_TEXTS, prose, very_long
+from tests.test_plans import plan_of
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -31,11 +35,30 @@ def search_slowly(text, items, width):
     return len(words), len(hit), bool(hit), sorted(map(str, found - {None})), spans
 
 
-@given(st.lists(st.text("abc", max_size=5), max_size=8), st.text("abcd", max_size=30))
-def test_the_automaton_finds_every_occurrence(phrases, text):
-    ends = range(1, len(text) + 1)
-    expected = [(end, n) for end in ends for n, phrase in enumerate(phrases) if phrase and text[:end].endswith(phrase)]
-    assert sorted(WordAutomaton(phrases).find(text)) == expected
+@settings(deadline=None)
+@given(st.lists(st.text("abc", max_size=5), max_size=8), st.lists(st.text("abcd", max_size=30), max_size=8))
+def test_the_automaton_finds_every_occurrence_within_a_text(phrases, texts):
+    spelled, searched = (Runs.of_texts(pa.array(strings, pa.string())) for strings in (phrases, texts))
+    heads = [text[: last + 1] for text in texts for last in range(len(text))]
+    expected = {(last, phrase) for last, head in enumerate(heads) for phrase in phrases if head.endswith(phrase)}
+
+    automaton, numbers = build_automaton(spelled.values, spelled.offsets[:-1], spelled.lengths)
+
+    found = sorted((last, phrases[number]) for last, number in zip(*automaton.find(searched)))
+    assert found == sorted((last, phrase) for last, phrase in expected if phrase)
+    assert all(phrases[number] == phrase for number, phrase in zip(numbers, phrases) if phrase)
+
+
+def test_a_benchmark_of_megabytes_takes_one_scan_and_no_shuffle(frame, spark):
+    draw = random.Random(0)
+    items = [prose(draw, 60) for _ in range(6000)]
+    assert sum(map(len, items)) > 2 * 2**20
+    docs = frame("doc_id bigint, text string", (0, f"0 {items[4321]} 0 {items[-1]}"), (1, prose(draw, 500)))
+
+    marked = with_contamination(docs, spark.createDataFrame(pa.table({"item_id": range(6000), "text": items})))
+
+    assert (plan_of(marked).count("ArrowEvalPython"), plan_of(marked).count("Exchange")) == (1, 0)
+    assert rows_of(marked, "doc_id", "item_ids") == [(0, ["4321", "5999"]), (1, [])]
 
 
 @pytest.mark.parametrize("automaton_bytes", [130, 2**20], ids=["several automata", "one automaton"])
