@@ -25,19 +25,21 @@ from daybook.scratch import stage
 from daybook.session import build_session
 
 LEAST_LANGUAGE_SCORE = 0.5
+LEAST_FAMILIARITY = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that ``lang`` names, and keep the texts that are more likely than not in one of them.
 
-    A row with a null ``lang`` is judged by its text like any other. Null texts and those without a letter go. If
-    no row names a language, only they do.
+    A row with a null ``lang`` is judged by its text like any other. Texts whose words are mostly foreign to all
+    learned languages go, as do null texts and those without a letter. If no row names a language, only the last do.
     """
     docs = spread(docs)
     model = fit_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return with_language(_boxed(docs), model).where(F.col("score") > LEAST_LANGUAGE_SCORE).select("row.*")
+    is_known = (F.col("score") > LEAST_LANGUAGE_SCORE) & (F.col("familiarity") >= LEAST_FAMILIARITY)
+    return with_language(_boxed(docs), model).where(is_known).select("row.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

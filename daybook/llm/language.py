@@ -27,8 +27,8 @@ UNDETERMINED = "und"
 MODEL_SIZE = 400_000
 
 # The orders of features, as they are tried: 0 stands for whole words, any other for n-grams of that length.
-_WORD = 0
-_ORDERS = (_WORD, 4, 3, 2, 1)
+_WORD, _LONGEST_GRAM = 0, 4
+_ORDERS = (_WORD, *range(_LONGEST_GRAM, 0, -1))
 
 # A feature that a language lacks counts as this many times rarer than the rarest one that any language has.
 _ABSENCE = 10
@@ -50,8 +50,11 @@ class _Frequencies:
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """``coverage`` has for each language the share of a new text's 4-grams that the model can expect to know."""
+
     languages: tuple[str, ...]
     frequencies: dict[int, _Frequencies]
+    coverage: np.ndarray
 
 
 def fit_language_model(
@@ -79,23 +82,31 @@ def fit_language_model(
         kept = counts.join(F.broadcast(wanted), ["language", "order", "band"])
         entries = kept.select("language", "order", "feature", F.log(F.col("n") / F.col("total")).alias("log_frequency"))
         table = entries.toArrow()
-    by_order = {order: table.filter(pc.field("order") == order) for order in _ORDERS}
-    return LanguageModel(languages, {order: _frequencies(rows, order, languages) for order, rows in by_order.items()})
+    frequencies = {order: _frequencies(table.filter(pc.field("order") == order), order, languages) for order in _ORDERS}
+    # What was seen only once tells how often something new will come (Good, 1953), so it is not counted as covered.
+    recurring = bands[fits & (bands["order"] == _LONGEST_GRAM) & (bands["band"] > 0)]
+    coverage = (recurring["n"] / recurring["total"]).groupby(recurring["language"]).sum()
+    return LanguageModel(languages, frequencies, coverage.reindex(list(languages), fill_value=0).to_numpy(float))
 
 
 def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score``, the confidence in it from 0 to 1.
+    """Add ``lang_pred``, and ``score`` and ``familiarity``, both from 0 to 1.
+
+    ``score`` is the confidence against the other learned languages, so it can be high for a text in none of them.
+    ``familiarity`` tells such a text: it is the share of its words that the model knows, whole or by their 4-grams,
+    relative to what is usual in that language.
 
-    A text that is null or has no letter is ``und`` with score 0, as is every text if the model knows no language.
+    A text that is null or has no letter is ``und`` with 0 for both, as is every text if the model knows no language.
     Of languages that tie, as all do on an unknown script, the first in alphabetical order wins, and they share
     the confidence.
     """
-    return with_computed(docs, [text_of(text)], "lang_pred string, score double", partial(_identify, model))
+    fields = "lang_pred string, score double, familiarity double"
+    return with_computed(docs, [text_of(text)], fields, partial(_identify, model))
 
 
-def _identify(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _identify(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if not model.languages:
-        return np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        return np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts)), np.zeros(len(texts))
     words = _words(texts)
     evidence = list(_evidence(model, words.spellings))
     found = sum(np.bincount(owners, minlength=len(words.spellings)) for _, owners, _ in evidence)
@@ -111,8 +122,19 @@ def _identify(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.nda
     margins = (totals - totals.max(axis=0)) / np.sqrt(np.maximum(words.by_text.lengths, 1))
     letters = words.spellings.sums(per_character(words.spellings.values, str.isalpha))
     lettered = words.by_text.sums(letters[words.by_text.values]) > 0
-    best = np.array(model.languages, object)[totals.argmax(axis=0)]
-    return np.where(lettered, best, UNDETERMINED), np.where(lettered, 1 / np.exp(margins).sum(axis=0), 0.0)
+    best = totals.argmax(axis=0)
+    names = np.where(lettered, np.array(model.languages, object)[best], UNDETERMINED)
+    familiarity = _familiarity(words, *(owners for _, owners, _ in evidence[:2]), model.coverage[best])
+    return names, lettered / np.exp(margins).sum(axis=0), lettered * familiarity
+
+
+def _familiarity(words: Words, known_words: np.ndarray, gram_owners: np.ndarray, coverage: np.ndarray) -> np.ndarray:
+    """Each text is credited with one more known word, so that a single odd word is not taken for a foreign text."""
+    grams = np.maximum(words.spellings.lengths + 3 - _LONGEST_GRAM, 1)
+    shares = np.bincount(gram_owners, minlength=len(grams)) / grams
+    shares[known_words] = 1
+    known = words.by_text.sums(shares[words.by_text.values])
+    return np.minimum((known + 1) / (coverage * words.by_text.lengths + 1), 1)
 
 
 def _evidence(model: LanguageModel, spellings: Runs) -> Iterator[tuple[_Frequencies, np.ndarray, np.ndarray]]:

@@ -83,6 +83,16 @@ def test_a_known_word_overrules_its_letters_and_the_end_of_a_text_counts(documen
     assert found == [(0, "two"), (1, "one"), (2, "two")]
 
 
+def test_familiarity_counts_known_words_whole_and_others_by_their_4_grams(documents, fit):
+    # Of the 15 4-grams that are learned, the three of "wxyz" occur once, so 0.8 of a text is expected to be known.
+    model = fit([("abcd abcd abcd abcd wxyz", "one")])
+    texts = ["abcd wxyz", "abcde q q q", "q " * 10, "12", None]
+
+    found = rows_of(with_language(documents(texts), model), "doc_id", "familiarity")
+
+    assert_same_rows(found, [(0, 1.0), (1, (2 / 4 + 1) / (0.8 * 4 + 1)), (2, 1 / 9), (3, 0.0), (4, 0.0)])
+
+
 def test_languages_that_tie_share_the_confidence(documents, fit):
     model = fit([("same words", "b"), ("same words", "a")])
     assert rows_of(with_language(documents(["same", "漢"]), model), "lang_pred", "score") == [("a", 0.5)] * 2

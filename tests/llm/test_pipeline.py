@@ -43,6 +43,17 @@ def test_each_stage_removes_what_it_should_and_keeps_all_columns(spark, write_co
     assert rows_of(decoded, "doc_id", "decoded", "lang") == rows[: len(clean)]
 
 
+@pytest.mark.parametrize("learned", [["north"], ["north", "east"]], ids=["one language", "one language per script"])
+def test_texts_in_a_language_that_was_not_learned_are_rejected(spark, frame, learned):
+    draw = random.Random(0)
+    rows = [(language, prose(draw, 200, language), language) for language in learned for _ in range(20)]
+    rows += [(language, prose(draw, words, language), None) for language in SYLLABLES for words in (5, 50, 500)]
+
+    kept = corpus_pipeline.keep_known_languages(spark, frame("truth string, text string, lang string", *rows), "")
+
+    assert rows_of(kept, "text") == sorted((text,) for truth, text, _ in rows if truth in learned)
+
+
 @pytest.mark.parametrize(
     ("rows", "kept"),
     [
