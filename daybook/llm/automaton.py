@@ -32,10 +32,14 @@ class WordAutomaton(NamedTuple):
 
     def find(self, texts: Runs) -> tuple[np.ndarray, np.ndarray]:
         """For each occurrence, the flat position of its last word and the number of its phrase."""
-        borders = texts.offsets[1:]
-        states = self._walk(np.insert(texts.values, borders, NONE))
-        phrases = self.endings[np.delete(states, borders + np.arange(len(texts)))]
-        places, found = np.arange(len(phrases)), [np.empty((2, 0), np.int64)]
+        # A word of no phrase resets the state, so a stretch between two that is too short for any is stepped over.
+        starts, ends = texts.stretches(texts.values != NONE)
+        roomy = ends - starts >= self.lengths.min(initial=len(texts.values) + 1)
+        places = np.flatnonzero(texts.covered(starts[roomy], ends[roomy]))
+        borders = np.cumsum((ends - starts)[roomy])
+        states = self._walk(np.insert(texts.values[places], borders, NONE))
+        phrases = self.endings[np.delete(states, borders + np.arange(len(borders)))]
+        found = [np.empty((2, 0), np.int64)]
         while len(places := places[phrases != NONE]):
             phrases = phrases[phrases != NONE]
             found.append(np.stack([places, phrases]))
@@ -86,6 +90,9 @@ def _advance(moves: np.ndarray, fallbacks: np.ndarray, states: np.ndarray, words
     states = states[trying]
     while len(trying):
         wanted = _packed(states, words[trying])
+        # Searches in ascending order follow much the same path, which stays in the CPU's cache.
+        order = np.argsort(wanted)
+        trying, states, wanted = trying[order], states[order], wanted[order]
         nearest = np.searchsorted(moves, wanted, "right") - 1
         found = moves[nearest] == wanted
         reached[trying[found]] = nearest[found]

@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 from functools import partial, reduce
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -103,7 +104,8 @@ def _scan(index: Broadcast, texts: pa.Array) -> tuple[np.ndarray, list[list[str]
     numbers, arrays, by_window, ids = index.value
     automaton, words = WordAutomaton(*arrays), _words(texts)
     by_text, offsets, owners = words.by_text, words.by_text.offsets, words.by_text.owners
-    known = np.array([numbers.get(word, NONE) for word in words.spellings.as_texts().to_pylist()], np.int32)
+    spellings = words.spellings.as_texts().to_numpy(zero_copy_only=False)
+    known = np.fromiter(map(numbers.get, spellings, repeat(NONE)), np.int32)
     lasts, windows = automaton.find(Runs(known[by_text.values], by_text.lengths))
 
     item_ids = [[]] * len(texts)
