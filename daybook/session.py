@@ -19,6 +19,8 @@ SETTINGS = {
     # With these two, a stream or a later step reuses generated code instead of compiling it again.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The folders of a few years of months are listed sooner than a job to list them is started.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -21,6 +21,10 @@ MONTH = "month_no"
 
 _ROW_COUNT_FILE = ".rows-stored"
 
+# One task can write this many rows, so no period of a load up to this size needs to be split.
+SMALL_LOAD_ROWS = 1_000_000
+_MOST_SMALL_LOAD_TASKS = 64
+
 
 @dataclass(frozen=True)
 class Load:
@@ -118,7 +122,11 @@ class AppendTable(Table):
         folder = self._folder / f".pending-{uuid.uuid4().hex}"
         folder.create_temporary()
         stored = rows.select(*self.schema.fieldNames()).withColumns(self._periods)
-        if gather or MONTH in self._periods:
+        if MONTH in self._periods and rows_offered is not None and rows_offered <= SMALL_LOAD_ROWS:
+            # Opening files is what such a load costs. Judging by bytes, Spark would leave all of them to one task.
+            tasks = min(self.spark.sparkContext.defaultParallelism, _MOST_SMALL_LOAD_TASKS)
+            stored = stored.repartition(tasks, *self._periods)
+        elif gather or MONTH in self._periods:
             stored = stored.hint("rebalance", *self._periods)
         # Files in day order let Parquet's statistics skip most of a year for a narrower range.
         ordered, written = counted(stored.sortWithinPartitions(*self._periods, self.day))

@@ -86,7 +86,8 @@ class KeyedTable(AppendTable):
         if self.nulls_distinct:
             raise ValueError("rows cannot be matched by a key whose nulls are distinct")
         rows, load_no = self._typed(rows), self.last_load_no() + 1
-        stored = self._colliding(rows, self._extent(rows, order[-1]))
+        extent = self._extent(rows, order[-1])
+        stored = self._colliding(rows, extent)
         latest = last_per_key(rows, self.key, order).alias("new")
         before = stored.select(*self.key, F.struct(*values).alias("previous"), LOAD).alias("old")
         outcome = (
@@ -101,7 +102,7 @@ class KeyedTable(AppendTable):
         inserted = changes.where(F.col("merge_outcome") == "inserted").select(*rows.columns)
         if self.id_column:
             inserted = self._with_ids(inserted, order, self._extent(inserted, order[-1]))
-        self.commit(self._write(inserted, load_no))
+        self.commit(self._write(inserted, load_no, extent.rows))
         return changes.drop(LOAD)
 
     def _rewrite(self, updates: DataFrame, values: Sequence[str]) -> None:

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.folders import Folder
-from daybook.tables import AppendTable, KeyedTable, Load, SnapshotTable, Table, TotalsTable, keyed
+from daybook.tables import AppendTable, KeyedTable, Load, SnapshotTable, Table, TotalsTable, append, keyed
 from tests.comparing import rows_of
 
 COLUMNS = "row_id bigint, day date, name string, amount bigint"
@@ -238,6 +238,18 @@ def test_one_correction_rewrites_one_month(open_keyed, delivery):
     assert rows_of(table.read(), "row_id", "amount") == [(1, 9), (2, 2), (3, 3), (4, 4)]
 
 
+@pytest.mark.parametrize("small_load_rows", [0, append.SMALL_LOAD_ROWS], ids=["large load", "small load"])
+def test_a_load_of_any_size_gathers_each_month_in_one_file(open_keyed, delivery, monkeypatch, small_load_rows):
+    monkeypatch.setattr(append, "SMALL_LOAD_ROWS", small_load_rows)
+    rows = [(n, (MAY, JUNE, LAST_YEAR, None)[n % 4], str(n), n) for n in range(40)]
+    table = open_keyed(by_month=True)
+
+    loads = [table.append(delivery(*rows).repartition(5)) for _ in range(2)]
+
+    assert loads == [Load(1, 40, 40), Load(2, 40, 0)]
+    assert (rows_of(table.read(), "row_id", *KEY, "amount"), len(table.read().inputFiles())) == (rows, 4)
+
+
 def test_the_fiftieth_load_lists_no_more_of_the_table_than_the_third(spark, open_keyed, delivery, monkeypatch):
     listed = []
 
