@@ -6,6 +6,10 @@ import json
 import math
 import re
 from collections.abc import Iterator, Mapping
+from decimal import Decimal
+from fractions import Fraction
+from itertools import chain, repeat
+from urllib.parse import unquote
 
 _TYPES = {
     "null": (type(None),),
@@ -23,25 +27,38 @@ _BOUNDS = {
     "maximum": ("number", lambda value, bound: value <= bound),
     "exclusiveMinimum": ("number", lambda value, bound: value > bound),
     "exclusiveMaximum": ("number", lambda value, bound: value < bound),
+    "multipleOf": ("number", lambda value, step: Fraction(str(value)) % Fraction(str(step)) == 0),
     "minLength": ("string", lambda value, bound: len(value) >= bound),
     "maxLength": ("string", lambda value, bound: len(value) <= bound),
     "pattern": ("string", lambda value, pattern: re.search(pattern, value)),
     "minItems": ("array", lambda value, bound: len(value) >= bound),
     "maxItems": ("array", lambda value, bound: len(value) <= bound),
+    "uniqueItems": ("array", lambda value, wanted: not wanted or len(set(map(canonical, value))) == len(value)),
+    "minProperties": ("object", lambda value, bound: len(value) >= bound),
+    "maxProperties": ("object", lambda value, bound: len(value) <= bound),
     "required": ("object", lambda value, names: all(name in value for name in names)),
 }
-_STRUCTURE = {"type", "enum", "const", "anyOf", "items", "properties", "additionalProperties"}
-_ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
+_VALUES = {"type", "enum", "const"}
+_COMBINATIONS = {"$ref", "allOf", "anyOf", "oneOf", "not"}
+_STRUCTURE = {"prefixItems", "items", "properties", "patternProperties", "additionalProperties", "$defs", "definitions"}
+_ANNOTATIONS = {
+    *("$schema", "$comment", "title", "description", "default", "examples", "format"),
+    *("deprecated", "readOnly", "writeOnly", "discriminator"),
+}
+
+Schema = Mapping | bool
 
 
 def parse(text: str) -> object:
-    """The value of a JSON text, with whole numbers such as ``2.0`` as integers.
+    """The value of a JSON text, with whole numbers such as ``2.0`` and ``1e20`` as exact integers.
 
     Raises ``ValueError`` also for what readers disagree on: a repeated key, a number beyond the range of doubles,
     half a surrogate pair, or nesting too deep to follow.
     """
     try:
-        value = json.loads(text, object_pairs_hook=_unique_members, parse_float=_number, parse_constant=_number)
+        value = json.loads(
+            text, object_pairs_hook=_unique_members, parse_int=_number, parse_float=_number, parse_constant=_number
+        )
         canonical(value).encode()
     except RecursionError as error:
         raise ValueError("nested too deeply") from error
@@ -53,40 +70,122 @@ def canonical(value: object) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
-def violations(value: object, schema: Mapping | bool, path: str = "$") -> Iterator[str]:
-    """The place and keyword of each rule of ``schema`` that ``value`` breaks, such as ``$.limit maximum``."""
+def violations(value: object, schema: Schema) -> list[str]:
+    """The place and keyword of each rule of ``schema`` that ``value`` breaks, such as ``$.limit maximum``.
+
+    A value that a recursive schema cannot follow to its end gives ``$ depth``.
+    """
+    try:
+        return list(_violations(value, schema, schema, "$"))
+    except RecursionError:
+        return ["$ depth"]
+
+
+def check_schema(root: Schema) -> None:
+    """Refuse a schema that ``violations`` would pass over in part, fail on, or never finish with.
+
+    References must point into the schema itself, as in ``#/$defs/address``. Nothing is fetched.
+    """
+    waiting, seen = [root], set()
+    while waiting:
+        schema = waiting.pop()
+        if isinstance(schema, bool) or id(schema) in seen:
+            continue
+        seen.add(id(schema))
+        _check_keywords(schema)
+        _check_for_loops(schema, root, ())
+        waiting += [*_combined(schema, root), *schema.get("prefixItems", ())]
+        waiting += [schema[keyword] for keyword in ("items", "additionalProperties") if keyword in schema]
+        waiting += [*schema.get("properties", {}).values(), *schema.get("patternProperties", {}).values()]
+
+
+def _violations(value: object, schema: Schema, root: Schema, path: str) -> Iterator[str]:
     if isinstance(schema, bool):
         yield from () if schema else (f"{path} unexpected",)
         return
-    types = schema.get("type", list(_TYPES))
-    if not any(type(value) in _TYPES[name] for name in ([types] if isinstance(types, str) else types)):
+
+    def fits(choice: Schema) -> bool:
+        return not any(_violations(value, choice, root, path))
+
+    if "type" in schema and not any(type(value) in _TYPES[name] for name in _type_names(schema)):
         yield f"{path} type"
     for keyword, choices in (("enum", schema.get("enum")), ("const", [schema.get("const")])):
         if keyword in schema and canonical(value) not in map(canonical, choices):
             yield f"{path} {keyword}"
-    if "anyOf" in schema and all(any(violations(value, choice, path)) for choice in schema["anyOf"]):
+    if "$ref" in schema:
+        yield from _violations(value, _resolve(schema["$ref"], root), root, path)
+    for part in schema.get("allOf", ()):
+        yield from _violations(value, part, root, path)
+    if "anyOf" in schema and not any(map(fits, schema["anyOf"])):
         yield f"{path} anyOf"
+    if "oneOf" in schema and sum(map(fits, schema["oneOf"])) != 1:
+        yield f"{path} oneOf"
+    if "not" in schema and fits(schema["not"]):
+        yield f"{path} not"
     for keyword, (kind, holds) in _BOUNDS.items():
         if keyword in schema and type(value) in _TYPES[kind] and not holds(value, schema[keyword]):
             yield f"{path} {keyword}"
+    for step, part, rule in _parts(value, schema):
+        yield from _violations(part, rule, root, path + step)
+
+
+def _parts(value: object, schema: Mapping) -> Iterator[tuple[str, object, Schema]]:
+    """The step to each item or member of ``value``, that part, and a schema that it must keep."""
     if isinstance(value, list):
-        for place, item in enumerate(value):
-            yield from violations(item, schema.get("items", True), f"{path}[{place}]")
+        rules = chain(schema.get("prefixItems", ()), repeat(schema.get("items", True)))
+        yield from ((f"[{place}]", item, rule) for (place, item), rule in zip(enumerate(value), rules))
     if isinstance(value, dict):
+        named, patterns = schema.get("properties", {}), schema.get("patternProperties", {})
         for name, member in sorted(value.items()):
-            rule = schema.get("properties", {}).get(name, schema.get("additionalProperties", True))
-            yield from violations(member, rule, f"{path}.{name}")
+            rules = [named[name]] if name in named else []
+            rules += [rule for pattern, rule in patterns.items() if re.search(pattern, name)]
+            yield from ((f".{name}", member, rule) for rule in rules or [schema.get("additionalProperties", True)])
 
 
-def check_schema(schema: Mapping | bool) -> None:
-    """Refuse a schema with a keyword that ``violations`` would pass over."""
-    if isinstance(schema, bool):
-        return
-    if unsupported := schema.keys() - _BOUNDS.keys() - _STRUCTURE - _ANNOTATIONS:
+def _type_names(schema: Mapping) -> list[str]:
+    names = schema.get("type", [])
+    return [names] if isinstance(names, str) else names
+
+
+def _resolve(reference: str, root: Schema) -> Schema:
+    """Follow a JSON Pointer (RFC 6901)."""
+    document, *steps = unquote(reference).split("/")
+    found = root if document == "#" else None
+    for step in steps:
+        members = {str(place): item for place, item in enumerate(found)} if isinstance(found, list) else found
+        found = members.get(step.replace("~1", "/").replace("~0", "~")) if isinstance(members, Mapping) else None
+    if found is None:
+        raise ValueError(f"the reference {reference} names no part of its schema")
+    return found
+
+
+def _combined(schema: Mapping, root: Schema) -> list[Schema]:
+    """The schemas that apply to the same value as ``schema``."""
+    listed = [part for keyword in ("allOf", "anyOf", "oneOf") for part in schema.get(keyword, ())]
+    return [*listed, schema.get("not", False), _resolve(schema["$ref"], root) if "$ref" in schema else True]
+
+
+def _check_keywords(schema: object) -> None:
+    if not isinstance(schema, Mapping):
+        raise ValueError(f"{schema!r} is not a schema")
+    if unsupported := schema.keys() - _BOUNDS.keys() - _VALUES - _COMBINATIONS - _STRUCTURE - _ANNOTATIONS:
         raise ValueError(f"unsupported schema keywords: {', '.join(sorted(unsupported))}")
-    single = [schema[keyword] for keyword in ("items", "additionalProperties") if keyword in schema]
-    for inner in (*single, *schema.get("anyOf", ()), *schema.get("properties", {}).values()):
-        check_schema(inner)
+    if unknown := set(_type_names(schema)) - _TYPES.keys():
+        raise ValueError(f"unknown types: {', '.join(sorted(unknown))}")
+    if schema.get("multipleOf", 1) <= 0:
+        raise ValueError("multipleOf must be above 0")
+    for pattern in (schema.get("pattern", ""), *schema.get("patternProperties", ())):
+        try:
+            re.compile(pattern)
+        except re.error as error:
+            raise ValueError(f"the pattern {pattern} is malformed") from error
+
+
+def _check_for_loops(schema: object, root: Schema, above: tuple[int, ...]) -> None:
+    if id(schema) in above:
+        raise ValueError("a schema refers to itself without going into the value")
+    for part in _combined(schema, root) if isinstance(schema, Mapping) else ():
+        _check_for_loops(part, root, (*above, id(schema)))
 
 
 def _unique_members(members: list[tuple[str, object]]) -> dict:
@@ -96,6 +195,9 @@ def _unique_members(members: list[tuple[str, object]]) -> dict:
 
 
 def _number(text: str) -> int | float:
+    """Every spelling of a number gives the same value: a whole one exactly, any other as the nearest double."""
     if not math.isfinite(number := float(text)):
         raise ValueError(f"{text} is not a finite number")
-    return int(number) if number.is_integer() and abs(number) <= 2**53 else number
+    if number and number.is_integer() and (exact := Decimal(text)) == int(exact):
+        return int(exact)
+    return int(number) if number.is_integer() else number

@@ -141,7 +141,22 @@ def test_a_log_without_tool_columns_or_without_rows_is_formatted(frame, formatte
     assert formatted([]).collect() == []
 
 
-@pytest.mark.parametrize("text", ['{"a":1,"a":2}', "NaN", "1e999", '"\\ud800"', "[" * 100_000, "{'a':1}", "1 2"])
+@pytest.mark.parametrize(
+    "spellings",
+    [
+        ["100000000000000000000000", "1e23", "1.0E+23", "100000000000000000000000.0"],
+        ["9007199254740993", "9007199254740993.0", "9.007199254740993e15"],
+        ["0", "-0", "-0.0", "0e999999999999999999999"],
+        ["0.25", "25e-2", "0.250"],
+    ],
+)
+def test_all_spellings_of_a_number_are_written_alike(spellings):
+    assert {canonical(parse(text)) for text in spellings} == {spellings[0]}
+
+
+@pytest.mark.parametrize(
+    "text", ['{"a":1,"a":2}', "NaN", "1e999", "9" * 400, '"\\ud800"', "[" * 100_000, "{'a':1}", "1 2"]
+)
 def test_json_that_readers_disagree_on_is_malformed(text):
     with pytest.raises(ValueError):
         parse(text)
@@ -159,12 +174,50 @@ def test_json_that_readers_disagree_on_is_malformed(text):
         ({"items": {"minLength": 1}, "minItems": 1}, ["a"], ["a", ""], "$[1] minLength"),
         ({"required": ["a"]}, {"a": None}, {}, "$ required"),
         ({"properties": {"a": {}}, "additionalProperties": False}, {"a": 1}, {"b": 1}, "$.b unexpected"),
+        ({"oneOf": [{"type": "integer"}, {"minimum": 3}]}, 2, 3, "$ oneOf"),
+        ({"allOf": [{"minimum": 1}, {"maximum": 2}]}, 2, 3, "$ maximum"),
+        ({"not": {"type": "null"}}, 0, None, "$ not"),
+        ({"multipleOf": 0.1}, 0.3, 0.35, "$ multipleOf"),
+        ({"uniqueItems": True}, [1, True], [{"a": 1}, {"a": 1}], "$ uniqueItems"),
+        ({"prefixItems": [{"type": "string"}], "items": False}, ["a"], ["a", "b"], "$[1] unexpected"),
+        ({"minProperties": 1, "maxProperties": 1}, {"a": 1}, {"a": 1, "b": 2}, "$ maxProperties"),
+        ({"patternProperties": {"^x": {}}, "additionalProperties": False}, {"x1": 1}, {"y": 1}, "$.y unexpected"),
+        ({"$defs": {"a/b": {"minimum": 1}}, "items": {"$ref": "#/$defs/a~1b"}}, [1], [0], "$[0] minimum"),
     ],
 )
 def test_each_keyword_accepts_and_rejects(schema, good, bad, violation):
-    assert (list(violations(good, schema)), list(violations(bad, schema))) == ([], [violation])
+    check_schema(schema)
+    assert (violations(good, schema), violations(bad, schema)) == ([], [violation])
+
 
+def test_calls_are_checked_against_a_recursive_schema_at_any_depth(frame):
+    node = {"type": "object", "properties": {"size": {"type": "integer"}, "next": {"$ref": "#/$defs/node"}}}
+    chains = ['{"next":{"size":1e20}}', '{"next":{"next":{"size":"1"}}}', '{"next":' * 3000 + "{}" + "}" * 3000]
+    log = [called(number, 0, call("a", name="walk", arguments=text)) for number, text in enumerate(chains)]
+    log += [answered(number, 1, "a") for number in range(len(chains))]
 
-def test_a_keyword_that_would_be_ignored_is_refused():
-    with pytest.raises(ValueError, match="oneOf"):
-        check_schema({"properties": {"a": {"items": {"oneOf": []}}}})
+    found = format_conversations(frame(COLUMNS, *log), {"walk": {"$defs": {"node": node}, "$ref": "#/$defs/node"}})
+
+    assert rows_of(found, "conv_id", "problems") == [
+        (0, []),
+        (1, ["invalid_arguments ($.next.next.size type): a"]),
+        (2, ["invalid_arguments ($ depth): a"]),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("schema", "complaint"),
+    [
+        ({"properties": {"a": {"items": {"contains": {}}}}}, "contains"),
+        ({"$defs": {"a": {"if": {}}}, "oneOf": [{"$ref": "#/$defs/a"}]}, "keywords: if"),
+        ({"type": "text"}, "unknown types"),
+        ({"items": [{}]}, "not a schema"),
+        ({"pattern": "("}, "malformed"),
+        ({"multipleOf": 0}, "above 0"),
+        ({"$ref": "other.json#/a"}, "names no part"),
+        ({"anyOf": [{"$ref": "#"}]}, "refers to itself"),
+    ],
+)
+def test_a_schema_that_cannot_be_applied_in_full_is_refused(schema, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        check_schema(schema)
