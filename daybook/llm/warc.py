@@ -105,7 +105,11 @@ def read_archives(
     A record is sound if its gzip checksum, version line, mandatory fields, length, terminator and digest are. It
     comes with its ``file``, ``offset`` and ``length``, the main header fields and ``payload_bytes``; for a revisit
     these and the digest describe the payload that it stands for. ``fields`` and ``payload`` are null unless
-    ``keep_content``. A record or member above ``largest_record_bytes`` is a gap. Empty files give no rows.
+    ``keep_content``. A record above ``largest_record_bytes`` is a gap. Empty files give no rows.
+
+    A file that was gzipped as a whole may be of any size, though one task must unpack it. If it holds damaged
+    records or is cut off, the sound ones are kept and its member is logged as a gap too. Where the checksum is cut
+    off, records are judged as in a plain file. Where it is wrong, none of the member is trusted.
 
     A file is read in splits of ``split_bytes``, each of which finds its first record as it would after damage.
     """

@@ -8,8 +8,9 @@ import io
 import re
 import zlib
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
-from itertools import takewhile
+from itertools import chain, takewhile
 from typing import BinaryIO
 
 _BLANK_LINE = b"\r\n\r\n"
@@ -24,6 +25,9 @@ _GZIP_LEVEL = 3
 _CHUNK_BYTES = 2**13
 _LONGEST_HEADER = 2**24
 
+# A member that unpacks to more than this is not held while its checksum is verified, but unpacked a second time.
+HELD_MEMBER_BYTES = 2**24
+
 
 class DamageError(ValueError):
     """A check has failed. The message says which."""
@@ -70,25 +74,26 @@ def salvage(file: BinaryIO, largest: int, start: int = 0, stop: int | None = Non
     """The records that begin from ``start`` to before ``stop``, and the gaps between them, in order.
 
     Where a check fails, the search resumes one byte on, at the next thing that looks like a gzip member or a
-    version line, so a wrong length cannot hide the records behind it. ``largest`` bounds the bytes of a block or
-    an unpacked member. Several records in one member share its extent.
+    version line, so a wrong length cannot hide the records behind it. ``largest`` bounds the bytes of a block.
+
+    Several records in one member share its extent, and the search goes on within it. If some of them are damaged,
+    or the end of the file cuts the member off, the sound ones are followed by a gap of that same extent.
     """
     size = file.seek(0, io.SEEK_END)
     stop = size if stop is None else min(stop, size)
     offset, gap = start, None
     while offset < stop:
-        file.seek(offset)
+        extents = _read_next(file, offset, size, largest)
         try:
-            records = _read_next(file, size, largest)
+            first = next(extents)
         except DamageError as error:
             gap = gap or (offset, str(error))
             offset = _next_start(file, offset + 1, stop)
             continue
-        end = file.tell()
         if gap:
             yield Extent(gap[0], offset - gap[0], damage=gap[1])
-        yield from (Extent(offset, end - offset, record) for record in records)
-        offset, gap = end, None
+        yield from chain([first], extents)
+        offset, gap = offset + first.length, None
     if gap:
         yield Extent(gap[0], stop - gap[0], damage=gap[1])
     elif stop < offset < size:
@@ -105,31 +110,95 @@ def _next_start(file: BinaryIO, offset: int, stop: int) -> int:
     return stop
 
 
-def _read_next(file: BinaryIO, size: int, largest: int) -> list[Record]:
-    opening = file.read(len(_GZIP_START))
-    file.seek(-len(opening), io.SEEK_CUR)
-    if opening != _GZIP_START:
-        return [_read_record(file, size, largest)]
-    content = _unpack_member(file, largest)
-    member, records = io.BytesIO(content), []
-    while not records or member.tell() < len(content):
-        records.append(_read_record(member, len(content), largest))
-    return records
-
-
-def _unpack_member(file: BinaryIO, largest: int) -> bytes:
-    unpacker, content = zlib.decompressobj(_GZIP_FORMAT), io.BytesIO()
-    while not unpacker.eof:
-        if not (chunk := file.read(_CHUNK_BYTES)):
-            raise DamageError("truncated")
+def _read_next(file: BinaryIO, offset: int, size: int, largest: int) -> Iterator[Extent]:
+    """The record at ``offset``, or what the member there holds. Raises ``DamageError`` if no record is sound."""
+    file.seek(offset)
+    if file.read(len(_GZIP_START)) != _GZIP_START:
+        file.seek(offset)
+        record = _read_record(file, size, largest)
+        yield Extent(offset, file.tell() - offset, record)
+        return
+
+    content, content_size, end = _open_member(file, offset)
+    position, damage, saved = 0, None if end else "truncated", False
+    while position < content_size:
+        content.seek(position)
+        try:
+            record = _read_record(content, content_size, largest)
+        except DamageError as error:
+            position, damage = _next_start(content, position + 1, content_size), damage or str(error)
+            continue
+        position = content.tell()
+        # A member of one record is sound or damaged as a whole, so one that is cut off must show a second.
+        if end or content.read(len(_VERSION_LINES[0])) in _VERSION_LINES:
+            end, saved = end or _next_member(file, offset, size), True
+            yield Extent(offset, end - offset, record)
+    if not saved:
+        raise DamageError(damage or "no_version_line")
+    if damage:
+        yield Extent(offset, end - offset, damage=damage)
+
+
+def _open_member(file: BinaryIO, offset: int) -> tuple[BinaryIO, int, int | None]:
+    """A member's unpacked bytes, their number, and where it ends, unless the end of the file cuts it off."""
+    member, held, size = _Member(file, offset), io.BytesIO(), 0
+    while (chunk := member.unpack_more()) is not None:
+        size += len(chunk)
+        if size <= HELD_MEMBER_BYTES:
+            held.write(chunk)
+    return held if size <= HELD_MEMBER_BYTES else _Member(file, offset), size, member.end
+
+
+def _next_member(file: BinaryIO, offset: int, size: int) -> int:
+    """What unpacks as the rest of a member that was cut off may really be further members of the archive."""
+    while (offset := _next_start(file, offset + 1, size)) < size:
+        with suppress(DamageError):
+            if _Member(file, offset).read(len(_VERSION_LINES[0])) in _VERSION_LINES:
+                break
+    return offset
+
+
+class _Member(io.IOBase):
+    """The unpacked bytes of a gzip member of any size. A seek lets go of all before it, so none may go back further."""
+
+    def __init__(self, file: BinaryIO, offset: int):
+        self.end = None
+        self._file, self._offset, self._unpacker = file, offset, zlib.decompressobj(_GZIP_FORMAT)
+        self._held, self._first, self._position = bytearray(), 0, 0
+
+    def unpack_more(self) -> bytes | None:
+        self._file.seek(self._offset)
+        if self.end or not (packed := self._file.read(_CHUNK_BYTES)):
+            return None
         try:
-            content.write(unpacker.decompress(chunk))
+            chunk = self._unpacker.decompress(packed)
         except zlib.error as error:
             raise DamageError("bad_gzip") from error
-        if content.tell() > largest:
-            raise DamageError("too_large")
-    file.seek(-len(unpacker.unused_data), io.SEEK_CUR)
-    return content.getvalue()
+        self._offset += len(packed) - len(self._unpacker.unused_data)
+        self.end = self._offset if self._unpacker.eof else None
+        return chunk
+
+    def read(self, count: int) -> bytes:
+        start = self._position - self._first
+        while len(self._held) < start + count and (chunk := self.unpack_more()) is not None:
+            self._held += chunk
+        content = bytes(self._held[start : start + count])
+        self._position += len(content)
+        return content
+
+    def peek(self, count: int) -> bytes:
+        """Lets the inherited ``readline`` take more than a byte at a time."""
+        content = self.read(max(count, _CHUNK_BYTES))
+        self._position -= len(content)
+        return content
+
+    def seek(self, position: int) -> int:
+        del self._held[: position - self._first]
+        self._first = self._position = position
+        return position
+
+    def tell(self) -> int:
+        return self._position
 
 
 def _read_record(file: BinaryIO, size: int, largest: int) -> Record:

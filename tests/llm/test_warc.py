@@ -4,12 +4,14 @@ import gzip
 import io
 import itertools
 import random
+import tracemalloc
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from daybook.llm import warc_records
 from daybook.llm.warc import page_id_of, read_archives, write_archives
 from daybook.llm.warc_records import record_bytes, salvage
 from daybook.operators import joins
@@ -28,6 +30,10 @@ def salvaged(content, largest=10**6):
     return list(salvage(io.BytesIO(content), largest))
 
 
+def ids_or_damage(extents):
+    return [extent.damage or int(extent.record.fields["warc-record-id"][len("<urn:page:") : -1]) for extent in extents]
+
+
 def extents_of(parts):
     return list(zip(itertools.accumulate(map(len, parts), initial=0), map(len, parts)))
 
@@ -75,6 +81,48 @@ def test_the_habits_of_other_writers_are_understood():
     assert [extent.record.fields.get("note") for extent in found] == [None, "one two"]
 
 
+@pytest.fixture(params=[2**20, 0], ids=["held", "streamed"])
+def held_or_streamed(request, monkeypatch):
+    monkeypatch.setattr(warc_records, "HELD_MEMBER_BYTES", request.param)
+
+
+def test_a_file_gzipped_as_a_whole_gives_the_records_that_it_gives_unpacked(held_or_streamed):
+    draw = random.Random(0)
+    whole = b"".join(record(number, draw.randbytes(draw.choice([0, 100, 20_000]))) for number in range(12))
+    for _ in range(100):
+        start = draw.randrange(len(whole))
+        damaged = whole[:start] + draw.randbytes(draw.choice([1, 30_000])) + whole[start + draw.randrange(500) :]
+        packed, plain = gzip.compress(damaged, 1), salvaged(damaged)
+
+        *found, gap, following = salvaged(packed + record(99))
+
+        assert [extent.record for extent in found] == [extent.record for extent in plain if extent.record]
+        assert gap.damage == next(extent.damage for extent in plain if extent.damage)
+        assert {(extent.offset, extent.length) for extent in (*found, gap)} == {(0, following.offset)}
+
+
+def test_a_member_that_is_cut_off_keeps_its_whole_records_and_hides_no_later_member(held_or_streamed):
+    cut = gzip.compress(b"".join(record(number, bytes(1000)) for number in range(6)), compresslevel=0)[:-1500]
+    assert ids_or_damage(salvaged(cut)) == [0, 1, 2, 3, "truncated"]
+    assert ids_or_damage(salvaged(cut + record(9, compress=True))) == [0, 1, 2, 3, "truncated", 9]
+
+
+def test_no_record_of_a_member_with_a_wrong_checksum_is_trusted(held_or_streamed):
+    assert ids_or_damage(salvaged(gzip.compress(record(1) + record(2))[:-8] + bytes(8))) == ["bad_gzip"]
+
+
+def test_a_member_far_above_the_largest_record_is_read_in_little_memory(monkeypatch):
+    monkeypatch.setattr(warc_records, "HELD_MEMBER_BYTES", 10**5)
+    file = io.BytesIO(gzip.compress(record(1, random.Random(0).randbytes(50_000)) * 400, 1))
+    tracemalloc.start()
+    try:
+        sound = [extent.damage is None for extent in salvage(file, largest=60_000)]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sound == [True] * 400 and peak < 10**6
+
+
 @pytest.mark.parametrize("compress", [True, False])
 def test_pages_come_back_exactly(spark, frame, tmp_path, compress):
     texts = [*filter(None, ODD_TEXTS), record(1, b"inner").decode(), "\r\n\r\n", very_long()]
@@ -124,6 +172,17 @@ def test_splits_find_the_same_records_and_gaps_as_one_reader(spark, tmp_path, ca
     assert f"quarantined {sum(len(parts[n]) for n in reasons)} damaged bytes" in caplog.text
 
 
+@pytest.mark.parametrize("split_bytes", [1000, 2**20])
+def test_an_interrupted_download_of_one_member_gives_its_records_once(spark, tmp_path, split_bytes):
+    cut = gzip.compress(b"".join(map(record, range(20))))[:-60]
+    (tmp_path / "cut.warc.gz").write_bytes(cut)
+
+    archive = read_archives(spark, str(tmp_path), split_bytes=split_bytes)
+
+    assert rows_of(archive.records.select(page_id_of("record_id"))) == [(number,) for number in range(19)]
+    assert rows_of(archive.gaps, "offset", "length", "damage") == [(0, len(cut), "truncated")]
+
+
 def test_no_pages_give_no_records_and_a_used_folder_is_refused(spark, frame, tmp_path):
     assert write_archives(frame(PAGES), str(tmp_path / "new")).isEmpty()
     assert read_archives(spark, str(tmp_path / "new")).records.isEmpty()
