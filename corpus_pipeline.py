@@ -8,6 +8,7 @@ judged whole, and an empty table gives an empty one. Repeats of a row share its
 from __future__ import annotations
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +20,10 @@ from daybook.llm.pieces import with_piece_ids
 from daybook.llm.quality import fit_quality_model, with_quality
 from daybook.llm.queries import trusted_ids
 from daybook.llm.simhash import drop_near_duplicates
+from daybook.llm.stages import run_stages
 from daybook.llm.text_features import with_text_features
 from daybook.llm.vocabulary import load_vocabulary
-from daybook.scratch import stage
+from daybook.scratch import scratch_folder, stage
 from daybook.session import build_session
 
 LEAST_LANGUAGE_SCORE = 0.5
@@ -88,12 +90,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder as Parquet and read again."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written to the shared folder as Parquet and read again.
+
+    With a ``work_dir`` the results stay there, and a run that was stopped carries on after its last whole stage.
+    """
+    return run_stages(spark, STAGES, sf_dir, work_dir or scratch_folder(spark))
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
@@ -105,5 +107,8 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("corpus_dir", help="folder with the Parquet tables documents, labels and benchmark")
     parser.add_argument("output", help="new folder for the encoded documents")
+    parser.add_argument("--work-dir", help="shared folder that keeps each stage's result, to carry on from there")
     args = parser.parse_args()
-    run(build_session(), args.corpus_dir).write.parquet(args.output)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("daybook").setLevel(logging.INFO)
+    run(build_session(), args.corpus_dir, args.work_dir).write.parquet(args.output)
