@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import heapq
 from dataclasses import dataclass
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -85,29 +86,28 @@ def _merge_in_step(
 
 
 def _merge_alone(vocabulary: Vocabulary, pieces: np.ndarray, span: slice, dropout: Dropout | None) -> None:
-    """An entry stays on the heap after a neighbour has changed, and is known by the pair that it was made for."""
-    nothing = vocabulary.nothing
-    row = [nothing, *pieces[span].tolist(), nothing]
-    after, before = list(range(1, len(row) + 1)), list(range(-1, len(row) - 1))
-    agenda, known = [], {}
+    """An entry is a rank, then its place. It stays on the heap after a neighbour has changed, and is then passed over.
+
+    A pre-token may be a whole text, so the entries are plain numbers and all else lies in flat arrays.
+    """
+    nothing, ranks, product = vocabulary.nothing, vocabulary.ranks.data, cache(vocabulary.product)
+    row = np.pad(pieces[span], 1, constant_values=nothing).data
+    after, before = (np.arange(shift, len(row) + shift, dtype=np.int32).data for shift in (1, -1))
+    agenda, products = [], np.full(len(row), nothing, np.int32).data
 
     def offer(left: int) -> None:
-        pair = row[left], row[after[left]]
-        if pair not in known:
-            known[pair] = vocabulary.product(*pair)
-        if known[pair] != nothing:
-            heapq.heappush(agenda, (vocabulary.ranks.item(known[pair]), left, pair))
+        products[left] = made = product(row[left], row[after[left]])
+        if made != nothing:
+            heapq.heappush(agenda, ranks[made] << 32 | left)
 
     for left in range(1, len(row) - 2):
         offer(left)
     while agenda:
-        _, left, pair = heapq.heappop(agenda)
-        right = after[left]
-        if (row[left], row[right]) != pair:
-            continue
-        if dropout and dropout.skips(dropout.keys.item(span.start + left - 1), known[pair]):
+        rank, left = divmod(heapq.heappop(agenda), 2**32)
+        made, right = products[left], after[left]
+        if ranks[made] != rank or dropout and dropout.skips(dropout.keys.item(span.start + left - 1), made):
             continue
-        row[left], row[right] = known[pair], nothing
+        row[left], row[right], products[right] = made, nothing, nothing
         after[left], before[after[right]] = after[right], left
         offer(before[left])
         offer(left)
