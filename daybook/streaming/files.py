@@ -64,14 +64,3 @@ def ingested_files(spark: SparkSession, table: str) -> DataFrame:
             F.coalesce(F.sum("minutes_delayed"), F.lit(0)).alias("total_minutes"),
         )
     )
-
-
-def _storing_in(spark: SparkSession, table: str, quarantine: str) -> Callable[[Batch], None]:
-    rows, rejects = ingested_table(spark, table), quarantine_table(spark, quarantine)
-
-    def store(lines: Batch) -> None:
-        scan = scan_lines(lines.rows, _LAYOUT)
-        rejected = scan.rejected.withColumn("rejected_on", F.current_date())
-        side_by_side(spark, lambda: rows.append(scan.accepted, lines.tag), lambda: rejects.append(rejected, lines.tag))
-
-    return store
