@@ -21,6 +21,10 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # The folders of a few years of months are listed sooner than a job to list them is started.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # Each sort or aggregate of a task begins by zeroing a page, by default of up to 64 MiB. These allow it 32 GiB.
+    "spark.buffer.pageSize": "4m",
+    # The plan is described to listeners anew at each adaptive step, which in the long form delays the next one.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
