@@ -17,8 +17,8 @@ log = logging.getLogger(__name__)
 
 
 def save_model(spark: SparkSession, recipe: Recipe, network: Network, model_table: str) -> None:
-    """Replace the table's parameters, a few hundred rows, by those of ``network``."""
-    SnapshotTable(spark, model_table).replace(network.to_table(spark, recipe.network))
+    """Replace the table's parameters, a few hundred rows in one file, by those of ``network``."""
+    SnapshotTable(spark, model_table).replace(network.to_table(spark, recipe.network).coalesce(1))
 
 
 def load_model(spark: SparkSession, recipe: Recipe, model_table: str) -> Network | None:

@@ -12,6 +12,7 @@ from daybook.functions.text import quote_name
 from daybook.operators.keys import first_per_key, has_null, last_per_key, same_key
 from daybook.operators.numbering import number_rows
 from daybook.scratch import stage
+from daybook.session import side_by_side
 from daybook.tables.append import LOAD, MONTH, YEAR, AppendTable, Load, PendingLoad
 
 # Up to this many 8-byte key hashes of a delivery are broadcast to sift the stored keys.
@@ -98,11 +99,14 @@ class KeyedTable(AppendTable):
         matched = latest.join(before, same_key("new", "old", self.key), "left")
         changes = stage(matched.select("new.*", "previous", outcome.alias("merge_outcome"), LOAD))
 
-        self._rewrite(changes.where(F.col("merge_outcome") == "updated"), values)
+        updated = changes.where(F.col("merge_outcome") == "updated")
         inserted = changes.where(F.col("merge_outcome") == "inserted").select(*rows.columns)
         if self.id_column:
             inserted = self._with_ids(inserted, order, self._extent(inserted, order[-1]))
-        self.commit(self._write(inserted, load_no, extent.rows))
+        _, pending = side_by_side(
+            self.spark, lambda: self._rewrite(updated, values), lambda: self._write(inserted, load_no, extent.rows)
+        )
+        self.commit(pending)
         return changes.drop(LOAD)
 
     def _rewrite(self, updates: DataFrame, values: Sequence[str]) -> None:
